@@ -8,7 +8,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from clickloom import plans
+from clickloom import plans, recipes
 
 Job = Callable[..., DataFrame]
 
@@ -25,7 +25,7 @@ def jobs_in(package: ModuleType) -> dict[str, Job]:
 
 
 def all_jobs() -> dict[str, Job]:
-    return jobs_in(plans)
+    return jobs_in(plans) | jobs_in(recipes)
 
 
 def plain_sql(job: Job) -> str | None:

@@ -70,13 +70,14 @@ def first_pages(pageviews: DataFrame, firsts: DataFrame, period: Period) -> Data
 
 
 def explode_slots(pages: DataFrame, slots: int | None = None) -> DataFrame:
-    """One row per entry of ``product_list``, adding its ``product`` and slot number.
+    """One row per entry of ``product_list``, with the entry's ``product`` and slot number.
 
     An entry without a product id keeps its slot, with an empty product.
     """
     entries = F.posexplode(list_entries("product_list", slots)).alias("_index", "_entry")
+    kept = [column for column in pages.columns if column != "product"]
     return pages.select("*", entries).select(
-        *pages.columns, entry_product("_entry").alias("product"), (F.col("_index") + 1).alias(SLOT)
+        *kept, entry_product("_entry").alias("product"), (F.col("_index") + 1).alias(SLOT)
     )
 
 
