@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sources.schemas import SCHEMAS
 
@@ -26,6 +26,17 @@ def sample_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def in_session(spark: SparkSession) -> None:
+    """Make ``spark`` the active session of a new thread."""
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution settled on."""
+    frame.toArrow()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table."""
     connection = duckdb.connect()
