@@ -90,8 +90,8 @@ def order_scores(pageviews: DataFrame, checkouts: DataFrame, pages: int = 3) ->
 def recommend_scores(reviews: DataFrame) -> DataFrame:
     """Score each approved review's chance of recommending, from its words and word pairs."""
     flag = F.col("product_recommended_flag")
-    # Going through upper case folds letters such as ß, whose capital is two letters.
-    text = F.lower(F.upper(F.concat_ws(" ", "review_title", "review_text")))
+    # Going through both cases also folds letters such as ß, whose capital is two letters.
+    text = F.upper(F.concat_ws(" ", F.lower("review_title"), F.lower("review_text")))
     worded = (
         reviews.where(is_approved())
         .groupBy(REVIEW)

@@ -2,17 +2,17 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import is_order_line, is_product_page
-from clickloom.operators.joins import skew_join
+from clickloom.operators.joins import skew_join, union_all
 from clickloom.operators.sequences import top_rows
 from clickloom.sources.scratch import materialize
 
 MAX_PAIRED_PRODUCTS = 256
 _BLOCKS = 32
+_MASK_BITS = 64
 
 
 def co_viewed_products(
@@ -107,33 +107,64 @@ def _add_long_sessions(pairs: DataFrame, long: DataFrame, partners: int) -> Data
 def frequent_baskets(checkouts: DataFrame, min_baskets: int = 3, one_in: int = 5000) -> DataFrame:
     """Every set of products in at least ``min_baskets`` orders and one in ``one_in`` of them.
 
-    Rare products cannot be part of a frequent set and are removed before baskets are gathered. That
-    bounds any basket by ``one_in`` times the mean basket size, however many orders there are.
+    Sets grow a product at a time: two frequent sets of an order that differ in their last product
+    make a candidate. The largest orders take no part in that. As long as they are too few to make
+    a set frequent by themselves, the other orders yield every candidate, and a bit mask on each
+    set tells how many of the large ones to add to its count.
     """
     items = materialize(
         checkouts.where(is_order_line() & F.col("product").isNotNull())
-        .select("order_id", "product")
+        .select("order_id", F.array("product").alias("products"))
         .distinct()
     )
-    total = items.select("order_id").distinct().count()
+    sizes = items.groupBy("order_id").count()
+    total = sizes.count()
     needed = max(min_baskets, math.ceil(total / one_in))
-    singles = items.groupBy("product").count().where(F.col("count") >= needed)
-    sets = singles.select(F.array("product").alias("products"), F.col("count").alias("baskets"))
-
-    baskets = materialize(
-        skew_join(items, singles, ["product"], "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_list("product").alias("items"))
-        .where(F.size("items") > 1)
+    largest = (
+        sizes.orderBy(F.desc("count"), "order_id")
+        .limit(min(needed - 1, _MASK_BITS))
+        .selectExpr("order_id", "shiftleft(1L, rank() over (order by order_id) - 1) as bit")
     )
-    if (mined := baskets.count()) >= needed:
-        found = FPGrowth(minSupport=(needed - 0.5) / mined).fit(baskets).freqItemsets
-        sets = sets.union(found.where(F.size("items") > 1).select(F.sort_array("items"), "freq"))
+    marked = items.join(F.broadcast(largest), "order_id", "left")
+    singles = materialize(
+        marked.groupBy("products")
+        .agg(F.zeroifnull(F.bit_or("bit")).alias("mask"), F.count("*").alias("baskets"))
+        .where(F.col("baskets") >= needed)
+    )
+
+    levels = [singles]
+    found = skew_join(marked.where(F.isnull("bit")), singles, ["products"])
+    while not levels[-1].isEmpty():
+        candidates = materialize(_grow_sets(found))
+        counts = candidates.groupBy("products", "mask").agg(
+            (F.count("*") + F.bit_count("mask")).alias("baskets")
+        )
+        levels.append(materialize(counts.where(F.col("baskets") >= needed)))
+        found = skew_join(candidates, levels[-1], ["products"], "left_semi")
 
     support = F.try_divide("baskets", F.lit(total))
-    if_independent = F.product(F.try_divide("count", F.lit(total)))
+    alone = singles.select(F.col("products")[0].alias("product"), support.alias("alone"))
     return (
-        skew_join(sets.withColumn("product", F.explode("products")), singles, ["product"])
+        union_all(levels)
+        .withColumn("product", F.explode("products"))
+        .transform(skew_join, alone, ["product"])
         .groupBy("products", F.size("products").alias("set_size"), "baskets")
-        .agg(support.alias("support"), (support / if_independent).alias("lift"))
+        .agg(support.alias("support"), (support / F.product("alone")).alias("lift"))
+    )
+
+
+def _grow_sets(found: DataFrame) -> DataFrame:
+    stem = F.slice("products", 1, F.size("products") - 1).alias("stem")
+    end = F.struct(F.element_at("products", -1).alias("product"), "mask")
+    later_ends = F.slice("ends", F.col("position") + 2, F.size("ends"))
+    return (
+        found.groupBy("order_id", stem)
+        .agg(F.sort_array(F.collect_list(end)).alias("ends"))
+        .select("*", F.posexplode("ends").alias("position", "a"))
+        .select("order_id", "stem", "a", F.explode(later_ends).alias("b"))
+        .select(
+            "order_id",
+            F.concat("stem", F.array("a.product", "b.product")).alias("products"),
+            F.col("a.mask").bitwiseAND(F.col("b.mask")).alias("mask"),
+        )
     )

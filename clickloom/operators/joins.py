@@ -86,7 +86,7 @@ def join_contained(
         .distinct()
         .select(*keys, text, F.explode(F.array_distinct(substrings)).alias(needle))
     )
-    found = skew_join(pieces, needles, keys)
+    found = skew_join(pieces, needles, [*keys, needle])
     matched = skew_join(routed.where(is_crowded), found, [*keys, text], "left", condition=condition)
     return scanned.unionByName(matched).drop("_lengths")
 
