@@ -43,6 +43,9 @@ class Folder:
         self._files.mkdirs(destination._root)
         self._rename(self._child(name), destination._child(name))
 
+    def delete_on_exit(self) -> None:
+        self._files.deleteOnExit(self._root)
+
     def _rename(self, source, target) -> None:
         if self._files.exists(target):
             raise FileExistsError(target.toString())
