@@ -1,7 +1,10 @@
 """The position-based click model: a click needs the slot to be examined and the product to appeal."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,10 @@ from clickloom.settings import FIRST_PAGE, Grid
 from clickloom.sources.literals import literal_rows
 from clickloom.sources.scratch import materialize
 
+Batches = Iterator[pa.RecordBatch]
+
 _START = 0.5
+_COUNTS = ("impressions", "clicked")
 
 
 @dataclass(frozen=True)
@@ -26,51 +32,55 @@ def fit_attention(
 ) -> list[SlotAttention]:
     """Fit the model to ``slots.slot_clicks`` by expectation-maximization.
 
-    A product's appeal depends only on its own cells, one per slot, and on the slots' values so far.
-    So it is replayed from those in every pass instead of being stored and joined. A pass is then
-    one scan of a row per product that returns a number per slot.
+    Traffic is first reduced to one row per product, with its counts in every slot. A product's
+    appeal depends only on that row and on the slots' values so far, so each pass works it out
+    afresh instead of storing and joining it. A pass is then one scan that yields a sum per slot.
     """
-    cell = F.struct(F.col(SLOT).alias("slot"), "impressions", "clicked")
-    products = materialize(
-        clicks.groupBy("product", SLOT)
-        .agg(F.sum("impressions").alias("impressions"), F.sum("clicked").alias("clicked"))
-        .groupBy("product")
-        .agg(F.collect_list(cell).alias("cells"), F.sum("impressions").alias("shown"))
-        .drop("product")
-    )
-
-    def next_appeal(appeal: Column, slots: Column) -> Column:
-        def add(total: Column, cell: Column) -> Column:
-            return total + _expected_count(cell, appeal, slots[cell["slot"] - 1])
-
-        return F.aggregate("cells", F.lit(0.0), add) / F.col("shown")
-
-    appeal = F.aggregate("earlier", F.lit(_START), next_appeal)
-    examined = _expected_count(F.col("cell"), F.expr("latest[cell.slot - 1]"), F.col("appeal"))
-    impressions = F.sum("cell.impressions")
-    totals = [impressions, F.sum("cell.clicked"), F.sum(examined) / impressions]
-
-    history, fitted = [[_START] * grid.slots], []
-    for _ in range(iterations):
-        arrays = [f"array({', '.join(f'{value!r}D' for value in slots)})" for slots in history]
-        earlier = f"cast(array({', '.join(arrays[:-1])}) as array<array<double>>)"
-        rows = (
-            products.selectExpr("*", f"{earlier} as earlier")
-            .select("cells", appeal.alias("appeal"))
-            .selectExpr("appeal", "explode(cells) as cell", f"{arrays[-1]} as latest")
-            .groupBy("cell.slot")
-            .agg(*totals)
-        )
-        fitted = [SlotAttention(*row) for row in sorted(rows.collect())]
-        values = {attention.slot: attention.examination for attention in fitted}
-        history.append([values.get(slot, _START) for slot in range(1, grid.slots + 1)])
-    return fitted
-
-
-def _expected_count(cell: Column, own: Column, other: Column) -> Column:
-    """How many of a cell's impressions met one of the two conditions, given both their chances."""
-    despite_no_click = F.coalesce(F.try_divide(own * (1 - other), 1 - own * other), F.lit(0.0))
-    return cell["clicked"] + (cell["impressions"] - cell["clicked"]) * despite_no_click
+    slots = range(1, grid.slots + 1)
+
+    def by_slot(count: str) -> Column:
+        sums = ", ".join(f"sum(if({SLOT} = {slot}, {count}, 0))" for slot in slots)
+        return F.expr(f"array({sums}) as {count}")
+
+    products = materialize(clicks.groupBy("product").agg(*map(by_slot, _COUNTS)).drop("product"))
+    impressions, clicked = (_sum_by_slot(products, count, grid) for count in _COUNTS)
+    history = [np.full(grid.slots, _START)]
+    for _ in range(iterations if impressions.any() else 0):
+        looks = products.mapInArrow(_expected_looks(np.array(history)), "looks array<double>")
+        history.append(_sum_by_slot(looks, "looks", grid) / np.maximum(impressions, 1))
+    return [
+        SlotAttention(slot, int(shown), int(chosen), float(examination))
+        for slot, shown, chosen, examination in zip(slots, impressions, clicked, history[-1])
+        if shown
+    ]
+
+
+def _expected_looks(history: np.ndarray) -> Callable[[Batches], Batches]:
+    """A task that sums, per slot, the chances that its products' impressions were examined."""
+
+    def expected(clicked, skipped, own, other):
+        return clicked + skipped * own * (1 - other) / np.maximum(1 - own * other, 1e-300)
+
+    def task(batches):
+        looks = np.zeros(history.shape[1])
+        for batch in batches:
+            shown, clicked = (
+                batch[count].flatten().to_numpy().reshape(-1, len(looks)) for count in _COUNTS
+            )
+            skipped, appeal = shown - clicked, _START
+            for examination in history[:-1]:
+                appealing = expected(clicked, skipped, appeal, examination)
+                appeal = (appealing.sum(axis=1) / shown.sum(axis=1))[:, None]
+            looks += expected(clicked, skipped, history[-1], appeal).sum(axis=0)
+        yield pa.record_batch({"looks": [looks]})
+
+    return task
+
+
+def _sum_by_slot(rows: DataFrame, column: str, grid: Grid) -> np.ndarray:
+    sums = rows.selectExpr(f"posexplode({column})").groupBy("pos").sum("col")
+    by_position = dict(sums.collect())
+    return np.array([by_position.get(position, 0) for position in range(grid.slots)])
 
 
 def position_bias(clicks: DataFrame, grid: Grid = FIRST_PAGE, iterations: int = 20) -> DataFrame:

@@ -1,6 +1,9 @@
 """Behavioural segments of visitors, by k-means."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,11 +49,13 @@ def segment_visitors(activity: DataFrame, segments: int = 5, attempts: int = 4)
     ]
     features = array_to_vector(F.array(*scaled)).alias("features")
     points = materialize(activity.groupBy(*COUNTS).count().orderBy(*COUNTS).select(features, "count"))
-    fits = (
-        KMeans(k=segments, seed=seed, weightCol="count", maxIter=100).fit(points)
-        for seed in range(attempts)
-    )
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+
+    @inheritable_thread_target(activity.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, weightCol="count", maxIter=100).fit(points)
+
+    with ThreadPoolExecutor(attempts) as pool:
+        model = min(pool.map(fit, range(attempts)), key=lambda found: found.summary.trainingCost)
     centres = model.clusterCenters()
     by_activity = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1

@@ -1,13 +1,19 @@
 """Graph algorithms as joins and aggregates. Neither nodes nor edges ever leave the cluster."""
 
+import itertools
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import skew_join
 from clickloom.sources.scratch import materialize
 
-# Steps of the random walk that run as one query, between two checkpoints.
-_STEPS_PER_CHECKPOINT = 10
+# PageRank runs this many steps as one query, and extrapolates from the last few of them.
+_STEPS_PER_LEG = 12
+_STEPS_KEPT = 7
+# Plain steps always converge. Should extrapolating not have done so by then, they take over.
+_EXTRAPOLATED_LEGS = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,44 +57,58 @@ def pagerank(
 ) -> DataFrame:
     """The PageRank ``score`` of each distinct ``node``, over links ``source``, ``target``, ``weight``.
 
-    The walker always jumps from a node without links. Iteration stops once no score has moved by
-    more than ``tolerance`` of itself since the previous checkpoint.
+    The walker always jumps from a node without links. Jumps reach all nodes alike, so the scores
+    are proportional to the solution of ``score = 1 + inflow``, whose steps need no global sum.
+    After each leg of steps, the blend of the last ones that changes least is taken as the next
+    start (reduced rank extrapolation), which saves about two steps in three. The search ends when
+    the nodes' relative changes have a root sum of squares below ``tolerance``.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    links = materialize(links)
+    nodes, links = materialize(nodes), materialize(links)
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    nodes = materialize(
-        nodes.join(outflow, F.col("node") == F.col("source"), "left").select(
-            "node", F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping).alias("jump_chance")
-        )
-    )
-    # A move of chance 0 from each node to itself keeps nodes that nothing links to.
+    # A move of chance 0 from each node to itself keeps the node and carries its earlier scores.
     moves = materialize(
         skew_join(links, outflow, ["source"])
         .select("source", "target", damping * F.col("weight") / F.col("outflow"))
         .union(nodes.select("node", "node", F.lit(0.0)))
         .toDF("node", "target", "chance")
     )
-    # Scores are kept at a mean of 1. Jumps reach all nodes alike, so their size only scales the
-    # solution and needs updating at checkpoints only, not at every step.
     scores = nodes.select("node", F.lit(1.0).alias("score"))
-    jumps, size = nodes.agg(F.avg("jump_chance"), F.count("*")).first()
-    converged = size == 0
-    while not converged:
-        walked = scores
-        inflow = (F.sum(F.col("score") * F.col("chance")) + jumps).alias("score")
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            arriving = skew_join(moves, walked, ["node"])
-            walked = arriving.groupBy(F.col("target").alias("node")).agg(inflow)
-        walked = materialize(walked)
-        growth = F.col("score") / F.col("before")
-        mean, jumps, least, most = (
-            walked.join(scores.withColumnRenamed("score", "before"), "node")
-            .join(nodes, "node")
-            .agg(F.avg("score"), F.avg(F.expr("score * jump_chance")), F.min(growth), F.max(growth))
-            .first()
+    for leg in itertools.count():
+        trail = materialize(_walk(moves, scores))
+        weights, change = _steadiest_blend(trail, extrapolate=leg < _EXTRAPOLATED_LEGS)
+        blend = sum(weight * F.col(step) for weight, step in zip(weights, trail.columns[2:]))
+        scores = trail.select("node", F.greatest(blend, F.lit(1.0)).alias("score"))
+        if change <= tolerance:
+            return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+
+
+def _walk(moves: DataFrame, scores: DataFrame) -> DataFrame:
+    """Walk one leg. Each node gets a column for each of the last steps, the oldest first."""
+    for step in range(_STEPS_PER_LEG):
+        kept = scores.columns[1:] if step > _STEPS_PER_LEG - _STEPS_KEPT else []
+        earlier = [
+            F.expr(f"max(if(node = target, {name}, null)) as earlier_{age}")
+            for age, name in enumerate(kept)
+        ]
+        scores = (
+            skew_join(moves, scores, ["node"])
+            .groupBy("target")
+            .agg(*earlier, F.expr("1 + sum(score * chance) as score"))
+            .withColumnRenamed("target", "node")
         )
-        scores, jumps = walked.withColumn("score", F.col("score") / mean), jumps / mean
-        converged = max(most - mean, mean - least) <= tolerance * mean
-    return scores.withColumn("score", F.try_divide("score", F.lit(size)))
+    return scores
+
+
+def _steadiest_blend(trail: DataFrame, extrapolate: bool) -> tuple[list[float], float]:
+    """Weights, summing to 1, for all steps of a trail but the first, and the change that is left."""
+    changes = [f"({new} - {old}) / score" for old, new in itertools.pairwise(trail.columns[1:])]
+    products = trail.selectExpr(*[f"zeroifnull(sum({a} * {b}))" for a in changes for b in changes])
+    gram = np.reshape(products.first(), (len(changes), len(changes)))
+    sizes, weights = np.sqrt(gram.diagonal()), np.eye(len(changes))[-1]
+    if extrapolate and sizes.all():
+        regularized = gram / np.outer(sizes, sizes) + 1e-13 * np.eye(len(changes))
+        weights = np.linalg.solve(regularized, 1 / sizes) / sizes
+        weights /= weights.sum()
+    return weights.tolist(), abs(weights @ gram @ weights) ** 0.5
