@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickloom.functions import ColumnOrName
+from clickloom.functions import ColumnOrName, as_column
 
 
 def field(text: ColumnOrName, separator: str, number: int) -> Column:
@@ -11,8 +11,9 @@ def field(text: ColumnOrName, separator: str, number: int) -> Column:
 
     Equal to ``split_part``, but it scans bytes instead of building an array for every row.
     """
-    padded = F.concat(text, F.lit(separator * (number - 1)))
-    return F.substring_index(F.substring_index(padded, separator, number), separator, -1)
+    has_fewer = F.substring_index(text, separator, number - 1) == as_column(text)
+    last_of_first = F.substring_index(F.substring_index(text, separator, number), separator, -1)
+    return F.when(has_fewer, "").otherwise(last_of_first)
 
 
 def normalized_term(typed: ColumnOrName) -> Column:

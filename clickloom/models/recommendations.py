@@ -64,7 +64,7 @@ def recommend_products(pageviews: DataFrame, count: int = 10, neighbours: int =
     fillers = skew_join(
         seen.groupBy("visitor_key").count().select("visitor_key", places), chart, ["place"]
     )
-    related = skew_join(seen, product_neighbours(views, neighbours), ["product"])
+    related = skew_join(seen, materialize(product_neighbours(views, neighbours)), ["product"])
     # A null chance marks a product the visitor has seen, which spares a join to remove those.
     candidates = union_all(
         rows.select("visitor_key", F.col(product).alias("product"), chance.alias("chance"))

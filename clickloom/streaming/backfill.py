@@ -1,4 +1,8 @@
-"""Backfilling a streaming job from stored history."""
+"""Backfilling a streaming job from stored history, however that is laid out.
+
+The columns the job uses are copied once. History that already lies in many Parquet files needs no
+copy: pass ``read_feed(spark, folder, table, maxFilesPerTrigger=...)`` to ``job.catch_up``.
+"""
 
 import math
 import uuid
@@ -9,19 +13,30 @@ from clickloom.sources.folders import Folder
 from clickloom.sources.warehouse import Warehouse
 from clickloom.streaming.job import StreamingJob, read_feed
 
+# Files are cut so that an instalment keeps every core busy, but not below this size.
+_SMALL_FILE_ROWS = 20_000
+
 
 def feed_folder(job: StreamingJob, table: str) -> str:
     """Where a backfilled job takes the files of an input from. Live files go there afterwards."""
     return f"{job.output_dir}/feeds/{table}"
 
 
+def feeds(job: StreamingJob) -> list[DataFrame]:
+    """The job's input streams, read from its feed folders."""
+    return [
+        read_feed(job.spark, feed_folder(job, name), name).select(*columns)
+        for name, columns in job.inputs.items()
+    ]
+
+
 def backfill(job: StreamingJob, tables: Warehouse, instalments: int = 3) -> DataFrame:
     """Deliver the job's input tables to its feeds in stored order, and return its result.
 
     The history goes in ``instalments``, so that no batch has to hold all of it. The job stops after
     each and resumes from its checkpoint. A backfill that was interrupted can simply be run again.
     """
-    history = {name: tables.table(name) for name in job.inputs}
+    history = {name: tables.table(name).select(*columns) for name, columns in job.inputs.items()}
     backlogs = {
         name: _backlog(rows, Folder(job.spark, f"{job.output_dir}/backlog/{name}"), instalments)
         for name, rows in history.items()
@@ -31,7 +46,7 @@ def backfill(job: StreamingJob, tables: Warehouse, instalments: int = 3) -> Data
             files, feed = backlog.names("part-*"), Folder(job.spark, feed_folder(job, name))
             for file in files[: math.ceil(len(files) / remaining)]:
                 backlog.move(file, feed)
-        job.catch_up(*[read_feed(job.spark, feed_folder(job, name), name) for name in job.inputs])
+        job.catch_up(*feeds(job))
     return job.result()
 
 
@@ -39,7 +54,9 @@ def _backlog(rows: DataFrame, parent: Folder, instalments: int) -> Folder:
     """The folder of files still to be delivered. ``rows`` are copied there once."""
     if not parent.has("complete"):
         copy = uuid.uuid4().hex
-        per_file = max(math.ceil(rows.count() / instalments), 1)
+        per_instalment = math.ceil(rows.count() / instalments)
+        per_core = per_instalment // rows.sparkSession.sparkContext.defaultParallelism
+        per_file = min(per_instalment, max(per_core, _SMALL_FILE_ROWS))
         rows.write.option("maxRecordsPerFile", per_file).parquet(f"{parent.path}/{copy}")
         parent.create_text("complete", copy)
     return Folder(rows.sparkSession, f"{parent.path}/{parent.read_text('complete')}")

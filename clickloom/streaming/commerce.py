@@ -21,7 +21,10 @@ class ViewToCart(StreamingJob):
     then matches again only its own visitors and products, in the blocks of time it can affect.
     """
 
-    inputs = ("session_pageview", "hit_data")
+    inputs = {
+        "session_pageview": [*SHOPPER, "session_pageview_datetime", "page_template"],
+        "hit_data": ["hit_id", "visitor_key", "date_time", "link_click_name", "product_list"],
+    }
 
     def __init__(
         self,
@@ -67,7 +70,16 @@ class ProductDemand(StreamingJob):
     The sessions already counted are kept in a second table, which keeps their count exact.
     """
 
-    inputs = ("checkout_lines",)
+    inputs = {
+        "checkout_lines": [
+            "session_key",
+            "order_id",
+            "order_date_key",
+            "product",
+            "enterprise_demand_net_amt",
+            "customer_demand_line_qty",
+        ]
+    }
 
     def __init__(self, spark: SparkSession, output_dir: str, block: timedelta = WEEK) -> None:
         super().__init__(spark, output_dir, block)

@@ -10,6 +10,7 @@ from clickloom.functions.events import is_included_hit, is_tracked_hit
 from clickloom.operators.cohorts import exposure_times
 from clickloom.operators.visits import MAX_PAUSE, distinct_hits, merge_fragments, visit_fragments
 from clickloom.settings import AVAILABILITY_TEST, Experiment
+from clickloom.sources.schemas import SCHEMAS
 from clickloom.streaming.job import BLOCK, StreamingJob, cached
 
 ACCEPTED = "accepted"
@@ -21,7 +22,7 @@ class HitIngest(StreamingJob):
     Copies of a hit are equal in every column, so only the stored hits of its own day can hold one.
     """
 
-    inputs = ("hit_data",)
+    inputs = {"hit_data": list(SCHEMAS["hit_data"])}
 
     def __init__(self, spark: SparkSession, output_dir: str, block: timedelta = WEEK) -> None:
         super().__init__(spark, output_dir, block)
@@ -61,7 +62,16 @@ class CohortTracker(StreamingJob):
     The running minima live in Spark's state store, which stops growing when the experiment ends.
     """
 
-    inputs = ("hit_data",)
+    inputs = {
+        "hit_data": [
+            "visitor_key",
+            "date_time",
+            "date_key",
+            "post_evar43",
+            "exclude_hit",
+            "hit_source",
+        ]
+    }
 
     def __init__(
         self,
@@ -94,7 +104,7 @@ class VisitBuilder(StreamingJob):
     changes only the blocks of its hits, and reading joins up the few pieces that reach a border.
     """
 
-    inputs = ("hit_data",)
+    inputs = {"hit_data": ["hit_id", "visitor_key", "date_time", "link_click_name"]}
 
     def __init__(
         self,
@@ -109,8 +119,7 @@ class VisitBuilder(StreamingJob):
         self.counted = self.table("counted_hits")
 
     def prepare(self, hits: DataFrame) -> DataFrame:
-        known = hits.where(F.col("visitor_key").isNotNull())
-        return known.select("hit_id", "visitor_key", "date_time", "link_click_name")
+        return hits.where(F.col("visitor_key").isNotNull()).select(*self.inputs["hit_data"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         blocks = self.counted.partitions_of(batch.select(self.block_of("date_time")))

@@ -1,9 +1,10 @@
 """What the streaming jobs share: their feeds, their checkpoint and exactly-once table updates."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ class StreamingJob(ABC):
     choose a day or an hour; it must stay the same for the life of ``output_dir``.
     """
 
-    inputs: tuple[str, ...]
+    # The tables whose streams the job takes, in order, with the columns it uses of each.
+    inputs: ClassVar[Mapping[str, Sequence[str]]]
 
     def __init__(self, spark: SparkSession, output_dir: str, block: timedelta = WEEK) -> None:
         self.spark = spark

@@ -48,11 +48,11 @@ class PageviewLoader(StreamingJob):
 
     Bad rows go to ``quarantine`` with their reason. Of rows equal in all but ``load_date`` the
     earliest loaded stays, and the others are tallied in ``repeats``. Rows are stored with a hash,
-    so finding the redeliveries of a day reads two narrow columns, and a day is rewritten only in
+    so finding the redeliveries of a day reads only narrow columns, and a day is rewritten only in
     the rare case that an earlier copy arrives after a later one.
     """
 
-    inputs = ("session_pageview",)
+    inputs = {"session_pageview": _COLUMNS}
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
@@ -97,7 +97,7 @@ class PageviewLoader(StreamingJob):
                 F.max("load_date").alias("last_load_date"),
                 F.count("*").alias("copies"),
             )
-            .withColumn("row_hash", F.unhex(F.sha2(F.to_json(F.struct(*identity), FEED_OPTIONS), 256)))
+            .withColumn("row_hash", _row_hash(identity))
         )
         if not self.loaded.exists():
             return deliveries.withColumn("stored_load_date", F.lit(None).cast("date"))
@@ -124,6 +124,12 @@ class PageviewLoader(StreamingJob):
         )
 
 
+def _row_hash(columns: list[str]) -> Column:
+    """128 bits. Spark's hashes skip nulls, so where the nulls are is hashed as well."""
+    values = [*columns, *map(F.isnull, columns)]
+    return F.struct(*[F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")])
+
+
 def _tally(rows: DataFrame, copies: Column) -> DataFrame:
     return rows.groupBy(DATE_KEY, "outcome").agg(
         F.sum(copies).alias("row_count"),

@@ -23,7 +23,9 @@ from clickloom.streaming.job import BLOCK, StreamingJob, add_totals, cached
 class SearchVolume(StreamingJob):
     """Keeps the number of distinct searches per term and sliding window in ``search_windows``."""
 
-    inputs = ("session_pageview",)
+    inputs = {
+        "session_pageview": ["session_key", PAGE_NUMBER, "session_pageview_datetime", "page_name"]
+    }
 
     def __init__(
         self,
@@ -72,7 +74,7 @@ class PricedImpressions(StreamingJob):
     A batch is counted per product and day before it meets the static ``prices``.
     """
 
-    inputs = ("session_pageview",)
+    inputs = {"session_pageview": [DATE, "page_template", "search_page_num", "product_list"]}
 
     def __init__(
         self, spark: SparkSession, output_dir: str, prices: DataFrame, grid: Grid = FIRST_PAGE

@@ -13,10 +13,9 @@ from clickloom.functions.clock import DAY
 from clickloom.jobs import plain_sql
 from clickloom.plans import streams
 from clickloom.sources.tables import StoredTable
-from clickloom.streaming.backfill import feed_folder
+from clickloom.streaming.backfill import feed_folder, feeds
 from clickloom.streaming.commerce import ViewToCart
 from clickloom.streaming.hits import CohortTracker, HitIngest, VisitBuilder
-from clickloom.streaming.job import read_feed
 from clickloom.streaming.pageviews import PageviewLoader
 from tests.rows import TEST_DAY, at, cart_click, hit, pageview, product_view, results_page
 from tests.support import arrow_table, assert_matches_sql, rows_of
@@ -30,7 +29,7 @@ def deliver(job, **tables):
         folder = Path(feed_folder(job, name))
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{uuid.uuid4()}.parquet")
-    job.catch_up(*[read_feed(job.spark, feed_folder(job, name), name) for name in job.inputs])
+    job.catch_up(*feeds(job))
     return rows_of(job.result())
 
 
