@@ -6,7 +6,7 @@ exposure on; every later step must come strictly after the one before.
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import HOUR, time_block
@@ -45,6 +45,7 @@ _SEARCH_COLUMNS = [
     "navigation_category_type",
     "prod_list",
 ]
+_ORDER = ["order_datetime", "order_date_key", "demand", "cogs"]
 _OUTCOME = ["pdp_product", "pdp_exit_flag", "atc_product", "ordered_product", "demand", "cogs"]
 
 
@@ -152,26 +153,30 @@ def order_value(checkouts: DataFrame, period: Period) -> DataFrame:
 def view_to_order(views: DataFrame, orders: DataFrame, credit: Credit = "first") -> DataFrame:
     """Credit each of ``last_views`` with the next ``order_value`` row of its product, or with all.
 
-    Both sides are already reduced: a visitor and product have one view per page name and one
-    order row per instant. The grouping reuses the join's partitioning.
+    Views and orders are read as one timeline, backwards, instead of being paired. Both are already
+    reduced: a visitor and product have one view per page name and one order row per instant.
     """
+    later = (
+        Window.partitionBy("visitor_key", "pdp_product")
+        .orderBy(F.coalesce("view_datetime", "order_datetime").desc(), F.isnull("view_datetime"))
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     if credit == "first":
-        first = F.min(F.struct("order_datetime", "order_date_key", "demand", "cogs"))
-        demand, cogs = first["demand"], first["cogs"]
+        first = F.min(F.when(F.isnull("view_datetime"), F.struct(*_ORDER))).over(later)
+        value = {"demand": first["demand"], "cogs": first["cogs"]}
     elif credit == "all":
-        demand, cogs = F.sum("demand"), F.sum("cogs")
+        value = {"demand": F.sum("demand").over(later), "cogs": F.sum("cogs").over(later)}
     else:
         raise ValueError(f"credit must be 'first' or 'all', not {credit!r}")
-    follows = (
-        (F.col("visitor_key") == F.col("buyer_key"))
-        & (F.col("pdp_product") == F.col("ordered_product"))
-        & (F.col("order_datetime") > F.col("view_datetime"))
+    known = orders.withColumnRenamed("ordered_product", "pdp_product").dropna(
+        subset=["visitor_key", "pdp_product"]
     )
-    ordered = F.when(F.count("order_datetime") > 0, F.col("pdp_product"))
+    ordered = F.when(F.count("order_datetime").over(later) > 0, F.col("pdp_product"))
     return (
-        views.join(orders.withColumnRenamed("visitor_key", "buyer_key"), follows, "left")
-        .groupBy(*views.columns)
-        .agg(ordered.alias("ordered_product"), demand.alias("demand"), cogs.alias("cogs"))
+        views.unionByName(known, allowMissingColumns=True)
+        .withColumns({"ordered_product": ordered, **value})
+        .where(F.col("view_datetime").isNotNull())
+        .select(*views.columns, "ordered_product", *value)
     )
 
 
@@ -194,14 +199,15 @@ def last_touch_search(
         listed, product = (F.concat(F.lit(","), text, F.lit(",")) for text in (listed, product))
     elif match != "substring":
         raise ValueError(f"match must be 'substring' or 'token', not {match!r}")
-    came_from = F.col("previous_page_name_key").alias("page_name_key")
+    searched = F.col("search_datetime")
+    outdone = (searched < F.col("outdone_until")).eqNullSafe(True)
     links = join_contained(
         searches.select(*_SEARCH_COLUMNS, "search_exit_flag", listed.alias("listed")),
-        views.select("visitor_key", came_from, "view_datetime", *_OUTCOME, product.alias("sought")),
+        _contending_views(views).withColumn("sought", product),
         ["visitor_key", "page_name_key"],
         text="listed",
         needle="sought",
-        condition=F.col("view_datetime") > F.col("search_datetime"),
+        condition=(searched < F.col("view_datetime")) & ~outdone,
         max_scanned=max_scanned,
     ).select(*_SEARCH_COLUMNS, *_OUTCOME, "search_exit_flag")
 
@@ -212,6 +218,27 @@ def last_touch_search(
     return top_rows(links, [*contest, unlinked], [F.desc("search_datetime"), *ties])
 
 
+def _contending_views(views: DataFrame) -> DataFrame:
+    """The views that can win a link, keyed by the results page they came from.
+
+    A product viewed under several page names offers a search several links, of which the least
+    outcome wins. So a view is ``outdone_until`` the latest view with a lesser outcome, and matters
+    only to searches from then on. That leaves any search one view per product.
+    """
+    lesser = (
+        Window.partitionBy("visitor_key", "pdp_product", "previous_page_name_key")
+        .orderBy(*map(F.asc_nulls_last, _OUTCOME[1:]), F.desc("view_datetime"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return views.select(
+        "visitor_key",
+        F.col("previous_page_name_key").alias("page_name_key"),
+        "view_datetime",
+        *_OUTCOME,
+        F.max("view_datetime").over(lesser).alias("outdone_until"),
+    ).where(F.isnull("outdone_until") | (F.col("outdone_until") < F.col("view_datetime")))
+
+
 def visitor_scorecard(credited: DataFrame, impacted: DataFrame) -> DataFrame:
     """Total ``last_touch_search`` per visitor, arm, device and category.
 

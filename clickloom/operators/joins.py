@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickloom.sources.scratch import materialize
 
 # About where testing every needle against a text costs more than shuffling its substrings.
-MAX_SCANNED_NEEDLES = 2048
+MAX_SCANNED_NEEDLES = 1024
 
 
 def skew_join(

@@ -175,3 +175,14 @@ def test_crowded_pages_get_the_same_credit(spark, messy_dir, match):
     views = experiment.view_to_order(spark, messy_dir)
     scanned = rows_of(funnel.last_touch_search(searches, views, match))
     assert rows_of(funnel.last_touch_search(searches, views, match, max_scanned=1)) == scanned
+
+
+@pytest.mark.parametrize("searched, credited", [("10:00", 10), ("10:01", 30), ("10:03", None)])
+def test_least_later_outcome_wins_among_page_names(spark, journey, searched, credited):
+    views = [
+        product_view(at(clock), page_name=f"alias:{clock}") for clock in ("10:01", "10:03", "10:05")
+    ]
+    orders = [order_line(at("10:02"), "10.00"), order_line(at("10:04"), "30.00")]
+    folder = journey(results_page(at(searched)), *views, checkout_lines=orders)
+    links = experiment.last_touch_search(spark, folder)
+    assert rows_of(links, "pdp_product", "demand") == [("100001", credited)]
