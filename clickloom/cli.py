@@ -57,7 +57,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data-dir", required=True, help="folder of the input tables")
     shared.add_argument("--master", help="Spark master; leave out under spark-submit")
-    shared.add_argument("--period", nargs=2, metavar=("FIRST", "LAST"), help="days of a slot report")
+    shared.add_argument("--period", nargs=2, metavar=("FIRST", "LAST"), help="slot report days")
     shared.add_argument(
         "--experiment", nargs=3, metavar=("NAME", "FIRST", "LAST"), help="tag prefix and days"
     )

@@ -9,12 +9,12 @@ from clickloom.operators.sessions import flag_ordering_sessions
 from clickloom.operators.traffic import with_earlier_steps
 from clickloom.sources.literals import literal_rows
 
-# A site has a handful of templates. This many kinds of move mean the column holds something else.
-MAX_MOVE_KINDS = 4096
+# A site has a handful of templates. With more than this, the column holds something else.
+MAX_TEMPLATES = 1000
 
 
 def count_moves(pageviews: DataFrame, checkouts: DataFrame) -> DataFrame:
-    """Moves into each template from each ``source``, null at the start: all, and those of buyers."""
+    """Moves into each template from each ``source``, null at the start: all, and the buyers'."""
     steps = (
         pageviews.where(F.col("page_template").isNotNull())
         .select("session_key", PAGE_NUMBER, "page_template")
@@ -35,10 +35,10 @@ def removal_effects(moves: DataFrame) -> DataFrame:
     the expected visits between templates, and from those all removals at once: a template takes
     with it the chance of ever reaching it, times the chance of ordering from there.
     """
-    counted = moves.take(MAX_MOVE_KINDS + 1)
-    if len(counted) > MAX_MOVE_KINDS:
-        raise ValueError(f"more than {MAX_MOVE_KINDS} kinds of move between page templates")
-    templates = sorted({row.page_template for row in counted})
+    counted = moves.take((MAX_TEMPLATES + 1) ** 2)
+    templates = sorted({template for row in counted for template in row[:2]} - {None})
+    if len(templates) > MAX_TEMPLATES:
+        raise ValueError(f"page_template has more than {MAX_TEMPLATES} values")
     index = {template: position for position, template in enumerate(templates)}
     starts, orders = np.zeros(len(templates)), np.zeros(len(templates))
     flow = np.zeros((len(templates), len(templates)))

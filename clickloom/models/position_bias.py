@@ -1,4 +1,4 @@
-"""The position-based click model: a click needs the slot to be examined and the product to appeal."""
+"""The position-based click model: a click needs an examined slot and an appealing product."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass

@@ -6,11 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.events import is_order_line
-from clickloom.operators.joins import flag_matches
 from clickloom.operators.pricing import PRICE, lowest_daily_prices
 from clickloom.operators.review_insights import overall_ratings
 from clickloom.operators.reviews import QUESTIONS, REVIEW, review_ratings
+from clickloom.operators.sessions import flag_ordered_products
 from clickloom.operators.slots import DATE
 from clickloom.sources.literals import literal_rows
 from clickloom.sources.scratch import materialize
@@ -28,7 +27,7 @@ def price_sensitivity(pageviews: DataFrame, checkouts: DataFrame, prices: DataFr
         pageviews.where(F.col("product").isNotNull())
         .select("product", DATE, "session_key")
         .distinct()
-        .transform(flag_matches, checkouts.where(is_order_line()), ["session_key", "product"], "won")
+        .transform(flag_ordered_products, checkouts, "won")
         .groupBy("product", DATE)
         .agg(F.count("*").alias("viewers"), F.sum("won").alias("buyers"))
     )

@@ -48,7 +48,8 @@ def segment_visitors(activity: DataFrame, segments: int = 5, attempts: int = 4)
         for log, mean, variance in zip(logs, means, variances)
     ]
     features = array_to_vector(F.array(*scaled)).alias("features")
-    points = materialize(activity.groupBy(*COUNTS).count().orderBy(*COUNTS).select(features, "count"))
+    distinct = activity.groupBy(*COUNTS).count().orderBy(*COUNTS)
+    points = materialize(distinct.select(features, "count"))
 
     @inheritable_thread_target(activity.sparkSession)
     def fit(seed: int) -> KMeansModel:

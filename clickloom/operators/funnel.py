@@ -96,7 +96,8 @@ def referred_views(pageviews: DataFrame, sessions: DataFrame, period: Period) ->
     views = pageviews.where(period.has_key("session_start_date_key") & is_search_referred_view())
     return (
         flag_exits(views, sessions, "pdp_exit_flag", period)
-        .withColumnsRenamed({"product": "pdp_product", "session_pageview_datetime": "view_datetime"})
+        .withColumnRenamed("product", "pdp_product")
+        .withColumnRenamed("session_pageview_datetime", "view_datetime")
         .select(*_PRODUCT_PAGE, "view_datetime", *_VIEW_DETAILS)
     )
 

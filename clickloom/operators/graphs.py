@@ -55,7 +55,7 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def pagerank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
-    """The PageRank ``score`` of each distinct ``node``, over links ``source``, ``target``, ``weight``.
+    """The PageRank ``score`` of each distinct ``node``, over ``source``, ``target``, ``weight``.
 
     The walker always jumps from a node without links. Jumps reach all nodes alike, so the scores
     are proportional to the solution of ``score = 1 + inflow``, whose steps need no global sum.
@@ -102,7 +102,7 @@ def _walk(moves: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _steadiest_blend(trail: DataFrame, extrapolate: bool) -> tuple[list[float], float]:
-    """Weights, summing to 1, for all steps of a trail but the first, and the change that is left."""
+    """Weights, summing to 1, for all steps of a trail but the first, and the change left."""
     changes = [f"({new} - {old}) / score" for old, new in itertools.pairwise(trail.columns[1:])]
     products = trail.selectExpr(*[f"zeroifnull(sum({a} * {b}))" for a in changes for b in changes])
     gram = np.reshape(products.first(), (len(changes), len(changes)))

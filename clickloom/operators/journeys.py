@@ -11,6 +11,7 @@ from clickloom.functions.events import (
     is_cart_click,
     is_order_line,
     is_product_page,
+    is_search_page,
     is_search_referred_view,
     search_term,
 )
@@ -19,6 +20,7 @@ from clickloom.functions.money import line_demand
 from clickloom.functions.stats import sum_or_zero
 from clickloom.operators.joins import skew_join, union_all
 from clickloom.operators.ranges import with_window_totals
+from clickloom.operators.sessions import flag_ordered_products
 from clickloom.sources.scratch import materialize
 
 SHOPPER = ["visitor_key", "product"]
@@ -90,6 +92,28 @@ def linear_search_attribution(
     )
 
 
+def term_conversion(pageviews: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """Per term, the sessions that searched it, opened a product from it, and bought one."""
+    searched = pageviews.where(is_search_page("page_name")).select(
+        "session_key", search_term("page_name").alias("search_term"), F.lit(0).alias("step")
+    )
+    views = flag_ordered_products(pageviews.where(is_search_referred_view()), checkouts, "bought")
+    opened = views.select("session_key", search_term("previous_page_name"), 1 + F.col("bought"))
+    return (
+        searched.union(opened)
+        .groupBy("session_key", "search_term")
+        .agg(F.min("step").alias("entered"), F.max("step").alias("reached"))
+        .where(F.col("entered") == 0)
+        .groupBy("search_term")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if(F.col("reached") >= 1).alias("clicking_sessions"),
+            F.count_if(F.col("reached") == 2).alias("buying_sessions"),
+        )
+        .withColumn("conversion_rate", F.col("buying_sessions") / F.col("sessions"))
+    )
+
+
 def daily_ordered_funnel(pageviews: DataFrame, hits: DataFrame, checkouts: DataFrame) -> DataFrame:
     """Per day, the visitors who searched, then viewed, then carted, then ordered.
 
@@ -147,7 +171,7 @@ def abandoned_carts(hits: DataFrame, checkouts: DataFrame, wait: timedelta = WEE
 
 def views_with_cart_clicks(views: DataFrame, clicks: DataFrame, within: timedelta) -> DataFrame:
     """The distinct views that distinct ``cart_clicks`` follow, with the first and their number."""
-    counted = clicks.withColumns({"first_cart_datetime": F.col("date_time"), "cart_clicks": F.lit(1)})
+    counted = clicks.selectExpr("*", "date_time as first_cart_datetime", "1 as cart_clicks")
     matched = with_window_totals(
         views,
         counted,

@@ -57,12 +57,13 @@ def price_mix(priced: DataFrame) -> DataFrame:
     Every row weighs in the mean. Grouping by SKU first replaces six distinct counts, for which
     Spark would copy each row seven times.
     """
+    price_type = F.col("price_type")
     per_sku = priced.groupBy(*PRODUCT_DAY, "sku").agg(
         F.min(PRICE).alias("lowest"),
         F.max(PRICE).alias("highest"),
         F.sum((F.col(PRICE) * 100).cast("bigint")).alias("cents"),
         F.count(PRICE).alias("prices"),
-        *[F.bool_or(F.col("price_type") == kind).alias(name) for name, kind in CLASS_COUNTS.items()],
+        *[F.bool_or(price_type == kind).alias(name) for name, kind in CLASS_COUNTS.items()],
     )
     mean = F.try_divide(F.sum("cents").cast("decimal(20,0)"), F.sum("prices") * 100)
     return per_sku.groupBy(*PRODUCT_DAY).agg(
@@ -87,7 +88,8 @@ def list_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
 
     Among overlapping periods the latest start wins, then the lowest price. Joining a best seller's
     orders to its whole history would multiply the two, so a shortlist is drawn up per SKU and day:
-    the best of the periods that span all of that day's orders, plus any that start or end amid them.
+    the best of the periods that span all of that day's orders, plus any that start or end amid
+    them.
     """
     sku_day = ["sku", "day"]
     instants = lines.select("sku", "order_datetime", day_of("order_datetime").alias("day"))

@@ -9,7 +9,9 @@ from clickloom.functions.events import PAGE_NUMBER
 from clickloom.functions.stats import sum_or_zero
 
 
-def audit_link(name: str, child: DataFrame, parent: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+def audit_link(
+    name: str, child: DataFrame, parent: DataFrame, keys: Mapping[str, str]
+) -> DataFrame:
     """One row counting the child rows whose key is null or has no parent.
 
     ``keys`` maps child columns to parent columns. Both tables are grouped together instead of

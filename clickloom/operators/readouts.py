@@ -1,6 +1,7 @@
 """Statistics that compare the arms of an experiment. The unit is the exposed visitor."""
 
 import math
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,16 @@ from clickloom.settings import CONTROL, TEST, Period
 
 METRICS = ("converted", "orders", "demand")
 
+# Rates along the funnel, each as the funnel's columns for its numerator and its denominator.
+STEP_RATES = {
+    "carted_per_viewed": ("atc_count", "pdp_count"),
+    "ordered_per_viewed": ("ordered_product_count", "pdp_count"),
+    "exits_per_viewed": ("pdp_exit_count", "pdp_count"),
+    "demand_per_ordered": ("demand", "ordered_product_count"),
+}
+
+_ARMS = {"control": CONTROL, "test": TEST}
+
 # Chi-square with one degree of freedom exceeds this value by chance once in a thousand times.
 MISMATCH_CHI_SQUARE = 10.828
 
@@ -27,7 +38,7 @@ def member_order_lines(members: DataFrame, checkouts: DataFrame, period: Period)
 
 
 def visitor_outcomes(members: DataFrame, checkouts: DataFrame, period: Period) -> DataFrame:
-    """Add ``converted``, ``orders`` and ``demand`` to each member, 0 for those who bought nothing."""
+    """Add ``converted``, ``orders`` and ``demand`` to each member, 0 without an order."""
     bought = (
         member_order_lines(members, checkouts, period)
         .groupBy("visitor_key")
@@ -50,34 +61,93 @@ def with_prior_demand(visitors: DataFrame, checkouts: DataFrame, period: Period)
     return visitors.join(earlier, "visitor_key", "left").fillna(0, ["prior_demand"])
 
 
-def compare_arms(outcomes: DataFrame, metrics: tuple[str, ...] = METRICS) -> DataFrame:
-    """One row per metric, even without visitors: both means, the lift and Welch's z-score."""
+def compare_arms(
+    outcomes: DataFrame, by: Sequence[str] = (), metrics: Sequence[str] = METRICS
+) -> DataFrame:
+    """Per metric and group of ``by``: both means, the lift and Welch's z-score.
+
+    Without groups there is a row for each metric even if there are no visitors.
+    """
 
     def moments(metric: str) -> Column:
         fields = [F.lit(metric).alias("metric")]
-        for arm, prefix in ((CONTROL, "control"), (TEST, "test")):
+        for prefix, arm in _ARMS.items():
             value = F.when(F.col("experience") == arm, F.col(metric).cast("double"))
-            fields += [
-                F.count(value).alias(f"{prefix}_visitors"),
-                F.avg(value).alias(f"{prefix}_mean"),
-                F.try_divide(sample_variance(value), F.count(value)).alias(f"{prefix}_noise"),
-            ]
+            noise = F.try_divide(sample_variance(value), F.count(value))
+            fields += _arm_summary(prefix, F.count(value), F.avg(value), noise)
+        return F.struct(*fields)
+
+    summaries = outcomes.groupBy(*by).agg(F.array(*map(moments, metrics)).alias("metrics"))
+    return _contrast(summaries.select(*by, F.inline("metrics")), *by, "metric")
+
+
+def compare_step_rates(funnel: DataFrame) -> DataFrame:
+    """Compare the arms of the funnel on ``STEP_RATES``, which are ratios of two totals.
+
+    Visitors are randomized, not products, and one visitor's products are alike. Treating them as
+    independent would overstate the certainty, so the error comes from the delta method.
+    """
+    counts = dict.fromkeys(count for pair in STEP_RATES.values() for count in pair)
+    visitors = funnel.groupBy("visitor_key", "experience").agg(
+        *[sum_or_zero(count).cast("double").alias(count) for count in counts]
+    )
+
+    def moments(metric: str) -> Column:
+        fields = [F.lit(metric).alias("metric")]
+        for prefix, arm in _ARMS.items():
+            top, base = (F.when(F.col("experience") == arm, F.col(c)) for c in STEP_RATES[metric])
+            size, y, x = F.count(base), F.sum(top), F.sum(base)
+            # The sum of (top * x - base * y) squared, which is exact for counts.
+            scatter = x**2 * F.sum(top**2) - 2 * x * y * F.sum(top * base) + y**2 * F.sum(base**2)
+            noise = F.try_divide(F.abs(scatter) * size, (size - 1) * x**4)
+            fields += _arm_summary(prefix, size, F.try_divide(y, x), noise)
         return F.struct(*fields)
 
+    summaries = visitors.agg(F.array(*map(moments, STEP_RATES)).alias("metrics"))
+    return _contrast(summaries.select(F.inline("metrics")), "metric")
+
+
+def conversion_by_day(members: DataFrame, checkouts: DataFrame, period: Period) -> DataFrame:
+    """The comparison of conversion as it stood at the end of each day on which it changed.
+
+    A visitor enters on one day and converts on one, so running sums over the days replace a
+    separate readout for each.
+    """
+    entries = members.select("experience", day_of("first_test_date_time").alias("day"))
+    conversions = (
+        member_order_lines(members, checkouts, period)
+        .groupBy("visitor_key", "experience")
+        .agg(day_of(F.min("order_datetime")).alias("day"))
+    )
+    daily, summaries, so_far = [], [], Window.orderBy("day")
+    for prefix, arm in _ARMS.items():
+        in_arm, is_entry = F.col("experience") == arm, F.isnull("visitor_key")
+        daily.append(F.count_if(in_arm & is_entry).alias(f"{prefix}_entries"))
+        daily.append(F.count_if(in_arm & ~is_entry).alias(f"{prefix}_conversions"))
+        size = F.sum(f"{prefix}_entries").over(so_far)
+        rate = F.try_divide(F.sum(f"{prefix}_conversions").over(so_far), size)
+        summaries += _arm_summary(prefix, size, rate, F.try_divide(rate * (1 - rate), size - 1))
+    days = entries.unionByName(conversions, allowMissingColumns=True).groupBy("day").agg(*daily)
+    return _contrast(days.select("day", *summaries), "day")
+
+
+def _arm_summary(prefix: str, visitors: Column, mean: Column, noise: Column) -> list[Column]:
+    """Name an arm's size, its mean and the variance of that mean for ``_contrast``."""
+    figures = {"visitors": visitors, "mean": mean, "noise": noise}
+    return [figure.alias(f"{prefix}_{name}") for name, figure in figures.items()]
+
+
+def _contrast(summaries: DataFrame, *keys: str) -> DataFrame:
     std_error = F.sqrt(F.col("control_noise") + F.col("test_noise"))
-    return (
-        outcomes.agg(F.array(*map(moments, metrics)).alias("metrics"))
-        .select(F.inline("metrics"))
-        .select(
-            "metric",
-            "control_visitors",
-            "test_visitors",
-            "control_mean",
-            "test_mean",
-            (F.try_divide("test_mean", "control_mean") - 1).alias("lift"),
-            std_error.alias("std_error"),
-            F.try_divide(F.col("test_mean") - F.col("control_mean"), std_error).alias("z_score"),
-        )
+    return summaries.select(
+        *keys,
+        "control_visitors",
+        "test_visitors",
+        "control_mean",
+        "test_mean",
+        (F.try_divide("test_mean", "control_mean") - 1).alias("lift"),
+        std_error.alias("std_error"),
+        F.try_divide(F.col("test_mean") - F.col("control_mean"), std_error).alias("z_score"),
     )
 
 
@@ -139,8 +209,8 @@ def bootstrap_demand(outcomes: DataFrame, resamples: int = 1000, seed: int = 0)
     # A fixed order of summation makes reruns agree to the last digit.
     in_order = means.repartition("experience").sortWithinPartitions("resample")
     return in_order.groupBy("experience").agg(
-        F.first("size").alias("visitors"),
-        F.first("mean").alias("mean_demand"),
+        F.min_by("size", resample).alias("visitors"),
+        F.min_by("mean", resample).alias("mean_demand"),
         F.stddev(resampled).alias("std_error"),
         F.percentile(resampled, 0.025).alias("ci_low"),
         F.percentile(resampled, 0.975).alias("ci_high"),
@@ -149,11 +219,8 @@ def bootstrap_demand(outcomes: DataFrame, resamples: int = 1000, seed: int = 0)
 
 def _poisson_draws(lot: Column) -> Column:
     """Turn a uniform 64-bit integer into a Poisson count with mean 1."""
-    cumulative = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
-    draws = F
-    for count, chance in enumerate(cumulative):
-        draws = draws.when(lot < int((chance - 0.5) * 2**64), count)
-    return draws.otherwise(len(cumulative))
+    cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
+    return sum((lot >= int((chance - 0.5) * 2**64)).cast("int") for chance in cumulative)
 
 
 def sample_ratio_check(members: DataFrame) -> DataFrame:

@@ -34,12 +34,13 @@ def market_scorecard(approved: DataFrame) -> DataFrame:
     parts = votes.groupingSets([[size, market], [size]], size, market).agg(level, *figures)
     # Spark's rollup has no grand total when there are no rows; a plain aggregate always has one.
     blank = F.lit(None).cast("string")
-    total = votes.agg(F.lit("total").alias("level"), blank.alias(size), blank.alias(market), *figures)
+    labels = [F.lit("total").alias("level"), blank.alias(size), blank.alias(market)]
+    total = votes.agg(*labels, *figures)
     return total.unionByName(parts)
 
 
 def course_ranking(approved: DataFrame, places: int = 10, prior_votes: int = 10) -> DataFrame:
-    """Each program's best courses. Every course starts with ``prior_votes`` at the program's mean."""
+    """Each program's best courses. A course starts with ``prior_votes`` at the program's mean."""
     courses = (
         approved.select("program", "courseid", REVIEW, "review_rating_nbr")
         .where(F.col("courseid").isNotNull() & F.col("review_rating_nbr").isNotNull())
@@ -67,7 +68,8 @@ def tag_rating_profile(reviews: DataFrame, answers: DataFrame) -> DataFrame:
     everyone = rated.agg(F.struct(*totals)).scalar()
     named = (
         answers.where(F.col(DIMENSION).isin(TAG_DIMENSIONS["pros"], TAG_DIMENSIONS["cons"]))
-        .select(REVIEW, F.col(DIMENSION).alias("dimension"), F.trim(F.lower("tag_text")).alias("tag"))
+        .withColumn("tag", F.trim(F.lower("tag_text")))
+        .select(REVIEW, F.col(DIMENSION).alias("dimension"), "tag")
         .where(F.col("tag") != "")
         .distinct()
     )

@@ -67,7 +67,7 @@ def recommendation_label() -> Column:
 
 
 def approved_reviews(reviews: DataFrame, courses: DataFrame, *extra: str) -> DataFrame:
-    """Approved reviews of course sessions, described. ``extra`` names more course columns to keep."""
+    """Approved reviews of course sessions, described. ``extra`` names further course columns."""
     return skew_join(reviews.where(is_approved()), courses, ["sku"]).select(
         REVIEW,
         "start_date_key",

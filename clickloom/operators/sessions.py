@@ -1,5 +1,7 @@
 """Facts about whole sessions: bots, exits and orders."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def flag_ordering_sessions(events: DataFrame, checkouts: DataFrame, flag: str) -
     return flag_matches(events, checkouts.where(is_order_line()), ["session_key"], flag)
 
 
+def flag_ordered_products(events: DataFrame, checkouts: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: 1 if the event's session ordered the event's product, else 0."""
+    return flag_matches(events, checkouts.where(is_order_line()), ["session_key", "product"], flag)
+
+
 def as_histories(versions: DataFrame) -> DataFrame:
     """Give each version the columns of a history of its own, ready for ``merge_histories``."""
     return versions.withColumns(
@@ -55,8 +62,9 @@ def merge_histories(histories: DataFrame) -> DataFrame:
     Neither order nor repeats matter, so batches can be merged in any order and any number of times.
     """
     summaries = {"first_load_datetime": F.min, "ever_bot": F.bool_or}
+    latest = partial(F.max_by, ord="load_datetime")
     columns = [
-        (summaries[name](name) if name in summaries else F.max_by(name, "load_datetime")).alias(name)
+        summaries.get(name, latest)(name).alias(name)
         for name in histories.columns
         if name != "session_key"
     ]

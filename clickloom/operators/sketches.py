@@ -42,7 +42,7 @@ def monthly_reach(sketches: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def heavy_products(pageviews: DataFrame, min_share: float = 0.005, shards: int = 64) -> DataFrame:
-    """The products that fill at least ``min_share`` of all result slots, by a frequent-items sketch.
+    """The products that fill at least ``min_share`` of all slots, by a frequent-items sketch.
 
     No product above the share is missed, and no count is too high by a tenth of it. Products are
     dealt out to ``shards`` with a sketch each, so the tasks' sketches are not all merged in one
@@ -73,7 +73,7 @@ def audience_overlap(searches: DataFrame, terms: int = 20) -> DataFrame:
 
     Only ``terms`` rows are broadcast, and only that many fixed-size sketches are compared.
     """
-    searched = searches.select(F.col("navigation_search_term").alias("term"), "visitor_key").dropna()
+    searched = searches.selectExpr("navigation_search_term as term", "visitor_key").dropna()
     busiest = searched.groupBy("term").count().orderBy(F.desc("count"), "term").limit(terms)
     audiences = (
         searched.join(F.broadcast(busiest), "term", "left_semi")

@@ -140,10 +140,11 @@ def dropped_impressions(
     """The impressions that ``slot_performance`` leaves out, per product and reason."""
     pages = materialize(pages)
     shown = materialize(count_impressions(pages, grid=grid))
+    in_force = effective_prices(shown, prices, period)
     checked = (
         with_fiscal_dates(shown.select(*_DAY_AND_PRODUCT).distinct(), calendar, DATE_KEY, "left")
         .transform(flag_matches, prices, ["product"], "known")
-        .transform(flag_matches, effective_prices(shown, prices, period), _DAY_AND_PRODUCT, "priced")
+        .transform(flag_matches, in_force, _DAY_AND_PRODUCT, "priced")
     )
     reason = (
         F.when(F.isnull("fiscal_week"), "no_calendar_day")

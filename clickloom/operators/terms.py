@@ -23,7 +23,7 @@ def typed_searches(searches: DataFrame) -> DataFrame:
 
 
 def zero_result_terms(searches: DataFrame) -> DataFrame:
-    """The typed terms that found nothing at least once, and how many searches and sessions failed."""
+    """The typed terms that ever found nothing, and how many searches and sessions failed."""
     failed_session = F.when(F.col("failed"), F.col("session_key"))
     return (
         typed_searches(searches)

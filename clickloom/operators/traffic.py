@@ -189,6 +189,8 @@ def sample_visitors(events: DataFrame, share: float, seed: int = 0) -> DataFrame
 
 def rows_per_visitor(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each visitor's number of rows in each of ``tables``, in columns named by its keys."""
-    tagged = [rows.select("visitor_key", F.lit(name).alias("table")) for name, rows in tables.items()]
+    tagged = [
+        rows.select("visitor_key", F.lit(name).alias("table")) for name, rows in tables.items()
+    ]
     counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
     return union_all(tagged).groupBy("visitor_key").agg(*counts)

@@ -3,6 +3,6 @@
 Next to most jobs stands a constant ``<JOB>_SQL``: the same result stated as plainly as possible in
 DuckDB's SQL, with no thought for scale. It documents the job and the tests compare the two.
 
-Jobs that store something take an ``output_dir``. Without one they write to a new folder under
+Jobs that store something take an ``output_dir``. Without one they write to a folder under
 ``spark.checkpoint.dir``.
 """

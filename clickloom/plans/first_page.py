@@ -9,7 +9,8 @@ from clickloom.functions.events import SEARCH_TEMPLATES
 from clickloom.operators import pricing, slot_reports, slots
 from clickloom.operators.joins import with_fiscal_dates
 from clickloom.settings import FIRST_PAGE, WINTER_SEASON, Grid, Period
-from clickloom.sources.scratch import new_folder
+from clickloom.sources.catalog import publish_table
+from clickloom.sources.scratch import new_folder, results_folder
 from clickloom.sources.tables import StoredTable
 from clickloom.sources.warehouse import Warehouse
 
@@ -24,7 +25,8 @@ _FEEDS = ("session_pageview", "session_search")
 
 def build_first_pages(tables: Warehouse, period: Period) -> DataFrame:
     """The results page of each session's first category search for a term."""
-    return slots.first_pages(tables.pageviews, slots.first_searches(tables.searches, period), period)
+    firsts = slots.first_searches(tables.searches, period)
+    return slots.first_pages(tables.pageviews, firsts, period)
 
 
 def build_slot_report(
@@ -65,7 +67,8 @@ def update_slot_report(
     if weeks:
         days = [day.date_key for day in calendar.where(F.col("fiscal_week").isin(weeks)).collect()]
         narrowed = {
-            name: tables.table(name).where(F.col(key).isin(days)) for name, key in _DATE_KEYS.items()
+            name: tables.table(name).where(F.col(date_key).isin(days))
+            for name, date_key in _DATE_KEYS.items()
         }
         report.replace_partitions(build_slot_report(tables.replacing(**narrowed), period), weeks)
     return weeks
@@ -144,7 +147,9 @@ where list_position <= 30
 """
 
 
-def slots_by_offset(spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON) -> DataFrame:
+def slots_by_offset(
+    spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON
+) -> DataFrame:
     """Slots numbered by where each id first occurs in the list, which puts repeats side by side."""
     return slots.slots_by_offset(build_first_pages(Warehouse.in_folder(spark, data_dir), period))
 
@@ -228,12 +233,16 @@ group by all
 
 
 def slot_performance(
-    spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = WINTER_SEASON,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The first-page report, rebuilt in full as a stored table and read back from it."""
+    """The first-page report, rebuilt in full as the table ``slot_performance`` and read back."""
     rows = build_slot_report(Warehouse.in_folder(spark, data_dir), period)
-    report = slot_report_table(spark, output_dir or new_folder(spark, "reports"))
+    report = slot_report_table(spark, output_dir or results_folder(spark, data_dir))
     report.replace(rows)
+    publish_table(report, "slot_performance")
     return report.read()
 
 

@@ -33,6 +33,31 @@ group by all
 """
 
 
+def search_term_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which terms sell: the sessions that searched each, opened a result, and bought it."""
+    tables = Warehouse.in_folder(spark, data_dir)
+    return journeys.term_conversion(tables.pageviews, tables.checkouts)
+
+
+SEARCH_TERM_CONVERSION_SQL = f"""
+with searched as (
+    select distinct session_key, split_part(page_name, ':', 3) as search_term
+    from session_pageview where regexp_matches(page_name, '(?s)^(nav|user).search')
+), opened as (
+    select session_key, split_part(previous_page_name, ':', 3) as search_term,
+           count(order_id) > 0 as bought
+    from session_pageview left join {ORDER_LINES} using (session_key, product)
+    where page_template = 'prod_page'
+      and regexp_matches(previous_page_name, '(?s)^(nav|user).search')
+    group by all
+)
+select search_term, count(*) as sessions, count(bought) as clicking_sessions,
+       count(*) filter (bought) as buying_sessions, buying_sessions / sessions as conversion_rate
+from searched left join opened using (session_key, search_term)
+group by search_term
+"""
+
+
 def daily_ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors per day who search, then view a product, then add to the cart, then order."""
     tables = Warehouse.in_folder(spark, data_dir)
@@ -47,7 +72,8 @@ CART_CLICKS = """(
 def _next_step_sql(events: str, time: str, previous_step: str) -> str:
     return f"""(
         select min({time}) from {events} step
-        where step.visitor_key = visitor and {time}::date = event_date and {time} > {previous_step})"""
+        where step.visitor_key = visitor and {time}::date = event_date
+          and {time} > {previous_step})"""
 
 
 DAILY_ORDERED_FUNNEL_SQL = f"""

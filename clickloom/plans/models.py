@@ -32,7 +32,7 @@ def order_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_recommend_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a held-out or unflagged review recommends its product, judged by its words."""
+    """The chance that a held-out or unflagged review recommends its product, by its words."""
     return classifiers.recommend_scores(Warehouse.in_folder(spark, data_dir).reviews)
 
 

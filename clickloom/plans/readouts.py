@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import cohorts, readouts
+from clickloom.operators.joins import flag_matches
 from clickloom.plans.experiment import (
     CLEAN_COHORT_SQL,
     EXPERIMENT_FUNNEL_SQL,
+    IMPACTED_VISITORS_SQL,
     IN_TEST,
     ORDER_LINES,
     build_funnel,
@@ -38,23 +40,109 @@ def experiment_readout(
     return readouts.compare_arms(build_outcomes(Warehouse.in_folder(spark, data_dir), experiment))
 
 
+_CONTRAST = """
+    count(control) as control_visitors, count(test) as test_visitors,
+    avg(control) as control_mean, avg(test) as test_mean,
+    test_mean / nullif(control_mean, 0) - 1 as lift,
+    sqrt(var_samp(control) / control_visitors + var_samp(test) / test_visitors) as std_error,
+    (test_mean - control_mean) / nullif(std_error, 0) as z_score"""
+
+_BY_ARM = """
+    if(experience = 'CONTROL', amount, null) as control,
+    if(experience = 'TEST', amount, null) as test
+"""
+
+_OBSERVED = f"""(
+    select visitor_key, metric, {_BY_ARM}
+    from ({VISITOR_OUTCOMES_SQL}) unpivot (amount for metric in (converted, orders, demand)))"""
+
 EXPERIMENT_READOUT_SQL = f"""
-with observed as (
-    select metric, if(experience = 'CONTROL', amount, null) as control,
-           if(experience = 'TEST', amount, null) as test
-    from ({VISITOR_OUTCOMES_SQL}) unpivot (amount for metric in (converted, orders, demand))
-)
-select metric, count(control) as control_visitors, count(test) as test_visitors,
-       avg(control) as control_mean, avg(test) as test_mean,
-       test_mean / nullif(control_mean, 0) - 1 as lift,
-       sqrt(var_samp(control) / control_visitors + var_samp(test) / test_visitors) as std_error,
-       (test_mean - control_mean) / nullif(std_error, 0) as z_score
+select metric, {_CONTRAST}
 from (values ('converted'), ('orders'), ('demand')) metrics(metric)
-left join observed using (metric)
+left join {_OBSERVED} using (metric)
 group by metric
 """
 
 
+def experiment_impact_readout(
+    spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
+) -> DataFrame:
+    """The readout apart for visitors whose top rows differed, where any effect should be found.
+
+    The flag depends on searches made during the test, which the arm may itself influence.
+    """
+    tables = Warehouse.in_folder(spark, data_dir)
+    impacted = cohorts.impacted_visitors(tables.searches, tables.result_diffs)
+    flag = "top_two_rows_impact_flag"
+    outcomes = flag_matches(build_outcomes(tables, experiment), impacted, ["visitor_key"], flag)
+    return readouts.compare_arms(outcomes, by=[flag])
+
+
+EXPERIMENT_IMPACT_READOUT_SQL = f"""
+select top_two_rows_impact_flag, metric, {_CONTRAST}
+from (select *, (visitor_key in ({IMPACTED_VISITORS_SQL}))::int as top_two_rows_impact_flag
+      from {_OBSERVED})
+group by top_two_rows_impact_flag, metric
+"""
+
+
+def experiment_conversion_by_day(
+    spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
+) -> DataFrame:
+    """How the lift in conversion built up day by day, which shows a novelty that wears off."""
+    tables = Warehouse.in_folder(spark, data_dir)
+    members = cohorts.arm_members(tables.hits, experiment)
+    return readouts.conversion_by_day(members, tables.checkouts, experiment.period)
+
+
+EXPERIMENT_CONVERSION_BY_DAY_SQL = f"""
+with member as (
+    select experience, first_test_date_time::date as entered,
+           (select min(order_datetime)::date from {ORDER_LINES} line
+            where line.visitor_key = cohort.visitor_key and order_date_key {IN_TEST}
+              and order_datetime > first_test_date_time) as converted
+    from ({CLEAN_COHORT_SQL}) cohort where experience is not null
+), known as (
+    select day, coalesce(converted <= day, false)::double as amount, {_BY_ARM}
+    from (select distinct unnest([entered, converted]) as day from member)
+    join member on entered <= day
+)
+select day, {_CONTRAST} from known group by day
+"""
+
+
+def experiment_step_rates(
+    spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
+) -> DataFrame:
+    """At which step of the funnel the arms differ: carts, orders and exits per product viewed."""
+    funnel = build_funnel(Warehouse.in_folder(spark, data_dir), experiment)
+    return readouts.compare_step_rates(funnel)
+
+
+_STEP_TOTALS = " union all ".join(
+    f"""select '{metric}' as metric, experience, coalesce(sum({top}), 0) as top, sum({base}) as base
+        from funnel group by visitor_key, experience"""
+    for metric, (top, base) in readouts.STEP_RATES.items()
+)
+
+EXPERIMENT_STEP_RATES_SQL = f"""
+with funnel as ({EXPERIMENT_FUNNEL_SQL}), pooled as (
+    select *, sum(top) over arm / nullif(sum(base) over arm, 0) as rate, avg(base) over arm as usual
+    from ({_STEP_TOTALS}) window arm as (partition by metric, experience)
+), arm as (
+    select metric, experience, count(*) as visitors, min(rate) as mean,
+           var_samp((top - rate * base) / usual) / count(*) as noise
+    from pooled group by all
+)
+select metric, ifnull(a.visitors, 0) as control_visitors, ifnull(b.visitors, 0) as test_visitors,
+       a.mean as control_mean, b.mean as test_mean, b.mean / nullif(a.mean, 0) - 1 as lift,
+       sqrt(a.noise + b.noise) as std_error, (b.mean - a.mean) / nullif(std_error, 0) as z_score
+from unnest({list(readouts.STEP_RATES)}) metrics(metric)
+left join (from arm where experience = 'CONTROL') a using (metric)
+left join (from arm where experience = 'TEST') b using (metric)
+"""
+
+
 def experiment_adjusted_demand(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
@@ -138,7 +226,7 @@ group by experience, cube (device_type, navigation_category_type, top_two_rows_i
 
 
 def experiment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arms of all experiments crossed with each other, to show contamination and interference."""
+    """The arms of all experiments crossed, to show contamination and interference."""
     return cohorts.experiment_overlap(Warehouse.in_folder(spark, data_dir).hits)
 
 

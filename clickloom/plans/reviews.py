@@ -180,7 +180,7 @@ with review as (
     where dimension in ('Pros', 'Cons') and tag <> ''
     group by all
 )
-select dimension, tag, len(ids) as reviews, len(ids) / (select count(*) from review) as review_share,
+select dimension, tag, len(ids) as reviews, reviews / (select count(*) from review) as review_share,
        (select avg(rating) from review where sku_review_id in ids) as mean_rating,
        (select avg(rating) from review where sku_review_id not in ids) as mean_rating_without
 from named

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators import sketches, slots, terms
 from clickloom.plans.first_page import list_entries_sql
-from clickloom.sources.scratch import new_folder
+from clickloom.sources.scratch import results_folder
 from clickloom.sources.tables import StoredTable
 from clickloom.sources.warehouse import Warehouse
 
@@ -142,7 +142,7 @@ def approx_product_reach(
     """About how many sessions saw each product per fiscal month, from stored daily sketches."""
     tables = Warehouse.in_folder(spark, data_dir)
     calendar, daily = tables.calendar, sketches.daily_reach_sketches(tables.pageviews)
-    folder = output_dir or new_folder(spark, "reach")
+    folder = output_dir or results_folder(spark, data_dir)
     stored = StoredTable(spark, f"{folder}/daily_reach", partition_by="month_key")
     stored.replace(daily.withColumn("month_key", F.floor(F.col(slots.DATE_KEY) / 100)))
     return sketches.monthly_reach(stored.read(), calendar)

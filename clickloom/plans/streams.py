@@ -14,7 +14,9 @@ from clickloom.streaming.hits import CohortTracker, HitIngest, VisitBuilder
 from clickloom.streaming.search import PricedImpressions, SearchVolume
 
 
-def stream_hit_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hit_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Ingest hits without redeliveries, quarantine the unusable ones, and count both per day."""
     job = HitIngest(spark, output_dir or new_folder(spark, "hit-ingest"))
     return backfill(job, Warehouse.in_folder(spark, data_dir))

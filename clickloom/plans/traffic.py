@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import networks, sketches, traffic, visits
 from clickloom.operators.sessions import exclude_bots
-from clickloom.sources.scratch import new_folder
+from clickloom.sources.scratch import results_folder
 from clickloom.sources.tables import StoredTable
 from clickloom.sources.warehouse import Warehouse
 
@@ -20,12 +20,14 @@ def human_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Store the page views of human sessions, and report human and bot traffic per day."""
     tables = Warehouse.in_folder(spark, data_dir)
     humans = exclude_bots(tables.pageviews, tables.sessions)
-    folder = output_dir or new_folder(spark, "traffic")
+    folder = output_dir or results_folder(spark, data_dir)
     StoredTable(spark, f"{folder}/human_pageviews").replace(humans)
     return traffic.daily_traffic(tables.pageviews, tables.sessions)
 
 
-IS_HUMAN = "session_key not in (select session_key from session_customer where session_bot_flag = 1)"
+IS_HUMAN = (
+    "session_key not in (select session_key from session_customer where session_bot_flag = 1)"
+)
 HAS_ORDERED = "session_key in (select session_key from checkout_lines where order_id is not null)"
 
 HUMAN_TRAFFIC_SQL = f"""
@@ -179,10 +181,10 @@ using (visitor_key)
 def visitor_sample(
     spark: SparkSession, data_dir: str, share: float = 0.1, output_dir: str | None = None
 ) -> DataFrame:
-    """Store all page views, hits and checkouts of a repeatable sample of visitors, and count them."""
+    """Store and count all page views, hits and checkouts of a repeatable sample of visitors."""
     tables = Warehouse.in_folder(spark, data_dir)
     sources = {name: tables.table(name) for name in _SAMPLED_TABLES.values()}
-    folder = output_dir or new_folder(spark, "sample")
+    folder = output_dir or results_folder(spark, data_dir)
     samples = {}
     for column, name in _SAMPLED_TABLES.items():
         stored = StoredTable(spark, f"{folder}/{name}_sample")

@@ -93,7 +93,8 @@ from session_search group by all
 
 def store_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course session's store as ``name (number)``. Like ``||``, ``concat`` passes null on."""
-    label = F.concat("sponsor_store_name", F.lit(" ("), F.col("storenbr").cast("string"), F.lit(")"))
+    number = F.col("storenbr").cast("string")
+    label = F.concat("sponsor_store_name", F.lit(" ("), number, F.lit(")"))
     return Warehouse.in_folder(spark, data_dir).courses.select("sku", label.alias("store"))
 
 
@@ -143,7 +144,8 @@ group by all
 def session_bot_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session version's bot flag, with 0 in place of a missing score."""
     flag = F.coalesce("session_bot_flag", F.lit(0)).alias("bot_flag")
-    return Warehouse.in_folder(spark, data_dir).sessions.select("session_key", "load_datetime", flag)
+    sessions = Warehouse.in_folder(spark, data_dir).sessions
+    return sessions.select("session_key", "load_datetime", flag)
 
 
 SESSION_BOT_FLAGS_SQL = """
@@ -189,7 +191,7 @@ from course_sessions group by all
 
 
 def past_course_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each course session began before today. The date is fixed once for the whole query."""
+    """Whether each course session began before today. The date is fixed once per query."""
     is_past = (day_of("start_datetime") < F.current_date()).alias("is_past")
     return Warehouse.in_folder(spark, data_dir).courses.select("sku", is_past)
 

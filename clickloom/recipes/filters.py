@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import midnight
-from clickloom.functions.events import IMPORTED_SOURCES, is_cart_click, is_order_line, is_tracked_hit
+from clickloom.functions.events import (
+    IMPORTED_SOURCES,
+    is_cart_click,
+    is_order_line,
+    is_tracked_hit,
+)
 from clickloom.functions.money import MONEY_TOTAL, line_demand
 from clickloom.operators.pricing import PRICE, in_force
 from clickloom.plans.experiment import ORDER_LINES
@@ -38,7 +43,7 @@ from sales where demand > (select avg(demand) from sales)
 
 
 def suspicious_checkout_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines with an odd quantity, sold for nothing or below cost, or filed under a wrong product."""
+    """Lines with an odd quantity, sold for nothing or below cost, or under a wrong product."""
     quantity, price = F.col("customer_demand_line_qty"), F.col("enterprise_demand_net_amt")
     return Warehouse.in_folder(spark, data_dir).checkouts.where(
         (quantity <= 0)
@@ -95,7 +100,7 @@ IMPORTED_HITS_SQL = "from hit_data where hit_source in (5, 7, 8, 9)"
 
 
 def tracked_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hits that the site tracked itself. One without a source is neither tracked nor imported."""
+    """The hits the site tracked itself. One without a source is neither tracked nor imported."""
     return Warehouse.in_folder(spark, data_dir).hits.where(is_tracked_hit())
 
 

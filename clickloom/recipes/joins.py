@@ -40,7 +40,8 @@ from sku_review join course_sessions using (sku)
 def results_pages_with_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each results page with its number of results, matched on five keys, one of them computed."""
     tables = Warehouse.in_folder(spark, data_dir)
-    keys = ["session_key", PAGE_NUMBER, "page_name_key", "search_page_num", "navigation_search_term"]
+    page = ["session_key", PAGE_NUMBER, "page_name_key", "search_page_num"]
+    keys = [*page, "navigation_search_term"]
     found = F.max("user_search_results_returned_count").alias("results")
     pages = tables.pageviews.withColumn("navigation_search_term", search_term("page_name"))
     joined = skew_join(pages, tables.searches.groupBy(*keys).agg(found), keys)
@@ -93,7 +94,8 @@ def enriched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     rating = F.avg("review_rating_nbr").alias("rating")
     ratings = tables.reviews.where(is_approved()).groupBy("product").agg(rating)
     return (
-        with_fiscal_dates(tables.checkouts.where(is_order_line()), tables.calendar, "order_date_key")
+        tables.checkouts.where(is_order_line())
+        .transform(with_fiscal_dates, tables.calendar, "order_date_key")
         .transform(skew_join, accounts, ["session_key"], "left")
         .transform(skew_join, launches, ["sku"], "left")
         .transform(skew_join, ratings, ["product"], "left")
@@ -112,7 +114,7 @@ using (product)
 
 
 def compared_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each search with the distinct verdicts on its top rows: SQL's comma join, written as a join."""
+    """Each search with the distinct verdicts on its top rows: SQL's comma join, as a join."""
     tables = Warehouse.in_folder(spark, data_dir)
     renamed = {
         "search_term": "navigation_search_term",
@@ -219,10 +221,12 @@ def orders_after_latest_view(spark: SparkSession, data_dir: str) -> DataFrame:
     The test for the latest view belongs in the join. As a filter it would drop the other views.
     """
     tables = Warehouse.in_folder(spark, data_dir)
-    views = tables.pageviews.where(is_product_page()).select(*SHOPPER, F.col(_VIEWED).alias("viewed"))
+    product_views = tables.pageviews.where(is_product_page())
+    views = product_views.select(*SHOPPER, F.col(_VIEWED).alias("viewed"))
     hours_back = -time_block("viewed", HOUR)
     ranked = with_row_number(views.distinct(), SHOPPER, hours_back, [F.desc("viewed")], "recency")
-    last_orders = _order_times(tables).groupBy(*SHOPPER).agg(F.max("order_datetime").alias("ordered"))
+    last_order = F.max("order_datetime").alias("ordered")
+    last_orders = _order_times(tables).groupBy(*SHOPPER).agg(last_order)
     gate = (F.col("recency") == 1) & (F.col("ordered") > F.col("viewed"))
     return skew_join(ranked, last_orders, SHOPPER, "left", condition=gate)
 
@@ -242,7 +246,8 @@ def views_from_first_results(spark: SparkSession, data_dir: str) -> DataFrame:
     pageviews = Warehouse.in_folder(spark, data_dir).pageviews
     lists = pageviews.where(F.col("product_list").isNotNull())
     first_lists = top_rows(lists, ["session_key"], [PAGE_NUMBER, "product_list"])
-    last_views = pageviews.groupBy("session_key", "product").agg(F.max(PAGE_NUMBER).alias("seen_at"))
+    seen_at = F.max(PAGE_NUMBER).alias("seen_at")
+    last_views = pageviews.groupBy("session_key", "product").agg(seen_at)
     return join_contained(
         first_lists.select("session_key", PAGE_NUMBER, "product_list"),
         last_views,

@@ -28,7 +28,7 @@ from (select distinct visitor_key, date_time, hit_id from hit_data)
 
 
 def visit_days_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visitor's active days numbered from the latest. After grouping, a plain window is safe."""
+    """Each visitor's active days, numbered from the latest. On days, a plain window is safe."""
     pageviews = Warehouse.in_folder(spark, data_dir).pageviews
     days = pageviews.select("visitor_key", "session_pageview_date").distinct()
     latest_first = Window.partitionBy("visitor_key").orderBy(F.desc("session_pageview_date"))
@@ -43,7 +43,7 @@ from session_pageview group by visitor_key, session_pageview_date
 
 
 def checkout_attempt_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On which of its visitor's checkouts each order fell. Abandoned ones count but show no number."""
+    """Which of its visitor's checkouts each order was. Abandoned ones count but show no number."""
     lines = Warehouse.in_folder(spark, data_dir).checkouts
     checkouts = lines.select("visitor_key", "order_datetime", "order_id").distinct()
     hour, in_order = time_block("order_datetime", HOUR), ["order_datetime", "order_id"]

@@ -10,7 +10,8 @@ from clickloom.plans.experiment import ORDER_LINES
 from clickloom.plans.first_page import IN_SEASON
 from clickloom.settings import WINTER_SEASON, Period
 from clickloom.sources.catalog import publish_table, publish_view
-from clickloom.sources.scratch import new_folder
+from clickloom.sources.scratch import results_folder
+from clickloom.sources.tables import StoredTable
 from clickloom.sources.warehouse import Warehouse
 
 
@@ -23,7 +24,9 @@ def course_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 COURSE_SCHEDULE_SQL = "from course_sessions"
 
 
-def season_checkouts(spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON) -> DataFrame:
+def season_checkouts(
+    spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON
+) -> DataFrame:
     """The checkout lines of a period. A range on the date key skips the other days' files."""
     return Warehouse.in_folder(spark, data_dir).checkouts.where(period.has_key("order_date_key"))
 
@@ -63,10 +66,13 @@ DAILY_DEMAND_VIEW_SQL = (
 )
 
 
-def sku_demand_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sku_demand_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Demand per SKU, stored as the catalog table ``sku_demand``."""
-    rows = _order_lines(spark, data_dir).groupBy("sku").agg(_demand())
-    return publish_table(rows, "sku_demand", output_dir or new_folder(spark, "sku-demand"))
+    table = StoredTable(spark, f"{output_dir or results_folder(spark, data_dir)}/sku_demand")
+    table.replace(_order_lines(spark, data_dir).groupBy("sku").agg(_demand()))
+    return publish_table(table, "sku_demand")
 
 
 SKU_DEMAND_TABLE_SQL = f"select sku, sum(line_demand) as demand from {ORDER_LINES} group by all"
@@ -75,11 +81,12 @@ SKU_DEMAND_TABLE_SQL = f"select sku, sum(line_demand) as demand from {ORDER_LINE
 def refreshed_product_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The table ``product_totals`` as of the end of the season, then rebuilt in full up to today."""
+    """The table ``product_totals`` as of the end of the season, then rebuilt up to today."""
     lines = _order_lines(spark, data_dir)
-    folder = output_dir or new_folder(spark, "product-totals")
+    table = StoredTable(spark, f"{output_dir or results_folder(spark, data_dir)}/product_totals")
     for known in (lines.where(F.col("order_date_key") <= WINTER_SEASON.end_key), lines):
-        publish_table(known.groupBy("product").agg(_demand()), "product_totals", folder)
+        table.replace(known.groupBy("product").agg(_demand()))
+        publish_table(table, "product_totals")
     return spark.table("product_totals")
 
 

@@ -1,8 +1,9 @@
 """Giving results a name that SQL users and dashboards can query."""
 
-import uuid
-
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from clickloom.sources.tables import StoredTable
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
@@ -11,18 +12,32 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def publish_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
-    """Create or rebuild an external catalog table under ``folder`` and return its rows.
+def publish_table(table: StoredTable, name: str) -> DataFrame:
+    """Point an external catalog table at the current version of ``table`` and return its rows.
 
-    The name moves only after the new files are complete, so a failed rebuild leaves the previous
-    table in place. Its files are kept; a managed table, which would lose them, is refused.
+    Only metadata changes. A managed table of that name is refused, as it would lose its files.
     """
-    spark = rows.sparkSession
-    exists = spark.catalog.tableExists(name)
-    if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} exists and is not an external table")
-    location = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(location)
-    if exists:
-        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    return spark.catalog.createTable(name, path=location, source="parquet", schema=rows.schema)
+    spark, version = table.spark, table.current()
+    if len(set(version.folders.values())) < len(version.folders):
+        raise ValueError(f"{table.path} was appended to; a catalog takes one folder per partition")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        spark.sql(f"drop table {name}")
+
+    schema = StructType.fromJson(version.schema)
+    create = f"create table {name} ({schema.toNullable().toDDL()}) using parquet"
+    places = {value: _location(f"{table.data_dir}/{at}") for at, value in version.folders.items()}
+    if column := table.partition_by:
+        spark.sql(f"{create} partitioned by ({column}) {_location(table.data_dir)}")
+        if places:
+            parts = [f"partition ({column} = {value}) {place}" for value, place in places.items()]
+            spark.sql(f"alter table {name} add {' '.join(parts)}")
+    else:
+        spark.sql(f"{create} {places[None]}")
+    return spark.table(name).select(*schema.names)
+
+
+def _location(path: str) -> str:
+    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
+    return f"location '{escaped}'"

@@ -43,8 +43,12 @@ class Folder:
         self._files.mkdirs(destination._root)
         self._rename(self._child(name), destination._child(name))
 
-    def delete_on_exit(self) -> None:
-        self._files.deleteOnExit(self._root)
+    def create_temporary(self, prefix: str) -> str:
+        """Make a new subfolder that lasts until the application ends, and return its path."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        self._files.deleteOnExit(self._child(name))
+        return f"{self.path}/{name}"
 
     def _rename(self, source, target) -> None:
         if self._files.exists(target):

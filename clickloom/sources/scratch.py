@@ -24,6 +24,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def results_folder(spark: SparkSession, data_dir: str) -> str:
+    """A path in the shared folder that stays the same for this application and these inputs."""
+    inputs = uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex
+    return f"{shared_folder(spark)}/results-{spark.sparkContext.applicationId}-{inputs}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into the shared folder, to read them repeatedly or to cut lineage.
 
@@ -31,7 +37,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     its true size. Its folder is made here, and is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    Folder(spark, path).delete_on_exit()
+    path = Folder(spark, shared_folder(spark)).create_temporary("step")
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -42,6 +42,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.data_dir = f"{path}/data"
         self._versions = Folder(spark, f"{path}/versions")
         self._latest: Version | None = None
 
@@ -58,6 +59,12 @@ class StoredTable:
             self._latest = self.version(number)
         return self._latest
 
+    def current(self) -> Version:
+        """Like ``latest``, for a table that must exist."""
+        if version := self.latest():
+            return version
+        raise FileNotFoundError(f"no table has been written at {self.path}")
+
     def version(self, number: int) -> Version:
         return Version(**json.loads(self._versions.read_text(f"{number}.json")))
 
@@ -72,16 +79,14 @@ class StoredTable:
         self, partitions: Collection[int] | None = None, version: Version | None = None
     ) -> DataFrame:
         """The rows of the current or a given version. Later writes do not change the result."""
-        version = version or self.latest()
-        if version is None:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
+        version = version or self.current()
         schema = StructType.fromJson(version.schema)
         paths = [
-            f"{self.path}/data/{folder}"
+            f"{self.data_dir}/{folder}"
             for folder, value in version.folders.items()
             if partitions is None or value in partitions
         ]
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        reader = self.spark.read.schema(schema).option("basePath", self.data_dir)
         return reader.parquet(*paths).select(*schema.names)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
@@ -101,7 +106,7 @@ class StoredTable:
         self._commit(rows, partitions, label)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
-        """Insert ``rows`` or replace the stored rows of their keys. A key never changes partition."""
+        """Insert ``rows`` or replace the stored rows of their keys, which keep their partition."""
         touched = self.partitions_of(rows)
         if self.exists():
             rows = rows.unionByName(self.read(touched).join(rows, list(keys), "left_anti"))
@@ -124,7 +129,7 @@ class StoredTable:
         """Commit folders the current version does not use, for housekeeping between runs."""
         latest = self.latest()
         used = {folder.partition("/")[0] for folder in latest.folders} if latest else set()
-        data = Folder(self.spark, f"{self.path}/data")
+        data = Folder(self.spark, self.data_dir)
         return [f"{data.path}/{name}" for name in data.names("commit=*") if name not in used]
 
     def _commit(self, rows: DataFrame, replaced: Collection[int] | None, label: str | None) -> None:
@@ -144,7 +149,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> dict[str, int | None]:
         commit = f"commit=c{uuid.uuid4().hex}"
-        target = f"{self.path}/data/{commit}"
+        target = f"{self.data_dir}/{commit}"
         if self.partition_by is None:
             rows.write.parquet(target)
             return {commit: None}

@@ -44,7 +44,8 @@ class HitIngest(StreamingJob):
             (self.accepted, batch.where(usable).drop("outcome")),
             (self.quarantine, batch.where(~usable).select("*", self.block_of("date_time"))),
         ):
-            table.append(table.unseen(rows.distinct(), ["hit_id"], table.partitions_of(rows)), label)
+            fresh = table.unseen(rows.distinct(), ["hit_id"], table.partitions_of(rows))
+            table.append(fresh, label)
 
     def result(self) -> DataFrame:
         """The stored hits per day and outcome."""

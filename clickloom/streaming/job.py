@@ -17,10 +17,13 @@ from clickloom.sources.tables import StoredTable
 
 BLOCK = "time_block"
 
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream in the declared schema of a table."""
-    return spark.readStream.schema(ddl(table)).options(**options).parquet(folder)
+    """The Parquet files that arrive in ``folder``, as a stream in a table's declared schema."""
+    return spark.readStream.schema(ddl(table)).options(**ANY_FILE_AGE | options).parquet(folder)
 
 
 class StreamingJob(ABC):
@@ -80,7 +83,7 @@ class StreamingJob(ABC):
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for one batch. Their lineage stays, so a lost executor's share is recomputed."""
+    """Keep ``rows`` for one batch. Lineage stays, so a lost executor's share is recomputed."""
     rows.persist()
     try:
         yield rows
@@ -89,7 +92,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def add_totals(table: StoredTable, increments: DataFrame, keys: Sequence[str], label: str) -> None:
-    """Add the other columns of ``increments`` to the stored totals of their keys, once per label."""
+    """Add the other columns of ``increments`` to the stored totals by key, once per label."""
     keys = [*keys, table.partition_by]
     sums = [
         F.sum(name).cast(kind).alias(name) for name, kind in increments.dtypes if name not in keys

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.joins import union_all
 from clickloom.operators.slots import DATE_KEY
 from clickloom.sources.schemas import SCHEMAS, ddl
-from clickloom.streaming.job import StreamingJob, cached
+from clickloom.streaming.job import ANY_FILE_AGE, StreamingJob, cached
 
 FEED_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
@@ -25,10 +25,11 @@ _PRODUCT_ID = r"\A[0-9]{6}\z"
 _BAD_ENTRY = r",(?![^,;]*;[0-9]{6}(?:[,;]|\z))"
 
 
-def read_pageview_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_pageview_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The files that arrive in ``folder``. A line that does not parse is kept in ``raw_line``."""
     reader = spark.readStream.schema(f"{ddl('session_pageview')}, raw_line string")
-    return reader.options(columnNameOfCorruptRecord="raw_line", **FEED_OPTIONS).json(folder)
+    options = {"columnNameOfCorruptRecord": "raw_line", **FEED_OPTIONS, **ANY_FILE_AGE, **options}
+    return reader.options(**options).json(folder)
 
 
 def rejection() -> Column:
@@ -60,9 +61,9 @@ class PageviewLoader(StreamingJob):
         self.quarantine = self.table("quarantine", partition_by=None)
         self.repeats = self.table("repeats", partition_by=None)
 
-    def load(self, folder: str) -> None:
-        """Load the files in ``folder`` that have not been loaded yet."""
-        self.catch_up(read_pageview_files(self.spark, folder))
+    def load(self, folder: str, batch_bytes: int = 2**38) -> None:
+        """Load the files in ``folder`` that have not been loaded yet, a batch at a time."""
+        self.catch_up(read_pageview_files(self.spark, folder, maxBytesPerTrigger=str(batch_bytes)))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("outcome", rejection())

@@ -21,6 +21,7 @@ DAYS = [
 SECONDS = [0, 0, 1, 60, 61, 1799, 1800, 1801, 3600, 3601, 32400, 85000, 86399]
 PRODUCTS = ["100001", "100001", "100002", "100003", "100004", "100005", "10000", "", "1,1", "é"]
 SKUS = ["a", "a", "b", "c", "d", "e"]
+TEMPLATES = ["nav_search", "user_search", "prod_page"] * 3 + ["home", "cart"]
 TERMS = ["tents", "tents", "deals", "Tents", "", "café"]
 TYPED = ["tents", " TENTS\t", "red  tents", "red tents", " ", "CAFÉ", "⛺"]
 PRICES = [Decimal(price) for price in "10.99 10.90 5.93 4.83 3.73 20.00 0.00 -1.49".split()]
@@ -82,7 +83,7 @@ class MessyShop(random.Random):
         for moment in sorted(self.moment(started) for _ in range(self.randint(1, 9))):
             moment += timedelta(days=self.random() < 0.05)
             number += self.choice([1, 1, 1, 1, 0, 2])
-            template = self.choice(["nav_search", "user_search", "prod_page"] * 3 + ["home", "cart"])
+            template = self.choice(TEMPLATES)
             searching, product = template.endswith("search"), self.choice(PRODUCTS)
             if searching:
                 spelling = self.choice([template] * 6 + ["nav-search", "Nav_Search"])

@@ -34,7 +34,8 @@ def test_reach_is_close_to_the_distinct_sessions(spark, folder):
     )
     estimated = rows_of(search.approx_product_reach(spark, folder))
     assert [row[:4] for row in estimated] == [row[:4] for row in exact]
-    assert [row[4] for row in estimated] == pytest.approx([row[4] for row in exact], rel=0.05, abs=2)
+    sessions = [row[4] for row in exact]
+    assert [row[4] for row in estimated] == pytest.approx(sessions, rel=0.05, abs=2)
 
 
 def test_reach_sketches_stay_small_and_merge_across_days(spark, table):
@@ -61,7 +62,7 @@ def test_heavy_products_are_all_found(spark, folder):
 
 
 def test_heavy_products_stand_out_from_more_products_than_counters(spark):
-    product = "case when id % 200 = 0 then 'heavy' when id % 260 = 1 then 'light' else string(id) end"
+    product = "if(id % 200 = 0, 'heavy', if(id % 260 = 1, 'light', string(id)))"
     views = spark.range(200_000).selectExpr(f"';' || {product} as product_list")
     [(name, estimate, total)] = sketches.heavy_products(views, shards=1).collect()
     assert (name, estimate, total) == ("heavy", pytest.approx(1000, abs=200), 200_000)
@@ -113,7 +114,8 @@ def test_audience_overlap_of_audiences_larger_than_a_sketch(spark):
 
 def test_bootstrap_agrees_with_resampling_by_hand(spark):
     folder = sample_dir("sf0.01")
-    demands = dict(run_sql(folder, f"select experience, list(demand) from ({VISITOR_OUTCOMES_SQL}) group by all"))
+    by_arm = f"select experience, list(demand) from ({VISITOR_OUTCOMES_SQL}) group by all"
+    demands = dict(run_sql(folder, by_arm))
     arms = experiment_bootstrap(spark, folder).collect()
     assert {arm.experience for arm in arms} == {"CONTROL", "TEST"}
     for arm in arms:

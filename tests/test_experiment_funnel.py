@@ -48,7 +48,8 @@ def test_cohort_ignores_unknown_tags_when_counting_arms(spark, shop):
         for tag in seen
     ]
     cohort = experiment.clean_cohort(spark, shop(hit_data=hits))
-    assert rows_of(cohort, "visitor_key", "experience") == [(1, "CONTROL"), (3, None), (3, "CONTROL")]
+    kept = rows_of(cohort, "visitor_key", "experience")
+    assert kept == [(1, "CONTROL"), (3, None), (3, "CONTROL")]
 
 
 def test_exposure_can_derive_the_visitor_key(table):
@@ -97,7 +98,8 @@ def test_viewing_again_loses_the_cart_and_the_order(spark, journey):
     )
     ranked = experiment.view_to_cart(spark, folder)
     assert rows_of(ranked, "atc_product", "recency") == [(None, 1), ("100001", 1)]
-    assert rows_of(experiment.view_to_order(spark, folder), "atc_product", "demand") == [(None, None)]
+    credited = experiment.view_to_order(spark, folder)
+    assert rows_of(credited, "atc_product", "demand") == [(None, None)]
 
 
 def test_full_credit_sums_later_orders_and_matches_whole_ids(spark, journey):
@@ -171,7 +173,8 @@ def test_rerun_for_another_experiment_replaces_the_view(spark, journey):
 
 @pytest.mark.parametrize("match", ["substring", "token"])
 def test_crowded_pages_get_the_same_credit(spark, messy_dir, match):
-    searches = experiment.exposed_searches(spark, messy_dir).withColumn("search_exit_flag", F.lit(0))
+    exposed = experiment.exposed_searches(spark, messy_dir)
+    searches = exposed.withColumn("search_exit_flag", F.lit(0))
     views = experiment.view_to_order(spark, messy_dir)
     scanned = rows_of(funnel.last_touch_search(searches, views, match))
     assert rows_of(funnel.last_touch_search(searches, views, match, max_scanned=1)) == scanned

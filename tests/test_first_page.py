@@ -23,7 +23,7 @@ def site(shop):
 
     def build(*pageviews, **tables):
         searches = [search(page) for page in pageviews if page["page_template"] == "nav_search"]
-        defaults = {"session_search": searches, "fiscal_calendar": calendar(), "sku_price": [price()]}
+        defaults = dict(session_search=searches, fiscal_calendar=calendar(), sku_price=[price()])
         return shop(session_pageview=pageviews, **defaults | tables)
 
     return build
@@ -42,7 +42,8 @@ def test_empty_entries_keep_their_slots(spark, site):
 
 
 def test_offset_order_makes_repeats_neighbours(spark, site):
-    numbered = first_page.slots_by_offset(spark, site(results_page(NOON, ";100001,;100002,;100001")))
+    folder = site(results_page(NOON, ";100001,;100002,;100001"))
+    numbered = first_page.slots_by_offset(spark, folder)
     assert rows_of(numbered, "search_slot_number", "list_position") == [(1, 1), (2, 3), (3, 2)]
 
 
@@ -112,7 +113,9 @@ def test_every_product_viewed_next_is_clicked_in_all_its_slots(spark, site):
 def test_rebuild_replaces_the_table_in_full(spark, site, tmp_path):
     output = str(tmp_path / "reports")
     first_page.slot_performance(spark, site(results_page(NOON)), output_dir=output)
-    rebuilt = first_page.slot_performance(spark, site(results_page(NOON + 7 * DAY)), output_dir=output)
+    next_week = site(results_page(NOON + 7 * DAY))
+    rebuilt = first_page.slot_performance(spark, next_week, output_dir=output)
+    assert rows_of(spark.table("slot_performance"), *rebuilt.columns) == rows_of(rebuilt)
     assert rows_of(rebuilt, "fiscal_week") == [(3,)]
 
 
@@ -137,7 +140,8 @@ def test_update_rewrites_only_touched_weeks_and_drops_stale_rows(spark, site, tm
     before, after = report.version(1).folders, report.version(2).folders
     assert sorted(before.values()) == [2, 3, 4]
     assert [week for name, week in after.items() if name in before] == [2]
-    assert first_page.update_slot_report(report, Warehouse.in_folder(spark, folder), cutoff) == {3, 4}
+    tables = Warehouse.in_folder(spark, folder)
+    assert first_page.update_slot_report(report, tables, cutoff) == {3, 4}
     assert rows_of(report.read()) == rows_of(updated.drop("change_type"))
 
 

@@ -48,7 +48,8 @@ def test_grid_position_is_null_off_the_page(spark):
 
 def test_typed_terms_lose_case_and_spacing_but_keep_accents(spark):
     typed = [" CAFÉ \t Press\n", " ", None]
-    assert evaluate(spark, text.normalized_term("value"), "string", typed) == ["café press", "", None]
+    terms = evaluate(spark, text.normalized_term("value"), "string", typed)
+    assert terms == ["café press", "", None]
 
 
 @generated
@@ -76,7 +77,7 @@ def test_list_is_rejected_if_any_entry_lacks_a_product_id(spark, values):
         return not listed or all(re.fullmatch("[0-9]{6}", product) for product in ids)
 
     pages = arrow_table("session_pageview", [results_page(at("10:00"), value) for value in values])
-    frame = spark.createDataFrame(pages, ddl("session_pageview")).selectExpr("*", "null as raw_line")
+    frame = spark.createDataFrame(pages, ddl("session_pageview")).selectExpr("*", "null raw_line")
     reasons = [row[0] for row in frame.select(rejection()).collect()]
     assert reasons == [None if is_sound(value) else "bad_list" for value in values]
 

@@ -32,7 +32,10 @@ def test_chunked_windows_equal_plain_ones(series, width):
     whole = Window.partitionBy("key").orderBy("position")
     lags = {"one": ("value", 1), "two": ("value", 2)}
     cases = [
-        (sequences.with_lags(series, *scope, lags), [F.lag(*lag).over(whole) for lag in lags.values()]),
+        (
+            sequences.with_lags(series, *scope, lags),
+            [F.lag(*lag).over(whole) for lag in lags.values()],
+        ),
         (sequences.with_row_number(series, *scope, "number"), [F.row_number().over(whole)]),
         (
             sequences.with_max_before(series, *scope, "value", "peak"),
@@ -62,7 +65,8 @@ def test_containment_join_finds_every_needle(spark, max_scanned):
 
     def rows(count, longest):
         words = ["".join(draw.choices("ab,🙂", k=draw.randint(0, longest))) for _ in range(count)]
-        return [(draw.choice([1, 1, 1, 2, 3, None]), word, draw.randrange(5)) for word in [None, *words]]
+        keys = [1, 1, 1, 2, 3, None]
+        return [(draw.choice(keys), word, draw.randrange(5)) for word in [None, *words]]
 
     texts, needles = rows(60, 7), rows(30, 3)
     expected = []

@@ -57,9 +57,10 @@ def assert_same_scores(one, other):
 def test_bot_scores_ignore_held_out_labels(spark, messy_dir):
     tables = Warehouse.in_folder(spark, messy_dir)
     flag = F.expr("if(session_key % 5 = 0, 1 - session_bot_flag, session_bot_flag)")
+    flipped = tables.sessions.withColumn("session_bot_flag", flag)
     assert_same_scores(
         classifiers.bot_scores(tables.pageviews, tables.sessions),
-        classifiers.bot_scores(tables.pageviews, tables.sessions.withColumn("session_bot_flag", flag)),
+        classifiers.bot_scores(tables.pageviews, flipped),
     )
 
 
@@ -252,7 +253,8 @@ def test_rating_fit_equals_least_squares(spark, folder):
 def test_least_squares_is_null_where_undefined(spark, points, coefficients):
     rows = literal_rows(spark, points, "a int, b int, y int")
     fitted = rows_of(regressions.least_squares(rows, ["a", "b"], "y"))
-    assert_same_rows(fitted, [(*term, 4, None) for term in zip(["a", "b", "intercept"], coefficients)])
+    terms = zip(["a", "b", "intercept"], coefficients)
+    assert_same_rows(fitted, [(*term, 4, None) for term in terms])
 
 
 def test_reranker_lifts_a_buried_favourite_and_sinks_the_unpriced(spark, shop):
@@ -288,7 +290,8 @@ def test_reranker_appeal_predicts_held_out_clicks(spark):
     held_out = F.col("session_key") % 5 == 0
     learnt = reranking.term_appeal(tables.pageviews.where(~held_out), tables.searches).toPandas()
     later = reranking.term_appeal(tables.pageviews.where(held_out), tables.searches).toPandas()
-    both = later.drop(columns="click_chance").merge(learnt[["search_term", "product", "click_chance"]])
+    predicted = learnt[["search_term", "product", "click_chance"]]
+    both = later.drop(columns="click_chance").merge(predicted)
     favoured = both.click_chance > both.groupby("search_term").click_chance.transform("median")
     rates = both.groupby(favoured).clicked.sum() / both.groupby(favoured).impressions.sum()
     assert rates[True] > 1.3 * rates[False]
@@ -308,9 +311,11 @@ def test_uplift_finds_whom_the_test_arm_helps(spark):
         mobile, in_test = key % 2, draw.random() < 0.5
         effect = (30 if mobile else -20) * in_test
         noise = draw.random()
-        rows.append((key, "TEST" if in_test else "CONTROL", mobile, noise, draw.gauss(80 + effect, 40)))
+        arm = "TEST" if in_test else "CONTROL"
+        rows.append((key, arm, mobile, noise, draw.gauss(80 + effect, 40)))
     schema = "visitor_key bigint, experience string, mobile double, noise double, demand double"
-    scored = uplift.estimate_uplift(literal_rows(spark, rows, schema), ["mobile", "noise"]).toPandas()
+    visitors = literal_rows(spark, rows, schema)
+    scored = uplift.estimate_uplift(visitors, ["mobile", "noise"]).toPandas()
     by_device = scored.groupby(scored.visitor_key % 2)
     assert list(by_device.uplift.mean()) == pytest.approx([-20, 30], abs=6)
     assert list(by_device.roll_out.mean()) == [0, 1]

@@ -24,7 +24,8 @@ def row_counts(request, spark, dataset):
     def check(job):
         return assert_matches_sql(job(spark, folder), folder, plain_sql(job))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case.get("dataset") == dataset]
     pool = ThreadPoolExecutor(5, initializer=in_session, initargs=[spark])
     yield {name: pool.submit(check, JOBS[name]) for name in names}

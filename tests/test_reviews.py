@@ -20,7 +20,7 @@ def rating(question, value, top, low=None, high=None):
 
 
 def tag(text, sku="1", dimension="Pros"):
-    return {"sku_review_id": 1, "sku": sku, "sku_review_tag_dimension_id": dimension, "tag_text": text}
+    return dict(sku_review_id=1, sku=sku, sku_review_tag_dimension_id=dimension, tag_text=text)
 
 
 def seat(key, session, paid=1):
@@ -47,7 +47,8 @@ def test_label_parts_may_come_from_different_answers(spark, shop):
 
 def test_tag_repeats_only_under_another_sku(spark, shop):
     answers = [tag("fun"), tag("fun"), tag("fun", "2"), tag("clear"), tag("", dimension="Cons")]
-    tags = reviews.review_tags(spark, shop(sku_review=[review(1), review(2)], review_answers=answers))
+    folder = shop(sku_review=[review(1), review(2)], review_answers=answers)
+    tags = reviews.review_tags(spark, folder)
     assert rows_of(tags) == [(1, "clear; fun; fun", "", None), (2, None, None, None)]
 
 
@@ -88,10 +89,12 @@ def test_sponsor_store_makes_any_market_small(spark, shop):
 
 
 def test_answers_never_add_or_remove_a_dashboard_row(spark, shop):
-    written = [review(), review(), review(2, moderation_status_desc="approved"), review(3, sku="gear")]
+    left_out = [review(2, moderation_status_desc="approved"), review(3, sku="gear")]
+    written = [review(), review(), *left_out]
     answers = [tag("fun"), tag("calm"), rating("skill", 2, 5), rating("skill", 4, 5)]
     folder = shop(course_sessions=[course()], sku_review=written, review_answers=answers)
     day = date(2021, 1, 2)
     dashboard = reviews.review_dashboard(spark, folder, as_of=day)
     assert len(dashboard.columns) == 43
-    assert rows_of(dashboard, "refresh_date", "skill_rating", "pros") == [(day, 3.0, "calm; fun")] * 2
+    shown = rows_of(dashboard, "refresh_date", "skill_rating", "pros")
+    assert shown == [(day, 3.0, "calm; fun")] * 2

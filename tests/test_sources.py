@@ -107,18 +107,22 @@ def test_version_file_is_never_overwritten(spark, tmp_path):
     assert folder.read_text("1.json") == "é"
 
 
-def test_catalog_table_is_rebuilt_and_read_by_its_full_name(spark, messy_dir, tmp_path):
+@pytest.mark.parametrize("partition_by", [None, "fiscal_year"])
+def test_catalog_table_follows_each_rebuild(spark, messy_dir, tmp_path, partition_by):
     calendar = Warehouse.in_folder(spark, messy_dir).calendar
     spark.sql("create namespace if not exists shop")
-    publish_table(calendar.where("fiscal_week = 1"), "shop.fiscal_calendar", str(tmp_path))
-    publish_table(calendar, "shop.fiscal_calendar", str(tmp_path))
-    assert rows_of(Warehouse.in_catalog(spark, "spark_catalog.shop").calendar) == rows_of(calendar)
+    table = StoredTable(spark, str(tmp_path / "the shop's days"), partition_by)
+    for rows in (calendar, calendar.where("fiscal_week = 1"), calendar.where("false")):
+        table.replace(rows)
+        publish_table(table, "shop.fiscal_calendar")
+        assert rows_of(Warehouse.in_catalog(spark, "spark_catalog.shop").calendar) == rows_of(rows)
 
 
-def test_managed_table_is_not_dropped(spark, tmp_path):
+def test_managed_table_is_not_dropped(spark, stored, days):
     spark.range(2).write.saveAsTable("precious")
+    stored.replace(days((1, "a")))
     with pytest.raises(ValueError, match="not an external table"):
-        publish_table(spark.range(1), "precious", str(tmp_path))
+        publish_table(stored, "precious")
     assert spark.table("precious").count() == 2
 
 

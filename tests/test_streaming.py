@@ -73,9 +73,13 @@ def test_crash_within_a_batch_loses_and_repeats_nothing(
 
 
 def test_hit_is_stored_once_under_its_day(spark, tmp_path):
-    job, good, imported = HitIngest(spark, str(tmp_path)), hit(at("10:00")), hit(at("11:00"), hit_source=5)
+    job = HitIngest(spark, str(tmp_path))
+    good, imported = hit(at("10:00")), hit(at("11:00"), hit_source=5)
     first = deliver(job, hit_data=[good, good, imported])
-    assert first == [(20201010, "accepted", 1, at("10:00")), (20201010, "bad_source", 1, at("11:00"))]
+    assert first == [
+        (20201010, "accepted", 1, at("10:00")),
+        (20201010, "bad_source", 1, at("11:00")),
+    ]
     assert deliver(job, hit_data=[imported, good]) == first
     assert [path.name for path in tmp_path.glob("hits/data/*/date_key=*")] == ["date_key=20201010"]
 
@@ -106,7 +110,8 @@ def test_view_and_click_match_whichever_arrives_first(spark, tmp_path):
     early, last, too_late = (at(clock, NEXT_DAY) for clock in ("00:05", "00:20", "00:20:01"))
     assert deliver(job, hit_data=map(cart_click, [viewed, last, too_late])) == []
     assert deliver(job, session_pageview=[product_view(viewed)]) == [(1, "100001", viewed, last, 1)]
-    assert deliver(job, hit_data=map(cart_click, [early, last])) == [(1, "100001", viewed, early, 2)]
+    updated = deliver(job, hit_data=map(cart_click, [early, last]))
+    assert updated == [(1, "100001", viewed, early, 2)]
 
 
 @pytest.fixture
