@@ -34,7 +34,8 @@ def in_session(spark: SparkSession) -> None:
 def executed_plan(frame: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution settled on."""
     frame.toArrow()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    plans = frame._jdf.queryExecution().executedPlan().toString()
+    return plans.rsplit("\n+- == Initial Plan ==", 1)[0]
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
