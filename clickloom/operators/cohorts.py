@@ -93,6 +93,9 @@ def impacted_visitors(
             "user_search_results_returned_count": "search_results_count",
         }
     )
+    # Comparisons cover few of the log's days. Those, a row each, thin it before the shuffle.
+    days = F.broadcast(differing.select("session_search_date").distinct())
+    made = made.join(days, "session_search_date", "left_semi")
     affected = skew_join(made, differing.select(*keys).distinct(), keys, "left_semi")
     return affected.select("visitor_key").distinct()
 

@@ -106,9 +106,10 @@ def _steadiest_blend(trail: DataFrame, extrapolate: bool) -> tuple[list[float],
     changes = [f"({new} - {old}) / score" for old, new in itertools.pairwise(trail.columns[1:])]
     products = trail.selectExpr(*[f"zeroifnull(sum({a} * {b}))" for a in changes for b in changes])
     gram = np.reshape(products.first(), (len(changes), len(changes)))
+    # The margin keeps the matrix invertible, and keeps noise from passing for convergence.
+    gram += 1e-13 * np.diag(gram.diagonal())
     sizes, weights = np.sqrt(gram.diagonal()), np.eye(len(changes))[-1]
     if extrapolate and sizes.all():
-        regularized = gram / np.outer(sizes, sizes) + 1e-13 * np.eye(len(changes))
-        weights = np.linalg.solve(regularized, 1 / sizes) / sizes
+        weights = np.linalg.solve(gram / np.outer(sizes, sizes), 1 / sizes) / sizes
         weights /= weights.sum()
     return weights.tolist(), abs(weights @ gram @ weights) ** 0.5

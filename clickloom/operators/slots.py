@@ -76,7 +76,9 @@ def explode_slots(pages: DataFrame, slots: int | None = None) -> DataFrame:
     """
     entries = F.posexplode(list_entries("product_list", slots)).alias("_index", "_entry")
     kept = [column for column in pages.columns if column != "product"]
-    return pages.select("*", entries).select(
+    # Spark does not infer this filter, which keeps pages without a list out of earlier shuffles.
+    listed = pages.where(F.col("product_list").isNotNull())
+    return listed.select("*", entries).select(
         *kept, entry_product("_entry").alias("product"), (F.col("_index") + 1).alias(SLOT)
     )
 

@@ -55,6 +55,7 @@ def page_exit_rates(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     )
     known = pageviews.where(F.col("page_name_key").isNotNull())
     # The least of some strings needs a sort, so it is taken over the few distinct names only.
+    # Under a plain ``min`` the optimizer would drop that step as redundant.
     names = (
         known.select("page_name_key", "page_name")
         .distinct()

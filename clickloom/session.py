@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -13,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Packed lists and price periods multiply after a shuffle, so few bytes can mean much work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Sketches are a few kilobytes each. By default a task starts sorting once it holds 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # A report compiles more classes than the default cache holds; streams reuse them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -27,8 +30,16 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("clickloom")
+    """Start or reuse a session. Leave ``master`` out under ``spark-submit``.
+
+    The recommended settings give way to ``settings``, to ``--conf`` and to the cluster's defaults.
+    """
+    chosen = SparkConf().setAll(list((settings or {}).items()))
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        chosen.setMaster(master)
+    # Only once the JVM is up does a new configuration include what was submitted.
+    SparkContext._ensure_initialized(conf=chosen)
+    conf = SparkConf().setAll(chosen.getAll())
+    for key, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).appName("clickloom").getOrCreate()

@@ -11,6 +11,7 @@ A table has one writer at a time. Nothing is ever deleted, so earlier versions s
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
@@ -35,13 +36,17 @@ class StoredTable:
     """A table under ``path``, optionally partitioned by a non-null integer such as a date key.
 
     A write may carry a ``label``, such as a batch number. Repeating the latest label does
-    nothing, which makes it safe to retry a batch that stopped between two tables.
+    nothing, which makes it safe to retry a batch that stopped between two tables. A partition that
+    appends have scattered over ``max_folders`` is gathered again by the next write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, max_folders: int = 64
+    ) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.max_folders = max_folders
         self.data_dir = f"{path}/data"
         self._versions = Folder(spark, f"{path}/versions")
         self._latest: Version | None = None
@@ -142,6 +147,10 @@ class StoredTable:
             if {field.name: field.dataType.simpleString() for field in stored} != dict(rows.dtypes):
                 raise ValueError(f"{self.path} holds {stored.simpleString()}, not {rows.dtypes}")
             kept = {name: part for name, part in previous.folders.items() if part not in replaced}
+            counts = Counter(kept.values())
+            if scattered := {part for part in counts if counts[part] >= self.max_folders}:
+                rows = self.with_stored(rows, scattered)
+                kept = {name: part for name, part in kept.items() if part not in scattered}
         number = previous.number + 1 if previous else 1
         version = Version(number, label, rows.schema.jsonValue(), kept | self._write(rows))
         self._versions.create_text(f"{number}.json", json.dumps(asdict(version)))

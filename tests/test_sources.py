@@ -70,6 +70,14 @@ def test_partitions_are_replaced_appended_and_emptied(stored, days):
     assert stored.read({9}).dtypes == [("day", "bigint"), ("note", "string")]
 
 
+def test_many_appends_are_gathered(spark, stored, days):
+    table = StoredTable(spark, stored.path, "day", max_folders=2)
+    for row in [(2, "quiet"), (1, "a"), (1, "b"), (1, "c")]:
+        table.append(days(row))
+    assert sorted(table.current().folders.values()) == [1, 2]
+    assert rows_of(table.read()) == [(1, "a"), (1, "b"), (1, "c"), (2, "quiet")]
+
+
 def test_failed_write_leaves_the_previous_version(spark, stored, days):
     stored.replace(days((1, "a")))
     note = F.when(F.col("id") == 7, F.raise_error("disk full")).otherwise("b").alias("note")

@@ -1,6 +1,7 @@
 """Streaming jobs under late data, redeliveries and crashes."""
 
 import json
+import os
 import uuid
 from datetime import date, timedelta
 from pathlib import Path
@@ -84,6 +85,15 @@ def test_hit_is_stored_once_under_its_day(spark, tmp_path):
     assert [path.name for path in tmp_path.glob("hits/data/*/date_key=*")] == ["date_key=20201010"]
 
 
+def test_file_much_older_than_the_last_is_still_read(spark, tmp_path):
+    job = HitIngest(spark, str(tmp_path))
+    deliver(job, hit_data=[hit(at("10:00"))])
+    restored = f"{feed_folder(job, 'hit_data')}/restored.parquet"
+    pq.write_table(arrow_table("hit_data", [hit(at("09:00"))]), restored)
+    os.utime(restored, (1e9, 1e9))
+    assert deliver(job) == [(20201010, "accepted", 2, at("10:00"))]
+
+
 def test_late_hits_move_exposure_back_and_withdraw_a_visitor(spark, tmp_path):
     job = CohortTracker(spark, str(tmp_path))
     assert deliver(job, hit_data=[hit(at("10:00"))]) == [(1, at("10:00"), None, "CONTROL")]
