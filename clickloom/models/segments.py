@@ -1,13 +1,11 @@
 """Behavioural segments of visitors, by k-means."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.concurrency import map_concurrently
 from clickloom.functions.events import PAGE_NUMBER
 from clickloom.functions.stats import sample_variance
 from clickloom.sources.scratch import materialize
@@ -51,12 +49,11 @@ def segment_visitors(activity: DataFrame, segments: int = 5, attempts: int = 4)
     distinct = activity.groupBy(*COUNTS).count().orderBy(*COUNTS)
     points = materialize(distinct.select(features, "count"))
 
-    @inheritable_thread_target(activity.sparkSession)
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, weightCol="count", maxIter=100).fit(points)
 
-    with ThreadPoolExecutor(attempts) as pool:
-        model = min(pool.map(fit, range(attempts)), key=lambda found: found.summary.trainingCost)
+    fits = map_concurrently(activity.sparkSession, fit, range(attempts))
+    model = min(fits, key=lambda found: found.summary.trainingCost)
     centres = model.clusterCenters()
     by_activity = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1

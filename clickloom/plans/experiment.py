@@ -8,6 +8,15 @@ from clickloom.settings import AVAILABILITY_TEST, Experiment
 from clickloom.sources.catalog import publish_view
 from clickloom.sources.warehouse import Warehouse
 
+_INPUTS = (
+    "hit_data",
+    "session_pageview",
+    "session_search",
+    "session_customer",
+    "checkout_lines",
+    "result_diffs",
+)
+
 
 def build_funnel(
     tables: Warehouse,
@@ -16,6 +25,7 @@ def build_funnel(
     match: funnel.Match = "substring",
 ) -> DataFrame:
     """Per exposed visitor, the products viewed, carted and ordered from search, and their value."""
+    tables.require(*_INPUTS)
     impacted = cohorts.impacted_visitors(tables.searches, tables.result_diffs)
     return funnel.visitor_scorecard(_credited_searches(tables, experiment, credit, match), impacted)
 

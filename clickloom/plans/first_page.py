@@ -36,6 +36,7 @@ def build_slot_report(
     weight: slot_reports.Weight = "impression",
 ) -> DataFrame:
     """Weekly traffic, price mix and conversions for every product and slot of the first page."""
+    tables.require(*_DATE_KEYS, "sku_price", "fiscal_calendar")
     pages = build_first_pages(tables, period)
     sessions = slot_reports.product_day_sessions(tables.pageviews, tables.checkouts, period)
     return slot_reports.slot_performance(

@@ -16,6 +16,7 @@ from clickloom.plans.experiment import EXPERIMENT_FUNNEL_SQL, build_funnel
 from clickloom.plans.first_page import SLOT_PERFORMANCE_SQL, build_slot_report, slot_report_table
 from clickloom.plans.reviews import REVIEW_DASHBOARD_SQL, build_dashboard
 from clickloom.settings import AVAILABILITY_TEST, WINTER_SEASON, Experiment, Period
+from clickloom.sources.schemas import SCHEMAS
 from clickloom.sources.scratch import new_folder
 from clickloom.sources.tables import StoredTable
 from clickloom.sources.warehouse import Warehouse
@@ -66,7 +67,7 @@ def refresh_reports(
     a failure or the limit ``at_most``, calling again with the same ``run_id`` does only the rest.
     """
     tables = Warehouse.in_folder(spark, data_dir)
-    tables.check_all()
+    tables.require(*SCHEMAS)
     builders = {
         "experiment_funnel": lambda: build_funnel(tables, experiment),
         "slot_performance": lambda: build_slot_report(tables, period),
@@ -162,6 +163,7 @@ order by load_datetime desc
 def input_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between the input tables, the rows whose key is null or has no parent."""
     tables = Warehouse.in_folder(spark, data_dir)
+    tables.require(*[table for child, parent, _ in LINKS.values() for table in (child, parent)])
     return union_all(
         quality.audit_link(name, tables.table(child), tables.table(parent), keys)
         for name, (child, parent, keys) in LINKS.items()

@@ -11,6 +11,7 @@ from clickloom.sources.warehouse import Warehouse
 
 def build_dashboard(tables: Warehouse, as_of: date | None = None) -> DataFrame:
     """Every approved course review with its course, market, attendance, ratings and tags."""
+    tables.require("sku_review", "review_answers", "course_sessions", "registrations")
     return reviews.review_dashboard(
         tables.reviews, tables.answers, tables.courses, tables.registrations, as_of=as_of
     )

@@ -4,7 +4,8 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.sources.schemas import SCHEMAS, conform
+from clickloom.concurrency import map_concurrently
+from clickloom.sources.schemas import conform
 
 
 def _table(name: str, grain: str) -> property:
@@ -27,14 +28,15 @@ class Warehouse:
     courses = _table("course_sessions", "one scheduled session of a course")
     registrations = _table("registrations", "one seat booked")
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+        self.spark = spark
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Warehouse":
         """Tables stored as ``<folder>/<table>.parquet``, each a file or a partitioned folder."""
-        return cls(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+        return cls(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
 
     @classmethod
     def in_catalog(
@@ -42,17 +44,19 @@ class Warehouse:
     ) -> "Warehouse":
         """Tables of a catalog. ``names`` gives the full name of any table kept elsewhere."""
         prefix = f"{namespace}." if namespace else ""
-        return cls(lambda name: spark.table((names or {}).get(name, prefix + name)))
+        return cls(spark, lambda name: spark.table((names or {}).get(name, prefix + name)))
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = conform(self._open_table(name), name)
         return self._tables[name]
 
-    def check_all(self) -> None:
-        for name in SCHEMAS:
-            self.table(name)
+    def require(self, *names: str) -> None:
+        """Check tables now. Listing a large one takes a while, so they are opened side by side."""
+        map_concurrently(self.spark, self.table, sorted(set(names) - self._tables.keys()))
 
     def replacing(self, **tables: DataFrame) -> "Warehouse":
         """The same warehouse with some tables swapped, for instance for filtered ones."""
-        return Warehouse(lambda name: tables[name] if name in tables else self.table(name))
+        return Warehouse(
+            self.spark, lambda name: tables[name] if name in tables else self.table(name)
+        )
