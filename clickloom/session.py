@@ -23,7 +23,6 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -34,7 +33,8 @@ def build_session(
 
     The recommended settings give way to ``settings``, to ``--conf`` and to the cluster's defaults.
     """
-    chosen = SparkConf().setAll(list((settings or {}).items()))
+    chosen = SparkConf().set("spark.ui.showConsoleProgress", "false")
+    chosen.setAll(list((settings or {}).items()))
     if master:
         chosen.setMaster(master)
     # Only once the JVM is up does a new configuration include what was submitted.
