@@ -16,8 +16,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser(jobs)
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:32}{job.__doc__.splitlines()[0]}" for name, job in jobs.items()))
         return
 
     function = jobs[options.job] if options.command == "run" else refresh_reports

@@ -27,9 +27,11 @@ def publish_table(table: StoredTable, name: str) -> DataFrame:
 
     schema = StructType.fromJson(version.schema)
     create = f"create table {name} ({schema.toNullable().toDDL()}) using parquet"
-    places = {value: _location(f"{table.data_dir}/{at}") for at, value in version.folders.items()}
+    # The catalog would resolve a relative path against its warehouse folder.
+    root = Folder(spark, table.data_dir).qualified()
+    places = {value: _location(f"{root}/{at}") for at, value in version.folders.items()}
     if column := table.partition_by:
-        spark.sql(f"{create} partitioned by ({column}) {_location(table.data_dir)}")
+        spark.sql(f"{create} partitioned by ({column}) {_location(root)}")
         if places:
             parts = [f"partition ({column} = {value}) {place}" for value, place in places.items()]
             spark.sql(f"alter table {name} add {' '.join(parts)}")

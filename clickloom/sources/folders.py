@@ -14,6 +14,10 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         entries = self._files.globStatus(self._child(pattern)) or []

@@ -1,5 +1,6 @@
 """Checking inputs, and storing and publishing results."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -119,7 +120,7 @@ def test_version_file_is_never_overwritten(spark, tmp_path):
 def test_catalog_table_follows_each_rebuild(spark, messy_dir, tmp_path, partition_by):
     calendar = Warehouse.in_folder(spark, messy_dir).calendar
     spark.sql("create namespace if not exists shop")
-    table = StoredTable(spark, str(tmp_path / "the shop's days"), partition_by)
+    table = StoredTable(spark, os.path.relpath(tmp_path / "the shop's days"), partition_by)
     for rows in (calendar, calendar.where("fiscal_week = 1"), calendar.where("false")):
         table.replace(rows)
         publish_table(table, "shop.fiscal_calendar")
