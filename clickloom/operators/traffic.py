@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.clock import seconds_between, week_start
 from clickloom.functions.events import PAGE_NUMBER
 from clickloom.functions.stats import sum_or_zero
-from clickloom.operators.joins import flag_matches, union_all
+from clickloom.operators.joins import flag_matches, skew_join, union_all
 from clickloom.operators.sequences import with_lags
 from clickloom.operators.sessions import (
     bot_sessions,
@@ -16,6 +16,7 @@ from clickloom.operators.sessions import (
     flag_exits,
     flag_ordering_sessions,
 )
+from clickloom.sources.scratch import materialize
 
 # A session longer than this many pages is ordered in several tasks.
 PAGES_PER_CHUNK = 4096
@@ -24,9 +25,22 @@ PAGES_PER_CHUNK = 4096
 def with_earlier_steps(
     steps: DataFrame, lags: Mapping[str, tuple[str, int]], *ties: str
 ) -> DataFrame:
-    """``with_lags`` along each session's page numbers. ``ties`` order the rows of one page."""
-    chunk = F.floor(F.col(PAGE_NUMBER) / PAGES_PER_CHUNK)
-    return with_lags(steps, ["session_key"], chunk, [PAGE_NUMBER, *ties], lags)
+    """``with_lags`` along each session's page numbers. ``ties`` order the rows of one page.
+
+    Nothing comes before a session's first chunk, so that needs only a plain window. Just the rare
+    sessions that run on beyond it pay for a second shuffle.
+    """
+    order, chunk = [PAGE_NUMBER, *ties], F.floor(F.col(PAGE_NUMBER) / PAGES_PER_CHUNK)
+    is_early = F.col(PAGE_NUMBER) < PAGES_PER_CHUNK
+    in_session = Window.partitionBy("session_key").orderBy(*order)
+    early = steps.where(is_early).withColumns(
+        {name: F.lag(*lag).over(in_session) for name, lag in lags.items()}
+    )
+    long_sessions = materialize(steps.where(~is_early).select("session_key").distinct())
+    if long_sessions.isEmpty():
+        return early
+    long = skew_join(steps, long_sessions, ["session_key"], "left_semi")
+    return early.unionByName(with_lags(long, ["session_key"], chunk, order, lags).where(~is_early))
 
 
 def daily_traffic(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:

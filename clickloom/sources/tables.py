@@ -146,6 +146,7 @@ class StoredTable:
             stored = StructType.fromJson(previous.schema)
             if {field.name: field.dataType.simpleString() for field in stored} != dict(rows.dtypes):
                 raise ValueError(f"{self.path} holds {stored.simpleString()}, not {rows.dtypes}")
+            rows = rows.select(*stored.names)
             kept = {name: part for name, part in previous.folders.items() if part not in replaced}
             counts = Counter(kept.values())
             if scattered := {part for part in counts if counts[part] >= self.max_folders}:

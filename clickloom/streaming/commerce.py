@@ -93,6 +93,7 @@ class ProductDemand(StreamingJob):
             "session_key",
             F.col("customer_demand_line_qty").alias("units"),
             line_demand().alias("demand"),
+            # Runs of date keys are runs of days, cut short at the ends of months.
             F.floor(F.col("order_date_key") / max(self.block.days, 1)).alias(BLOCK),
         )
 
