@@ -2,6 +2,8 @@
 
 import math
 import os
+import tempfile
+import uuid
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -40,7 +42,9 @@ def executed_plan(frame: DataFrame) -> str:
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table."""
-    connection = duckdb.connect()
+    # By default DuckDB would spill into the working directory.
+    spill = f"{tempfile.gettempdir()}/duckdb-{uuid.uuid4().hex}"
+    connection = duckdb.connect(config={"temp_directory": spill})
     connection.execute("set timezone = 'UTC'")
     for table in SCHEMAS:
         connection.execute(f"create view {table} as from '{data_dir}/{table}.parquet'")
