@@ -26,34 +26,33 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._child(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._rename(self._child(draft), self._child(name))
 
+    def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
     def move(self, name: str, destination: "Folder") -> None:
         self._files.mkdirs(destination._root)
         self._rename(self._child(name), destination._child(name))
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that lasts until the application ends, and return its path."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._child(name))
-        self._files.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
-
     def _rename(self, source, target) -> None:
         if self._files.exists(target):
             raise FileExistsError(target.toString())
@@ -62,3 +61,16 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder with a new, random name. It lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

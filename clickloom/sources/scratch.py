@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.sources.folders import Folder
+from clickloom.sources.folders import TemporaryFolder
+
+_FOLDERS: weakref.WeakKeyDictionary[DataFrame, TemporaryFolder] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,13 +33,26 @@ def results_folder(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_folder(spark)}/results-{spark.sparkContext.applicationId}-{inputs}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new folder in the shared one, which goes when the application ends."""
+    return TemporaryFolder(spark, shared_folder(spark), purpose)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into the shared folder, to read them repeatedly or to cut lineage.
 
     Unlike a checkpoint, a Parquet table is compressed, is read by column and tells the optimizer
-    its true size. Its folder is made here, and is removed when the application ends.
+    its true size. Its folder is made here, and goes on ``release`` or when the application ends.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).create_temporary("step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = temporary_folder(spark, "step")
+    rows.write.mode("append").parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of tables that ``materialize`` returned and nothing will read again."""
+    for table in tables:
+        _FOLDERS.pop(table).remove()
