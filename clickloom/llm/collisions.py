@@ -92,8 +92,11 @@ class CollisionIndex:
         new = np.flatnonzero(unverified & (search.counts >= self._threshold))
         if len(new):
             rows = np.append(search.rows, new)
-            scores = np.append(search.scores, (self._vectors[new] * search.query).sum(axis=1))
-            best = np.lexsort((rows, -scores))[:k]
+            # Unlike a matrix product, this sums every row in the same order, so copies tie.
+            exact = np.einsum("ij,j->i", self._vectors.take(new, axis=0), search.query)
+            scores = np.append(search.scores, exact)
+            best = np.flatnonzero(scores >= np.sort(scores)[-k:][0])
+            best = best[np.lexsort((rows[best], -scores[best]))[:k]]
             search.rows, search.scores = rows[best], scores[best]
 
         if len(search.rows) < k:
