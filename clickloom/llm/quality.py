@@ -88,8 +88,8 @@ def resample(
     """Weigh every document and draw ``size`` of them by Gumbel top-k.
 
     Without a ``size`` the sample acts as a filter: it is as large as the part of the corpus that is
-    not clearly unlike the target. Clearly unlike is a log weight below 0 by more than ``margin``
-    plus ``margin_per_token`` for each token, which allows for the noise in the models.
+    not clearly unlike the target, that is, has a log weight above minus ``margin``. As the models'
+    noise adds up over a long text, a filter credits every token with ``margin_per_token``.
 
     Returns one row per ``doc_id`` with ``n_tokens``, ``log_weight``, the perturbed ``sample_key``,
     its ``rank`` from 1 and whether it is ``kept``. Texts are weighed whole; a null or empty one has
@@ -104,11 +104,12 @@ def resample(
         .agg(F.min_by("n_tokens", "log_weight"), F.min("log_weight"))
         .toDF("doc_id", "n_tokens", "log_weight")
     )
+    log_weight = F.col("log_weight")
     if size is None:
-        lowest = -margin - margin_per_token * F.col("n_tokens")
-        size = weights.where(F.col("log_weight") >= lowest).count()
+        log_weight += margin_per_token * F.col("n_tokens")
+        size = weights.where(log_weight >= -margin).count()
     gumbel = -F.log(-F.log(uniform(F.lit(seed), "doc_id")))
-    keyed = weights.withColumn("sample_key", F.col("log_weight") + gumbel)
+    keyed = weights.withColumn("sample_key", log_weight + gumbel)
     ranked = numbered(keyed, [], [F.desc("sample_key"), "doc_id"], "rank")
     release(weights)
     return ranked.withColumns({"rank": F.col("rank") + 1, "kept": F.col("rank") < size})
