@@ -1,16 +1,21 @@
 """Attribution of orders to page templates by their removal effect in a Markov chain."""
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import PAGE_NUMBER
+from clickloom.functions.stats import sum_or_zero
+from clickloom.operators.joins import skew_join, union_all
+from clickloom.operators.matrices import invert
+from clickloom.operators.sequences import with_row_number
 from clickloom.operators.sessions import flag_ordering_sessions
 from clickloom.operators.traffic import with_earlier_steps
 from clickloom.sources.literals import literal_rows
+from clickloom.sources.scratch import materialize
 
-# A site has a handful of templates. With more than this, the column holds something else.
-MAX_TEMPLATES = 1000
+# The state of having ordered. Templates are numbered from 1, in this many tasks.
+_ORDERED = 0
+_NUMBERING_CHUNKS = 64
 
 
 def count_moves(pageviews: DataFrame, checkouts: DataFrame) -> DataFrame:
@@ -31,41 +36,51 @@ def count_moves(pageviews: DataFrame, checkouts: DataFrame) -> DataFrame:
 def removal_effects(moves: DataFrame) -> DataFrame:
     """Per template, the chance of ordering if every move into it ended the session instead.
 
-    ``count_moves`` has reduced the traffic to a template-by-template matrix. One inversion gives
-    the expected visits between templates, and from those all removals at once: a template takes
-    with it the chance of ever reaching it, times the chance of ordering from there.
+    One distributed inversion gives the expected visits between the states of ``count_moves``, and
+    from those all removals at once. The paths that ever reach a template are its arrivals divided
+    by the visits that each makes there; it takes with it those of them that go on to order.
     """
-    counted = moves.take((MAX_TEMPLATES + 1) ** 2)
-    templates = sorted({template for row in counted for template in row[:2]} - {None})
-    if len(templates) > MAX_TEMPLATES:
-        raise ValueError(f"page_template has more than {MAX_TEMPLATES} values")
-    index = {template: position for position, template in enumerate(templates)}
-    starts, orders = np.zeros(len(templates)), np.zeros(len(templates))
-    flow = np.zeros((len(templates), len(templates)))
-    for source, target, count, buyer_count in counted:
-        # A buyer's path ends in an order wherever it arrives and does not move on.
-        orders[index[target]] += buyer_count
-        if source is None:
-            starts[index[target]] = count
-        else:
-            flow[index[source], index[target]] = count
-            orders[index[source]] -= buyer_count
+    moves = materialize(moves)
+    arrivals = moves.groupBy("page_template").agg(F.sum("moves").alias("arrivals"))
+    chunk = F.pmod(F.xxhash64("page_template"), F.lit(_NUMBERING_CHUNKS))
+    states = materialize(with_row_number(arrivals, [], chunk, ["page_template"], "row"))
 
-    arrivals = starts + flow.sum(axis=0)
-    entry = starts / max(starts.sum(), 1)
-    visits = np.linalg.inv(np.eye(len(templates)) - flow / arrivals[:, None])
-    ordering = visits @ (orders / arrivals)
-    base = float(entry @ ordering)
-    lost = np.clip(entry @ visits / visits.diagonal() * ordering, 0, base)
-    rows = [
-        (template, base, base - loss, loss / base, orders.sum() * loss / lost.sum())
-        if base
-        else (template, base, base, None, None)
-        for template, loss in zip(templates, lost)
-    ]
-    return literal_rows(
-        moves.sparkSession,
-        rows,
-        "page_template string, base_chance double, chance_without double, removal_effect double, "
-        "credited_sessions double",
+    def visits_to(state: Column) -> Column:
+        return F.zeroifnull(F.max(F.get("values", (state - F.col("first_column")).cast("int"))))
+
+    lost = F.col("arrivals") * visits_to(F.lit(_ORDERED)) / visits_to(F.col("row"))
+    losses = materialize(
+        invert(_identity_minus_chances(moves, states), states.count() + 1)
+        .join(states, "row")
+        .groupBy("page_template", "arrivals")
+        .agg(F.greatest(lost, F.lit(0.0)).alias("lost"))
     )
+    starts = moves.where(F.isnull("source")).agg(sum_or_zero("moves"), sum_or_zero("buyer_moves"))
+    paths, orders = map(F.lit, starts.first())
+    lost = F.least("lost", orders)
+    return losses.select(
+        "page_template",
+        F.try_divide(orders, paths).alias("base_chance"),
+        F.try_divide(orders - lost, paths).alias("chance_without"),
+        F.try_divide(lost, orders).alias("removal_effect"),
+        F.try_divide(orders * lost, losses.agg(F.sum(lost)).scalar()).alias("credited_sessions"),
+    )
+
+
+def _identity_minus_chances(moves: DataFrame, states: DataFrame) -> DataFrame:
+    """The cells of the matrix whose inverse counts visits.
+
+    A buyer's path ends in an order wherever it arrives and does not move on.
+    """
+    sources = states.select("page_template", "row", "arrivals").toDF("source", "origin", "leaving")
+    arriving = skew_join(moves, states, ["page_template"])
+    onward = skew_join(arriving, sources, ["source"])
+    ordered, buyers = F.lit(_ORDERED), F.col("buyer_moves")
+    cells = [
+        literal_rows(moves.sparkSession, [(_ORDERED, _ORDERED, 1.0)], "a long, b long, c double"),
+        states.select("row", "row", F.lit(1.0)),
+        onward.select("origin", "row", -F.col("moves") / F.col("leaving")),
+        arriving.select("row", ordered, -buyers / F.col("arrivals")),
+        onward.select("origin", ordered, buyers / F.col("leaving")),
+    ]
+    return union_all(part.toDF("row", "column", "value") for part in cells)
