@@ -2,17 +2,18 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import is_order_line, is_product_page
 from clickloom.operators.joins import skew_join, union_all
+from clickloom.operators.overlaps import largest_overlaps
 from clickloom.operators.sequences import top_rows
-from clickloom.sources.scratch import materialize
+from clickloom.sources.scratch import materialize, release
 
 MAX_PAIRED_PRODUCTS = 256
+# The sets that large orders have in common are paired in this many blocks per order.
 _BLOCKS = 32
-_MASK_BITS = 64
 
 
 def co_viewed_products(
@@ -62,88 +63,79 @@ def _count_pairs(viewed: DataFrame) -> DataFrame:
 def _add_long_sessions(pairs: DataFrame, long: DataFrame, partners: int) -> DataFrame:
     """Complete the short sessions' ``pairs`` with exact totals for all that can make the top.
 
-    Products seen in exactly the same long sessions form a family, and overlaps are counted between
-    families: one session of a million products is one family, not a trillion pairs. A partner
-    known from long sessions alone can only place if it is among the best by those sessions, so a
-    family needs just its first few candidates, and one more as a product cannot be its own.
+    Products seen in exactly the same long sessions form a family: one session of a million products
+    is one family, not a trillion pairs. A partner known from long sessions alone can only place if
+    it is among the best by those sessions, so a family needs just its first few candidates, and one
+    more as a product cannot be its own. For the same reason it offers only its first few products.
     """
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "session_key")) for half in range(2)]
-    families = materialize(
-        long.groupBy("product").agg(F.concat_ws(":", *fingerprint).alias("family"))
+    members = materialize(
+        long.groupBy("product")
+        .agg(F.sort_array(F.collect_list("session_key")).alias("elements"))
+        .withColumn("family", F.md5(F.col("elements").cast("string")))
     )
-    other_families = families.toDF("other_product", "other_family")
-    present = long.join(families, "product").select("session_key", "family").distinct()
-
-    # Blocks spread the families of one session over many tasks.
-    ours = present.withColumn("block", F.pmod(F.hash("family"), F.lit(_BLOCKS)))
-    theirs = present.withColumnRenamed("family", "other_family").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1)))
-    )
-    overlaps = materialize(
-        skew_join(ours, theirs, ["session_key", "block"])
-        .groupBy("family", "other_family")
-        .agg(F.count("*").alias("overlap"))
+    leading = top_rows(members, ["family"], ["product"], partners + 1, "place")
+    leading = materialize(
+        leading.withColumn("asks", F.col("place") == 1).withColumnRenamed("product", "name")
     )
-    leading = top_rows(other_families, ["other_family"], ["other_product"], partners + 1)
-    offered = skew_join(overlaps, leading, ["other_family"])
-    shortlist = top_rows(offered, ["family"], [F.desc("overlap"), "other_product"], partners + 1)
+    shortlist = largest_overlaps(leading, partners + 1).join(leading, "name")
     candidates = (
-        skew_join(families, shortlist, ["family"])
-        .where(F.col("product") != F.col("other_product"))
-        .select("product", "other_product", F.lit(0).alias("shared_sessions"))
+        skew_join(members, shortlist.select("family", "other_name"), ["family"])
+        .where(F.col("product") != F.col("other_name"))
+        .select("product", "other_name", F.lit(0))
     )
-    total = F.col("in_short") + F.coalesce("overlap", F.lit(0))
+    sessions = members.select("product", "elements")
+    in_long = F.zeroifnull(F.array_size(F.array_intersect("elements", "others")))
     return (
-        pairs.unionByName(candidates)
+        pairs.union(candidates)
         .groupBy("product", "other_product")
         .agg(F.sum("shared_sessions").alias("in_short"))
-        .transform(skew_join, families, ["product"], "left")
-        .transform(skew_join, other_families, ["other_product"], "left")
-        .transform(skew_join, overlaps, ["family", "other_family"], "left")
-        .select("product", "other_product", total.alias("shared_sessions"))
+        .transform(skew_join, sessions, ["product"], "left")
+        .transform(skew_join, sessions.toDF("other_product", "others"), ["other_product"], "left")
+        .select("product", "other_product", (F.col("in_short") + in_long).alias("shared_sessions"))
     )
 
 
-def frequent_baskets(checkouts: DataFrame, min_baskets: int = 3, one_in: int = 5000) -> DataFrame:
+def frequent_baskets(
+    checkouts: DataFrame,
+    min_baskets: int = 3,
+    one_in: int = 5000,
+    max_paired: int = MAX_PAIRED_PRODUCTS,
+) -> DataFrame:
     """Every set of products in at least ``min_baskets`` orders and one in ``one_in`` of them.
 
     Sets grow a product at a time: two frequent sets of an order that differ in their last product
-    make a candidate. The largest orders take no part in that. As long as they are too few to make
-    a set frequent by themselves, the other orders yield every candidate, and a bit mask on each
-    set tells how many of the large ones to add to its count.
+    make a candidate. Orders of more than ``max_paired`` products are not paired like that. A
+    frequent set is either in some ordinary order or frequent among the large ones alone, so they
+    pair only what enough of them have in common. They are then counted by a join.
     """
     items = materialize(
         checkouts.where(is_order_line() & F.col("product").isNotNull())
         .select("order_id", F.array("product").alias("products"))
         .distinct()
     )
-    sizes = items.groupBy("order_id").count()
-    total = sizes.count()
+    sizes = items.groupBy("order_id").agg((F.count("*") > max_paired).alias("large"))
+    total, large_orders = sizes.agg(F.count("*"), F.count_if("large")).first()
     needed = max(min_baskets, math.ceil(total / one_in))
-    largest = (
-        sizes.orderBy(F.desc("count"), "order_id")
-        .limit(min(needed - 1, _MASK_BITS))
-        .selectExpr("order_id", "shiftleft(1L, rank() over (order by order_id) - 1) as bit")
-    )
-    marked = items.join(F.broadcast(largest), "order_id", "left")
-    singles = materialize(
-        marked.groupBy("products")
-        .agg(F.zeroifnull(F.bit_or("bit")).alias("mask"), F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= needed)
-    )
+    held = items = materialize(skew_join(items, sizes, ["order_id"]))
 
-    levels = [singles]
-    found = skew_join(marked.where(F.isnull("bit")), singles, ["products"])
-    while not levels[-1].isEmpty():
-        candidates = materialize(_grow_sets(found))
-        counts = candidates.groupBy("products", "mask").agg(
-            (F.count("*") + F.bit_count("mask")).alias("baskets")
+    levels = []
+    while True:
+        counts = held.groupBy("products").agg(
+            F.count("*").alias("baskets"), F.count_if("large").alias("large_baskets")
         )
         levels.append(materialize(counts.where(F.col("baskets") >= needed)))
-        found = skew_join(candidates, levels[-1], ["products"], "left_semi")
+        if levels[-1].isEmpty():
+            break
+        found = skew_join(held, levels[-1], ["products"])
+        grown = _grow_sets(found.where(~F.col("large")))
+        if large_orders:
+            grown = grown.union(_grow_in_large(grown, found, items, needed))
+        previous, held = held, materialize(grown)
+        if previous is not items:
+            release(previous)
 
     support = F.try_divide("baskets", F.lit(total))
-    alone = singles.select(F.col("products")[0].alias("product"), support.alias("alone"))
+    alone = levels[0].select(F.col("products")[0].alias("product"), support.alias("alone"))
     return (
         union_all(levels)
         .withColumn("product", F.explode("products"))
@@ -153,18 +145,43 @@ def frequent_baskets(checkouts: DataFrame, min_baskets: int = 3, one_in: int = 5
     )
 
 
+def _stem_and_end() -> list[Column]:
+    stem = F.slice("products", 1, F.size("products") - 1)
+    return [stem.alias("stem"), F.element_at("products", -1).alias("end")]
+
+
 def _grow_sets(found: DataFrame) -> DataFrame:
-    stem = F.slice("products", 1, F.size("products") - 1).alias("stem")
-    end = F.struct(F.element_at("products", -1).alias("product"), "mask")
     later_ends = F.slice("ends", F.col("position") + 2, F.size("ends"))
     return (
-        found.groupBy("order_id", stem)
-        .agg(F.sort_array(F.collect_list(end)).alias("ends"))
+        found.select("order_id", "large", *_stem_and_end())
+        .groupBy("order_id", "large", "stem")
+        .agg(F.sort_array(F.collect_list("end")).alias("ends"))
         .select("*", F.posexplode("ends").alias("position", "a"))
-        .select("order_id", "stem", "a", F.explode(later_ends).alias("b"))
-        .select(
-            "order_id",
-            F.concat("stem", F.array("a.product", "b.product")).alias("products"),
-            F.col("a.mask").bitwiseAND(F.col("b.mask")).alias("mask"),
-        )
+        .withColumn("b", F.explode(later_ends))
+        .select("order_id", F.concat("stem", F.array("a", "b")).alias("products"), "large")
+    )
+
+
+def _grow_in_large(grown: DataFrame, found: DataFrame, items: DataFrame, needed: int) -> DataFrame:
+    """The large orders that hold each candidate, whether ``grown`` has it or only they do."""
+    found = found.where("large")
+    common = found.where(F.col("large_baskets") >= needed).select("order_id", *_stem_and_end())
+    ours = common.withColumn("block", F.pmod(F.hash("end"), F.lit(_BLOCKS)))
+    theirs = common.withColumnRenamed("end", "later").withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1)))
+    )
+    in_order = F.col("end") < F.col("later")
+    their_own = (
+        skew_join(ours, theirs, ["order_id", "stem", "block"], condition=in_order)
+        .groupBy(F.concat("stem", F.array("end", "later")).alias("products"))
+        .count()
+        .where(F.col("count") >= needed)
+    )
+    candidates = grown.select("products").union(their_own.select("products")).distinct()
+    stems = found.select("order_id", "large", F.col("products").alias("stem"))
+    ends = items.where("large").select("order_id", *_stem_and_end())
+    return (
+        skew_join(candidates.select("*", *_stem_and_end()), stems, ["stem"])
+        .transform(skew_join, ends, ["order_id", "end"], "left_semi")
+        .select("order_id", "products", "large")
     )

@@ -4,6 +4,7 @@ import pytest
 
 from clickloom import build_session
 from clickloom.sources.schemas import ddl
+from clickloom.sources.scratch import materialize
 from tests.messy_data import MessyShop
 from tests.support import arrow_table, write_tables
 
@@ -67,3 +68,22 @@ def shop(tmp_path):
 def table(spark):
     """Builds one input table as a DataFrame."""
     return lambda name, rows: spark.createDataFrame(arrow_table(name, rows), ddl(name))
+
+
+@pytest.fixture
+def materialized_rows(monkeypatch):
+    """Records the size of each intermediate table that the given modules write."""
+
+    def watch(*modules):
+        sizes = []
+
+        def counted(rows):
+            table = materialize(rows)
+            sizes.append(table.count())
+            return table
+
+        for module in modules:
+            monkeypatch.setattr(module, "materialize", counted)
+        return sizes
+
+    return watch

@@ -5,12 +5,13 @@ import random
 import pytest
 
 from clickloom import Warehouse
-from clickloom.operators import affinity
+from clickloom.operators import affinity, overlaps
 from clickloom.plans.merchandise import (
     CO_VIEWED_PRODUCTS_SQL,
     FREQUENT_BASKETS_SQL,
     frequent_baskets,
 )
+from clickloom.sources.literals import literal_rows
 from tests.rows import at, order_line, product_view
 from tests.support import assert_matches_sql, rows_of
 
@@ -41,10 +42,66 @@ def test_tour_of_the_catalogue_is_not_expanded_into_pairs(spark):
 
 def test_order_of_the_whole_catalogue_counts_once_for_every_set(spark, shop):
     baskets = [range(3000), *[(first, first + 1, first + 2) for first in range(0, 3000, 3)] * 2]
-    lines = [
+    folder = shop(checkout_lines=lines_of(baskets))
+    assert assert_matches_sql(frequent_baskets(spark, folder), folder, FREQUENT_BASKETS_SQL) == 7000
+
+
+def test_many_different_long_sessions_write_rows_in_proportion(spark, shop, materialized_rows):
+    written = []
+    for products in (600, 1200):
+        draw, sizes = random.Random(products), materialized_rows(affinity, overlaps)
+        views = [
+            product_view(at("10:00"), str(product), session_key=session)
+            for session in range(20)
+            for product in draw.sample(range(products), products // 2)
+        ]
+        folder = shop(session_pageview=views)
+        partners = affinity.co_viewed_products(Warehouse.in_folder(spark, folder).pageviews)
+        assert_matches_sql(partners, folder, CO_VIEWED_PRODUCTS_SQL)
+        written.append(sum(sizes))
+    assert written[1] < 2.1 * written[0] and written[1] < 3 * len(views)
+
+
+def test_skipping_blocks_loses_no_overlap(spark):
+    draw = random.Random(5)
+    sets = {
+        f"{number:03}": {number % 6 * 30 + draw.randrange(45) for _ in range(draw.randint(1, 40))}
+        for number in range(120)
+    }
+    rows = [(name, sorted(elements), True) for name, elements in sets.items()]
+    table = literal_rows(spark, rows, "name string, elements array<long>, asks boolean")
+    expected = [
+        (name, other, len(own & sets[other]))
+        for name, own in sets.items()
+        for other in sorted(sets, key=lambda other: -len(own & sets[other]))[:3]
+        if own & sets[other]
+    ]
+    assert rows_of(overlaps.largest_overlaps(table, 3, block_size=16)) == sorted(expected)
+
+
+def lines_of(baskets):
+    return [
         order_line(at("10:00"), product=f"{product:04}", order_id=order)
         for order, basket in enumerate(baskets)
         for product in basket
     ]
-    folder = shop(checkout_lines=lines)
-    assert assert_matches_sql(frequent_baskets(spark, folder), folder, FREQUENT_BASKETS_SQL) == 7000
+
+
+@pytest.mark.parametrize("max_paired", [0, 4])
+def test_overlapping_large_orders_count_in_full(spark, shop, max_paired):
+    draw = random.Random(3)
+    baskets = [draw.sample(range(25), size) for size in [9] * 6 + [1, 2, 3, 4] * 8]
+    folder = shop(checkout_lines=lines_of(baskets))
+    checkouts = Warehouse.in_folder(spark, folder).checkouts
+    found = affinity.frequent_baskets(checkouts, max_paired=max_paired)
+    assert assert_matches_sql(found, folder, FREQUENT_BASKETS_SQL) > 25
+
+
+def test_disjoint_large_orders_make_no_candidates(spark, materialized_rows):
+    # Each of 15,000 products is in one of ten large orders, and twice in an order of its own.
+    checkouts = spark.range(45_000).selectExpr(
+        "if(id < 15000, id div 1500, id) as order_id", "string(id % 15000) as product"
+    )
+    sizes = materialized_rows(affinity)
+    assert affinity.frequent_baskets(checkouts, one_in=10**6).count() == 15_000
+    assert sizes[-2:] == [0, 0]
