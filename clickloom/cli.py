@@ -3,12 +3,15 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import fields, replace
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from clickloom.jobs import Job, all_jobs
 from clickloom.plans.maintenance import refresh_reports
 from clickloom.session import build_session
-from clickloom.settings import Experiment, Period
+from clickloom.settings import AVAILABILITY_TEST, Experiment, Period, ReportSettings
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -24,7 +27,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         settings = _settings(options)
     except ValueError as error:
         parser.error(str(error))
-    if unknown := sorted(settings.keys() - inspect.signature(function).parameters.keys()):
+    parameters = inspect.signature(function).parameters
+    if "settings" in parameters:
+        chosen = settings.keys() & {field.name for field in fields(ReportSettings)}
+        settings["settings"] = ReportSettings(**{name: settings.pop(name) for name in chosen})
+    if unknown := sorted(settings.keys() - parameters.keys()):
         parser.error(f"{function.__name__} takes no {' or '.join(unknown)}")
 
     spark = build_session(options.master)
@@ -47,6 +54,18 @@ def _settings(options: argparse.Namespace) -> dict[str, object]:
     if options.experiment:
         name, *days = options.experiment
         settings["experiment"] = Experiment.named(name, Period(*map(date.fromisoformat, days)))
+    if options.excluded_sources is not None:
+        experiment = settings.get("experiment", AVAILABILITY_TEST)
+        sources = tuple(options.excluded_sources)
+        settings["experiment"] = replace(experiment, excluded_sources=sources)
+    if options.visitor_key:
+        settings["visitor_key"] = lambda _: F.expr(options.visitor_key)
+    if options.price_ending:
+        settings["price_endings"] = dict(options.price_ending)
+    if options.first_attendance_year:
+        settings["first_attendance_year"] = options.first_attendance_year
+    if options.publish:
+        settings["namespace"] = options.publish
     if getattr(options, "loaded_after", None):
         settings["loaded_after"] = date.fromisoformat(options.loaded_after)
     return settings
@@ -54,12 +73,19 @@ def _settings(options: argparse.Namespace) -> dict[str, object]:
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data-dir", required=True, help="folder of the input tables")
+    shared.add_argument("--data-dir", required=True, help="input folder, or catalog:NAMESPACE")
     shared.add_argument("--master", help="Spark master; leave out under spark-submit")
     shared.add_argument("--period", nargs=2, metavar=("FIRST", "LAST"), help="slot report days")
     shared.add_argument(
         "--experiment", nargs=3, metavar=("NAME", "FIRST", "LAST"), help="tag prefix and days"
     )
+    shared.add_argument("--excluded-sources", nargs="*", type=int, help="hit sources to ignore")
+    shared.add_argument("--visitor-key", metavar="SQL", help="a hit's key, from its visitor_id")
+    shared.add_argument(
+        "--price-ending", nargs=2, action="append", metavar=("DIGITS", "CLASS"), help="repeatable"
+    )
+    shared.add_argument("--first-attendance-year", type=int, help="first year whose seats count")
+    shared.add_argument("--publish", metavar="NAMESPACE", help="give the reports catalog names")
 
     parser = argparse.ArgumentParser(prog="clickloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

@@ -88,18 +88,22 @@ def order_scores(pageviews: DataFrame, checkouts: DataFrame, pages: int = 3) ->
 
 
 def recommend_scores(reviews: DataFrame) -> DataFrame:
-    """Score each approved review's chance of recommending, from its words and word pairs."""
+    """Score each approved review's chance of recommending, by the words of all its texts."""
     flag = F.col("product_recommended_flag")
     # Going through both cases also folds letters such as ß, whose capital is two letters.
     text = F.upper(F.concat_ws(" ", F.lower("review_title"), F.lower("review_text")))
-    worded = (
-        reviews.where(is_approved())
+    worded = reviews.where(is_approved()).select(
+        REVIEW,
+        F.when(flag.isin(0, 1), flag).alias("label"),
+        F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}']+|\p{So}"), 0).alias("words"),
+    )
+    distinct_texts = F.sort_array(F.collect_set(F.concat("words", "pairs")))
+    examples = (
+        NGram(n=2, inputCol="words", outputCol="pairs")
+        .transform(worded)
         .groupBy(REVIEW)
-        .agg(F.max(F.when(flag.isin(0, 1), flag)).alias("label"), F.max(text).alias("text"))
-        .withColumn("words", F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}']+|\p{So}"), 0))
+        .agg(F.max("label").alias("label"), F.flatten(distinct_texts).alias("tokens"))
     )
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(worded)
-    examples = paired.withColumn("tokens", F.concat("words", "pairs"))
     return score_held_out(examples, REVIEW, "recommend_score", features=2**16, penalty=10.0)
 
 

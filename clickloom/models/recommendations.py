@@ -1,13 +1,15 @@
 """Product recommendations from what other visitors looked at next.
 
-A product's neighbours are the products viewed directly before or after it. Unlike a factor model,
-which scores every visitor against the whole catalogue, the work is linear in the history.
+A product's neighbours are the products viewed directly before or after it, and all of them count.
+Unlike a factor model, this does not score every visitor against the whole catalogue: neighbour
+lists are read from the top, and only as deep as could still change a visitor's best products.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import PAGE_NUMBER, is_product_page
+from clickloom.functions.stats import sum_or_zero
 from clickloom.operators.joins import skew_join, union_all
 from clickloom.operators.sequences import top_rows, with_row_number
 from clickloom.operators.traffic import with_earlier_steps
@@ -19,10 +21,15 @@ _PRIOR_MOVES = 5
 _POPULARITY_WEIGHT = 2
 # Equally popular products are ordered in this many tasks.
 _TIE_CHUNKS = 256
+# Each pass reads the neighbour lists this many times deeper, for the visitors still undecided.
+_DEEPENING = 16
+# For each product wanted, this many contenders are scored in full.
+_CONTENDERS = 4
+_PLACES_AT_ONCE = 1024
 
 
-def product_neighbours(views: DataFrame, neighbours: int) -> DataFrame:
-    """Each product's most frequent neighbours, with the ``chance`` of moving to each."""
+def product_neighbours(views: DataFrame) -> DataFrame:
+    """All neighbours of each product, with the ``chance`` of moving to each and its ``place``."""
     steps = views.select("session_key", PAGE_NUMBER, "product").distinct()
     both_ways = F.array(
         F.struct("product", "neighbour"),
@@ -36,51 +43,96 @@ def product_neighbours(views: DataFrame, neighbours: int) -> DataFrame:
         .count()
     )
     totals = moves.groupBy("product").agg((F.sum("count") + _PRIOR_MOVES).alias("total"))
-    nearest = top_rows(moves, ["product"], [F.desc("count"), "neighbour"], neighbours)
+    ranked = skew_join(_by_count(moves, ["product"], "neighbour"), totals, ["product"])
     chance = (F.col("count") / F.col("total")).alias("chance")
-    return nearest.join(totals, "product").select("product", "neighbour", chance)
+    return ranked.select("product", "neighbour", chance, "place")
 
 
-def recommend_products(pageviews: DataFrame, count: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend_products(pageviews: DataFrame, count: int = 10, depth: int = 64) -> DataFrame:
     """For each visitor, the ``count`` best products that only others have viewed, or all there are.
 
     The score adds up the chances of moving on from the visitor's products, plus a share for
-    popularity. Any product that is no neighbour scores by popularity alone, and the best of those
-    are among the most popular ``count`` plus however many the visitor has seen.
+    popularity. The first ``depth`` neighbours of each give lower bounds, and the chances just below
+    them say how much any score can still gain. Once no product outside a shortlist can catch up,
+    the shortlist is scored in full. So ``depth`` changes the work but never the result.
     """
     views = pageviews.where(is_product_page()).dropna(subset=["visitor_key", "product"])
     seen = materialize(views.select("visitor_key", "product").distinct())
-    tie_chunk = F.pmod(F.xxhash64("product"), F.lit(_TIE_CHUNKS))
-    chart = materialize(
-        with_row_number(
-            seen.groupBy("product").count(),
-            keys=[],
-            chunk=tie_chunk - F.col("count") * _TIE_CHUNKS,
-            order=["product"],
-            name="place",
-        )
+    popularity = _POPULARITY_WEIGHT * F.try_divide("count", F.lit(seen.count()))
+    chart = _by_count(seen.groupBy("product").count(), [], "product")
+    chart = materialize(chart.select("product", "place", popularity.alias("popularity")))
+    neighbours = materialize(product_neighbours(views))
+
+    undecided, shortlists = seen, []
+    while not shortlists or not undecided.isEmpty():
+        shortlists.append(materialize(_shortlist(undecided, neighbours, chart, count, depth)))
+        open_visitors = shortlists[-1].where(~F.col("decided"))
+        undecided = skew_join(seen, open_visitors, ["visitor_key"], "left_semi")
+        depth *= _DEEPENING
+
+    contenders = union_all(shortlists).where("decided").select("visitor_key", "neighbour")
+    affinities = (
+        skew_join(seen, contenders, ["visitor_key"])
+        .transform(skew_join, neighbours, ["product", "neighbour"], "left")
+        .groupBy("visitor_key", "neighbour")
+        .agg(sum_or_zero("chance").alias("affinity"))
     )
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
-    fillers = skew_join(
-        seen.groupBy("visitor_key").count().select("visitor_key", places), chart, ["place"]
+    best = _best(affinities, chart, count)
+    return best.select("visitor_key", "rec_rank", F.col("neighbour").alias("product"), "score")
+
+
+def _shortlist(
+    seen: DataFrame, neighbours: DataFrame, chart: DataFrame, count: int, depth: int
+) -> DataFrame:
+    """Each visitor's contenders at ``depth``, and whether they are sure to hold the best.
+
+    A product that is no neighbour so far scores by popularity alone, and the best of those are
+    among the most popular few plus however many the visitor has seen.
+    """
+    size = _CONTENDERS * count
+    related = skew_join(seen, neighbours.where(F.col("place") <= depth), ["product"])
+    next_down = neighbours.where(F.col("place") == depth + 1)
+    visitors = (
+        skew_join(seen, next_down, ["product"], "left")
+        .groupBy("visitor_key")
+        .agg((F.count("*") + size).alias("places"), sum_or_zero("chance").alias("unread"))
     )
-    related = skew_join(seen, materialize(product_neighbours(views, neighbours)), ["product"])
+    firsts = F.sequence(F.lit(1), F.col("places"), F.lit(_PLACES_AT_ONCE))
+    places = F.sequence("first", F.least("places", F.col("first") + _PLACES_AT_ONCE - 1))
+    fillers = visitors.withColumn("first", F.explode(firsts)).withColumn("place", F.explode(places))
     # A null chance marks a product the visitor has seen, which spares a join to remove those.
     candidates = union_all(
-        rows.select("visitor_key", F.col(product).alias("product"), chance.alias("chance"))
+        rows.select("visitor_key", F.col(product).alias("neighbour"), chance.alias("chance"))
         for rows, product, chance in (
             (related, "neighbour", F.col("chance")),
-            (fillers, "product", F.lit(0.0)),
+            (skew_join(fillers, chart, ["place"]), "product", F.lit(0.0)),
             (seen, "product", F.lit(None)),
         )
     )
     unseen = (
-        candidates.groupBy("visitor_key", "product")
+        candidates.groupBy("visitor_key", "neighbour")
         .agg(F.sum("chance").alias("affinity"), F.bool_or(F.isnull("chance")).alias("seen"))
         .where(~F.col("seen"))
     )
-    popularity = F.col("count") / chart.agg(F.sum("count")).scalar()
-    score = F.round(F.col("affinity") + _POPULARITY_WEIGHT * popularity, 12)
-    scored = skew_join(unseen, chart, ["product"]).withColumn("score", score)
-    best = top_rows(scored, ["visitor_key"], [F.desc("score"), "place"], count, "rec_rank")
-    return best.select("visitor_key", "rec_rank", "product", "score")
+    visitor, rank = Window.partitionBy("visitor_key"), F.col("rec_rank")
+    to_beat = F.max(F.when(rank == count, F.col("score"))).over(visitor)
+    may_catch_up = (F.col("unread") > 0) & (F.col("score") + F.col("unread") >= to_beat - 1e-9)
+    return (
+        _best(unseen, chart, size)
+        .join(visitors, "visitor_key")
+        .withColumn("contends", (rank <= count) | may_catch_up)
+        .where("contends")
+        .select("visitor_key", "neighbour", (F.max(rank).over(visitor) < size).alias("decided"))
+    )
+
+
+def _best(affinities: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    rated = skew_join(affinities, chart.withColumnRenamed("product", "neighbour"), ["neighbour"])
+    scored = rated.withColumn("score", F.round(F.col("affinity") + F.col("popularity"), 12))
+    return top_rows(scored, ["visitor_key"], [F.desc("score"), "place"], count, "rec_rank")
+
+
+def _by_count(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Give the rows of each group a ``place`` by falling ``count``."""
+    tie_chunk = F.pmod(F.xxhash64(name), F.lit(_TIE_CHUNKS))
+    return with_row_number(rows, keys, tie_chunk - F.col("count") * _TIE_CHUNKS, [name], "place")

@@ -1,8 +1,9 @@
 """A better order for each term's first page: by the demand a product earns per look it gets."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.functions.clock import midnight
 from clickloom.functions.events import PAGE_NUMBER, is_order_line, is_product_page, search_term
 from clickloom.models.position_bias import fit_attention
 from clickloom.operators.joins import skew_join, union_all
@@ -54,33 +55,55 @@ def term_appeal(pageviews: DataFrame, searches: DataFrame, grid: Grid = FIRST_PA
 
 
 def purchase_chances(pageviews: DataFrame, hits: DataFrame, checkouts: DataFrame) -> DataFrame:
-    """Per product, its viewers, those of them who carted it, and those of them who ordered it."""
-    steps = [
-        pageviews.where(is_product_page()),
-        cart_clicks(hits),
-        checkouts.where(is_order_line()),
-    ]
+    """Per product, its viewers and what they did after their first view.
+
+    ``carters`` clicked to put it in the cart, and ``cart_buyers`` are those of them who ordered it.
+    ``direct_buyers`` ordered it without such a click.
+    """
+    steps = {
+        "viewed": (pageviews.where(is_product_page()), "session_pageview_datetime"),
+        "carted": (cart_clicks(hits), "date_time"),
+        "ordered": (checkouts.where(is_order_line()), "order_datetime"),
+    }
     events = union_all(
-        rows.select(*SHOPPER, F.lit(step).alias("step")) for step, rows in enumerate(steps)
+        rows.select(*SHOPPER, F.lit(step).alias("step"), F.col(time).alias("time"))
+        for step, (rows, time) in steps.items()
     )
+    viewed, carted, ordered = (F.when(F.col("step") == step, F.col("time")) for step in steps)
     return (
         events.dropna()
         .groupBy(*SHOPPER)
-        .agg(F.min("step").alias("entered"), F.max("step").alias("reached"))
-        .where(F.col("entered") == 0)
+        .agg(
+            F.min(viewed).alias("viewed"),
+            (F.max(carted) > F.min(viewed)).eqNullSafe(True).alias("carted"),
+            (F.max(ordered) > F.min(viewed)).alias("ordered"),
+        )
+        .where(F.isnotnull("viewed"))
         .groupBy("product")
         .agg(
             F.count("*").alias("viewers"),
-            F.count_if(F.col("reached") >= 1).alias("carters"),
-            F.count_if(F.col("reached") == 2).alias("buyers"),
+            F.count_if("carted").alias("carters"),
+            F.count_if(F.col("ordered") & F.col("carted")).alias("cart_buyers"),
+            F.count_if(F.col("ordered") & ~F.col("carted")).alias("direct_buyers"),
         )
     )
 
 
-def current_prices(prices: DataFrame, pageviews: DataFrame) -> DataFrame:
-    """Each product's mean SKU ``price`` at the time of the latest page view."""
-    now = pageviews.agg(F.max("session_pageview_datetime")).scalar()
-    current = prices.withColumn("now", now).where(in_force(F.col("now")) & (F.col(PRICE) > 0))
+def end_of_traffic(pageviews: DataFrame) -> Column:
+    """The start of the day by which all but a thousandth of the page views had been made.
+
+    At least one view is always left out, so a stray date cannot move it.
+    """
+    daily = pageviews.groupBy("session_pageview_date").count()
+    from_then_on = F.sum("count").over(Window.orderBy(F.desc("session_pageview_date")))
+    strays = F.ceil(F.sum("count").over(Window.partitionBy()) / 1000)
+    busy = daily.withColumn("busy", from_then_on > strays).where("busy")
+    return busy.agg(midnight(F.max("session_pageview_date"))).scalar()
+
+
+def current_prices(prices: DataFrame, as_of: Column) -> DataFrame:
+    """Each product's mean SKU ``price`` at an instant."""
+    current = prices.withColumn("now", as_of).where(in_force(F.col("now")) & (F.col(PRICE) > 0))
     distinct = current.select("product", "sku", PRICE).distinct()
     return distinct.groupBy("product").agg(F.avg(PRICE).cast("double").alias("price"))
 
@@ -93,13 +116,17 @@ def rerank(
     A product without a current price earns nothing and goes last, in order of appeal.
     """
     purchases = materialize(purchases)
-    order_chance = F.lit(1.0)
-    for successes, trials in (("carters", "viewers"), ("buyers", "carters")):
+
+    def rate(successes: str, trials: Column) -> Column:
         site_rate = purchases.agg(F.try_divide(F.sum(successes), F.sum(trials))).scalar()
-        order_chance *= _shrunk(*map(F.zeroifnull, (successes, trials, site_rate)))
+        return _shrunk(*map(F.zeroifnull, (successes, trials, site_rate)))
+
+    viewers, carters = F.col("viewers"), F.col("carters")
+    by_cart = rate("carters", viewers) * rate("cart_buyers", carters)
+    directly = (1 - rate("carters", viewers)) * rate("direct_buyers", viewers - carters)
     scored = (
         skew_join(appeal, purchases.join(prices, "product", "full"), ["product"], "left")
-        .withColumn("order_chance", order_chance)
+        .withColumn("order_chance", by_cart + directly)
         .withColumn("score", F.expr("click_chance * order_chance * zeroifnull(price)"))
     )
     best_first = [F.round("score", 9).desc(), F.round("click_chance", 9).desc(), "product"]

@@ -6,12 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import ColumnOrName, as_column
-from clickloom.functions.events import is_included_hit, is_tracked_hit
+from clickloom.functions.events import PAGE_NUMBER, is_included_hit, is_tracked_hit
+from clickloom.functions.lists import entry_product, list_entries
 from clickloom.functions.text import portable_key
 from clickloom.operators.joins import skew_join
-from clickloom.settings import BOTH, CONTROL, TEST, Experiment
+from clickloom.settings import BOTH, CONTROL, TEST, Experiment, Period
 from clickloom.sources.schemas import SLOT_FLAGS
 
+# What makes two visitors' searches the same search.
+SEARCH = [
+    "session_search_date",
+    "page_url",
+    "page_template",
+    "search_term",
+    "breadcrumb",
+    "search_results_count",
+]
+_SEARCH_NAMES = {
+    "navigation_search_term": "search_term",
+    "user_search_results_returned_count": "search_results_count",
+}
+
 _ARM_TAG = r"(?s)\A(.+)(Control|Test)\z"
 
 
@@ -32,7 +47,8 @@ def exposure_times(
     control, test = tag == experiment.control_tag, tag == experiment.test_tag
     return (
         hits.where(experiment.period.has_key("date_key") & tag.startswith(experiment.tag_prefix))
-        .where(is_included_hit() & is_tracked_hit() & as_column(key).isNotNull())
+        .where(is_included_hit() & is_tracked_hit(experiment.excluded_sources))
+        .where(as_column(key).isNotNull())
         .groupBy(as_column(key).alias("visitor_key"))
         .agg(
             F.min(F.when(control, time)).alias("first_control"),
@@ -77,29 +93,56 @@ def impacted_visitors(
     searches: DataFrame, diffs: DataFrame, slot_flags: Sequence[str] = SLOT_FLAGS
 ) -> DataFrame:
     """Visitors with a search, on any date, whose top rows differed between the arms."""
-    keys = [
-        "session_search_date",
-        "page_url",
-        "page_template",
-        "search_term",
-        "breadcrumb",
-        "search_results_count",
-    ]
     same_slots = sum(F.col(flag).cast("bigint") for flag in slot_flags)
     differing = diffs.where((F.col("same_top_rows_flag") == 0) & (same_slots < len(slot_flags)))
-    made = searches.where(F.col("visitor_key").isNotNull()).withColumnsRenamed(
-        {
-            "navigation_search_term": "search_term",
-            "user_search_results_returned_count": "search_results_count",
-        }
-    )
-    # Comparisons cover few of the log's days. Those, a row each, thin it before the shuffle.
-    days = F.broadcast(differing.select("session_search_date").distinct())
-    made = made.join(days, "session_search_date", "left_semi")
-    affected = skew_join(made, differing.select(*keys).distinct(), keys, "left_semi")
+    made = searches.where(F.col("visitor_key").isNotNull()).withColumnsRenamed(_SEARCH_NAMES)
+    # Comparisons cover few of the log's days. As literals, those reach its scan.
+    days = differing.agg(F.collect_set("session_search_date")).first()[0]
+    made = made.where(F.col("session_search_date").isin(days))
+    affected = skew_join(made, differing.select(*SEARCH).distinct(), SEARCH, "left_semi")
     return affected.select("visitor_key").distinct()
 
 
+def compare_top_rows(
+    searches: DataFrame, pageviews: DataFrame, members: DataFrame, period: Period
+) -> DataFrame:
+    """For each search that both arms of ``arm_members`` made, which of its top slots agree.
+
+    An arm's top is the one that most of its sessions saw; of several, the least. The rows have the
+    columns of ``result_diffs``, and both tops.
+    """
+    page = ["session_key", PAGE_NUMBER, "page_name_key"]
+    first_pages = searches.where(
+        period.has_key("session_search_date_key")
+        & (F.col("search_page_num") == 1)
+        & (F.col("search_sort_type") == "default")
+    )
+    made = first_pages.withColumnsRenamed(_SEARCH_NAMES).select(*page, *SEARCH).dropna().distinct()
+    slots, entries = range(len(SLOT_FLAGS)), list_entries("product_list", len(SLOT_FLAGS))
+    products = [F.coalesce(entry_product(F.get(entries, slot)), F.lit("")) for slot in slots]
+    views = pageviews.where(F.col("product_list") != "").select(
+        *page, "visitor_key", "session_pageview_datetime", F.concat_ws(",", *products).alias("top")
+    )
+    once_exposed = F.col("session_pageview_datetime") >= F.col("first_test_date_time")
+    preference = F.struct((-F.col("sessions")).alias("fewer"), "top")
+    tops = [
+        F.min(F.when(F.col("experience") == arm, preference))["top"].alias(f"{arm.lower()}_top")
+        for arm in (CONTROL, TEST)
+    ]
+    control, test = F.split("control_top", ","), F.split("test_top", ",")
+    flags = [(control[slot] == test[slot]).cast("int").alias(SLOT_FLAGS[slot]) for slot in slots]
+    return (
+        skew_join(views, members, ["visitor_key"], condition=once_exposed)
+        .transform(skew_join, made, page)
+        .groupBy(*SEARCH, "experience", "top")
+        .agg(F.count_distinct("session_key").alias("sessions"))
+        .groupBy(*SEARCH)
+        .agg(*tops)
+        .dropna()
+        .select("*", F.least(*flags).alias("same_top_rows_flag"), *flags)
+    )
+
+
 def experiment_overlap(hits: DataFrame) -> DataFrame:
     """Visitors per pair of arms of any two experiments, each experiment with itself included.
 

@@ -21,7 +21,7 @@ from clickloom.functions.events import (
 )
 from clickloom.functions.lists import clicked_product
 from clickloom.functions.money import MONEY_TOTAL, line_cogs, line_demand
-from clickloom.operators.joins import MAX_SCANNED_NEEDLES, flag_matches, join_contained, skew_join
+from clickloom.operators.joins import MAX_SCANNED_NEEDLES, join_contained, skew_join
 from clickloom.operators.sequences import top_rows, with_row_number
 from clickloom.operators.sessions import flag_exits
 from clickloom.settings import Period
@@ -256,8 +256,10 @@ def visitor_scorecard(credited: DataFrame, impacted: DataFrame) -> DataFrame:
         "cogs": F.sum("cogs"),
     }
     totals = credited.groupBy(*segment).agg(*[total.alias(name) for name, total in figures.items()])
-    flagged = flag_matches(totals, impacted, ["visitor_key"], "top_two_rows_impact_flag")
-    return flagged.select(*segment, "top_two_rows_impact_flag", *figures)
+    # Both sides are down to a few rows per visitor, so no key can be hot.
+    flagged = totals.join(impacted.withColumn("impacted", F.lit(1)), "visitor_key", "left")
+    flag = F.zeroifnull("impacted").alias("top_two_rows_impact_flag")
+    return flagged.select(*segment, flag, *figures)
 
 
 def _newest_first() -> list[Column]:

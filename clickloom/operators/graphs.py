@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import skew_join
-from clickloom.sources.scratch import materialize
+from clickloom.sources.scratch import materialize, release
 
 # PageRank runs this many steps as one query, and extrapolates from the last few of them.
 _STEPS_PER_LEG = 12
@@ -35,11 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         merges.append(merge)
         merged = _relabel(_relabel(edges, "a", merge), "b", merge)
-        edges = materialize(
+        previous, edges = edges, materialize(
             merged.where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
+        release(previous)
     labels = merges.pop()
     while merges:
         labels = _relabel(merges.pop(), "component", labels)
@@ -75,8 +76,11 @@ def pagerank(
         .toDF("node", "target", "chance")
     )
     scores = nodes.select("node", F.lit(1.0).alias("score"))
+    trails = []
     for leg in itertools.count():
         trail = materialize(_walk(moves, scores))
+        release(*trails)
+        trails = [trail]
         weights, change = _steadiest_blend(trail, extrapolate=leg < _EXTRAPOLATED_LEGS)
         blend = sum(weight * F.col(step) for weight, step in zip(weights, trail.columns[2:]))
         scores = trail.select("node", F.greatest(blend, F.lit(1.0)).alias("score"))

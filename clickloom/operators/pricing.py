@@ -3,11 +3,13 @@
 A price period includes both of its ends. One without an end is a data error and never matches.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import day_of, midnight
-from clickloom.functions.money import price_class
+from clickloom.functions.money import PRICE_ENDINGS, price_class
 from clickloom.operators.joins import skew_join
 from clickloom.operators.slots import DATE, DATE_KEY
 from clickloom.settings import Period
@@ -32,7 +34,9 @@ def in_force(instant: Column) -> Column:
     return instant.between(F.col(START), F.col(END))
 
 
-def effective_prices(shown: DataFrame, prices: DataFrame, period: Period) -> DataFrame:
+def effective_prices(
+    shown: DataFrame, prices: DataFrame, period: Period, endings: Mapping[str, str] = PRICE_ENDINGS
+) -> DataFrame:
     """Every price row in force at midnight for each product-day in ``shown``, with its class.
 
     Impressions are reduced to product-days first, so a price row meets one row per day of the
@@ -45,7 +49,7 @@ def effective_prices(shown: DataFrame, prices: DataFrame, period: Period) -> Dat
         "sku",
         "sku_status_desc",
         PRICE,
-        price_class(PRICE).alias("price_type"),
+        price_class(PRICE, endings).alias("price_type"),
         START,
         END,
     )

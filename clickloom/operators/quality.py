@@ -47,3 +47,17 @@ def arrival_delays(name: str, feed: DataFrame, event_date: str) -> DataFrame:
         .agg(F.count("*").alias("event_count"), F.sum(F.col("rows") - 1).alias("extra_rows"))
         .withColumn("complete_share", events.over(by_delay) / events.over(whole_feed))
     )
+
+
+def control_totals(name: str, rows: DataFrame) -> DataFrame:
+    """Per column of a report, its rows, its nulls and, if it holds exact numbers, their total."""
+
+    def figures(position: int, column: str, kind: str) -> str:
+        exact = kind in ("int", "bigint") or kind.startswith("decimal")
+        total = f"sum(cast(`{column}` as decimal(38,6)))" if exact else "null::decimal(38,6)"
+        return f"""struct('{column}' as column_name, {position} as column_position,
+            count(*) as row_count, count_if(`{column}` is null) as null_count, {total} as total)"""
+
+    columns = ", ".join(figures(place, *column) for place, column in enumerate(rows.dtypes, 1))
+    totals = rows.selectExpr(f"array({columns}) as columns")
+    return totals.select(F.lit(name).alias("report"), F.inline("columns"))

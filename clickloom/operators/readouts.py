@@ -108,7 +108,7 @@ def compare_step_rates(funnel: DataFrame) -> DataFrame:
 
 
 def conversion_by_day(members: DataFrame, checkouts: DataFrame, period: Period) -> DataFrame:
-    """The comparison of conversion as it stood at the end of each day on which it changed.
+    """The comparison of conversion as it stood at the end of each day, quiet ones included.
 
     A visitor enters on one day and converts on one, so running sums over the days replace a
     separate readout for each.
@@ -127,8 +127,11 @@ def conversion_by_day(members: DataFrame, checkouts: DataFrame, period: Period)
         size = F.sum(f"{prefix}_entries").over(so_far)
         rate = F.try_divide(F.sum(f"{prefix}_conversions").over(so_far), size)
         summaries += _arm_summary(prefix, size, rate, F.try_divide(rate * (1 - rate), size - 1))
-    days = entries.unionByName(conversions, allowMissingColumns=True).groupBy("day").agg(*daily)
-    return _contrast(days.select("day", *summaries), "day")
+    every_day = F.explode(F.sequence(F.lit(period.start), F.lit(period.end))).alias("day")
+    events = entries.unionByName(conversions, allowMissingColumns=True).unionByName(
+        members.sparkSession.range(1).select(every_day), allowMissingColumns=True
+    )
+    return _contrast(events.groupBy("day").agg(*daily).select("day", *summaries), "day")
 
 
 def _arm_summary(prefix: str, visitors: Column, mean: Column, noise: Column) -> list[Column]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.clock import midnight
 from clickloom.operators.joins import skew_join
+from clickloom.settings import FIRST_ATTENDANCE_YEAR
 
 REVIEW = "sku_review_id"
 DIMENSION = "sku_review_tag_dimension_id"
@@ -153,7 +154,7 @@ def review_tags(
 
 
 def with_attendance(
-    courses: DataFrame, registrations: DataFrame, first_year: int = 2019
+    courses: DataFrame, registrations: DataFrame, first_year: int = FIRST_ATTENDANCE_YEAR
 ) -> DataFrame:
     """Add ``registration_count``, the distinct seats held and paid.
 
@@ -186,13 +187,14 @@ def review_dashboard(
     questions: Mapping[str, Question] = QUESTIONS,
     dimensions: Mapping[str, str] = TAG_DIMENSIONS,
     as_of: date | None = None,
+    first_year: int = FIRST_ATTENDANCE_YEAR,
 ) -> DataFrame:
     """One wide row per approved course review, stamped with ``as_of`` or today.
 
     The narrow parts are joined to each other first, so the long review texts move only twice.
     """
     described = approved_reviews(
-        reviews, with_attendance(courses, registrations), "registration_count"
+        reviews, with_attendance(courses, registrations, first_year), "registration_count"
     )
     ratings, tags = review_ratings(answers, questions), tag_lists(answers, dimensions)
     wide = skew_join(described, ratings.join(tags, REVIEW, "full"), [REVIEW], "left")

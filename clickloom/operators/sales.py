@@ -8,12 +8,22 @@ from clickloom.functions.money import MONEY_TOTAL, UNPRICED, line_cogs, line_dem
 from clickloom.functions.stats import sum_or_zero
 from clickloom.operators.joins import skew_join, with_fiscal_dates
 from clickloom.operators.pricing import list_prices
+from clickloom.sources.scratch import materialize
 
 
 def margin_by_price_class(checkouts: DataFrame, prices: DataFrame) -> DataFrame:
     """Daily sales by the class of the list price at the time of each order."""
-    lines, quantity = checkouts.where(is_order_line()), F.col("customer_demand_line_qty")
-    demand, cogs = sum_or_zero(line_demand()), sum_or_zero(line_cogs())
+    lines = materialize(
+        checkouts.where(is_order_line()).select(
+            "sku",
+            "order_datetime",
+            "order_date_key",
+            F.col("customer_demand_line_qty").alias("units"),
+            line_demand().alias("demand"),
+            line_cogs().alias("cogs"),
+        )
+    )
+    quantity, demand, cogs = F.col("units"), sum_or_zero("demand"), sum_or_zero("cogs")
     return (
         skew_join(lines, list_prices(lines, prices), ["sku", "order_datetime"], "left")
         .groupBy("order_date_key", price_class("list_price", missing=UNPRICED).alias("price_type"))

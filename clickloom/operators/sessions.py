@@ -1,11 +1,13 @@
-"""Facts about whole sessions: bots, exits and orders."""
+"""Facts about whole sessions: bots, exits, orders and one row that sums each up."""
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.events import is_order_line
+from clickloom.functions.events import PAGE_NUMBER, is_order_line, is_product_page
+from clickloom.functions.money import MONEY_TOTAL, line_cogs, line_demand
+from clickloom.functions.stats import sum_or_zero
 from clickloom.operators.joins import flag_matches, skew_join
 from clickloom.settings import Period
 
@@ -69,3 +71,64 @@ def merge_histories(histories: DataFrame) -> DataFrame:
         if name != "session_key"
     ]
     return histories.groupBy("session_key").agg(*columns)
+
+
+def session_facts(
+    pageviews: DataFrame, searches: DataFrame, sessions: DataFrame, checkouts: DataFrame
+) -> DataFrame:
+    """One row per session in any of the four logs: who, when, its entry, browsing and orders.
+
+    Each log is reduced to a row per session first, so an endless session burdens no task.
+    """
+    time, is_order = "session_pageview_datetime", is_order_line()
+    viewed = _per_session(
+        pageviews,
+        F.least("session_start_date_key", "session_pageview_date_key"),
+        start_datetime=F.min(time),
+        end_datetime=F.max(time),
+        entry_page_name=_on_first_page("page_name"),
+        pages=F.count_distinct(PAGE_NUMBER),
+        products_viewed=F.count_distinct(F.when(is_product_page(), F.col("product"))),
+    )
+    searched = _per_session(
+        searches,
+        F.col("session_search_date_key"),
+        device_type=_on_first_page("device_type"),
+        searches=F.count_distinct(PAGE_NUMBER),
+    )
+    scored = _per_session(
+        sessions,
+        F.col("session_start_date_key"),
+        customer_key=F.max_by("customer_key", "load_datetime"),
+        ever_bot=F.bool_or(F.col("session_bot_flag") == 1),
+    )
+    bought = _per_session(
+        checkouts,
+        F.col("order_date_key"),
+        orders=F.count_distinct("order_id"),
+        demand=F.sum(F.when(is_order, line_demand())),
+        cogs=F.sum(F.when(is_order, line_cogs())),
+    )
+    parts = reduce(
+        lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True),
+        [viewed, searched, scored, bought],
+    )
+    details = ["start_datetime", "end_datetime", "entry_page_name", "device_type"]
+    counts = ["pages", "searches", "products_viewed", "orders"]
+    return parts.groupBy("session_key").agg(
+        *[F.min(name).alias(name) for name in ("date_key", "visitor_key", "customer_key")],
+        F.bool_or("ever_bot").eqNullSafe(True).alias("ever_bot"),
+        *[F.min(name).alias(name) for name in details],
+        *[sum_or_zero(name).alias(name) for name in counts],
+        *[sum_or_zero(name).cast(MONEY_TOTAL).alias(name) for name in ("demand", "cogs")],
+    )
+
+
+def _per_session(rows: DataFrame, date_key: Column, **facts: Column) -> DataFrame:
+    facts |= {"date_key": F.min(date_key), "visitor_key": F.min("visitor_key")}
+    return rows.groupBy("session_key").agg(*[fact.alias(name) for name, fact in facts.items()])
+
+
+def _on_first_page(column: str) -> Column:
+    """The least value at the lowest page number."""
+    return F.min(F.struct(PAGE_NUMBER, F.isnull(column), column))[column]

@@ -1,6 +1,6 @@
 """Weekly reports on the first results page, built from ``slots.first_pages``."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, Window
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from clickloom.functions import ColumnOrName
 from clickloom.functions.events import is_order_line
 from clickloom.functions.lists import grid_column, grid_row
+from clickloom.functions.money import PRICE_ENDINGS
 from clickloom.functions.stats import sum_or_zero
 from clickloom.operators.joins import flag_matches, skew_join, with_fiscal_dates
 from clickloom.operators.pricing import PRICE_MIX, PRODUCT_DAY, effective_prices, price_mix
 from clickloom.operators.slots import DATE_KEY, SLOT, explode_slots
 from clickloom.settings import FIRST_PAGE, Grid, Period
-from clickloom.sources.scratch import materialize
+from clickloom.sources.scratch import materialize, release
 
 Weight = Literal["impression", "day"]
 
@@ -71,6 +72,7 @@ def slot_performance(
     period: Period,
     grid: Grid = FIRST_PAGE,
     weight: Weight = "impression",
+    endings: Mapping[str, str] = PRICE_ENDINGS,
 ) -> DataFrame:
     """Searches, price mix and site-wide sessions per fiscal week, term, product and slot.
 
@@ -94,7 +96,7 @@ def slot_performance(
     else:
         raise ValueError(f"weight must be 'impression' or 'day', not {weight!r}")
 
-    searcher = ["session_key", *_SEARCH]
+    pages, searcher = materialize(pages), ["session_key", *_SEARCH]
     repeaters = (
         pages.groupBy(*searcher)
         .count()
@@ -103,8 +105,9 @@ def slot_performance(
     )
     marked = skew_join(pages, repeaters, searcher, "left", nulls_match=True)
     cells = materialize(count_impressions(marked, [*_SEARCH, SLOT, "repeater"], grid))
+    release(pages)
 
-    product_days = price_mix(effective_prices(cells, prices, period)).join(
+    product_days = price_mix(effective_prices(cells, prices, period, endings)).join(
         site_sessions.withColumnRenamed("date_key", DATE_KEY), _DAY_AND_PRODUCT, "left"
     )
     priced = skew_join(with_fiscal_dates(cells, calendar, DATE_KEY), product_days, _DAY_AND_PRODUCT)

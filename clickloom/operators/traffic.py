@@ -62,12 +62,13 @@ def daily_traffic(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def page_exit_rates(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per page, the sessions that saw it, that left from it, and that saw nothing else."""
+    steps = materialize(pageviews.select("session_key", PAGE_NUMBER, "page_name_key", "page_name"))
     bounces = (
-        pageviews.groupBy("session_key")
+        steps.groupBy("session_key")
         .agg((F.min(PAGE_NUMBER) == F.max(PAGE_NUMBER)).alias("single_page"))
         .where("single_page")
     )
-    known = pageviews.where(F.col("page_name_key").isNotNull())
+    known = steps.where(F.col("page_name_key").isNotNull())
     # The least of some strings needs a sort, so it is taken over the few distinct names only.
     # Under a plain ``min`` the optimizer would drop that step as redundant.
     names = (

@@ -1,11 +1,17 @@
 """The A/B-test funnel and each of its stages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.operators import cohorts, funnel
 from clickloom.operators.sessions import exclude_bots, flag_exits
 from clickloom.settings import AVAILABILITY_TEST, Experiment
 from clickloom.sources.catalog import publish_view
+from clickloom.sources.schemas import SLOT_FLAGS
+from clickloom.sources.scratch import results_folder
+from clickloom.sources.tables import StoredTable
 from clickloom.sources.warehouse import Warehouse
 
 _INPUTS = (
@@ -23,9 +29,16 @@ def build_funnel(
     experiment: Experiment = AVAILABILITY_TEST,
     credit: funnel.Credit = "first",
     match: funnel.Match = "substring",
+    visitor_key: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """Per exposed visitor, the products viewed, carted and ordered from search, and their value."""
+    """Per exposed visitor, the products viewed, carted and ordered from search, and their value.
+
+    ``visitor_key`` derives the hits' keys from their ``visitor_id``, in place of the stored ones.
+    """
     tables.require(*_INPUTS)
+    if visitor_key:
+        derived = visitor_key(F.col("visitor_id"))
+        tables = tables.replacing(hit_data=tables.hits.withColumn("visitor_key", derived))
     impacted = cohorts.impacted_visitors(tables.searches, tables.result_diffs)
     return funnel.visitor_scorecard(_credited_searches(tables, experiment, credit, match), impacted)
 
@@ -59,7 +72,7 @@ def _view_outcomes(tables: Warehouse, experiment: Experiment, credit: funnel.Cre
 
 def visitor_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """A portable numeric key for each visitor id, beside the key the warehouse stores for it."""
-    return cohorts.visitor_key_map(Warehouse.in_folder(spark, data_dir).hits)
+    return cohorts.visitor_key_map(Warehouse.at(spark, data_dir).hits)
 
 
 VISITOR_KEY_MAP_SQL = """
@@ -78,7 +91,7 @@ def first_exposure(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """When each visitor first met each arm of the experiment."""
-    hits = Warehouse.in_folder(spark, data_dir).hits
+    hits = Warehouse.at(spark, data_dir).hits
     return cohorts.first_exposure(cohorts.exposure_times(hits, experiment))
 
 
@@ -100,7 +113,7 @@ def clean_cohort(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """The exposures of the visitors who were seen in exactly one arm."""
-    hits = Warehouse.in_folder(spark, data_dir).hits
+    hits = Warehouse.at(spark, data_dir).hits
     return cohorts.clean_cohort(cohorts.exposure_times(hits, experiment))
 
 
@@ -113,7 +126,7 @@ def exposed_searches(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """The default-sort searches that the cohort made once exposed, outside bot sessions."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return _exposed(tables, _human_searches(tables, experiment), experiment).distinct()
 
 
@@ -147,7 +160,7 @@ def view_to_cart(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """Product views reached from search, marked if carted later and numbered from the newest."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     views = funnel.referred_views(tables.pageviews, tables.sessions, experiment.period)
     return funnel.view_to_cart(views, tables.hits, experiment.period)
 
@@ -183,7 +196,7 @@ def order_value(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """Demand and cost of goods per visitor, order time and product during the experiment."""
-    return funnel.order_value(Warehouse.in_folder(spark, data_dir).checkouts, experiment.period)
+    return funnel.order_value(Warehouse.at(spark, data_dir).checkouts, experiment.period)
 
 
 ORDER_LINES = """(
@@ -205,7 +218,7 @@ def view_to_order(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """Each visitor's last search-referred view of a product page, credited with the next order."""
-    return _view_outcomes(Warehouse.in_folder(spark, data_dir), experiment, "first")
+    return _view_outcomes(Warehouse.at(spark, data_dir), experiment, "first")
 
 
 def _view_outcomes_sql(credited_orders: str) -> str:
@@ -232,7 +245,7 @@ def last_touch_search(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """Each viewed, carted or ordered product with the latest earlier search that listed it."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return _credited_searches(tables, experiment, "first", "substring")
 
 
@@ -261,7 +274,7 @@ LAST_TOUCH_SEARCH_SQL = _last_touch_sql(VIEW_TO_ORDER_SQL, "prod_list")
 
 def impacted_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitors who made a search whose top two result rows differed between the arms."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return cohorts.impacted_visitors(tables.searches, tables.result_diffs)
 
 
@@ -276,6 +289,51 @@ where visitor_key is not null and same_top_rows_flag = 0
 """
 
 
+def arm_result_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    experiment: Experiment = AVAILABILITY_TEST,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Which top slots of each search differed between the arms, stored like ``result_diffs``."""
+    tables = Warehouse.at(spark, data_dir)
+    members = cohorts.arm_members(tables.hits, experiment)
+    rows = cohorts.compare_top_rows(tables.searches, tables.pageviews, members, experiment.period)
+    table = StoredTable(spark, f"{output_dir or results_folder(spark, data_dir)}/result_diffs")
+    table.replace(rows)
+    return table.read()
+
+
+_SEARCH = ", ".join(cohorts.SEARCH)
+_SAME_SLOTS = ", ".join(
+    f"(split_part(control_top, ',', {slot}) = split_part(test_top, ',', {slot}))::int as {flag}"
+    for slot, flag in enumerate(SLOT_FLAGS, 1)
+)
+
+ARM_RESULT_COMPARISON_SQL = f"""
+with made as (
+    select * exclude (visitor_key), navigation_search_term as search_term,
+           user_search_results_returned_count as search_results_count
+    from session_search
+    where session_search_date_key {IN_TEST} and search_page_num = 1 and search_sort_type = 'default'
+), shown as (
+    select session_key, clickstream_visit_page_num, page_name_key, experience,
+           array_to_string([split_part(split_part(product_list, ',', slot), ';', 2)
+                            for slot in range(1, 7)], ',') as top
+    from session_pageview join ({CLEAN_COHORT_SQL}) using (visitor_key)
+    where product_list <> '' and session_pageview_datetime >= first_test_date_time
+), usual as (
+    select distinct on ({_SEARCH}, experience) {_SEARCH}, experience, top
+    from made join shown using (session_key, clickstream_visit_page_num, page_name_key)
+    group by {_SEARCH}, experience, top
+    order by count(distinct session_key) desc, top
+)
+select *, (control_top = test_top)::int as same_top_rows_flag, {_SAME_SLOTS}
+from (select {_SEARCH}, top as control_top from usual where experience = 'CONTROL')
+join (select {_SEARCH}, top as test_top from usual where experience = 'TEST') using ({_SEARCH})
+"""
+
+
 def experiment_funnel(
     spark: SparkSession,
     data_dir: str,
@@ -283,7 +341,7 @@ def experiment_funnel(
     view: str = "experiment_funnel",
 ) -> DataFrame:
     """The per-visitor funnel of the experiment, published as a view that a rerun replaces."""
-    return publish_view(build_funnel(Warehouse.in_folder(spark, data_dir), experiment), view)
+    return publish_view(build_funnel(Warehouse.at(spark, data_dir), experiment), view)
 
 
 def _funnel_sql(credited: str) -> str:
@@ -308,7 +366,7 @@ def experiment_funnel_full_credit(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """The funnel with whole-id list matching, and credit for all later orders of a product."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return build_funnel(tables, experiment, credit="all", match="token")
 
 

@@ -1,11 +1,13 @@
 """The first-page slot report, its stages and its variants."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import SEARCH_TEMPLATES
+from clickloom.functions.money import PRICE_ENDINGS
 from clickloom.operators import pricing, slot_reports, slots
 from clickloom.operators.joins import with_fiscal_dates
 from clickloom.settings import FIRST_PAGE, WINTER_SEASON, Grid, Period
@@ -34,13 +36,14 @@ def build_slot_report(
     period: Period = WINTER_SEASON,
     grid: Grid = FIRST_PAGE,
     weight: slot_reports.Weight = "impression",
+    endings: Mapping[str, str] = PRICE_ENDINGS,
 ) -> DataFrame:
     """Weekly traffic, price mix and conversions for every product and slot of the first page."""
     tables.require(*_DATE_KEYS, "sku_price", "fiscal_calendar")
     pages = build_first_pages(tables, period)
     sessions = slot_reports.product_day_sessions(tables.pageviews, tables.checkouts, period)
     return slot_reports.slot_performance(
-        pages, tables.prices, sessions, tables.calendar, period, grid, weight
+        pages, tables.prices, sessions, tables.calendar, period, grid, weight, endings
     )
 
 
@@ -50,7 +53,11 @@ def slot_report_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def update_slot_report(
-    report: StoredTable, tables: Warehouse, loaded_after: date, period: Period = WINTER_SEASON
+    report: StoredTable,
+    tables: Warehouse,
+    loaded_after: date,
+    period: Period = WINTER_SEASON,
+    endings: Mapping[str, str] = PRICE_ENDINGS,
 ) -> set[int]:
     """Rebuild the weeks in which rows loaded after a day fall, and return those weeks.
 
@@ -71,7 +78,8 @@ def update_slot_report(
             name: tables.table(name).where(F.col(date_key).isin(days))
             for name, date_key in _DATE_KEYS.items()
         }
-        report.replace_partitions(build_slot_report(tables.replacing(**narrowed), period), weeks)
+        rows = build_slot_report(tables.replacing(**narrowed), period, endings=endings)
+        report.replace_partitions(rows, weeks)
     return weeks
 
 
@@ -82,14 +90,14 @@ def _effective_prices(tables: Warehouse, period: Period) -> DataFrame:
 
 def first_searches(spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON) -> DataFrame:
     """Each session's first unrefined category search per term, and how often it was repeated."""
-    return slots.first_searches(Warehouse.in_folder(spark, data_dir).searches, period)
+    return slots.first_searches(Warehouse.at(spark, data_dir).searches, period)
 
 
 def typed_first_searches(
     spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON
 ) -> DataFrame:
     """First searches, widened to typed queries under the visitor's own spelling."""
-    searches = Warehouse.in_folder(spark, data_dir).searches
+    searches = Warehouse.at(spark, data_dir).searches
     return slots.first_searches(searches, period, SEARCH_TEMPLATES, categories=("cat", "query"))
 
 
@@ -120,7 +128,7 @@ def slot_impressions(
     spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON
 ) -> DataFrame:
     """One row per product shown by a first search, with its slot and its place in the grid."""
-    return slots.slot_impressions(build_first_pages(Warehouse.in_folder(spark, data_dir), period))
+    return slots.slot_impressions(build_first_pages(Warehouse.at(spark, data_dir), period))
 
 
 def list_entries_sql(pages: str) -> str:
@@ -152,7 +160,7 @@ def slots_by_offset(
     spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON
 ) -> DataFrame:
     """Slots numbered by where each id first occurs in the list, which puts repeats side by side."""
-    return slots.slots_by_offset(build_first_pages(Warehouse.in_folder(spark, data_dir), period))
+    return slots.slots_by_offset(build_first_pages(Warehouse.at(spark, data_dir), period))
 
 
 SLOTS_BY_OFFSET_SQL = f"""
@@ -171,7 +179,7 @@ def effective_prices(
     spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON
 ) -> DataFrame:
     """The SKU prices in force for each product on each day it was shown, classed by their cents."""
-    return _effective_prices(Warehouse.in_folder(spark, data_dir), period)
+    return _effective_prices(Warehouse.at(spark, data_dir), period)
 
 
 def price_class_sql(price: str) -> str:
@@ -193,7 +201,7 @@ where eff_start_datetime <= session_pageview_date
 
 def price_mix(spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON) -> DataFrame:
     """Each shown product's daily price range and its number of SKUs per price class."""
-    return pricing.price_mix(_effective_prices(Warehouse.in_folder(spark, data_dir), period))
+    return pricing.price_mix(_effective_prices(Warehouse.at(spark, data_dir), period))
 
 
 PRICE_MIX_SQL = f"""
@@ -216,7 +224,7 @@ def product_day_sessions(
     spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON
 ) -> DataFrame:
     """The sessions that viewed and that ordered each product on each day."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return slot_reports.product_day_sessions(tables.pageviews, tables.checkouts, period)
 
 
@@ -240,7 +248,7 @@ def slot_performance(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The first-page report, rebuilt in full as the table ``slot_performance`` and read back."""
-    rows = build_slot_report(Warehouse.in_folder(spark, data_dir), period)
+    rows = build_slot_report(Warehouse.at(spark, data_dir), period)
     report = slot_report_table(spark, output_dir or results_folder(spark, data_dir))
     report.replace(rows)
     publish_table(report, "slot_performance")
@@ -275,7 +283,7 @@ def slot_performance_day_weighted(
     spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON
 ) -> DataFrame:
     """The first-page report with a product's daily sessions added once, not per impression."""
-    return build_slot_report(Warehouse.in_folder(spark, data_dir), period, weight="day")
+    return build_slot_report(Warehouse.at(spark, data_dir), period, weight="day")
 
 
 SLOT_PERFORMANCE_DAY_WEIGHTED_SQL = _slot_report_sql("distinct")
@@ -292,7 +300,7 @@ def slot_performance_incremental(
 
     If no report is stored yet, it is first built from the rows loaded up to ``loaded_after``.
     """
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     report = slot_report_table(spark, output_dir or new_folder(spark, "reports"))
     if not report.exists():
         on_time = F.col("load_date") <= loaded_after
@@ -325,7 +333,7 @@ def dropped_impressions(
     spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON
 ) -> DataFrame:
     """The impressions that the first-page report leaves out, by product and reason."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     pages = build_first_pages(tables, period)
     return slot_reports.dropped_impressions(pages, tables.prices, tables.calendar, period)
 
@@ -352,7 +360,7 @@ def price_class_exposure(
     spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON
 ) -> DataFrame:
     """How much of each grid row went to sale, clearance, outlet and regular products each week."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     pages = build_first_pages(tables, period)
     return slot_reports.price_class_exposure(pages, tables.prices, tables.calendar, period)
 

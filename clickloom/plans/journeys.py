@@ -9,7 +9,7 @@ from clickloom.sources.warehouse import Warehouse
 
 def linear_search_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand per search term, each order line shared among the past week's views of its product."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return journeys.linear_search_attribution(tables.pageviews, tables.checkouts)
 
 
@@ -35,7 +35,7 @@ group by all
 
 def search_term_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which terms sell: the sessions that searched each, opened a result, and bought it."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return journeys.term_conversion(tables.pageviews, tables.checkouts)
 
 
@@ -60,7 +60,7 @@ group by search_term
 
 def daily_ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors per day who search, then view a product, then add to the cart, then order."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return journeys.daily_ordered_funnel(tables.pageviews, tables.hits, tables.checkouts)
 
 
@@ -101,7 +101,7 @@ group by all
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that visitors put in the cart and did not order within a week."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return journeys.abandoned_carts(tables.hits, tables.checkouts)
 
 

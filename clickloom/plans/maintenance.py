@@ -1,7 +1,9 @@
 """Running the warehouse: refreshing the reports, keeping sessions current and auditing inputs."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +17,12 @@ from clickloom.operators.sessions import as_histories, merge_histories
 from clickloom.plans.experiment import EXPERIMENT_FUNNEL_SQL, build_funnel
 from clickloom.plans.first_page import SLOT_PERFORMANCE_SQL, build_slot_report, slot_report_table
 from clickloom.plans.reviews import REVIEW_DASHBOARD_SQL, build_dashboard
-from clickloom.settings import AVAILABILITY_TEST, WINTER_SEASON, Experiment, Period
+from clickloom.settings import ReportSettings
+from clickloom.sources.catalog import publish_table, register_inputs
 from clickloom.sources.schemas import SCHEMAS
 from clickloom.sources.scratch import new_folder
 from clickloom.sources.tables import StoredTable
-from clickloom.sources.warehouse import Warehouse
+from clickloom.sources.warehouse import CATALOG, Warehouse
 
 # Each link's child table, its parent table, and the child's key columns with the parent's.
 LINKS = {
@@ -53,30 +56,41 @@ def report_tables(spark: SparkSession, output_dir: str) -> dict[str, StoredTable
 
 def refresh_reports(
     spark: SparkSession,
-    data_dir: str,
+    inputs: str | Warehouse,
     output_dir: str,
     run_id: str,
     *,
-    experiment: Experiment = AVAILABILITY_TEST,
-    period: Period = WINTER_SEASON,
+    settings: ReportSettings = ReportSettings(),
+    namespace: str | None = None,
     at_most: int | None = None,
 ) -> list[str]:
     """Store the reports that run ``run_id`` has not finished yet, and return their names.
 
     A report is recorded as finished by the same step that makes it visible. So after a stop, be it
     a failure or the limit ``at_most``, calling again with the same ``run_id`` does only the rest.
+    Once all three are stored, they are published under their names in ``namespace``, if given.
     """
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, inputs) if isinstance(inputs, str) else inputs
     tables.require(*SCHEMAS)
     builders = {
-        "experiment_funnel": lambda: build_funnel(tables, experiment),
-        "slot_performance": lambda: build_slot_report(tables, period),
-        "review_dashboard": lambda: build_dashboard(tables),
+        "experiment_funnel": partial(
+            build_funnel, tables, settings.experiment, visitor_key=settings.visitor_key
+        ),
+        "slot_performance": partial(
+            build_slot_report, tables, settings.period, endings=settings.price_endings
+        ),
+        "review_dashboard": partial(
+            build_dashboard, tables, first_year=settings.first_attendance_year
+        ),
     }
     stored = report_tables(spark, output_dir)
     due = [name for name, table in stored.items() if not table.has_label(run_id)][:at_most]
     for name in due:
         stored[name].replace(builders[name](), label=run_id)
+    if namespace and all(table.has_label(run_id) for table in stored.values()):
+        spark.sql(f"create namespace if not exists {namespace}")
+        for name, table in stored.items():
+            publish_table(table, f"{namespace}.{name}")
     return due
 
 
@@ -109,24 +123,69 @@ union all select 'review_dashboard', count(*), 43 from ({REVIEW_DASHBOARD_SQL})
 """
 
 
+def publish_catalog_reports(
+    spark: SparkSession,
+    data_dir: str,
+    namespace: str = "reports",
+    output_dir: str | None = None,
+    settings: ReportSettings = ReportSettings(),
+    input_names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Build the three reports from catalog tables, publish them, and return their control totals.
+
+    The tables of a folder are first given catalog names; ``input_names`` overrides single ones. The
+    data goes to ``output_dir``, by default beside the catalog's own. The totals are read through
+    the published names by a new session, as a dashboard would.
+    """
+    inputs = data_dir.removeprefix(CATALOG)
+    if inputs == data_dir:
+        inputs = f"inputs_{uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex}"
+        register_inputs(spark, data_dir, inputs)
+    tables = Warehouse.in_catalog(spark, inputs, input_names)
+    output_dir = output_dir or f"{spark.conf.get('spark.sql.warehouse.dir')}/{namespace}-data"
+    names = refresh_reports(
+        spark, tables, output_dir, uuid.uuid4().hex, settings=settings, namespace=namespace
+    )
+
+    dashboard = spark.newSession()
+    totals = union_all(
+        quality.control_totals(name, dashboard.table(f"{namespace}.{name}")) for name in names
+    )
+    # A row per column of the reports, handed over to the caller's session.
+    return spark.createDataFrame(totals.toArrow(), totals.schema)
+
+
+def _control_totals_sql(name: str, report: str) -> str:
+    return f"""(
+    with report as materialized ({report})
+    select '{name}' as report, column_name, column_position::int as column_position,
+           count(name) as row_count, count(name) - count(value) as null_count,
+           sum(try_cast(value as decimal(38, 6)))
+               filter (regexp_matches(column_type, 'INT|DECIMAL')) as total
+    from (select *, row_number() over () as column_position from (describe {report}))
+    left join (from (select columns(*)::varchar from report)
+               unpivot include nulls (value for name in (columns(*)))) on name = column_name
+    group by all
+    )"""
+
+
+PUBLISH_CATALOG_REPORTS_SQL = " union all ".join(
+    [
+        _control_totals_sql("experiment_funnel", EXPERIMENT_FUNNEL_SQL),
+        _control_totals_sql("slot_performance", SLOT_PERFORMANCE_SQL),
+        _control_totals_sql("review_dashboard", REVIEW_DASHBOARD_SQL),
+    ]
+)
+
+
 def session_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """The stored current version of each session."""
-    return StoredTable(spark, f"{output_dir}/current_sessions", partition_by="bucket")
-
+    return StoredTable(spark, f"{output_dir}/current_sessions", merge=merge_histories)
 
-def upsert_sessions(
-    table: StoredTable, versions: DataFrame, keys_per_run: int = 2**20, buckets: int = 1024
-) -> None:
-    """Merge a batch of session versions into ``session_table``, rewriting only its buckets.
 
-    Runs of consecutive keys are dealt out to the buckets. Keys are issued in order of time, so a
-    batch of recent sessions falls into a few buckets and leaves the others alone.
-    """
-    run = F.call_function("div", F.col("session_key"), F.lit(keys_per_run))
-    bucket = F.pmod(run, F.lit(buckets))
-    batch = as_histories(versions).withColumn("bucket", bucket)
-    touched = table.partitions_of(batch)
-    table.replace_partitions(merge_histories(table.with_stored(batch, touched)), touched)
+def upsert_sessions(table: StoredTable, versions: DataFrame) -> None:
+    """Apply a batch of session versions to ``session_table``, writing one row per session in it."""
+    table.append(merge_histories(as_histories(versions)))
 
 
 def session_upsert(
@@ -136,7 +195,7 @@ def session_upsert(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Each session's current version, kept in a table that takes the loads in batches."""
-    versions = Warehouse.in_folder(spark, data_dir).sessions
+    versions = Warehouse.at(spark, data_dir).sessions
     table = session_table(spark, output_dir or new_folder(spark, "sessions"))
     for start, end in pairwise([None, *batch_starts, None]):
         batch = versions
@@ -145,7 +204,7 @@ def session_upsert(
         if end:
             batch = batch.where(F.col("load_datetime") < midnight(F.lit(end)))
         upsert_sessions(table, batch)
-    return table.read().drop("bucket")
+    return table.read()
 
 
 SESSION_UPSERT_SQL = """
@@ -162,7 +221,7 @@ order by load_datetime desc
 
 def input_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between the input tables, the rows whose key is null or has no parent."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     tables.require(*[table for child, parent, _ in LINKS.values() for table in (child, parent)])
     return union_all(
         quality.audit_link(name, tables.table(child), tables.table(parent), keys)
@@ -188,7 +247,7 @@ INPUT_LINK_AUDIT_SQL = "union all".join(_link_sql(name, *link) for name, link in
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late page views and searches arrive, to choose how far back a refresh must reach."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     pageviews = quality.arrival_delays("pageview", tables.pageviews, "session_pageview_date")
     return pageviews.union(quality.arrival_delays("search", tables.searches, "session_search_date"))
 

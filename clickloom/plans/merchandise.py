@@ -12,7 +12,7 @@ from clickloom.sources.warehouse import Warehouse
 
 def price_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's open, reversed, overlapping and missing price periods."""
-    return price_history.audit_history(Warehouse.in_folder(spark, data_dir).prices)
+    return price_history.audit_history(Warehouse.at(spark, data_dir).prices)
 
 
 _PERIODS = """(
@@ -39,7 +39,7 @@ group by sku
 
 def price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history compacted into unbroken spells of one price per SKU."""
-    return price_history.price_spells(Warehouse.in_folder(spark, data_dir).prices)
+    return price_history.price_spells(Warehouse.at(spark, data_dir).prices)
 
 
 PRICE_SPELLS_SQL = f"""
@@ -61,7 +61,7 @@ group by sku, price, spell
 
 def markdown_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's units ordered in the two weeks before and after every price cut."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return price_history.markdown_response(price_history.markdowns(tables.prices), tables.checkouts)
 
 
@@ -84,7 +84,7 @@ group by all
 
 def margin_by_price_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, demand, cost and list value by the price class in force at the time of each order."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return sales.margin_by_price_class(tables.checkouts, tables.prices)
 
 
@@ -108,7 +108,7 @@ group by order_date_key, price_type
 
 def fiscal_demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly orders, demand and margin, with demand to date in the fiscal month and year."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return sales.fiscal_demand_summary(tables.checkouts, tables.calendar)
 
 
@@ -128,7 +128,7 @@ group by fiscal_year, fiscal_month, fiscal_week
 
 def co_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five that are most often viewed in the same human sessions."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return affinity.co_viewed_products(exclude_bots(tables.pageviews, tables.sessions))
 
 
@@ -150,7 +150,7 @@ qualify pair_rank <= 5
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of products that are often ordered together, with their support and lift."""
-    return affinity.frequent_baskets(Warehouse.in_folder(spark, data_dir).checkouts)
+    return affinity.frequent_baskets(Warehouse.at(spark, data_dir).checkouts)
 
 
 FREQUENT_BASKETS_SQL = """

@@ -1,8 +1,11 @@
 """Jobs that fit a model. The tests check them by brute force or on held-out data."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.clock import midnight
 from clickloom.models import (
     classifiers,
     markov,
@@ -21,24 +24,24 @@ from clickloom.sources.warehouse import Warehouse
 
 def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a held-out or unscored session is a bot, judged by its browsing."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return classifiers.bot_scores(tables.pageviews, tables.sessions)
 
 
 def order_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a held-out session places an order, judged by its first three pages."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return classifiers.order_scores(tables.pageviews, tables.checkouts)
 
 
 def review_recommend_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a held-out or unflagged review recommends its product, by its words."""
-    return classifiers.recommend_scores(Warehouse.in_folder(spark, data_dir).reviews)
+    return classifiers.recommend_scores(Warehouse.at(spark, data_dir).reviews)
 
 
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors clustered into five segments by their sessions, pages, products and orders."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return segments.segment_visitors(segments.visitor_activity(tables.pageviews, tables.checkouts))
 
 
@@ -46,28 +49,32 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, before_key: int = 20201014
 ) -> DataFrame:
     """Ten unseen products for each visitor, learnt from the product views before a day."""
-    pageviews = Warehouse.in_folder(spark, data_dir).pageviews
+    pageviews = Warehouse.at(spark, data_dir).pageviews
     return recommendations.recommend_products(pageviews.where(F.col(DATE_KEY) < before_key))
 
 
 def slot_position_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attention each result slot gets, apart from the appeal of the products shown in it."""
-    pageviews = Warehouse.in_folder(spark, data_dir).pageviews
+    pageviews = Warehouse.at(spark, data_dir).pageviews
     return position_bias.position_bias(slot_clicks(pageviews, pageviews))
 
 
-def search_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new first page for each search term, ordered by expected demand per look."""
-    tables = Warehouse.in_folder(spark, data_dir)
+def search_reranker(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """A new first page for each search term, ordered by expected demand per look.
+
+    Prices are those at the start of ``as_of``, by default the last day with real traffic.
+    """
+    tables = Warehouse.at(spark, data_dir)
     purchases = reranking.purchase_chances(tables.pageviews, tables.hits, tables.checkouts)
-    prices = reranking.current_prices(tables.prices, tables.pageviews)
+    now = midnight(F.lit(as_of)) if as_of else reranking.end_of_traffic(tables.pageviews)
+    prices = reranking.current_prices(tables.prices, now)
     appeal = reranking.term_appeal(tables.pageviews, tables.searches)
     return reranking.rerank(appeal, purchases, prices)
 
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders credited to page templates by how far the chance of ordering falls without each."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return markov.removal_effects(markov.count_moves(tables.pageviews, tables.checkouts))
 
 
@@ -75,7 +82,7 @@ def experiment_uplift_model(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """How much the test arm changes each exposed visitor's demand, and whether to roll it out."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     history = (tables.pageviews, tables.searches, tables.checkouts)
     visitors = uplift.with_traits(build_outcomes(tables, experiment), *history, experiment.period)
     return uplift.estimate_uplift(visitors)
@@ -83,13 +90,13 @@ def experiment_uplift_model(
 
 def rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """What instructor, skill level, expectations and location each add to the overall rating."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return regressions.rating_drivers(tables.reviews, tables.answers)
 
 
 def price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each product's daily conversion rate responds to its price."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return regressions.price_sensitivity(tables.pageviews, tables.checkouts, tables.prices)
 
 

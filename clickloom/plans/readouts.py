@@ -37,7 +37,7 @@ def experiment_readout(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """Conversion, orders and demand per exposed visitor in both arms, with lift and z-score."""
-    return readouts.compare_arms(build_outcomes(Warehouse.in_folder(spark, data_dir), experiment))
+    return readouts.compare_arms(build_outcomes(Warehouse.at(spark, data_dir), experiment))
 
 
 _CONTRAST = """
@@ -71,7 +71,7 @@ def experiment_impact_readout(
 
     The flag depends on searches made during the test, which the arm may itself influence.
     """
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     impacted = cohorts.impacted_visitors(tables.searches, tables.result_diffs)
     flag = "top_two_rows_impact_flag"
     outcomes = flag_matches(build_outcomes(tables, experiment), impacted, ["visitor_key"], flag)
@@ -90,7 +90,7 @@ def experiment_conversion_by_day(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """How the lift in conversion built up day by day, which shows a novelty that wears off."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     members = cohorts.arm_members(tables.hits, experiment)
     return readouts.conversion_by_day(members, tables.checkouts, experiment.period)
 
@@ -104,8 +104,11 @@ with member as (
     from ({CLEAN_COHORT_SQL}) cohort where experience is not null
 ), known as (
     select day, coalesce(converted <= day, false)::double as amount, {_BY_ARM}
-    from (select distinct unnest([entered, converted]) as day from member)
-    join member on entered <= day
+    from (select unnest([entered, converted]) as day from member
+          union select unnest(
+              generate_series(date '2020-10-06', date '2020-10-21', interval 1 day))::date)
+    left join member on entered <= day
+    where day is not null
 )
 select day, {_CONTRAST} from known group by day
 """
@@ -115,7 +118,7 @@ def experiment_step_rates(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """At which step of the funnel the arms differ: carts, orders and exits per product viewed."""
-    funnel = build_funnel(Warehouse.in_folder(spark, data_dir), experiment)
+    funnel = build_funnel(Warehouse.at(spark, data_dir), experiment)
     return readouts.compare_step_rates(funnel)
 
 
@@ -147,7 +150,7 @@ def experiment_adjusted_demand(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """Each arm's demand with the noise removed that visitors' earlier demand explains."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     outcomes = build_outcomes(tables, experiment)
     return readouts.adjusted_demand(
         readouts.with_prior_demand(outcomes, tables.checkouts, experiment.period)
@@ -177,7 +180,7 @@ def experiment_bootstrap(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """A resampling interval for each arm's demand per visitor, which is far from normal."""
-    outcomes = build_outcomes(Warehouse.in_folder(spark, data_dir), experiment)
+    outcomes = build_outcomes(Warehouse.at(spark, data_dir), experiment)
     return readouts.bootstrap_demand(outcomes)
 
 
@@ -185,7 +188,7 @@ def sample_ratio_check(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """Day by day, whether visitors have entered both arms in equal numbers."""
-    hits = Warehouse.in_folder(spark, data_dir).hits
+    hits = Warehouse.at(spark, data_dir).hits
     return readouts.sample_ratio_check(cohorts.arm_members(hits, experiment))
 
 
@@ -207,7 +210,7 @@ def experiment_segment_cube(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """The funnel of each arm by every combination of device, category and impact flag."""
-    return readouts.segment_cube(build_funnel(Warehouse.in_folder(spark, data_dir), experiment))
+    return readouts.segment_cube(build_funnel(Warehouse.at(spark, data_dir), experiment))
 
 
 EXPERIMENT_SEGMENT_CUBE_SQL = f"""
@@ -227,7 +230,7 @@ group by experience, cube (device_type, navigation_category_type, top_two_rows_i
 
 def experiment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arms of all experiments crossed, to show contamination and interference."""
-    return cohorts.experiment_overlap(Warehouse.in_folder(spark, data_dir).hits)
+    return cohorts.experiment_overlap(Warehouse.at(spark, data_dir).hits)
 
 
 EXPERIMENT_OVERLAP_SQL = """

@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators import review_insights, reviews
+from clickloom.settings import FIRST_ATTENDANCE_YEAR
 from clickloom.sources.warehouse import Warehouse
 
 
-def build_dashboard(tables: Warehouse, as_of: date | None = None) -> DataFrame:
+def build_dashboard(
+    tables: Warehouse, as_of: date | None = None, first_year: int = FIRST_ATTENDANCE_YEAR
+) -> DataFrame:
     """Every approved course review with its course, market, attendance, ratings and tags."""
     tables.require("sku_review", "review_answers", "course_sessions", "registrations")
-    return reviews.review_dashboard(
-        tables.reviews, tables.answers, tables.courses, tables.registrations, as_of=as_of
-    )
+    inputs = tables.reviews, tables.answers, tables.courses, tables.registrations
+    return reviews.review_dashboard(*inputs, as_of=as_of, first_year=first_year)
 
 
 def approved_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved course reviews with their course, store and market labels."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return reviews.approved_reviews(tables.reviews, tables.courses)
 
 
@@ -47,7 +49,7 @@ from {APPROVED} join {LABELLED_COURSES} using (sku)
 
 def review_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per review with the mean and the scale label of each of the four questions."""
-    return reviews.review_ratings(Warehouse.in_folder(spark, data_dir).answers)
+    return reviews.review_ratings(Warehouse.at(spark, data_dir).answers)
 
 
 REVIEW_RATINGS_SQL = """
@@ -73,7 +75,7 @@ from answered pivot (min(mean) as rating, min(scale) as rating_range
 
 def review_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's pros, cons and reasons for attending, as three sorted lists."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return reviews.review_tags(tables.reviews, tables.answers)
 
 
@@ -95,7 +97,7 @@ group by all
 
 def course_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held and paid seats of each course session since 2019 that was not cancelled."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     attended = reviews.attended_courses(tables.courses, tables.registrations)
     return attended.select(F.col("sku").alias("coursesessionid"), "registration_count")
 
@@ -111,7 +113,7 @@ group by all
 
 def review_dashboard(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """One wide row per approved course review, stamped with the day of the run."""
-    return build_dashboard(Warehouse.in_folder(spark, data_dir), as_of)
+    return build_dashboard(Warehouse.at(spark, data_dir), as_of)
 
 
 REVIEW_DASHBOARD_SQL = f"""
@@ -166,7 +168,7 @@ qualify course_rank <= 10
 
 def tag_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pro and con is named, and how the reviews that name it are rated."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return review_insights.tag_rating_profile(tables.reviews, tables.answers)
 
 
@@ -190,7 +192,7 @@ from named
 
 def review_response_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved reviews against attendance, per program and fiscal month."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     attended = reviews.attended_courses(tables.courses, tables.registrations)
     return review_insights.response_rate(attended, tables.reviews, tables.calendar)
 

@@ -12,7 +12,7 @@ from clickloom.sources.warehouse import Warehouse
 
 def zero_result_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed terms that return no results, and how many sessions they affect."""
-    return terms.zero_result_terms(Warehouse.in_folder(spark, data_dir).searches)
+    return terms.zero_result_terms(Warehouse.at(spark, data_dir).searches)
 
 
 _TYPED_SEARCHES = r"""(
@@ -34,7 +34,7 @@ having failed_searches > 0
 
 def search_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which typed terms visitors replace with which: candidates for synonyms and spelling fixes."""
-    return terms.reformulations(Warehouse.in_folder(spark, data_dir).searches)
+    return terms.reformulations(Warehouse.at(spark, data_dir).searches)
 
 
 SEARCH_REFORMULATIONS_SQL = f"""
@@ -54,7 +54,7 @@ group by from_term, to_term
 
 def top_terms_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most searched terms of each fiscal week, with their figure of the week before."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return terms.top_terms_by_week(tables.searches, tables.calendar)
 
 
@@ -81,7 +81,7 @@ qualify term_rank <= 10
 
 def grid_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click-through rate of each slot on the first results page."""
-    return slots.click_through(Warehouse.in_folder(spark, data_dir).pageviews)
+    return slots.click_through(Warehouse.at(spark, data_dir).pageviews)
 
 
 _FIRST_PAGE_ENTRIES = list_entries_sql("""(
@@ -109,7 +109,7 @@ group by page_template, search_slot_number
 
 def top_rows_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the top two result rows of each category page change from day to day."""
-    return slots.top_rows_churn(Warehouse.in_folder(spark, data_dir).pageviews)
+    return slots.top_rows_churn(Warehouse.at(spark, data_dir).pageviews)
 
 
 TOP_ROWS_CHURN_SQL = """
@@ -140,7 +140,7 @@ def approx_product_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """About how many sessions saw each product per fiscal month, from stored daily sketches."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     calendar, daily = tables.calendar, sketches.daily_reach_sketches(tables.pageviews)
     folder = output_dir or results_folder(spark, data_dir)
     stored = StoredTable(spark, f"{folder}/daily_reach", partition_by="month_key")
@@ -150,9 +150,9 @@ def approx_product_reach(
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that fill at least 0.5% of all result slots, found in bounded memory."""
-    return sketches.heavy_products(Warehouse.in_folder(spark, data_dir).pageviews)
+    return sketches.heavy_products(Warehouse.at(spark, data_dir).pageviews)
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many visitors each two of the twenty busiest search terms share."""
-    return sketches.audience_overlap(Warehouse.in_folder(spark, data_dir).searches)
+    return sketches.audience_overlap(Warehouse.at(spark, data_dir).searches)

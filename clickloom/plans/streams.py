@@ -19,7 +19,7 @@ def stream_hit_ingest(
 ) -> DataFrame:
     """Ingest hits without redeliveries, quarantine the unusable ones, and count both per day."""
     job = HitIngest(spark, output_dir or new_folder(spark, "hit-ingest"))
-    return backfill(job, Warehouse.in_folder(spark, data_dir))
+    return backfill(job, Warehouse.at(spark, data_dir))
 
 
 STREAM_HIT_INGEST_SQL = """
@@ -37,7 +37,7 @@ group by all
 def stream_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each visitor's current experiment status, which turns to BOTH on meeting the other arm."""
     job = CohortTracker(spark, output_dir or new_folder(spark, "cohort"))
-    return backfill(job, Warehouse.in_folder(spark, data_dir))
+    return backfill(job, Warehouse.at(spark, data_dir))
 
 
 STREAM_COHORT_SQL = f"""
@@ -54,7 +54,7 @@ group by visitor_key
 def stream_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A summary of every visit in the hit stream, merged where late hits connect two."""
     job = VisitBuilder(spark, output_dir or new_folder(spark, "visits"))
-    return backfill(job, Warehouse.in_folder(spark, data_dir))
+    return backfill(job, Warehouse.at(spark, data_dir))
 
 
 STREAM_VISITS_SQL = f"""
@@ -70,7 +70,7 @@ def stream_search_windows(
 ) -> DataFrame:
     """Searches per term in one-hour windows that start every half hour."""
     job = SearchVolume(spark, output_dir or new_folder(spark, "search-volume"))
-    return backfill(job, Warehouse.in_folder(spark, data_dir))
+    return backfill(job, Warehouse.at(spark, data_dir))
 
 
 STREAM_SEARCH_WINDOWS_SQL = """
@@ -87,7 +87,7 @@ def stream_priced_impressions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """First-page impressions per day, grid row and price class, priced from the price history."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     job = PricedImpressions(spark, output_dir or new_folder(spark, "impressions"), tables.prices)
     return backfill(job, tables)
 
@@ -114,7 +114,7 @@ def stream_view_to_cart(
 ) -> DataFrame:
     """The product views that lead to the cart within 30 minutes, from two streams."""
     job = ViewToCart(spark, output_dir or new_folder(spark, "view-to-cart"))
-    return backfill(job, Warehouse.in_folder(spark, data_dir))
+    return backfill(job, Warehouse.at(spark, data_dir))
 
 
 STREAM_VIEW_TO_CART_SQL = f"""
@@ -132,7 +132,7 @@ def stream_product_demand(
 ) -> DataFrame:
     """Daily converting sessions, units and demand per product, from the checkout stream."""
     job = ProductDemand(spark, output_dir or new_folder(spark, "product-demand"))
-    return backfill(job, Warehouse.in_folder(spark, data_dir))
+    return backfill(job, Warehouse.at(spark, data_dir))
 
 
 STREAM_PRODUCT_DEMAND_SQL = f"""

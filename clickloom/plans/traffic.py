@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import networks, sketches, traffic, visits
-from clickloom.operators.sessions import exclude_bots
+from clickloom.operators.sessions import exclude_bots, session_facts
 from clickloom.sources.scratch import results_folder
 from clickloom.sources.tables import StoredTable
 from clickloom.sources.warehouse import Warehouse
@@ -18,10 +18,10 @@ _SAMPLED_TABLES = {
 
 def human_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the page views of human sessions, and report human and bot traffic per day."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     humans = exclude_bots(tables.pageviews, tables.sessions)
     folder = output_dir or results_folder(spark, data_dir)
-    StoredTable(spark, f"{folder}/human_pageviews").replace(humans)
+    StoredTable(spark, f"{folder}/human_pageviews", "session_pageview_date_key").replace(humans)
     return traffic.daily_traffic(tables.pageviews, tables.sessions)
 
 
@@ -40,9 +40,61 @@ group by all
 """
 
 
+def session_fact_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The stored table ``session_facts``: each session's entry, device, browsing and orders."""
+    tables = Warehouse.at(spark, data_dir)
+    folder = output_dir or results_folder(spark, data_dir)
+    facts = session_facts(tables.pageviews, tables.searches, tables.sessions, tables.checkouts)
+    table = StoredTable(spark, f"{folder}/session_facts", partition_by="date_key")
+    table.replace(facts)
+    return table.read()
+
+
+SESSION_FACT_TABLE_SQL = """
+with known as (
+    select session_key, min(date_key) as date_key, min(visitor_key) as visitor_key
+    from (select session_key, visitor_key,
+                 unnest([session_start_date_key, session_pageview_date_key]) as date_key
+          from session_pageview
+          union all select session_key, visitor_key, session_search_date_key from session_search
+          union all select session_key, visitor_key, session_start_date_key from session_customer
+          union all select session_key, visitor_key, order_date_key from checkout_lines)
+    group by all
+), viewed as (
+    select session_key, min(session_pageview_datetime) as start_datetime,
+           max(session_pageview_datetime) as end_datetime,
+           first(page_name order by clickstream_visit_page_num, page_name) as entry_page_name,
+           count(distinct clickstream_visit_page_num) as pages,
+           count(distinct product) filter (page_template = 'prod_page') as products_viewed
+    from session_pageview group by all
+), searched as (
+    select session_key, count(distinct clickstream_visit_page_num) as searches,
+           first(device_type order by clickstream_visit_page_num, device_type) as device_type
+    from session_search group by session_key
+), scored as (
+    select session_key, first(customer_key order by load_datetime desc) as customer_key,
+           bool_or(session_bot_flag = 1) as ever_bot
+    from session_customer group by session_key
+), bought as (
+    select session_key, count(distinct order_id) as orders,
+           sum(enterprise_demand_net_amt * customer_demand_line_qty) as demand,
+           sum(customer_demand_cogs_amt * customer_demand_line_qty) as cogs
+    from checkout_lines where order_id is not null group by all
+)
+select known.*, customer_key, coalesce(ever_bot, false) as ever_bot, start_datetime, end_datetime,
+       entry_page_name, device_type, coalesce(pages, 0) as pages, coalesce(searches, 0) as searches,
+       coalesce(products_viewed, 0) as products_viewed, coalesce(orders, 0) as orders,
+       coalesce(demand, 0) as demand, coalesce(cogs, 0) as cogs
+from known left join viewed using (session_key) left join searched using (session_key)
+left join scored using (session_key) left join bought using (session_key)
+"""
+
+
 def page_exit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each page ends a session, and how often it is the session's only page."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return traffic.page_exit_rates(tables.pageviews, tables.sessions)
 
 
@@ -66,7 +118,7 @@ group by page_name_key
 
 def sessionize_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw hits assigned to visits that end after 30 minutes without activity."""
-    return visits.sessionize(Warehouse.in_folder(spark, data_dir).hits)
+    return visits.sessionize(Warehouse.at(spark, data_dir).hits)
 
 
 NUMBERED_HITS = """(
@@ -86,7 +138,7 @@ window visit as (partition by visitor_key, visit_number order by date_time, hit_
 
 def template_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-step navigation paths, and how many of their sessions place an order."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return traffic.template_paths(tables.pageviews, tables.checkouts)
 
 
@@ -110,17 +162,17 @@ group by all
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median and the upper percentiles of time on page, per template."""
-    return sketches.dwell_quantiles(Warehouse.in_folder(spark, data_dir).pageviews)
+    return sketches.dwell_quantiles(Warehouse.at(spark, data_dir).pageviews)
 
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each page is in the site's navigation, as its weighted PageRank."""
-    return networks.page_importance(Warehouse.in_folder(spark, data_dir).pageviews)
+    return networks.page_importance(Warehouse.at(spark, data_dir).pageviews)
 
 
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cohorts of new visitors, and how many of them return in each later week."""
-    return traffic.weekly_retention(Warehouse.in_folder(spark, data_dir).sessions)
+    return traffic.weekly_retention(Warehouse.at(spark, data_dir).sessions)
 
 
 VISITOR_RETENTION_SQL = f"""
@@ -139,7 +191,7 @@ group by cohort_week, weeks_later
 
 def rolling_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, 7-day and 28-day active visitors for every calendar day."""
-    return traffic.rolling_active_visitors(Warehouse.in_folder(spark, data_dir).pageviews)
+    return traffic.rolling_active_visitors(Warehouse.at(spark, data_dir).pageviews)
 
 
 ROLLING_ACTIVE_VISITORS_SQL = """
@@ -157,7 +209,7 @@ group by all
 
 def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors stitched into groups by the accounts they share, for analysis across devices."""
-    return networks.identity_groups(Warehouse.in_folder(spark, data_dir).sessions)
+    return networks.identity_groups(Warehouse.at(spark, data_dir).sessions)
 
 
 VISITOR_IDENTITY_GROUPS_SQL = """
@@ -182,7 +234,7 @@ def visitor_sample(
     spark: SparkSession, data_dir: str, share: float = 0.1, output_dir: str | None = None
 ) -> DataFrame:
     """Store and count all page views, hits and checkouts of a repeatable sample of visitors."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     sources = {name: tables.table(name) for name in _SAMPLED_TABLES.values()}
     folder = output_dir or results_folder(spark, data_dir)
     samples = {}

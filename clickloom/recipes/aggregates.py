@@ -18,7 +18,7 @@ DEVICES = ("desktop", "mobile", "tablet")
 def monthly_searches_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches per month, device and sort order. Keys may be computed, and nulls form a group."""
     month = F.trunc("session_search_date", "month").alias("month")
-    searches = Warehouse.in_folder(spark, data_dir).searches
+    searches = Warehouse.at(spark, data_dir).searches
     grouped = searches.groupBy(month, "device_type", "search_sort_type")
     return grouped.agg(F.count("*").alias("searches"))
 
@@ -32,7 +32,7 @@ from session_search group by all
 
 def page_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of page key, name and template that has been seen, once."""
-    pageviews = Warehouse.in_folder(spark, data_dir).pageviews
+    pageviews = Warehouse.at(spark, data_dir).pageviews
     return pageviews.select("page_name_key", "page_name", "page_template").distinct()
 
 
@@ -41,7 +41,7 @@ PAGE_DIRECTORY_SQL = "select distinct page_name_key, page_name, page_template fr
 
 def product_price_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price range, first SKU and latest change: extremes of money, text and time."""
-    per_product = Warehouse.in_folder(spark, data_dir).prices.groupBy("product")
+    per_product = Warehouse.at(spark, data_dir).prices.groupBy("product")
     return per_product.agg(
         F.min(PRICE).alias("lowest_price"),
         F.max(PRICE).alias("highest_price"),
@@ -59,7 +59,7 @@ from sku_price group by all
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, demand and cost per product. A sum with nothing but nulls to add is null."""
-    lines = Warehouse.in_folder(spark, data_dir).checkouts.where(is_order_line())
+    lines = Warehouse.at(spark, data_dir).checkouts.where(is_order_line())
     return lines.groupBy("product").agg(
         F.sum("customer_demand_line_qty").alias("units"),
         F.sum(line_demand()).cast(MONEY_TOTAL).alias("demand"),
@@ -75,7 +75,7 @@ from {ORDER_LINES} group by product
 
 def product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean approved rating of each product. Reviews without a rating do not count."""
-    approved = Warehouse.in_folder(spark, data_dir).reviews.where(is_approved())
+    approved = Warehouse.at(spark, data_dir).reviews.where(is_approved())
     return approved.groupBy("product").agg(F.avg("review_rating_nbr").alias("mean_rating"))
 
 
@@ -86,7 +86,7 @@ PRODUCT_RATINGS_SQL = (
 
 def daily_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct sessions and visitors per day."""
-    per_day = Warehouse.in_folder(spark, data_dir).pageviews.groupBy("session_pageview_date")
+    per_day = Warehouse.at(spark, data_dir).pageviews.groupBy("session_pageview_date")
     return per_day.agg(
         F.count_distinct("session_key").alias("sessions"),
         F.count_distinct("visitor_key").alias("visitors"),
@@ -106,7 +106,7 @@ def daily_sessions_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(F.col("device_type") == device, F.col("session_key"))).alias(device)
         for device in DEVICES
     ]
-    return Warehouse.in_folder(spark, data_dir).searches.groupBy("session_search_date").agg(*counts)
+    return Warehouse.at(spark, data_dir).searches.groupBy("session_search_date").agg(*counts)
 
 
 DAILY_SESSIONS_BY_DEVICE_SQL = """
@@ -121,7 +121,7 @@ def question_means_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.when(F.col("feature_id") == question.feature_id, F.col("rating"))).alias(name)
         for name, question in QUESTIONS.items()
     ]
-    return Warehouse.in_folder(spark, data_dir).answers.groupBy("sku").agg(*means)
+    return Warehouse.at(spark, data_dir).answers.groupBy("sku").agg(*means)
 
 
 _QUESTION_LIST = ", ".join(f"'{asked.feature_id}' as {name}" for name, asked in QUESTIONS.items())
@@ -134,7 +134,7 @@ pivot (avg(rating) for feature_id in ({_QUESTION_LIST}))
 
 def product_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses of each product's SKUs as sorted text. Made distinct first, a group is tiny."""
-    prices = Warehouse.in_folder(spark, data_dir).prices
+    prices = Warehouse.at(spark, data_dir).prices
     listed = F.expr("listagg(sku_status_desc, '; ') within group (order by sku_status_desc)")
     statuses = prices.select("product", "sku_status_desc").distinct()
     return statuses.groupBy("product").agg(listed.alias("statuses"))
@@ -148,7 +148,7 @@ from sku_price group by all
 
 def multi_product_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of orders with several products. Unlike a window, this can split a huge order."""
-    lines = Warehouse.in_folder(spark, data_dir).checkouts.where(is_order_line())
+    lines = Warehouse.at(spark, data_dir).checkouts.where(is_order_line())
     orders = lines.groupBy("order_id").agg(F.count_distinct("product").alias("products"))
     return skew_join(lines, orders.where(F.col("products") > 1), ["order_id"], "left_semi")
 

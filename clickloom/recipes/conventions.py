@@ -18,7 +18,7 @@ from clickloom.sources.warehouse import Warehouse
 
 def human_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search log without the sessions that were ever scored as bots."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     return exclude_bots(tables.searches, tables.sessions)
 
 
@@ -27,7 +27,7 @@ HUMAN_SEARCHES_SQL = f"from session_search where {IS_HUMAN}"
 
 def searches_with_exit_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search with 1 if its page is one that its session left the site from, else 0."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     flagged = flag_exits(tables.searches, tables.sessions, "exit_flag")
     return flagged.select("session_key", PAGE_NUMBER, "page_name", "exit_flag")
 
@@ -42,7 +42,7 @@ from session_search page
 
 def daily_search_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches per day and navigation category, with the two ways of seeking deals set apart."""
-    searches = Warehouse.in_folder(spark, data_dir).searches
+    searches = Warehouse.at(spark, data_dir).searches
     grouped = searches.groupBy("session_search_date", navigation_category().alias("category"))
     return grouped.agg(F.count("*").alias("searches"))
 
@@ -59,7 +59,7 @@ from session_search group by all
 
 def grid_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-page impressions per cell of the grid. Entries that overflow it have no cell."""
-    pages = Warehouse.in_folder(spark, data_dir).pageviews.where(is_first_results_page())
+    pages = Warehouse.at(spark, data_dir).pageviews.where(is_first_results_page())
     cell = [grid_row(SLOT).alias("row_id"), grid_column(SLOT).alias("column_id")]
     return shown_products(pages).groupBy(*cell).agg(F.count("*").alias("impressions"))
 
@@ -76,7 +76,7 @@ group by all
 
 def classed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price period with the class that its cents signal."""
-    prices = Warehouse.in_folder(spark, data_dir).prices
+    prices = Warehouse.at(spark, data_dir).prices
     return prices.select("sku", START, PRICE, price_class(PRICE).alias("price_type"))
 
 
@@ -90,7 +90,7 @@ from sku_price
 def course_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course session with the name and the size of the market or store that sells it."""
     labels = [market_label().alias("market_store_combo"), market_size().alias("market_size")]
-    return Warehouse.in_folder(spark, data_dir).courses.select("sku", *labels)
+    return Warehouse.at(spark, data_dir).courses.select("sku", *labels)
 
 
 COURSE_MARKETS_SQL = f"select sku, market_store_combo, market_size from {LABELLED_COURSES}"

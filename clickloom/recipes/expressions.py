@@ -15,7 +15,7 @@ from clickloom.sources.warehouse import Warehouse
 
 def page_name_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The section and the term in each page name. A field that is not there is empty, not null."""
-    names = Warehouse.in_folder(spark, data_dir).pageviews.select("page_name").distinct()
+    names = Warehouse.at(spark, data_dir).pageviews.select("page_name").distinct()
     return names.withColumns(
         {"section": field("page_name", ":", 1), "term": field("page_name", ":", 3)}
     )
@@ -31,7 +31,7 @@ from session_pageview
 def result_list_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views by the number of entries in their list. Splitting keeps the empty entries."""
     size = F.array_size(list_entries("product_list")).alias("entries")
-    pageviews = Warehouse.in_folder(spark, data_dir).pageviews
+    pageviews = Warehouse.at(spark, data_dir).pageviews
     return pageviews.groupBy(size).agg(F.count("*").alias("views"))
 
 
@@ -44,7 +44,7 @@ from session_pageview group by all
 def readable_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches per term, with spaces for its hyphens. ``replace`` takes text, not a pattern."""
     term = F.replace("navigation_search_term", F.lit("-"), F.lit(" ")).alias("term")
-    searches = Warehouse.in_folder(spark, data_dir).searches
+    searches = Warehouse.at(spark, data_dir).searches
     return searches.groupBy(term).agg(F.count("*").alias("searches"))
 
 
@@ -56,7 +56,7 @@ from session_search group by all
 
 def clicks_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link clicks per product, which is the hit's list from its second character on."""
-    clicks = Warehouse.in_folder(spark, data_dir).hits.where(F.col("link_click_name").isNotNull())
+    clicks = Warehouse.at(spark, data_dir).hits.where(F.col("link_click_name").isNotNull())
     return clicks.groupBy(clicked_product().alias("product")).agg(F.count("*").alias("clicks"))
 
 
@@ -68,7 +68,7 @@ from hit_data where link_click_name is not null group by all
 
 def review_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of each review in characters, not bytes."""
-    reviews = Warehouse.in_folder(spark, data_dir).reviews
+    reviews = Warehouse.at(spark, data_dir).reviews
     return reviews.select(REVIEW, F.length("review_text").alias("characters"))
 
 
@@ -78,7 +78,7 @@ REVIEW_LENGTHS_SQL = "select sku_review_id, length(review_text)::int as characte
 def typed_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site term, its typed searches and those whose text contains that term literally."""
     literal = F.col("user_search_term").contains(F.col("navigation_search_term"))
-    per_term = Warehouse.in_folder(spark, data_dir).searches.groupBy("navigation_search_term")
+    per_term = Warehouse.at(spark, data_dir).searches.groupBy("navigation_search_term")
     return per_term.agg(
         F.count("user_search_term").alias("typed"), F.count_if(literal).alias("verbatim")
     )
@@ -95,7 +95,7 @@ def store_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course session's store as ``name (number)``. Like ``||``, ``concat`` passes null on."""
     number = F.col("storenbr").cast("string")
     label = F.concat("sponsor_store_name", F.lit(" ("), number, F.lit(")"))
-    return Warehouse.in_folder(spark, data_dir).courses.select("sku", label.alias("store"))
+    return Warehouse.at(spark, data_dir).courses.select("sku", label.alias("store"))
 
 
 STORE_LABELS_SQL = (
@@ -106,7 +106,7 @@ STORE_LABELS_SQL = (
 def price_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price as text. A decimal prints its whole scale, so 10.90 keeps its last digit."""
     tag = F.col(PRICE).cast(MONEY).cast("string").alias("price_tag")
-    return Warehouse.in_folder(spark, data_dir).prices.select("sku", START, tag)
+    return Warehouse.at(spark, data_dir).prices.select("sku", START, tag)
 
 
 PRICE_TAGS_SQL = (
@@ -117,7 +117,7 @@ PRICE_TAGS_SQL = (
 def click_lists_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit's list as a JSON array. A plain cast of an array would leave out the quotes."""
     as_json = F.to_json(list_entries("product_list")).alias("entries")
-    return Warehouse.in_folder(spark, data_dir).hits.select("hit_id", as_json)
+    return Warehouse.at(spark, data_dir).hits.select("hit_id", as_json)
 
 
 CLICK_LISTS_AS_JSON_SQL = (
@@ -129,7 +129,7 @@ def overnight_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session start day, the views that came after its end. Every conversion is spelt out."""
     started = F.try_to_date(F.col("session_start_date_key").cast("string"), "yyyyMMdd")
     late = F.col("session_pageview_datetime") >= midnight(F.date_add(started, 1))
-    per_day = Warehouse.in_folder(spark, data_dir).pageviews.groupBy(started.alias("started"))
+    per_day = Warehouse.at(spark, data_dir).pageviews.groupBy(started.alias("started"))
     return per_day.agg(F.sum(late.cast("int")).alias("overnight_views"))
 
 
@@ -144,7 +144,7 @@ group by all
 def session_bot_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session version's bot flag, with 0 in place of a missing score."""
     flag = F.coalesce("session_bot_flag", F.lit(0)).alias("bot_flag")
-    sessions = Warehouse.in_folder(spark, data_dir).sessions
+    sessions = Warehouse.at(spark, data_dir).sessions
     return sessions.select("session_key", "load_datetime", flag)
 
 
@@ -156,7 +156,7 @@ select session_key, load_datetime, coalesce(session_bot_flag, 0) as bot_flag fro
 def line_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact margin of each checkout line; null if any of its three figures is."""
     margin = (line_demand() - line_cogs()).alias("margin")
-    return Warehouse.in_folder(spark, data_dir).checkouts.select("order_id", "sku", margin)
+    return Warehouse.at(spark, data_dir).checkouts.select("order_id", "sku", margin)
 
 
 LINE_MARGINS_SQL = """
@@ -168,7 +168,7 @@ from checkout_lines
 
 def keyed_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit with a key derived from its cookie id. Spark's ``hash`` is too short at 32 bits."""
-    hits = Warehouse.in_folder(spark, data_dir).hits
+    hits = Warehouse.at(spark, data_dir).hits
     return hits.select("hit_id", portable_key("visitor_id").alias("portable_key"))
 
 
@@ -179,7 +179,7 @@ KEYED_HITS_SQL = (
 
 def courses_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Course sessions per program and calendar year."""
-    courses = Warehouse.in_folder(spark, data_dir).courses
+    courses = Warehouse.at(spark, data_dir).courses
     grouped = courses.groupBy("program_name", F.year("start_datetime").alias("start_year"))
     return grouped.agg(F.count("*").alias("sessions"))
 
@@ -193,7 +193,7 @@ from course_sessions group by all
 def past_course_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each course session began before today. The date is fixed once per query."""
     is_past = (day_of("start_datetime") < F.current_date()).alias("is_past")
-    return Warehouse.in_folder(spark, data_dir).courses.select("sku", is_past)
+    return Warehouse.at(spark, data_dir).courses.select("sku", is_past)
 
 
 PAST_COURSE_SESSIONS_SQL = (

@@ -21,7 +21,7 @@ from clickloom.sources.warehouse import Warehouse
 
 def valued_checkout_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every checkout line with its value added: all columns plus a computed one."""
-    return Warehouse.in_folder(spark, data_dir).checkouts.select("*", line_demand().alias("demand"))
+    return Warehouse.at(spark, data_dir).checkouts.select("*", line_demand().alias("demand"))
 
 
 VALUED_CHECKOUT_LINES_SQL = """
@@ -31,7 +31,7 @@ select *, customer_demand_line_qty * enterprise_demand_net_amt as demand from ch
 
 def above_average_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that sell more than the average one. A variable does the work of a ``WITH``."""
-    lines = Warehouse.in_folder(spark, data_dir).checkouts.where(is_order_line())
+    lines = Warehouse.at(spark, data_dir).checkouts.where(is_order_line())
     sales = lines.groupBy("product").agg(F.sum(line_demand()).cast(MONEY_TOTAL).alias("demand"))
     return sales.where(F.col("demand") > sales.agg(F.avg("demand")).scalar())
 
@@ -45,7 +45,7 @@ from sales where demand > (select avg(demand) from sales)
 def suspicious_checkout_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with an odd quantity, sold for nothing or below cost, or under a wrong product."""
     quantity, price = F.col("customer_demand_line_qty"), F.col("enterprise_demand_net_amt")
-    return Warehouse.in_folder(spark, data_dir).checkouts.where(
+    return Warehouse.at(spark, data_dir).checkouts.where(
         (quantity <= 0)
         | (quantity >= 10)
         | (price == 0)
@@ -65,7 +65,7 @@ def mobile_bargain_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches on a phone that either refine by deals or ask for them: ``&`` around ``|``."""
     by_facet = F.col("search_refinement_type") == "deals"
     by_term = F.col("navigation_search_term") == "deals"
-    searches = Warehouse.in_folder(spark, data_dir).searches
+    searches = Warehouse.at(spark, data_dir).searches
     return searches.where((F.col("device_type") == "mobile") & (by_facet | by_term))
 
 
@@ -79,7 +79,7 @@ def mid_priced_skus(
     spark: SparkSession, data_dir: str, day: date = AVAILABILITY_TEST.period.start
 ) -> DataFrame:
     """The prices from 50 to 100 in force when a day began: closed ranges of money and of time."""
-    prices = Warehouse.in_folder(spark, data_dir).prices
+    prices = Warehouse.at(spark, data_dir).prices
     return prices.where(F.col(PRICE).between(50, 100) & in_force(midnight(F.lit(day))))
 
 
@@ -92,7 +92,7 @@ where current_corp_price between 50 and 100
 
 def imported_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits that came from other systems: membership in a list."""
-    hits = Warehouse.in_folder(spark, data_dir).hits
+    hits = Warehouse.at(spark, data_dir).hits
     return hits.where(F.col("hit_source").isin(*IMPORTED_SOURCES))
 
 
@@ -101,7 +101,7 @@ IMPORTED_HITS_SQL = "from hit_data where hit_source in (5, 7, 8, 9)"
 
 def tracked_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits the site tracked itself. One without a source is neither tracked nor imported."""
-    return Warehouse.in_folder(spark, data_dir).hits.where(is_tracked_hit())
+    return Warehouse.at(spark, data_dir).hits.where(is_tracked_hit())
 
 
 TRACKED_HITS_SQL = "from hit_data where hit_source not in (5, 7, 8, 9)"
@@ -110,7 +110,7 @@ TRACKED_HITS_SQL = "from hit_data where hit_source not in (5, 7, 8, 9)"
 def shopping_intent_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks on the size chart, the cart or the wish list: exact, prefix and infix patterns."""
     name = F.col("link_click_name")
-    hits = Warehouse.in_folder(spark, data_dir).hits
+    hits = Warehouse.at(spark, data_dir).hits
     return hits.where(name.like("pdp_size chart") | is_cart_click() | name.like("%wish list%"))
 
 
@@ -122,7 +122,7 @@ where regexp_matches(link_click_name, '(?s)^pdp.size chart$|^pdp.add to cart|wis
 
 def recoverable_checkout_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandoned checkout lines whose visitor is known and could be reminded: null tests."""
-    checkouts = Warehouse.in_folder(spark, data_dir).checkouts
+    checkouts = Warehouse.at(spark, data_dir).checkouts
     return checkouts.where(F.col("order_id").isNull() & F.col("visitor_key").isNotNull())
 
 
@@ -138,7 +138,7 @@ def hit_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("link_click_name").isNotNull(), "other click")
         .when(F.col("post_evar43") != "", "test beacon")
     )
-    return Warehouse.in_folder(spark, data_dir).hits.select("hit_id", kind.alias("kind"))
+    return Warehouse.at(spark, data_dir).hits.select("hit_id", kind.alias("kind"))
 
 
 HIT_KINDS_SQL = """

@@ -26,7 +26,7 @@ _VIEWED = "session_pageview_datetime"
 
 def reviews_with_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course review with its program. The inner join drops the reviews of gear."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     joined = skew_join(tables.reviews, tables.courses, ["sku"])
     return joined.select(REVIEW, "sku", "review_rating_nbr", "program_name")
 
@@ -39,7 +39,7 @@ from sku_review join course_sessions using (sku)
 
 def results_pages_with_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each results page with its number of results, matched on five keys, one of them computed."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     page = ["session_key", PAGE_NUMBER, "page_name_key", "search_page_num"]
     keys = [*page, "navigation_search_term"]
     found = F.max("user_search_results_returned_count").alias("results")
@@ -59,7 +59,7 @@ natural join (select session_key, clickstream_visit_page_num, page_name_key, sea
 
 def checkouts_with_fiscal_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each checkout line with its fiscal week. The left join keeps days the calendar lacks."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     dated = with_fiscal_dates(tables.checkouts, tables.calendar, "order_date_key", "left")
     return dated.select("session_key", "sku", "order_date_key", "fiscal_year", "fiscal_week")
 
@@ -72,7 +72,7 @@ from checkout_lines left join fiscal_calendar on date_key = order_date_key
 
 def seats_with_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booked seat with its course and fiscal year. A key joined by name comes out once."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     seats = tables.registrations.withColumnRenamed("coursesessionid", "sku")
     booked = skew_join(seats, tables.courses, ["sku"])
     dated = with_fiscal_dates(booked, tables.calendar, "start_date_key", "left")
@@ -88,7 +88,7 @@ left join fiscal_calendar on date_key = start_date_key
 
 def enriched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with their week, account, launch date and rating: a fact and four dimensions."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     accounts = merge_histories(as_histories(tables.sessions)).select("session_key", "customer_key")
     launches = tables.prices.groupBy("sku").agg(F.min("eff_start_datetime").alias("launched"))
     rating = F.avg("review_rating_nbr").alias("rating")
@@ -115,7 +115,7 @@ using (product)
 
 def compared_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search with the distinct verdicts on its top rows: SQL's comma join, as a join."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     renamed = {
         "search_term": "navigation_search_term",
         "search_results_count": "user_search_results_returned_count",
@@ -138,7 +138,7 @@ from session_search natural join (
 
 def searchers_who_bought(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitors who searched and also ordered: a semi join of distinct keys."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     searchers = tables.searches.groupBy("visitor_key").agg(F.count("*").alias("searches"))
     buyers = tables.checkouts.where(is_order_line()).select("visitor_key").distinct()
     return searchers.join(buyers, "visitor_key", "left_semi")
@@ -152,7 +152,7 @@ from session_search semi join {ORDER_LINES} using (visitor_key) group by all
 
 def viewed_but_unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that were viewed but never ordered: an anti join, not a left join and a test."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     views = tables.pageviews.where(F.col("product").isNotNull())
     sold = tables.checkouts.where(is_order_line()).select("product").distinct()
     return views.groupBy("product").agg(F.count("*").alias("views")).join(sold, "product", "anti")
@@ -166,7 +166,7 @@ from session_pageview anti join {ORDER_LINES} using (product) where product is n
 
 def sessions_with_order_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session with 1 if it ordered, else 0, however many lines it has."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     sessions = tables.sessions.select("session_key").distinct()
     return flag_ordering_sessions(sessions, tables.checkouts, "ordered")
 
@@ -180,7 +180,7 @@ def views_since_exposure(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """Each arm's page views per template from the moment of exposure on: a key and a time bound."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     exposed = F.col("first_test_date_time") <= F.col(_VIEWED)
     members = arm_members(tables.hits, experiment)
     views = skew_join(tables.pageviews, members, ["visitor_key"], condition=exposed)
@@ -197,7 +197,7 @@ group by all
 
 def orders_after_first_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's first view of a product with all later orders of it, or with none."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     views = tables.pageviews.where(is_product_page())
     first_views = views.groupBy(*SHOPPER).agg(F.min(_VIEWED).alias("viewed"))
     later = F.col("order_datetime") > F.col("viewed")
@@ -220,7 +220,7 @@ def orders_after_latest_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The test for the latest view belongs in the join. As a filter it would drop the other views.
     """
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     product_views = tables.pageviews.where(is_product_page())
     views = product_views.select(*SHOPPER, F.col(_VIEWED).alias("viewed"))
     hours_back = -time_block("viewed", HOUR)
@@ -243,7 +243,7 @@ group by all
 
 def views_from_first_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's first results page with the products in its list that were viewed later."""
-    pageviews = Warehouse.in_folder(spark, data_dir).pageviews
+    pageviews = Warehouse.at(spark, data_dir).pageviews
     lists = pageviews.where(F.col("product_list").isNotNull())
     first_lists = top_rows(lists, ["session_key"], [PAGE_NUMBER, "product_list"])
     seen_at = F.max(PAGE_NUMBER).alias("seen_at")
@@ -270,7 +270,7 @@ left join session_pageview later
 
 def opening_prices_of_sold_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each SKU and day with an order, every price period that covers the day's start."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, data_dir)
     lines = tables.checkouts.where(is_order_line())
     days = lines.select("sku", day_of("order_datetime").alias("order_date")).distinct()
     priced = skew_join(days, tables.prices, ["sku"], condition=in_force(midnight("order_date")))
@@ -287,7 +287,7 @@ where order_date between eff_start_datetime and eff_end_datetime
 
 def clicked_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product that a hit lists, with its position. A null list gives no row."""
-    entries = explode_slots(Warehouse.in_folder(spark, data_dir).hits)
+    entries = explode_slots(Warehouse.at(spark, data_dir).hits)
     return entries.select("hit_id", F.col(SLOT).alias("list_position"), "product")
 
 

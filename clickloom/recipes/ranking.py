@@ -16,7 +16,7 @@ from clickloom.sources.warehouse import Warehouse
 
 def hits_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's hits numbered from the newest. A kiosk's are numbered an hour per task."""
-    hits = Warehouse.in_folder(spark, data_dir).hits.select("visitor_key", "date_time", "hit_id")
+    hits = Warehouse.at(spark, data_dir).hits.select("visitor_key", "date_time", "hit_id")
     hours_back, newest_first = -time_block("date_time", HOUR), [F.desc("date_time"), "hit_id"]
     return with_row_number(hits.distinct(), ["visitor_key"], hours_back, newest_first, "recency")
 
@@ -29,7 +29,7 @@ from (select distinct visitor_key, date_time, hit_id from hit_data)
 
 def visit_days_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's active days, numbered from the latest. On days, a plain window is safe."""
-    pageviews = Warehouse.in_folder(spark, data_dir).pageviews
+    pageviews = Warehouse.at(spark, data_dir).pageviews
     days = pageviews.select("visitor_key", "session_pageview_date").distinct()
     latest_first = Window.partitionBy("visitor_key").orderBy(F.desc("session_pageview_date"))
     return days.withColumn("recency", F.row_number().over(latest_first).cast("bigint"))
@@ -44,7 +44,7 @@ from session_pageview group by visitor_key, session_pageview_date
 
 def checkout_attempt_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of its visitor's checkouts each order was. Abandoned ones count but show no number."""
-    lines = Warehouse.in_folder(spark, data_dir).checkouts
+    lines = Warehouse.at(spark, data_dir).checkouts
     checkouts = lines.select("visitor_key", "order_datetime", "order_id").distinct()
     hour, in_order = time_block("order_datetime", HOUR), ["order_datetime", "order_id"]
     numbered = with_row_number(checkouts, ["visitor_key"], hour, in_order, "attempt")
@@ -60,7 +60,7 @@ window attempts as (partition by visitor_key order by order_datetime, order_id n
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's newest price; of several that start together, the lowest."""
-    prices = Warehouse.in_folder(spark, data_dir).prices.select("sku", START, PRICE)
+    prices = Warehouse.at(spark, data_dir).prices.select("sku", START, PRICE)
     return top_rows(prices, ["sku"], [F.desc(START), F.asc_nulls_last(PRICE)])
 
 
@@ -72,7 +72,7 @@ from sku_price order by eff_start_datetime desc, current_corp_price
 
 def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views at each session's lowest page number, ties included: a minimum, joined back."""
-    pageviews = Warehouse.in_folder(spark, data_dir).pageviews
+    pageviews = Warehouse.at(spark, data_dir).pageviews
     firsts = pageviews.groupBy("session_key").agg(F.min(PAGE_NUMBER).alias(PAGE_NUMBER))
     landings = skew_join(pageviews, firsts, ["session_key", PAGE_NUMBER], "left_semi")
     return landings.select("session_key", "page_name", "page_url")
@@ -86,7 +86,7 @@ qualify rank() over (partition by session_key order by clickstream_visit_page_nu
 
 def top_row_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product stood in a list's top row. Only those slots are unpacked."""
-    top_row = shown_products(Warehouse.in_folder(spark, data_dir).pageviews, FIRST_PAGE.columns)
+    top_row = shown_products(Warehouse.at(spark, data_dir).pageviews, FIRST_PAGE.columns)
     return top_row.groupBy("product").agg(F.count("*").alias("appearances"))
 
 

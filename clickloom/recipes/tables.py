@@ -17,7 +17,7 @@ from clickloom.sources.warehouse import Warehouse
 
 def course_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """All course sessions, read by their name in the catalog instead of by path."""
-    publish_view(Warehouse.in_folder(spark, data_dir).courses, "`course schedule`")
+    publish_view(Warehouse.at(spark, data_dir).courses, "`course schedule`")
     return Warehouse.in_catalog(spark, names={"course_sessions": "`course schedule`"}).courses
 
 
@@ -28,7 +28,7 @@ def season_checkouts(
     spark: SparkSession, data_dir: str, period: Period = WINTER_SEASON
 ) -> DataFrame:
     """The checkout lines of a period. A range on the date key skips the other days' files."""
-    return Warehouse.in_folder(spark, data_dir).checkouts.where(period.has_key("order_date_key"))
+    return Warehouse.at(spark, data_dir).checkouts.where(period.has_key("order_date_key"))
 
 
 SEASON_CHECKOUTS_SQL = f"from checkout_lines where order_date_key {IN_SEASON}"
@@ -81,13 +81,10 @@ SKU_DEMAND_TABLE_SQL = f"select sku, sum(line_demand) as demand from {ORDER_LINE
 def refreshed_product_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The table ``product_totals`` as of the end of the season, then rebuilt up to today."""
-    lines = _order_lines(spark, data_dir)
+    """The table ``product_totals``, rebuilt in full on every run in place of the last one."""
     table = StoredTable(spark, f"{output_dir or results_folder(spark, data_dir)}/product_totals")
-    for known in (lines.where(F.col("order_date_key") <= WINTER_SEASON.end_key), lines):
-        table.replace(known.groupBy("product").agg(_demand()))
-        publish_table(table, "product_totals")
-    return spark.table("product_totals")
+    table.replace(_order_lines(spark, data_dir).groupBy("product").agg(_demand()))
+    return publish_table(table, "product_totals")
 
 
 REFRESHED_PRODUCT_DEMAND_SQL = (
@@ -96,7 +93,7 @@ REFRESHED_PRODUCT_DEMAND_SQL = (
 
 
 def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse.in_folder(spark, data_dir).checkouts.where(is_order_line())
+    return Warehouse.at(spark, data_dir).checkouts.where(is_order_line())
 
 
 def _demand() -> Column:

@@ -1,11 +1,15 @@
 """Report parameters and the values the standard reports run with."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickloom.functions.events import IMPORTED_SOURCES
+from clickloom.functions.money import PRICE_ENDINGS
+
 CONTROL = "CONTROL"
 TEST = "TEST"
 BOTH = "BOTH"
@@ -42,13 +46,15 @@ class Period:
 class Experiment:
     """An A/B test: when it ran and how its hits are tagged.
 
-    A tag that has the prefix but is neither arm's tag marks an unknown arm.
+    A tag that has the prefix but is neither arm's tag marks an unknown arm. Hits from
+    ``excluded_sources`` expose nobody.
     """
 
     period: Period
     tag_prefix: str
     control_tag: str
     test_tag: str
+    excluded_sources: tuple[int, ...] = IMPORTED_SOURCES
 
     @classmethod
     def named(cls, name: str, period: Period) -> "Experiment":
@@ -74,3 +80,19 @@ AVAILABILITY_TEST = Experiment.named(
 )
 WINTER_SEASON = Period(date(2019, 12, 29), date(2020, 3, 8))
 FIRST_PAGE = Grid()
+FIRST_ATTENDANCE_YEAR = 2019
+
+
+@dataclass(frozen=True)
+class ReportSettings:
+    """Everything that can be chosen about the three reports.
+
+    ``visitor_key`` derives a hit's key from its ``visitor_id``, by the function that keyed the
+    other tables. Without it the stored key is used.
+    """
+
+    experiment: Experiment = AVAILABILITY_TEST
+    visitor_key: Callable[[Column], Column] | None = None
+    period: Period = WINTER_SEASON
+    price_endings: Mapping[str, str] = field(default_factory=PRICE_ENDINGS.copy)
+    first_attendance_year: int = FIRST_ATTENDANCE_YEAR

@@ -17,7 +17,7 @@ def ship_package(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context.applicationId not in _SHIPPED_TO:
         folder = temporary_folder(spark, "modules")
-        name = f"{folder.path.rpartition('/')[2]}.zip"
+        name = f"{folder.name}.zip"
         folder.create_bytes(name, _archive())
         context.addPyFile(f"{folder.qualified()}/{name}")
         _SHIPPED_TO.add(context.applicationId)

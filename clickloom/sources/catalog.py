@@ -1,10 +1,12 @@
 """Giving results a name that SQL users and dashboards can query."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickloom.concurrency import map_concurrently
 from clickloom.sources.folders import Folder
-from clickloom.sources.tables import StoredTable
+from clickloom.sources.schemas import SCHEMAS
+from clickloom.sources.tables import StoredTable, Version
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
@@ -14,13 +16,49 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(table: StoredTable, name: str) -> DataFrame:
-    """Point an external catalog table at the current version of ``table`` and return its rows.
+    """Point a lasting catalog name at the current version of ``table`` and return its rows.
 
-    Only metadata changes. A managed table of that name is refused, as it would lose its files.
+    The name is a view of one of two external tables, ``<name>__a`` and ``<name>__b``. The one not
+    in use is set up first, and the view is then switched in a single step. So a reader gets all the
+    old rows or all the new ones, whenever it comes and whatever fails. Only metadata changes.
     """
     spark, version = table.spark, table.current()
-    if len(set(version.folders.values())) < len(version.folders):
-        raise ValueError(f"{table.path} was appended to; a catalog takes one folder per partition")
+    if table.merge or table.split_by or len(set(version.folders.values())) < len(version.folders):
+        raise ValueError(f"a catalog takes one plain folder per partition, unlike {table.path}")
+    published = spark.catalog.tableExists(name)
+    if published and spark.catalog.getTable(name).tableType != "VIEW":
+        raise ValueError(f"{name} exists and is not a lasting view")
+    side = "b" if published and _shows_first_side(spark, name) else "a"
+    _create_external(table, version, f"{name}__{side}")
+    columns = ", ".join(f"`{column}`" for column in StructType.fromJson(version.schema).names)
+    # Unlike altering a view, replacing one drops it first.
+    verb = "alter" if published else "create"
+    spark.sql(f"{verb} view {name} as select {columns} from {name}__{side}")
+    return spark.table(name)
+
+
+def register_inputs(spark: SparkSession, data_dir: str, namespace: str) -> None:
+    """Name the input tables of a folder in a namespace, without copying them."""
+    spark.sql(f"create namespace if not exists {namespace}")
+    root = Folder(spark, data_dir).qualified()
+
+    def register(table: str) -> None:
+        place = _location(f"{root}/{table}.parquet")
+        spark.sql(f"create table if not exists {namespace}.{table} using parquet {place}")
+        if Folder(spark, f"{root}/{table}.parquet").names("*=*"):
+            spark.catalog.recoverPartitions(f"{namespace}.{table}")
+        spark.catalog.refreshTable(f"{namespace}.{table}")
+
+    map_concurrently(spark, register, SCHEMAS)
+
+
+def _shows_first_side(spark: SparkSession, view: str) -> bool:
+    return spark.sql(f"show create table {view}").first()[0].rstrip().endswith("__a")
+
+
+def _create_external(table: StoredTable, version: Version, name: str) -> None:
+    """A managed table of that name is refused, as dropping it would lose its files."""
+    spark = table.spark
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
@@ -38,7 +76,6 @@ def publish_table(table: StoredTable, name: str) -> DataFrame:
             spark.sql(f"alter table {name} add {' '.join(parts)}")
     else:
         spark.sql(f"{create} {places[None]}")
-    return spark.table(name).select(*schema.names)
 
 
 def _location(path: str) -> str:

@@ -26,6 +26,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of everything in a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._child(name))
         try:
@@ -63,12 +67,15 @@ class Folder:
         return self._hadoop_path(self._root, name)
 
 
-class TemporaryFolder(Folder):
-    """A folder with a new, random name. It lasts until it is removed or the application ends."""
+class OwnFolder(Folder):
+    """A folder made here under a new, random name. No other kind can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self._files.mkdirs(self._root)
+
+    def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._root)
 
     def remove(self) -> None:

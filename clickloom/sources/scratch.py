@@ -6,9 +6,9 @@ import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.sources.folders import TemporaryFolder
+from clickloom.sources.folders import OwnFolder
 
-_FOLDERS: weakref.WeakKeyDictionary[DataFrame, TemporaryFolder] = weakref.WeakKeyDictionary()
+_FOLDERS: weakref.WeakKeyDictionary[DataFrame, OwnFolder] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,9 +33,11 @@ def results_folder(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_folder(spark)}/results-{spark.sparkContext.applicationId}-{inputs}"
 
 
-def temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+def temporary_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder in the shared one, which goes when the application ends."""
-    return TemporaryFolder(spark, shared_folder(spark), purpose)
+    folder = OwnFolder(spark, shared_folder(spark), f"{purpose}-")
+    folder.remove_at_exit()
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

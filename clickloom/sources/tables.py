@@ -6,20 +6,22 @@ a new folder and counts only once a small version file lists it::
     <path>/data/commit=<id>/[<partition column>=<value>/]part-*.parquet
     <path>/versions/<number>.json
 
-A table has one writer at a time. Nothing is ever deleted, so earlier versions stay readable.
+A table has one writer at a time. It removes nothing but folders that it wrote itself, once none of
+its latest versions uses them.
 """
 
 import json
-import uuid
-from collections import Counter
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.sources.folders import Folder
+from clickloom.sources.folders import Folder, OwnFolder
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -31,25 +33,48 @@ class Version:
     schema: dict
     folders: dict[str, int | None]
 
+    def commits(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders}
+
 
 class StoredTable:
     """A table under ``path``, optionally partitioned by a non-null integer such as a date key.
 
     A write may carry a ``label``, such as a batch number. Repeating the latest label does
-    nothing, which makes it safe to retry a batch that stopped between two tables. A partition that
-    appends have scattered over ``max_folders`` is gathered again by the next write.
+    nothing, which makes it safe to retry a batch that stopped between two tables.
+
+    With ``merge``, an update is an append of the changed keys alone. The function combines each
+    key's rows whenever they are read, and must not mind how often or in what order. A partition
+    that appends have scattered over ``max_folders`` is gathered, and merged, by the next write.
+
+    ``split_by`` adds a second level of folders. ``keep_versions`` is the retention: a reader has
+    that many writes' time to finish.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, max_folders: int = 64
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        max_folders: int = 64,
+        *,
+        merge: Merge | None = None,
+        split_by: str | None = None,
+        keep_versions: int = 48,
     ) -> None:
+        if keep_versions < 1:
+            raise ValueError("at least the current version must be kept")
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.max_folders = max_folders
+        self.merge = merge
+        self.split_by = split_by
+        self.keep_versions = keep_versions
         self.data_dir = f"{path}/data"
         self._versions = Folder(spark, f"{path}/versions")
         self._latest: Version | None = None
+        self._last_used: dict[OwnFolder, int] = {}
 
     def latest(self) -> Version | None:
         """The current version, found in a logarithmic number of probes; none before any write."""
@@ -85,14 +110,12 @@ class StoredTable:
     ) -> DataFrame:
         """The rows of the current or a given version. Later writes do not change the result."""
         version = version or self.current()
-        schema = StructType.fromJson(version.schema)
-        paths = [
-            f"{self.data_dir}/{folder}"
+        chosen = [
+            folder
             for folder, value in version.folders.items()
             if partitions is None or value in partitions
         ]
-        reader = self.spark.read.schema(schema).option("basePath", self.data_dir)
-        return reader.parquet(*paths).select(*schema.names)
+        return self._merged(self._scan(version, chosen))
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` fall into: one number per folder, however many rows."""
@@ -110,13 +133,6 @@ class StoredTable:
         """Swap the given partitions for ``rows``. A partition without new rows is emptied."""
         self._commit(rows, partitions, label)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
-        """Insert ``rows`` or replace the stored rows of their keys, which keep their partition."""
-        touched = self.partitions_of(rows)
-        if self.exists():
-            rows = rows.unionByName(self.read(touched).join(rows, list(keys), "left_anti"))
-        self.replace_partitions(rows, touched, label)
-
     def unseen(
         self, rows: DataFrame, keys: Sequence[str], partitions: Collection[int]
     ) -> DataFrame:
@@ -126,14 +142,10 @@ class StoredTable:
         stored = self.read(partitions)
         return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
 
-    def with_stored(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
-        """``rows`` and the stored rows of the given partitions, ready to be merged by key."""
-        return self.read(partitions).unionByName(rows) if self.exists() else rows
-
     def obsolete_folders(self) -> list[str]:
         """Commit folders the current version does not use, for housekeeping between runs."""
         latest = self.latest()
-        used = {folder.partition("/")[0] for folder in latest.folders} if latest else set()
+        used = latest.commits() if latest else set()
         data = Folder(self.spark, self.data_dir)
         return [f"{data.path}/{name}" for name in data.names("commit=*") if name not in used]
 
@@ -148,23 +160,54 @@ class StoredTable:
                 raise ValueError(f"{self.path} holds {stored.simpleString()}, not {rows.dtypes}")
             rows = rows.select(*stored.names)
             kept = {name: part for name, part in previous.folders.items() if part not in replaced}
-            counts = Counter(kept.values())
-            if scattered := {part for part in counts if counts[part] >= self.max_folders}:
-                rows = self.with_stored(rows, scattered)
-                kept = {name: part for name, part in kept.items() if part not in scattered}
+            if scattered := self._scattered(kept):
+                rows = self._merged(self._scan(previous, scattered).union(rows))
+                kept = {name: part for name, part in kept.items() if name not in scattered}
         number = previous.number + 1 if previous else 1
-        version = Version(number, label, rows.schema.jsonValue(), kept | self._write(rows))
+        target = OwnFolder(self.spark, self.data_dir, "commit=c")
+        self._last_used[target] = number
+        version = Version(number, label, rows.schema.jsonValue(), kept | self._write(rows, target))
         self._versions.create_text(f"{number}.json", json.dumps(asdict(version)))
         self._latest = version
+        self._expire(version)
 
-    def _write(self, rows: DataFrame) -> dict[str, int | None]:
-        commit = f"commit=c{uuid.uuid4().hex}"
-        target = f"{self.data_dir}/{commit}"
+    def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.data_dir)
+        return reader.parquet(*[f"{self.data_dir}/{name}" for name in folders]).select(schema.names)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows).select(rows.columns) if self.merge else rows
+
+    def _scattered(self, folders: dict[str, int | None]) -> set[str]:
+        """The folders to gather. One that outweighs all smaller ones together is left alone."""
+        partitions, scattered = defaultdict(list), set()
+        for name, part in folders.items():
+            partitions[part].append(name)
+        for names in partitions.values():
+            if len(names) >= self.max_folders:
+                data = Folder(self.spark, self.data_dir)
+                sized = sorted((data.size(name), name) for name in names)
+                while len(sized) > 2 and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+                    sized.pop()
+                scattered.update(name for _, name in sized)
+        return scattered
+
+    def _write(self, rows: DataFrame, target: OwnFolder) -> dict[str, int | None]:
         if self.partition_by is None:
-            rows.write.parquet(target)
-            return {commit: None}
+            rows.write.parquet(target.path, "append")
+            return {target.name: None}
+        levels = [column for column in (self.partition_by, self.split_by) if column]
         # Rebalancing gives a quiet partition one file and spreads a busy one over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(target)
-        written = Folder(self.spark, target).names(f"{self.partition_by}=*")
-        return {f"{commit}/{name}": int(name.partition("=")[2]) for name in written}
+        rows.hint("rebalance", *levels).write.parquet(target.path, "append", levels)
+        written = target.names(f"{self.partition_by}=*")
+        return {f"{target.name}/{name}": int(name.partition("=")[2]) for name in written}
+
+    def _expire(self, version: Version) -> None:
+        used = version.commits()
+        for folder, number in list(self._last_used.items()):
+            if folder.name in used:
+                self._last_used[folder] = version.number
+            elif version.number - number >= self.keep_versions:
+                folder.remove()
+                del self._last_used[folder]

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.concurrency import map_concurrently
 from clickloom.sources.schemas import conform
 
+CATALOG = "catalog:"
+
 
 def _table(name: str, grain: str) -> property:
     return property(lambda warehouse: warehouse.table(name), doc=f"``{name}``: {grain}.")
@@ -33,6 +35,13 @@ class Warehouse:
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """The tables of a folder, or of a namespace that is given as ``catalog:<namespace>``."""
+        if location.startswith(CATALOG):
+            return cls.in_catalog(spark, location.removeprefix(CATALOG))
+        return cls.in_folder(spark, location)
+
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Warehouse":
         """Tables stored as ``<folder>/<table>.parquet``, each a file or a partitioned folder."""

@@ -13,6 +13,7 @@ from clickloom.sources.folders import Folder
 from clickloom.sources.warehouse import Warehouse
 from clickloom.streaming.job import StreamingJob, read_feed
 
+BATCH_BYTES = 2**35
 # Files are cut so that an instalment keeps every core busy, but not below this size.
 _SMALL_FILE_ROWS = 20_000
 
@@ -22,19 +23,22 @@ def feed_folder(job: StreamingJob, table: str) -> str:
     return f"{job.output_dir}/feeds/{table}"
 
 
-def feeds(job: StreamingJob) -> list[DataFrame]:
-    """The job's input streams, read from its feed folders."""
+def feeds(job: StreamingJob, batch_bytes: int = BATCH_BYTES) -> list[DataFrame]:
+    """The job's input streams from its feed folders, with ``batch_bytes`` of files per batch."""
+    limit = {"maxBytesPerTrigger": str(batch_bytes)}
     return [
-        read_feed(job.spark, feed_folder(job, name), name).select(*columns)
+        read_feed(job.spark, feed_folder(job, name), name, **limit).select(*columns)
         for name, columns in job.inputs.items()
     ]
 
 
-def backfill(job: StreamingJob, tables: Warehouse, instalments: int = 3) -> DataFrame:
+def backfill(
+    job: StreamingJob, tables: Warehouse, instalments: int = 3, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Deliver the job's input tables to its feeds in stored order, and return its result.
 
-    The history goes in ``instalments``, so that no batch has to hold all of it. The job stops after
-    each and resumes from its checkpoint. A backfill that was interrupted can simply be run again.
+    The history goes in ``instalments``, each in batches of at most ``batch_bytes``. The job stops
+    after an instalment and resumes from its checkpoint. An interrupted backfill can be run again.
     """
     history = {name: tables.table(name).select(*columns) for name, columns in job.inputs.items()}
     backlogs = {
@@ -46,7 +50,7 @@ def backfill(job: StreamingJob, tables: Warehouse, instalments: int = 3) -> Data
             files, feed = backlog.names("part-*"), Folder(job.spark, feed_folder(job, name))
             for file in files[: math.ceil(len(files) / remaining)]:
                 backlog.move(file, feed)
-        job.catch_up(*feeds(job))
+        job.catch_up(*feeds(job, batch_bytes))
     return job.result()
 
 

@@ -11,7 +11,7 @@ from clickloom.functions.money import MONEY_TOTAL, line_demand
 from clickloom.functions.stats import sum_or_zero
 from clickloom.operators.joins import skew_join
 from clickloom.operators.journeys import SHOPPER, cart_clicks, views_with_cart_clicks
-from clickloom.streaming.job import BLOCK, StreamingJob, add_totals, cached
+from clickloom.streaming.job import BLOCK, StreamingJob, cached, totals_by
 
 
 class ViewToCart(StreamingJob):
@@ -38,7 +38,7 @@ class ViewToCart(StreamingJob):
         super().__init__(spark, output_dir, block)
         self.within = within
         self.events = self.table("views_and_clicks")
-        self.matches = self.table("carted_views")
+        self.matches = self.table("carted_views", merge=_fullest_match)
 
     def prepare(self, pageviews: DataFrame, hits: DataFrame) -> DataFrame:
         views = pageviews.where(is_product_page()).select(
@@ -57,13 +57,21 @@ class ViewToCart(StreamingJob):
         views = events.where(is_view & F.col(BLOCK).isin(view_blocks)).select(
             *SHOPPER, time.alias("view_datetime"), BLOCK
         )
-        with cached(views_with_cart_clicks(views, events.where(~is_view), self.within)) as matched:
-            self.matches.upsert(matched, [*SHOPPER, "view_datetime"], label)
+        matched = views_with_cart_clicks(views, events.where(~is_view), self.within)
+        self.matches.append(self.matches.unseen(matched, matched.columns, view_blocks), label)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop(BLOCK)
 
 
+def _fullest_match(matches: DataFrame) -> DataFrame:
+    """A view only ever gains clicks, so its latest match has the most and the earliest."""
+    return matches.groupBy(*SHOPPER, "view_datetime", BLOCK).agg(
+        F.min("first_cart_datetime").alias("first_cart_datetime"),
+        F.max("cart_clicks").alias("cart_clicks"),
+    )
+
+
 class ProductDemand(StreamingJob):
     """Keeps converting sessions, units and demand per product and day in ``product_demand``.
 
@@ -83,7 +91,7 @@ class ProductDemand(StreamingJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, block: timedelta = WEEK) -> None:
         super().__init__(spark, output_dir, block)
-        self.demand = self.table("product_demand")
+        self.demand = self.table("product_demand", merge=totals_by("product", "order_date_key"))
         self.counted = self.table("counted_sessions")
 
     def prepare(self, checkouts: DataFrame) -> DataFrame:
@@ -113,7 +121,7 @@ class ProductDemand(StreamingJob):
                 )
             )
             # Sessions are marked as counted last, so a retry still finds them fresh.
-            add_totals(self.demand, increments, keys, label)
+            self.demand.append(increments, label)
             self.counted.append(fresh, label)
 
     def result(self) -> DataFrame:

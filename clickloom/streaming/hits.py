@@ -1,13 +1,14 @@
 """Jobs on the stream of raw hits: ingestion, experiment status and visits."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import WEEK
 from clickloom.functions.events import is_included_hit, is_tracked_hit
-from clickloom.operators.cohorts import exposure_times
+from clickloom.operators.cohorts import arm_status, exposure_times
 from clickloom.operators.visits import MAX_PAUSE, distinct_hits, merge_fragments, visit_fragments
 from clickloom.settings import AVAILABILITY_TEST, Experiment
 from clickloom.sources.schemas import SCHEMAS
@@ -75,34 +76,36 @@ class CohortTracker(StreamingJob):
     }
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        experiment: Experiment = AVAILABILITY_TEST,
-        buckets: int = 16,
+        self, spark: SparkSession, output_dir: str, experiment: Experiment = AVAILABILITY_TEST
     ) -> None:
         super().__init__(spark, output_dir)
         self.experiment = experiment
-        self.buckets = buckets
-        self.cohort = self.table("cohort", partition_by="bucket")
+        self.cohort = self.table("cohort", partition_by=None, merge=_earliest_exposures)
 
     def prepare(self, hits: DataFrame) -> DataFrame:
         tagged = F.col("post_evar43").isin(self.experiment.control_tag, self.experiment.test_tag)
-        times = exposure_times(hits.where(tagged), self.experiment).drop("first_unknown")
-        return times.withColumn("bucket", F.pmod(F.xxhash64("visitor_key"), F.lit(self.buckets)))
+        return exposure_times(hits.where(tagged), self.experiment).drop("first_unknown")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.cohort.upsert(batch, ["visitor_key"], label)
+        self.cohort.append(batch, label)
+        # A retried batch writes nothing, but the state store moves on only if it is computed.
+        batch.count()
 
     def result(self) -> DataFrame:
-        return self.cohort.read().drop("bucket")
+        return self.cohort.read()
+
+
+def _earliest_exposures(rows: DataFrame) -> DataFrame:
+    firsts = ["first_control", "first_test"]
+    earliest = rows.groupBy("visitor_key").agg(*[F.min(name).alias(name) for name in firsts])
+    return earliest.withColumn("status", arm_status(*map(F.isnotnull, firsts)))
 
 
 class VisitBuilder(StreamingJob):
     """Keeps a summary of every visit, merging visits when a late hit closes the pause between them.
 
-    A visit has no maximum length, so it is stored as one piece per block of time. A batch then
-    changes only the blocks of its hits, and reading joins up the few pieces that reach a border.
+    A visit has no maximum length, so it is stored in pieces. A batch appends those of its own
+    hits. They are joined up within each block of time, and then the few that reach a border.
     """
 
     inputs = {"hit_data": ["hit_id", "visitor_key", "date_time", "link_click_name"]}
@@ -116,7 +119,8 @@ class VisitBuilder(StreamingJob):
     ) -> None:
         super().__init__(spark, output_dir, block)
         self.pause = pause
-        self.pieces = self.table("visit_pieces")
+        self._join_up = partial(merge_fragments, keys=["visitor_key", BLOCK], pause=pause)
+        self.pieces = self.table("visit_pieces", merge=self._join_up)
         self.counted = self.table("counted_hits")
 
     def prepare(self, hits: DataFrame) -> DataFrame:
@@ -126,11 +130,9 @@ class VisitBuilder(StreamingJob):
         blocks = self.counted.partitions_of(batch.select(self.block_of("date_time")))
         hits = distinct_hits(batch).select("*", self.block_of("date_time"))
         with cached(self.counted.unseen(hits, ["hit_id"], blocks)) as fresh:
-            keys = ["visitor_key", BLOCK]
-            fragments = visit_fragments(fresh, keys, self.pause).drop("slice")
-            merged = merge_fragments(self.pieces.with_stored(fragments, blocks), keys, self.pause)
+            fragments = visit_fragments(fresh, ["visitor_key", BLOCK], self.pause)
             # Hits are marked as counted last, so a retry still finds them fresh.
-            self.pieces.replace_partitions(merged, blocks, label)
+            self.pieces.append(self._join_up(fragments), label)
             self.counted.append(fresh.select("hit_id", BLOCK), label)
 
     def result(self) -> DataFrame:

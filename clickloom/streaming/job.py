@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom.functions import ColumnOrName
 from clickloom.functions.clock import WEEK, time_block
 from clickloom.sources.schemas import ddl
-from clickloom.sources.tables import StoredTable
+from clickloom.sources.tables import Merge, StoredTable
 
 BLOCK = "time_block"
 
@@ -29,8 +29,9 @@ def read_feed(spark: SparkSession, folder: str, table: str, **options: str) -> D
 class StreamingJob(ABC):
     """Keeps tables under ``output_dir`` current, and resumes from the checkpoint kept there.
 
-    ``block`` is the span of event time per partition of the job's own tables. A busy site should
-    choose a day or an hour; it must stay the same for the life of ``output_dir``.
+    A batch writes only the keys it changes. ``block`` is the span of event time per partition of
+    the job's own tables, and so what a batch reads to recognize repeats. A busy site should choose
+    a day or an hour; it must stay the same for the life of ``output_dir``.
     """
 
     # The tables whose streams the job takes, in order, with the columns it uses of each.
@@ -74,8 +75,8 @@ class StreamingJob(ABC):
         """Process whatever has arrived since the last run, then stop."""
         self.start(*streams).awaitTermination()
 
-    def table(self, name: str, partition_by: str | None = BLOCK) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output_dir}/{name}", partition_by)
+    def table(self, name: str, partition_by: str | None = BLOCK, **options: Any) -> StoredTable:
+        return StoredTable(self.spark, f"{self.output_dir}/{name}", partition_by, **options)
 
     def block_of(self, time: ColumnOrName) -> Column:
         return time_block(time, self.block).alias(BLOCK)
@@ -91,13 +92,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def add_totals(table: StoredTable, increments: DataFrame, keys: Sequence[str], label: str) -> None:
-    """Add the other columns of ``increments`` to the stored totals by key, once per label."""
-    keys = [*keys, table.partition_by]
-    sums = [
-        F.sum(name).cast(kind).alias(name) for name, kind in increments.dtypes if name not in keys
-    ]
-    with cached(increments):
-        touched = table.partitions_of(increments)
-        merged = table.with_stored(increments, touched).groupBy(*keys).agg(*sums)
-        table.replace_partitions(merged, touched, label)
+def totals_by(*keys: str) -> Merge:
+    """The merge of a table of running totals: every other column is summed per key and block."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        figures = rows.drop(*keys, BLOCK).dtypes
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in figures]
+        return rows.groupBy(*keys, BLOCK).agg(*sums)
+
+    return add_up

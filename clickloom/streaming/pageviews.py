@@ -47,18 +47,20 @@ def rejection() -> Column:
 class PageviewLoader(StreamingJob):
     """Loads each file once into ``pageviews`` by day, without bad rows and redeliveries.
 
-    Bad rows go to ``quarantine`` with their reason. Of rows equal in all but ``load_date`` the
-    earliest loaded stays, and the others are tallied in ``repeats``. Rows are stored with a hash,
-    so finding the redeliveries of a day reads only narrow columns, and a day is rewritten only in
-    the rare case that an earlier copy arrives after a later one.
+    Each day is split by the day its sessions started, which is what the funnel selects by. Bad rows
+    go to ``quarantine`` with their reason, under day 0 if theirs is unreadable.
+
+    Of rows equal in all but ``load_date`` the earliest loaded stays, and the others are tallied in
+    ``repeats``. Rows are stored with a hash, so finding the redeliveries of a day reads only narrow
+    columns, and a day is rewritten only if an earlier copy arrives after a later one.
     """
 
     inputs = {"session_pageview": _COLUMNS}
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.loaded = self.table("pageviews", partition_by=DATE_KEY)
-        self.quarantine = self.table("quarantine", partition_by=None)
+        self.loaded = self.table("pageviews", DATE_KEY, split_by="session_start_date_key")
+        self.quarantine = self.table("quarantine", partition_by="day")
         self.repeats = self.table("repeats", partition_by=None)
 
     def load(self, folder: str, batch_bytes: int = 2**38) -> None:
@@ -69,7 +71,8 @@ class PageviewLoader(StreamingJob):
         return rows.withColumn("outcome", rejection())
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.quarantine.append(batch.where(F.col("outcome").isNotNull()), label)
+        rejected = batch.where(F.col("outcome").isNotNull())
+        self.quarantine.append(rejected.withColumn("day", F.zeroifnull(DATE_KEY)), label)
         with cached(self._deliveries(batch.where(F.isnull("outcome")))) as deliveries:
             is_new = F.isnull("stored_load_date")
             extra_copies = deliveries.withColumns(

@@ -17,7 +17,9 @@ from clickloom.functions.money import UNPRICED, price_class
 from clickloom.operators.pricing import lowest_daily_prices
 from clickloom.operators.slots import DATE, SLOT, shown_products
 from clickloom.settings import FIRST_PAGE, Grid
-from clickloom.streaming.job import BLOCK, StreamingJob, add_totals, cached
+from clickloom.streaming.job import BLOCK, StreamingJob, cached, totals_by
+
+_per_row_and_class = totals_by(DATE, "row_id", "price_type")
 
 
 class SearchVolume(StreamingJob):
@@ -38,7 +40,7 @@ class SearchVolume(StreamingJob):
         super().__init__(spark, output_dir, block)
         self.length = length
         self.slide = slide
-        self.windows = self.table("search_windows")
+        self.windows = self.table("search_windows", merge=totals_by("window_start", "search_term"))
         self.counted = self.table("counted_searches")
 
     def prepare(self, pageviews: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ class SearchVolume(StreamingJob):
                 .select("window_start", "search_term", "searches", self.block_of("window_start"))
             )
             # Searches are marked as counted last, so a retry still finds them fresh.
-            add_totals(self.windows, counts, ["window_start", "search_term"], label)
+            self.windows.append(counts, label)
             self.counted.append(fresh, label)
 
     def result(self) -> DataFrame:
@@ -83,7 +85,7 @@ class PricedImpressions(StreamingJob):
         super().__init__(spark, output_dir, block=52 * WEEK)
         self.prices = prices
         self.grid = grid
-        self.impressions = self.table("priced_impressions")
+        self.impressions = self.table("priced_impressions", merge=_per_row_and_class)
 
     def prepare(self, pageviews: DataFrame) -> DataFrame:
         return pageviews.where(is_first_results_page("nav_search")).select(DATE, "product_list")
@@ -100,7 +102,7 @@ class PricedImpressions(StreamingJob):
                 F.col("count").alias("impressions"),
                 self.block_of(midnight(DATE)),
             )
-            add_totals(self.impressions, classed, [DATE, "row_id", "price_type"], label)
+            self.impressions.append(_per_row_and_class(classed), label)
 
     def result(self) -> DataFrame:
         return self.impressions.read().drop(BLOCK)

@@ -16,7 +16,7 @@ def test_refresh_resumes_after_a_failure(spark, messy_dir, tmp_path, monkeypatch
     output = str(tmp_path)
     reports = maintenance.report_tables(spark, output)
 
-    def fail(*_):
+    def fail(*_, **__):
         raise ConnectionError("cluster lost")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -36,13 +36,14 @@ def test_refresh_resumes_after_a_failure(spark, messy_dir, tmp_path, monkeypatch
 def test_session_batches_apply_in_any_order_and_again(spark, messy_dir, tmp_path):
     versions = Warehouse.in_folder(spark, messy_dir).sessions
     table = maintenance.session_table(spark, str(tmp_path))
+    table.max_folders = 2
     for remainder in (2, 0, 1, 2):
         batch = versions.where(F.dayofyear("load_datetime") % 3 == remainder)
-        maintenance.upsert_sessions(table, batch, keys_per_run=50, buckets=4)
-    assert_matches_sql(table.read().drop("bucket"), messy_dir, maintenance.SESSION_UPSERT_SQL)
+        maintenance.upsert_sessions(table, batch)
+    assert_matches_sql(table.read(), messy_dir, maintenance.SESSION_UPSERT_SQL)
 
 
-def test_revision_rewrites_one_bucket_and_may_erase_a_value(spark, table, tmp_path):
+def test_revision_rewrites_nothing_and_may_erase_a_value(spark, table, tmp_path):
     stored = maintenance.session_table(spark, str(tmp_path))
     first = [session(1, session_bot_flag=1), session(2**20)]
     revised = [session(1, session_bot_flag=None, load_datetime=at("23:30"))]

@@ -127,12 +127,13 @@ def test_catalog_table_follows_each_rebuild(spark, messy_dir, tmp_path, partitio
         assert rows_of(Warehouse.in_catalog(spark, "spark_catalog.shop").calendar) == rows_of(rows)
 
 
-def test_managed_table_is_not_dropped(spark, stored, days):
-    spark.range(2).write.saveAsTable("precious")
+@pytest.mark.parametrize("table, name", [("precious", "precious"), ("dear__a", "dear")])
+def test_managed_table_is_not_dropped(spark, stored, days, table, name):
+    spark.range(2).write.saveAsTable(table)
     stored.replace(days((1, "a")))
-    with pytest.raises(ValueError, match="not an external table"):
-        publish_table(stored, "precious")
-    assert spark.table("precious").count() == 2
+    with pytest.raises(ValueError, match=f"{table} exists and is not"):
+        publish_table(stored, name)
+    assert spark.table(table).count() == 2
 
 
 def test_cluster_must_name_a_shared_folder():
