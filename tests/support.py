@@ -3,6 +3,7 @@
 import math
 import os
 import tempfile
+import tomllib
 import uuid
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -11,8 +12,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickloom.sources.schemas import SCHEMAS
+from clickloom.streaming.backfill import feed_folder, feeds
+from clickloom.streaming.job import StreamingJob
+
+SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -74,6 +80,16 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deliver(job: StreamingJob, **tables: Iterable[Mapping]) -> list[tuple]:
+    """Drop one file per input into the job's feeds, let it catch up, and return its result."""
+    for name in job.inputs:
+        folder = Path(feed_folder(job, name))
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{uuid.uuid4()}.parquet")
+    job.catch_up(*feeds(job))
+    return rows_of(job.result())
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a DataFrame, or some of their columns, as sorted tuples."""
     table = (frame.select(*columns) if columns else frame).toArrow()
@@ -89,13 +105,26 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> int:
+def assert_shape(job: str, frame: DataFrame, rows: list[tuple]) -> None:
+    """Check a job's column types and the uniqueness of its key, where those are promised."""
+    shape = SHAPES.get(job, {})
+    if "columns" in shape:
+        promised = StructType.fromDDL(shape["columns"])
+        assert frame.dtypes == [(field.name, field.dataType.simpleString()) for field in promised]
+    if "key" in shape:
+        places = [frame.columns.index(name.strip()) for name in shape["key"].split(",")]
+        assert len({repr([row[place] for place in places]) for row in rows}) == len(rows)
+
+
+def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str, job: str = "") -> int:
     """Check the column names and the rows of a result against DuckDB's, and count the rows."""
     with connect(data_dir) as connection:
         expected = connection.execute(sql).fetchall()
         names = [column[0] for column in connection.description]
     assert frame.columns == names, f"got columns {frame.columns}, expected {names}"
-    assert_same_rows(rows_of(frame), expected)
+    rows = rows_of(frame)
+    assert_same_rows(rows, expected)
+    assert_shape(job, frame, rows)
     return len(expected)
 
 

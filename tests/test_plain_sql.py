@@ -1,16 +1,17 @@
-"""Every job against its plain SQL statement, on sample, messy and empty tables."""
+"""Every job against its plain SQL statement, on sample, odd, messy and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from clickloom.jobs import all_jobs, plain_sql
-from tests.support import assert_matches_sql, in_session, sample_dir
+from tests.support import assert_matches_sql, assert_shape, in_session, sample_dir
 
 JOBS = all_jobs()
 
 
-@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+@pytest.fixture(scope="module", params=["sample", "odd", "messy", "empty"])
 def dataset(request):
     return request.param
 
@@ -18,11 +19,13 @@ def dataset(request):
 @pytest.fixture(scope="module")
 def row_counts(request, spark, dataset):
     """Checks the selected jobs side by side, as none of them can keep the cores busy alone."""
-    is_sample = dataset == "sample"
-    folder = sample_dir("sf0.01") if is_sample else request.getfixturevalue(f"{dataset}_dir")
+    given = {"sample": "sf0.01", "odd": "odd"}.get(dataset)
+    folder = sample_dir(given) if given else request.getfixturevalue(f"{dataset}_dir")
+    if dataset == "odd" and not Path(folder).is_dir():
+        pytest.skip("there is no copy of the samples with nulls and repeated rows")
 
     def check(job):
-        return assert_matches_sql(job(spark, folder), folder, plain_sql(job))
+        return assert_matches_sql(job(spark, folder), folder, plain_sql(job), job.__name__)
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
@@ -41,4 +44,6 @@ def test_job_equals_its_sql(row_counts, dataset, name):
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not plain_sql(job)])
 def test_job_without_sql_survives_empty_tables(spark, empty_dir, name):
     fixed_rows = 5 if name == "rating_drivers" else 0
-    assert len(JOBS[name](spark, empty_dir).collect()) == fixed_rows
+    result = JOBS[name](spark, empty_dir)
+    assert len(rows := result.collect()) == fixed_rows
+    assert_shape(name, result, rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom import Warehouse
 from clickloom.functions.clock import HOUR, time_block
 from clickloom.operators import joins, sequences, visits
-from clickloom.plans import experiment, first_page, reviews
+from clickloom.plans import experiment, first_page, merchandise, reviews, traffic
 from clickloom.sources.schemas import SCHEMAS
 from clickloom.sources.scratch import materialize, shared_folder
 from clickloom.sources.tables import StoredTable
@@ -125,3 +125,20 @@ def test_reports_on_partitioned_tables_too_large_to_broadcast(
     report = job(spark, partitioned_dir)
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", executed_plan(report))
     assert_matches_sql(report, messy_dir, sql)
+
+
+def test_compared_days_reach_the_scan_of_the_search_log(spark, configure, messy_dir):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    plan = executed_plan(experiment.impacted_visitors(spark, messy_dir))
+    assert re.search(r"session_search\.parquet.*PushedFilters: \[.*In\(session_search_date", plan)
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (traffic.page_exit_rates, "session_pageview"),
+        (merchandise.margin_by_price_class, "checkout_lines"),
+    ],
+)
+def test_fact_table_is_not_read_again_after_its_narrow_copy(spark, messy_dir, job, table):
+    assert not any(table in file for file in job(spark, messy_dir).inputFiles())

@@ -2,9 +2,9 @@
 
 import json
 import os
+import re
 import uuid
 from datetime import date, timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,28 +12,20 @@ from pyspark.errors import StreamingQueryException
 
 from clickloom.functions.clock import DAY
 from clickloom.jobs import plain_sql
+from clickloom.operators import cohorts, funnel
 from clickloom.plans import streams
+from clickloom.settings import AVAILABILITY_TEST
 from clickloom.sources.tables import StoredTable
-from clickloom.streaming.backfill import feed_folder, feeds
+from clickloom.streaming.backfill import feed_folder
 from clickloom.streaming.commerce import ViewToCart
 from clickloom.streaming.hits import CohortTracker, HitIngest, VisitBuilder
 from clickloom.streaming.pageviews import PageviewLoader
-from tests.rows import TEST_DAY, at, cart_click, hit, pageview, product_view, results_page
-from tests.support import arrow_table, assert_matches_sql, rows_of
+from tests.rows import TEST_DAY, at, cart_click, hit, pageview, product_view, results_page, search
+from tests.support import arrow_table, assert_matches_sql, deliver, rows_of
 
 NEXT_DAY = TEST_DAY + DAY
 
 
-def deliver(job, **tables):
-    """Drop one file per input into the job's feeds, and let it catch up."""
-    for name in job.inputs:
-        folder = Path(feed_folder(job, name))
-        folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{uuid.uuid4()}.parquet")
-    job.catch_up(*feeds(job))
-    return rows_of(job.result())
-
-
 @pytest.fixture
 def crash_after(monkeypatch):
     """Makes the second batch fail once, just after it has written to the table of a given name."""
@@ -156,6 +148,21 @@ def test_loader_stores_values_unchanged_and_each_file_once(load, table):
     assert rows_of(loader.result(), "outcome", "row_count", "null_lists") == [("loaded", 4, 1)]
 
 
+def test_funnel_prunes_the_loaded_page_views_by_session_start(configure, load, table):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    page, earlier = results_page(at("10:00")), {"session_start_date_key": 20201005}
+    views = load(page, product_view(at("10:01")), product_view(at("10:02"), **earlier)).pageviews()
+    period = AVAILABILITY_TEST.period
+    searches = funnel.default_sort_searches(table("session_search", [search(page)]), period)
+    cohort = cohorts.arm_members(table("hit_data", [hit(at("09:00"))]), AVAILABILITY_TEST)
+    for step in (
+        funnel.exposed_searches(views, searches, cohort, period),
+        funnel.referred_views(views, table("session_customer", []), period),
+    ):
+        assert re.search(r"PartitionFilters: \[[^]]*session_start_date_key", executed_plan(step))
+        assert step.count() == 1
+
+
 def test_loader_quarantines_with_the_first_reason(load):
     # The cut-off line is corrupted on purpose, and made up like the other rows.
     cut_off = '{"session_key": 1, "page_na'
