@@ -13,14 +13,20 @@ from clickloom import plans, recipes
 Job = Callable[..., DataFrame]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a module that need nothing but ``spark`` and ``data_dir``."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_") and _is_job(member)
+    }
+
+
 def jobs_in(package: ModuleType) -> dict[str, Job]:
-    """The public functions of a package that need nothing but ``spark`` and ``data_dir``."""
     found = {}
     for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-        for name, member in vars(importlib.import_module(entry.name)).items():
-            defined_here = inspect.isfunction(member) and member.__module__ == entry.name
-            if defined_here and not name.startswith("_") and _is_job(member):
-                found[name] = member
+        found |= jobs_of(importlib.import_module(entry.name))
     return found
 
 
