@@ -52,7 +52,7 @@ def test_settings_reach_the_published_reports(spark, shop, tmp_path):
     totals = maintenance.publish_catalog_reports(spark, *arguments)
     assert rows_of(totals, "row_count") == [(1,)] * 75
     figures = dict(rows_of(totals, "column_name", "total"))
-    assert [figures[name] for name in ("visitor_key", "outlet_sku", "registration_count")] == [1] * 3
+    assert figures["visitor_key"] == figures["outlet_sku"] == figures["registration_count"] == 1
 
     dashboard = spark.newSession()
     for name in maintenance.report_tables(spark, str(tmp_path)):

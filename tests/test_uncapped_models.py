@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, rows_of
 
 def test_removal_effects_of_1500_templates_equal_solving_without_each(spark):
     draw, size = random.Random(1), 1500
-    paths = [([start, *draw.choices(range(size), k=3)], draw.random() < 0.3) for start in range(size)]
+    paths = [([n, *draw.choices(range(size), k=3)], draw.random() < 0.3) for n in range(size)]
     moves, buyers, flow = Counter(), Counter(), np.zeros((size + 1, size + 3))
     for steps, ordered in paths:
         for source, target in pairwise([None, *map(str, steps)]):
@@ -33,7 +33,8 @@ def test_removal_effects_of_1500_templates_equal_solving_without_each(spark):
 
     rows = [(*move, count, buyers[move]) for move, count in moves.items()]
     ddl = "source string, page_template string, moves long, buyer_moves long"
-    found = {row[0]: row[1:] for row in rows_of(markov.removal_effects(literal_rows(spark, rows, ddl)))}
+    effects = markov.removal_effects(literal_rows(spark, rows, ddl))
+    found = {row[0]: row[1:] for row in rows_of(effects)}
     assert len(found) == size
     for template in draw.sample(range(size), 8):
         expected = chance_without(-1), chance_without(template)
@@ -76,8 +77,8 @@ def test_recommendations_equal_scoring_every_product(table, depth):
 
 def test_every_text_of_a_review_counts(table):
     training = [
-        review(5 * key + 1, review_text=["awful", "lovely"][key % 2], product_recommended_flag=key % 2)
-        for key in range(60)
+        review(5 * key + 1, review_text=text, product_recommended_flag=key % 2)
+        for key, text in enumerate(["awful", "lovely"] * 30)
     ]
     texts = {0: ["zzz"], 5: ["zzz", "lovely"], 10: ["zzz", "awful"]}
     scored = [review(key, review_text=text) for key in texts for text in texts[key]]

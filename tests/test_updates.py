@@ -41,7 +41,9 @@ def traffic(keys):
     }
 
 
-@pytest.mark.parametrize("kind", [CohortTracker, VisitBuilder, SearchVolume, ViewToCart, ProductDemand])
+@pytest.mark.parametrize(
+    "kind", [CohortTracker, VisitBuilder, SearchVolume, ViewToCart, ProductDemand]
+)
 def test_a_small_batch_writes_few_rows(spark, tmp_path, kind):
     job = kind(spark, str(tmp_path))
     before, written = len(deliver(job, **traffic(range(500)))), stored_rows(tmp_path)
@@ -53,7 +55,7 @@ def test_revising_a_few_hashed_sessions_leaves_the_rest_alone(spark, table, tmp_
     def versions(count, clock):
         keys = F.explode(F.sequence(F.lit(1), F.lit(count)))
         row = table("session_customer", [session(load_datetime=at(clock))])
-        return row.withColumn("session_key", keys).withColumn("session_key", F.xxhash64("session_key"))
+        return row.withColumn("n", keys).withColumn("session_key", F.xxhash64("n")).drop("n")
 
     stored = maintenance.session_table(spark, str(tmp_path))
     stored.max_folders, stored.keep_versions = 3, 2

@@ -177,11 +177,11 @@ def price_class_exposure():
 
 
 def zero_result_terms():
-    tries = [(1, " CAFÉ\xa0 Mug", 0), (1, "café mug", 5), (2, "café\tmug", 0), (3, "café mug", None)]
+    tries = [(1, " CAFÉ\xa0 Mug", 0), (1, "café mug", 5), (2, "café\tmug", 0)]
     searches = [
         searched(clickstream_visit_page_num=page, user_search_term=term)
         | {"user_search_results_returned_count": results}
-        for page, term, results in [*tries, (4, " ", 0), (5, "cafe mug", 3)]
+        for page, term, results in [*tries, (3, "café mug", None), (4, " ", 0), (5, "cafe mug", 3)]
     ]
     return {"session_search": searches}, [("café mug", 3, 2, 1, 2 / 3)]
 
@@ -222,7 +222,8 @@ def fiscal_demand_summary():
 
 def page_exit_rates():
     views = [pageview(NOON, session_key=key) for key in (1, 1, 2)]
-    views += [pageview(NOON, None, 2, session_key=2), pageview(NOON, session_key=3, page_name="Home")]
+    views += [pageview(NOON, None, 2, session_key=2)]
+    views += [pageview(NOON, session_key=3, page_name="Home")]
     versions = [session(2, exit_page_key=page_key("home")), session(2, exit_page_key=5)]
     tables = {"session_pageview": views, "session_customer": versions}
     return tables, [(page_key("home"), "Home", 3, 1, 2, 1 / 3)]
@@ -268,8 +269,9 @@ def review_response_rate():
         dict(registrationid=key, coursesessionid=sku, seatstatusid=1, transaction_statusid=1)
         for key, sku in [(1, "s"), (1, "s"), (2, "t"), (3, "undated")]
     ]
+    dated = [course(sku, start_date_key=20200107) for sku in "stu"]
     return {
-        "course_sessions": [*(course(sku, start_date_key=20200107) for sku in "stu"), course("undated")],
+        "course_sessions": [*dated, course("undated")],
         "registrations": seats,
         "sku_review": [*map(review, (1, 1, 2, 3)), review(4, sku="u")],
         "fiscal_calendar": [calendar_day(WINTER_DAY)],
@@ -296,6 +298,14 @@ def late_arrival_profile():
     ]
 
 
+def search_term_conversion():
+    views = [results_page(NOON, session_key=key) for key in (1, 1, 2, 3, 4)]
+    views += [product_view(NOON, session_key=key) for key in (1, 2, 9)]
+    lines = [order_line(NOON), order_line(NOON, product="other", session_key=2)]
+    lines += [order_line(NOON, session_key=3)]
+    return {"session_pageview": views, "checkout_lines": lines}, [("tents", 4, 2, 1, 0.25)]
+
+
 def page_name_parts():
     parts = [("a:b:c:d", "a", "c"), ("home", "home", ""), (None, None, None)]
     return {"session_pageview": [pageview(NOON, name) for name, _, _ in parts]}, parts
@@ -338,7 +348,7 @@ def above_average_products():
 def hit_kinds():
     hits = [cart_click(NOON, hit_id=1), hit(NOON, link_click_name="x", hit_id=2)]
     hits += [hit(NOON, hit_id=3), hit(NOON, "", hit_id=4)]
-    return {"hit_data": hits}, list(enumerate(["cart click", "other click", "test beacon", None], 1))
+    return {"hit_data": hits}, enumerate(["cart click", "other click", "test beacon", None], 1)
 
 
 def checkout_attempt_numbers():
