@@ -1,7 +1,7 @@
 """Made-up text for the tests of the corpus operators."""
 
-import itertools
 import random
+from itertools import accumulate, product
 
 import pyarrow.parquet as pq
 
@@ -12,8 +12,8 @@ CLASHING_COLUMNS = """doc_key row label bucket bytes words size unit model rank
     epoch document host path keys key part entry digest shard block score count a.b""".split()
 
 _SYLLABLES = "ka lo mi ne su ra te vo di pu ñe zü".split()
-_WORDS = ["".join(parts) for size in (1, 2, 3) for parts in itertools.product(_SYLLABLES, repeat=size)]
-_ZIPF = list(itertools.accumulate(1 / (rank + 3) for rank in range(len(_WORDS))))
+_WORDS = ["".join(parts) for size in (1, 2, 3) for parts in product(_SYLLABLES, repeat=size)]
+_ZIPF = list(accumulate(1 / (rank + 3) for rank in range(len(_WORDS))))
 
 
 def words(seed: object, count: int) -> list[str]:

@@ -31,7 +31,8 @@ def cheapest_by_search(roles, costs):
     def align(turns, messages):
         if not messages:
             return math.inf if turns else 0
-        options = [align(turns, messages[:-1]) + (costs.insert if messages[-1] in "ua" else math.inf)]
+        inserting = costs.insert if messages[-1] in "ua" else math.inf
+        options = [align(turns, messages[:-1]) + inserting]
         if turns:
             before = min(align(turns - 1, messages[:-1]), align(turns - 1, messages) + costs.merge)
             options.append(before + taking(turns - 1, messages[-1]))
@@ -45,8 +46,8 @@ def cheapest_by_search(roles, costs):
 def test_the_repair_is_the_cheapest(costs):
     for roles in (roles for size in range(1, 5) for roles in product(ROLES, repeat=size)):
         path = cheapest_paths([choices_for(role, costs) for role in (*roles, END)], START)[END]
-        messages = [role for edit in path if not edit.merged for role in (*edit.inserted, edit.role)]
-        assert LEGAL.fullmatch("".join(role[0] for role in messages[:-1]))
+        opened = [role for edit in path if not edit.merged for role in (*edit.inserted, edit.role)]
+        assert LEGAL.fullmatch("".join(role[0] for role in opened[:-1]))
         assert sum(edit.cost for edit in path) == cheapest_by_search(roles, costs)
 
 

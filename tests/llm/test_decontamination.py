@@ -63,7 +63,8 @@ def test_answers_and_odd_rows(documents, frame):
     rows = [(1, f"{loose} so it is Forty-Two"), (2, f"{loose} so it is seven"), (3, None), (4, "")]
     rows += [(5, other), (5, other), (5, "clean"), (None, other), (6, "too short")]
     rows += [(7, f"{prose(7, 80_000)} {other}")]
-    items = [(1, item, "forty two"), *[(None, other, None)] * 2, (3, None, None), (4, "too short", "")]
+    items = [(1, item, "forty two"), *[(None, other, None)] * 2]
+    items += [(3, None, None), (4, "too short", "")]
     matches = find_contamination(documents(rows), frame(items, ITEMS), answer="solution")
     assert rows_of(matches, "doc_id", "item_id", "overlap", "has_answer") == [
         (None, None, 1.0, True),

@@ -53,7 +53,8 @@ def test_classes_equal_those_of_all_pairs(documents, tile_seats):
     texts += [f"{prose('template', 120)} {prose(-number, 25)}" for number in range(1, 30)]
     for link in range(15):
         texts.append(edited(texts[-1], f"chain {link}", 2))
-    texts += [None, "", "?!", "?!", "...", "Two words", "two, WORDS!", "two", "ka " * 500, "ka " * 450]
+    texts += [None, "", "?!", "?!", "...", "Two words", "two, WORDS!", "two"]
+    texts += ["ka " * 500, "ka " * 450]
     texts += [prose("long", 30_000), edited(prose("long", 30_000), 0, 100)]
     rows = list(enumerate(reversed(texts)))
     classes = near_duplicate_classes(documents(rows), Similarity(tile_seats=tile_seats))

@@ -7,18 +7,18 @@ import pyarrow as pa
 import pytest
 
 from clickloom.llm import jobs, quality
-from tests.llm.corpus import prose, sample_rows
+from tests.llm.corpus import prose
 from tests.support import assert_same_rows, rows_of, sample_dir
 
 LABELS = "doc_id long, quality int"
 
 
 def test_held_out_good_documents_stay_and_junk_goes(spark):
-    tables = (jobs.read_table(spark, sample_dir("sf0.01"), name) for name in ("documents", "labels"))
-    documents, labels = tables
+    folder = sample_dir("sf0.01")
+    documents, labels = (jobs.read_table(spark, folder, name) for name in ("documents", "labels"))
     sample = jobs.sample_like_labelled(documents, labels.where("doc_id % 3 != 0"))
     kept = dict(rows_of(sample, "doc_id", "kept"))
-    held_out = [row for row in sample_rows("sf0.01", "labels", "doc_id", "quality") if not row[0] % 3]
+    held_out = rows_of(labels.where("doc_id % 3 = 0"), "doc_id", "quality")
     assert np.mean([kept[doc_id] for doc_id, good in held_out if good]) >= 0.98
     assert np.mean([kept[doc_id] for doc_id, good in held_out if not good]) <= 0.1
 
@@ -42,7 +42,8 @@ def test_documents_are_drawn_in_proportion_to_their_weights(documents):
     # A text of one word has two n-grams, so it weighs 3 against the 1 of an empty text.
     model = quality.ImportanceModel(np.full((1, 8), math.log(3) / 2), None)
     table = documents((number, "word" * (number % 2)) for number in range(6000))
-    ranked = sorted(rows_of(quality.resample(table, model, 400), "rank", "sample_key", "kept", "doc_id"))
+    sample = quality.resample(table, model, size=400)
+    ranked = sorted(rows_of(sample, "rank", "sample_key", "kept", "doc_id"))
     ranks, keys, kept, ids = map(list, zip(*ranked))
     assert ranks == list(range(1, 6001)) and keys == sorted(keys, reverse=True)
     assert kept == [True] * 400 + [False] * 5600
@@ -53,7 +54,7 @@ def test_odd_rows(documents, frame):
     rows = [(number, prose(number, 200), "en") for number in range(40)]
     rows += [(0, prose(0, 200), "en"), (1, "| ka " * 900, "en"), (50, None, "en"), (51, "", None)]
     rows += [(52, prose(52, 50_000), "en"), (53, "sin etiquetas", "es"), (None, "ka", "en")]
-    labels = frame([*((number, 1) for number in range(2, 40)), (2, 1), (None, 1), (1, None)], LABELS)
+    labels = frame([(1, None), *((number, 1) for number in [*range(2, 40), 2, None])], LABELS)
     sample = jobs.sample_like_labelled(documents(rows), labels)
     weights = dict(rows_of(sample, "doc_id", "log_weight"))
     assert len(weights) == sample.count() == 45

@@ -34,10 +34,11 @@ def hard_rows(length):
     original = prose("original", 400)
     texts = [original, *(edited(original, seed, seed) for seed in range(1, 12))]
     # Shared stretches of every length around the limit, and one that only two texts joined have.
-    texts += [f"{prose(size, 30)}<{passage[:size]}>{size}" for size in range(length - 4, length + 3)]
+    texts += [f"{prose(n, 30)}<{passage[:n]}>{n}" for n in range(length - 4, length + 3)]
     whole = prose("split", 200)[:length]
     texts += [whole, whole[: length // 2], whole[length // 2 :]]
-    texts += ["a" * length, "b" * (length + 1), "c" * 70_000, "ñé " * 500, "dé" * 300 + "!" + "dé" * 9]
+    texts += ["a" * length, "b" * (length + 1), "c" * 70_000]
+    texts += ["ñé " * 500, "dé" * 300 + "!" + "dé" * 9]
     texts += [f"{prose(1, 80)} {prose(2, 15_000)} {prose(1, 80)}", None, "", "short", "short"]
     twice = prose("twice", 90)
     return [*enumerate(texts), (0, prose("other", 90)), (99, twice), (99, twice), (None, original)]

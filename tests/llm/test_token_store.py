@@ -56,13 +56,13 @@ def test_the_job_reads_back_every_id_in_order(spark):
 
 
 def test_odd_rows_and_ids_beyond_16_bits(spark, documents, tmp_path):
-    rows = [(9, prose(9, 60_000)), (3, None), (2, ""), (5, "twice"), (5, "twice"), (5, "b"), (None, "c")]
+    rows = [(9, prose(9, 60_000)), (3, None), (2, ""), *[(5, "twice")] * 2, (5, "b"), (None, "c")]
     store = TokenStore(spark, str(tmp_path / "a store"))
     store.write(documents(rows), tokenizer_file(), end_id=70_000)
     read = sorted(rows_of(store.read(), "start", "n_tokens", "doc_id", "ids"))
     starts, counts, doc_ids, ids = zip(*read)
     assert doc_ids == (None, 2, 3, 5, 5, 5, 9) and starts == (0, *np.cumsum(counts)[:-1])
-    expected = [(doc_id, np.array([*plain_ids(text), 70_000], "<u4").tobytes()) for doc_id, text in rows]
+    expected = [(key, np.array([*plain_ids(text), 70_000], "<u4").tobytes()) for key, text in rows]
     assert_same_rows(zip(doc_ids, ids), expected)
 
 
