@@ -6,9 +6,12 @@ operators' docstrings say what becomes of nulls, empty texts and repeated rows;
 passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom import build_session
 from clickloom.llm.decontamination import find_contamination
 from clickloom.llm.frames import checkpoint, without_ids
 from clickloom.llm.jobs import read_table, sample_like_labelled, store_and_audit
@@ -38,9 +41,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs).select("document.*")
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Store each row's token ids, and return their place, count and checksum as read back."""
-    return store_and_audit(docs)
+    return store_and_audit(docs, store_dir)
 
 
 STAGES = [
@@ -52,11 +57,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    The token store goes to ``store_dir``. Without one it lasts as long as the application.
+    """
     docs = raw = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        previous, docs = docs, checkpoint(stage(spark, docs, sf_dir))
+        options = {"store_dir": store_dir} if stage is encode else {}
+        previous, docs = docs, checkpoint(stage(spark, docs, sf_dir, **options))
         if previous is not raw:
             release(previous)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of documents, labels and benchmark")
+    parser.add_argument("store_dir", help="new folder for the token store")
+    arguments = parser.parse_args()
+    stored = run(build_session(), arguments.data_dir, arguments.store_dir)
+    stored.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
