@@ -86,20 +86,21 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _labelled_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id``, ``doc_key`` and a ``label`` that is the same within a class."""
     content = F.unhex(F.md5(text_of())).alias("content")
-    texts = documents.select(F.col("doc_id").cast("long"), document_key(), content, text_of())
-    signed = checkpoint(map_batches(texts, _sign, _SIGNED, similarity))
+    keyed = documents.select(F.col("doc_id").cast("long"), document_key(), content, text_of())
+    signed = checkpoint(map_batches(keyed, _sign, _SIGNED, similarity))
     members = checkpoint(_bucket_members(signed, similarity.tile_seats))
+    texts = checkpoint(with_texts(members.select("doc_key").distinct(), documents, text_of()))
 
-    labels = _link(_tiles_within(members), documents, similarity)
+    labels = _link(_tiles_within(members), texts, similarity)
     rows = _relabel(signed.select("doc_id", "doc_key", F.col("content").alias("label")), labels)
     unsettled = checkpoint(_in_mixed_buckets(_relabel(members.where(F.col("blocks") > 1), labels)))
     if not unsettled.isEmpty():
-        hopeful = checkpoint(_hopeful(unsettled, documents, similarity))
+        hopeful = checkpoint(_hopeful(unsettled, texts, similarity))
         if not hopeful.isEmpty():
             tiles = _tiles_across(hopeful, similarity.tile_seats)
-            rows = _relabel(rows, _link(tiles, documents, similarity))
+            rows = _relabel(rows, _link(tiles, texts, similarity))
     rows = checkpoint(rows)
-    release(signed, members, unsettled)
+    release(signed, members, texts, unsettled)
     return rows
 
 
@@ -137,12 +138,12 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     return skew_join(members, mixed.where("mixed"), ["bucket"], "left_semi")
 
 
-def _hopeful(members: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
+def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that may yet be linked, judging by their weight that no other class has.
 
     This is what keeps many pages of one template from being compared in all pairs.
     """
-    texts = with_texts(members.select("doc_key", "label").distinct(), documents, text_of())
+    texts = texts.join(members.select("doc_key", "label").distinct(), "doc_key")
     ddl = "doc_key binary, label binary, shingle long, weight double"
     shingles = checkpoint(map_batches(texts, _list_shingles, ddl, similarity.shingle_words))
     mark = F.xxhash64("label")
@@ -180,13 +181,13 @@ def _tiles_across(members: DataFrame, tile_seats: int) -> DataFrame:
     )
 
 
-def _link(tiles: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
+def _link(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the texts of each tile, and give the linked labels (``node``) a ``component``."""
     wanted = tiles.groupBy("doc_key").agg(
         F.min("label").alias("label"), F.collect_set("tile").alias("tiles")
     )
     seated = (
-        with_texts(wanted, documents, text_of())
+        texts.join(wanted, "doc_key")
         .select(F.explode("tiles").alias("tile"), "label", "text")
         .repartition("tile")
         .sortWithinPartitions("tile")
