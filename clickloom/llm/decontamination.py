@@ -23,6 +23,7 @@ from clickloom.llm.arrays import Batches, slices, unpack
 from clickloom.llm.frames import Columns, checkpoint, map_batches, text_of
 from clickloom.llm.latent import BATCH_BYTES, LatentSpace, Passages, fit_latent_space, word_ids
 from clickloom.operators.joins import union_all
+from clickloom.sources.literals import literal_rows
 from clickloom.sources.scratch import release
 
 _MATCHES = "doc_id long, item_id long, overlap double, has_answer boolean, cosine double"
@@ -35,13 +36,15 @@ _QUERIES_AT_ONCE = 1024
 class Evidence:
     """What it takes to find an item in a document.
 
-    A candidate passage has ``min_cosine`` with one of the item's. The overlap is the share of the
-    item's words that occur in order in a stretch of at most twice its length around that passage.
-    It must reach ``min_overlap``, or ``min_overlap_with_answer`` if the answer stands nearby word
-    for word. Items of fewer than ``min_words`` cannot be told from chance and are ignored.
+    A candidate passage has ``min_cosine`` with one of the item's, and ``min_coverage`` of that
+    one's term weight. The overlap is the share of the item's words that occur in order in a stretch
+    of at most twice its length around the candidate. It must reach ``min_overlap``, or
+    ``min_overlap_with_answer`` if the answer stands nearby word for word. Items of fewer than
+    ``min_words`` cannot be told from chance and are ignored.
     """
 
     min_cosine: float = 0.38
+    min_coverage: float = 0.2
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
     min_words: int = 8
@@ -69,7 +72,7 @@ def find_contamination(
     corpus = checkpoint(map_batches(texts, _hash_documents, "doc_id long, words binary"))
     context = documents.sparkSession.sparkContext
     space = context.broadcast(fit_latent_space(corpus, power_iterations=power_iterations))
-    found = []
+    found = [literal_rows(documents.sparkSession, [], _MATCHES)]
     for items in _item_blocks(benchmark, answer, evidence.min_words, block_words):
         queries = context.broadcast(_Queries.embed(items, space.value))
         found.append(checkpoint(map_batches(corpus, _search, _MATCHES, space, queries, evidence)))
@@ -95,17 +98,18 @@ def longest_common_subsequence(first: list[int], second: list[int]) -> int:
 
 @dataclass(frozen=True)
 class _Queries:
-    """A block of items, and a unit vector for each of their passages with the item it is from."""
+    """A block of items, and for each of their passages the vector, the terms and the item."""
 
     items: pa.RecordBatch
     vectors: np.ndarray
+    terms: np.ndarray
     owners: np.ndarray
 
     @classmethod
     def embed(cls, items: pa.RecordBatch, space: LatentSpace) -> "_Queries":
-        cut = list(Passages.cut(items["words"], space.passage_words))
-        vectors = np.vstack([space.basis[:0], *(_unit(space.project(some)) for some in cut)])
-        return cls(items, vectors, np.hstack([np.arange(0), *(some.texts for some in cut)]))
+        cut = Passages.cut(items["words"], space.passage_words)
+        parts = [(space.embed(some), some.whole(some.halves), some.texts) for some in cut]
+        return cls(items, *map(np.concatenate, zip(*parts)))
 
 
 def _item_blocks(
@@ -115,12 +119,11 @@ def _item_blocks(
     items = benchmark.select(F.col("item_id").cast("long"), text_of(), answers)
     items = map_batches(items, _hash_items, "item_id long, words binary, answer binary")
     items = checkpoint(items.where(F.length("words") >= 4 * min_words).distinct())
-    size = items.select(F.sum(F.length("words") + F.length("answer"))).first()[0] or 1
+    size = items.select(F.sum(F.length("words") + F.length("answer"))).first()[0] or 0
     blocks = math.ceil(size / 4 / block_words)
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("item_id", "words"), blocks) == block).toArrow()
-        columns = [column.combine_chunks() for column in table.columns]
-        yield pa.record_batch(columns, table.column_names)
+        yield from filter(len, table.combine_chunks().to_batches())
     release(items)
 
 
@@ -135,10 +138,6 @@ def _hash_items(batches: Batches) -> Iterator[Columns]:
         yield {"item_id": batch["item_id"], "words": words, "answer": answer}
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors)).clip(1e-12)[:, None]
-
-
 def _search(
     batches: Batches, space: Broadcast, queries: Broadcast, evidence: Evidence
 ) -> Iterator[Columns]:
@@ -173,13 +172,14 @@ def _nearby(
 ) -> Iterator[tuple[int, int, int, float]]:
     """The text, first word, item and cosine of each passage that is close to one of an item's."""
     for passages in Passages.cut(batch["words"], space.passage_words):
-        vectors = _unit(space.project(passages))
+        vectors, terms = space.embed(passages), passages.whole(passages.halves)
         for at in range(0, len(queries.vectors), _QUERIES_AT_ONCE):
             cosines = vectors @ queries.vectors[at : at + _QUERIES_AT_ONCE].T
             close = np.flatnonzero(cosines >= evidence.min_cosine)
             ours, theirs = np.divmod(close, cosines.shape[1])
+            real = space.coverage(queries.terms[at + theirs], terms[ours]) >= evidence.min_coverage
             where = passages.texts[ours], passages.starts[ours], queries.owners[at + theirs]
-            yield from zip(*(part.tolist() for part in (*where, cosines.flat[close])))
+            yield from zip(*(part[real].tolist() for part in (*where, cosines.take(close))))
 
 
 def _check(

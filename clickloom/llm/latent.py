@@ -33,6 +33,8 @@ BATCH_BYTES = 1 << 20
 _TERMS = 1 << 18
 _COLUMNS = 1 << 12
 _OVERSAMPLING = 16
+# Directions weaker than this share of the strongest are not scaled up any further.
+_WEAKEST_DIRECTION = 0.02
 # Half-passages handled at once. Their gathered vectors should fit a processor's cache.
 _HALVES_AT_ONCE = 64
 _PASSAGES_AT_ONCE = 2048
@@ -48,7 +50,8 @@ def word_ids(texts: pa.Array) -> pa.Array:
 class Passages:
     """Some passages: each is the rows ``first`` and ``first + 1`` of ``halves``, padded with 0.
 
-    ``halves`` holds terms. ``texts`` and ``starts`` say in which text and word a passage begins.
+    ``halves`` holds terms, each once, so that no stutter can drown the rest of a passage. ``texts``
+    and ``starts`` say in which text and at which of its words a passage begins.
     """
 
     halves: np.ndarray
@@ -63,8 +66,10 @@ class Passages:
         half, sizes = length // 2, np.diff(offsets)
         counts = np.maximum(-(-sizes // half), 2)
         rows = offsets_of(counts)
-        halves = np.zeros((rows[-1], half), np.int64)
+        halves = np.zeros((rows[-1], half), np.int32)
         halves.reshape(-1)[ranges(rows[:-1] * half, sizes)] = ids & (_TERMS - 1)
+        halves.sort(axis=1)
+        halves[:, 1:][halves[:, 1:] == halves[:, :-1]] = 0
         first, texts = ranges(rows[:-1], counts - 1), owners_of(counts - 1)
         starts = (first - rows[texts]) * half
         for at in range(0, len(first), _PASSAGES_AT_ONCE):
@@ -88,7 +93,7 @@ class LatentSpace:
 
     def entries(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """The column and the value that each word of the halves adds to its row of the matrix."""
-        return passages.halves & (_COLUMNS - 1), self.weights[passages.halves]
+        return passages.halves & (_COLUMNS - 1), self.weights.take(passages.halves)
 
     def project(self, passages: Passages) -> np.ndarray:
         """The passages' rows of the matrix times the basis."""
@@ -99,6 +104,24 @@ class LatentSpace:
             np.matmul(values[some, None], self.basis.take(columns[some], axis=0), out=sums[some])
         return (sums[:-1, 0] + sums[1:, 0])[passages.first]
 
+    def embed(self, passages: Passages) -> np.ndarray:
+        """Unit vectors in which all latent directions count alike.
+
+        Unscaled, the strongest ones, such as the language, would make any two passages look close.
+        """
+        floor = max(self.singular_values[0] * _WEAKEST_DIRECTION, 1)
+        vectors = self.project(passages) / self.singular_values.clip(floor).astype(np.float32)
+        vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors)).clip(1e-20)[:, None]
+        return vectors
+
+    def coverage(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """For pairs of rows of terms, the share of our squared weight on terms that they have."""
+        shared = np.zeros(ours.shape, bool)
+        for terms in theirs.T:
+            shared |= ours == terms[:, None]
+        squares = self.weights.take(ours) ** 2
+        return np.einsum("ij,ij->i", squares, shared) / squares.sum(axis=1)
+
 
 def fit_latent_space(
     corpus: DataFrame, rank: int = 128, passage_words: int = 24, power_iterations: int = 0
@@ -121,7 +144,7 @@ def fit_latent_space(
 
     counts = sum_vectors(corpus, _count_passages, (_TERMS + 1,), passage_words)
     signs = np.random.default_rng(0).choice([-1, 1], _TERMS)
-    weights = signs * (1 + np.log((1 + counts[-1]) / (1 + counts[:-1])))
+    weights = signs * np.log1p((1 + counts[-1]) / (1 + counts[:-1]))
     weights[0] = 0
     space = LatentSpace(passage_words, weights.astype(np.float32), np.empty((_COLUMNS, 0)))
 
@@ -145,7 +168,7 @@ def _passages(batches: Batches, length: int) -> Iterator[tuple[pa.RecordBatch, P
 def _count_passages(counts: np.ndarray, batches: Batches, length: int) -> None:
     """The passages that hold each term, followed by the number of all passages."""
     for _, passages in _passages(batches, length):
-        terms = np.sort(passages.whole(passages.halves.astype(np.int32)), axis=1)
+        terms = np.sort(passages.whole(passages.halves), axis=1)
         np.add.at(counts, terms[np.diff(terms, axis=1, prepend=np.int32(0)) != 0], 1.0)
         counts[-1] += len(terms)
 
