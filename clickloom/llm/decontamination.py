@@ -9,7 +9,6 @@ corpus is never shuffled.
 """
 
 import math
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,9 +37,9 @@ class Evidence:
 
     A candidate passage has ``min_cosine`` with one of the item's, and ``min_coverage`` of that
     one's term weight. The overlap is the share of the item's words that occur in order in a stretch
-    of at most twice its length around the candidate. It must reach ``min_overlap``, or
-    ``min_overlap_with_answer`` if the answer stands nearby word for word. Items of fewer than
-    ``min_words`` cannot be told from chance and are ignored.
+    of twice its length that meets the candidate; stretches start every half of its length. The
+    overlap must reach ``min_overlap``, or ``min_overlap_with_answer`` if the answer starts in the
+    stretch too. Items of fewer than ``min_words`` cannot be told from chance and are ignored.
     """
 
     min_cosine: float = 0.38
@@ -90,8 +89,8 @@ def longest_common_subsequence(first: list[int], second: list[int]) -> int:
     for place, word in enumerate(first):
         places[word] = places.get(word, 0) | 1 << place
     row = full = (1 << len(first)) - 1
-    for word in second:
-        matched = row & places.get(word, 0)
+    for where in filter(None, map(places.get, second)):
+        matched = row & where
         row = ((row + matched) | (row - matched)) & full
     return len(first) - row.bit_count()
 
@@ -141,16 +140,19 @@ def _hash_items(batches: Batches) -> Iterator[Columns]:
 def _search(
     batches: Batches, space: Broadcast, queries: Broadcast, evidence: Evidence
 ) -> Iterator[Columns]:
-    items = queries.value.items
+    items, passage_words = queries.value.items, space.value.passage_words
     questions, answers = _word_lists(items["words"]), _word_lists(items["answer"])
     for batch in slices(batches, "words", BATCH_BYTES):
         words, offsets = unpack(batch["words"], "<u4")
-        found = []
+        stretches: dict[tuple[int, int, int], float] = {}
         for text, start, item, cosine in _nearby(batch, space.value, queries.value, evidence):
-            reach = 2 * len(questions[item]) + len(answers[item])
-            end = start + space.value.passage_words + reach
-            around = words[offsets[text] : offsets[text + 1]][max(start - reach, 0) : end]
-            if verdict := _check(around.tolist(), questions[item], answers[item], evidence):
+            step, earliest = max(len(questions[item]) // 2, 1), start - len(questions[item])
+            for first in range(max(earliest, 0) // step * step, start + passage_words, step):
+                stretches[text, item, first] = max(stretches.get((text, item, first), 0), cosine)
+        found = []
+        for (text, item, first), cosine in stretches.items():
+            onward = words[offsets[text] + first : offsets[text + 1]]
+            if verdict := _check(onward, questions[item], answers[item], evidence):
                 found.append((text, item, *verdict, cosine))
         if found:
             texts, matched, overlaps, answered, cosines = map(list, zip(*found))
@@ -183,24 +185,13 @@ def _nearby(
 
 
 def _check(
-    text: list[int], question: list[int], answer: list[int], evidence: Evidence
+    words: np.ndarray, question: list[int], answer: list[int], evidence: Evidence
 ) -> tuple[float, bool] | None:
-    """The overlap and whether the answer is there, if that is evidence enough."""
-    vocabulary, least = set(question), evidence.min_overlap_with_answer * len(question)
-    shared = [word for word in text if word in vocabulary]
-    if len(shared) < least or (bound := longest_common_subsequence(question, shared)) < least:
-        return None
-    places = [place for place, word in enumerate(text) if word in vocabulary]
-    longest = previous_end = 0
-    for first, place in enumerate(places):
-        end = bisect_left(places, place + 2 * len(question))
-        if longest < bound and end > previous_end and end - first > longest:
-            longest = max(longest, longest_common_subsequence(question, shared[first:end]))
-        previous_end = end
-
-    answer = answer or question[-_CLOSING_WORDS:]
+    """The overlap of the stretch that ``words`` start with and whether it answers, if enough."""
+    answer, length = answer or question[-_CLOSING_WORDS:], 2 * len(question)
+    text = words[: length + len(answer) - 1].tolist()
+    overlap = longest_common_subsequence(question, text[:length]) / len(question)
     starts = (place for place, word in enumerate(text) if word == answer[0])
     answered = any(text[start : start + len(answer)] == answer for start in starts)
     needed = evidence.min_overlap_with_answer if answered else evidence.min_overlap
-    overlap = longest / len(question)
     return (overlap, answered) if overlap >= needed else None

@@ -74,6 +74,13 @@ def test_answers_and_odd_rows(documents, frame):
     ]
 
 
+def test_a_very_long_item_is_checked_as_a_whole(documents, frame):
+    item = prose("essay", 6000)
+    rows = [(1, f"{prose(1, 777)} {item}"), (2, item[: len(item) // 4]), (3, prose(3, 20_000))]
+    matches = find_contamination(documents(rows), frame([(1, item, None)], ITEMS))
+    assert rows_of(matches, "doc_id", "overlap") == [(1, 1.0)]
+
+
 def test_an_empty_benchmark_matches_nothing(documents, frame):
     assert find_contamination(documents([(1, prose(1, 50))]), frame([], ITEMS)).isEmpty()
 
