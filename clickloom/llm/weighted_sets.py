@@ -12,6 +12,7 @@ from clickloom.llm.words import hash_words
 SLACK = 1e-9
 
 _ELEMENT_BITS = 48
+_ELEMENTS_AT_ONCE = 1 << 15
 # The Poisson distribution of mean 1, by the 16 top bits of a hash.
 _POISSON = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)]),
@@ -75,11 +76,12 @@ def dart_signatures(sets: WeightedSets, size: int) -> np.ndarray:
     unfinished, darts = totals > 0, size * (math.log(size) + 2)
     while unfinished.any():
         horizons = darts / np.where(unfinished, totals, 1)
-        chosen = np.flatnonzero(unfinished[owners])
-        hit, ranks, labels = _throw_darts(
-            sets.elements[chosen], sets.weights[chosen], horizons[owners[chosen]]
-        )
-        np.minimum.at(earliest.reshape(-1), (owners[chosen] * size)[hit] + labels % size, ranks)
+        pending = np.flatnonzero(unfinished[owners])
+        for some in np.split(pending, range(_ELEMENTS_AT_ONCE, len(pending), _ELEMENTS_AT_ONCE)):
+            hit, ranks, labels = _throw_darts(
+                sets.elements[some], sets.weights[some], horizons[owners[some]]
+            )
+            np.minimum.at(earliest.reshape(-1), (owners[some] * size)[hit] + labels % size, ranks)
         unfinished &= (earliest > horizons[:, None]).any(axis=1)
         darts *= 2
     return earliest
