@@ -9,7 +9,6 @@ Only the token counts are shuffled. The result is a plan with one row per source
 document's copies follow by hashing its id.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +21,8 @@ from clickloom.operators.joins import skew_join
 from clickloom.sources.scratch import release
 
 _BISECTIONS = 50
+# For sources of similar size, this much flattening is an exponent of one half.
+_USUAL_FLATTENING = 0.75
 
 
 @dataclass(frozen=True)
@@ -29,18 +30,19 @@ class Mixture:
     """The goal of a mix.
 
     The exponent is the largest whose weights have ``target_entropy``, as a share of the entropy of
-    equal weights. It is raised again as far as needed for no source to be read more than
-    ``max_epochs`` times. The budget is ``budget_tokens``, by default as many as the input has, and
-    never more than ``max_epochs`` times that.
+    equal weights; by default, three quarters of the way there from the natural mixture. It is
+    raised again as far as needed for no source to be read more than ``max_epochs`` times. The
+    budget is ``budget_tokens``, by default as many as the input has, and never more than
+    ``max_epochs`` times that.
     """
 
-    target_entropy: float = 0.95
+    target_entropy: float | None = None
     max_epochs: float = 2.0
     budget_tokens: int | None = None
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 <= self.target_entropy <= 1:
+        if not 0 <= (self.target_entropy or 0) <= 1:
             raise ValueError("target_entropy must be between 0 and 1")
         if self.max_epochs <= 0 or (self.budget_tokens or 0) < 0:
             raise ValueError("max_epochs must be positive and budget_tokens not negative")
@@ -92,9 +94,16 @@ def solve_exponent(
     def weights(exponent: float) -> np.ndarray:
         return sizes**exponent / (sources @ sizes**exponent)
 
+    def entropy(exponent: float) -> float:
+        return -sources @ (weights(exponent) * np.log(weights(exponent)))
+
+    if mixture.target_entropy is None:
+        target = entropy(1) + _USUAL_FLATTENING * (entropy(0) - entropy(1))
+    else:
+        target = mixture.target_entropy * entropy(0)
+
     def too_uneven(exponent: float) -> bool:
-        entropy = -sources @ (weights(exponent) * np.log(weights(exponent)))
-        return entropy < mixture.target_entropy * math.log(sources.sum()) - 1e-12
+        return entropy(exponent) < target - 1e-12
 
     def within_limit(exponent: float) -> bool:
         return (budget * weights(exponent) / sizes).max() <= mixture.max_epochs

@@ -22,6 +22,11 @@ def test_the_exponent_meets_the_target_entropy():
     assert -weights @ np.log(weights) == pytest.approx(0.9 * math.log(3))
 
 
+def test_the_usual_target_takes_the_square_root_of_similar_shares():
+    exponent = solve_exponent(np.array([99.0, 100.0, 101.0]), ONE_EACH, 300, Mixture())
+    assert exponent == pytest.approx(0.5, abs=0.001)
+
+
 def test_the_repetition_limit_overrules_the_entropy():
     weights = weights_at(solve_exponent(SIZES, ONE_EACH, 10_000, Mixture(0.9, max_epochs=3)))
     assert (10_000 * weights / SIZES).max() == pytest.approx(3)
@@ -65,3 +70,7 @@ def test_given_token_counts_and_a_budget_beyond_the_limit(documents):
     table = documents([(1, "", "en", "a"), (2, "", "en", "b")])
     reads = mix_sources(table, Mixture(budget_tokens=10**9, max_epochs=3), F.col("doc_id") * 100)
     assert rows_of(reads, "document.doc_id", "epoch") == [(n, e) for n in (1, 2) for e in range(3)]
+
+
+def test_no_documents(documents):
+    assert mix_sources(documents([])).isEmpty()
