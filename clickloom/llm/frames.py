@@ -15,8 +15,9 @@ from clickloom.shipping import ship_package
 from clickloom.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Vectors are summed in stripes of this many numbers, each stripe by a task of its own.
+# Vectors are summed in stripes of this many numbers, first for each so many partitions.
 _STRIPE = 1 << 13
+_FAN_IN = 1024
 
 Columns = Mapping[str, object]
 
@@ -83,13 +84,16 @@ def sum_vectors(
 ) -> np.ndarray:
     """The sum over all partitions of what ``add(total, batches, *arguments)`` adds to ``total``.
 
-    Partial sums are shuffled and added in stripes, so one array of ``shape`` is all that is ever
-    collected, however many partitions there are.
+    Partial sums are added in stripes and in two steps, so one array of ``shape`` is all that is
+    ever collected, however many partitions there are.
     """
     ddl = "stripe int, numbers binary"
-    partial = map_batches(rows, _partial_stripes, ddl, add, shape, arguments)
+    sums = map_batches(rows, _partial_stripes, ddl, add, shape, arguments)
+    sums = sums.withColumn("lane", F.floor(F.spark_partition_id() / _FAN_IN))
+    for keys in (["stripe", "lane"], ["stripe"]):
+        sums = map_batches(sums.repartition(*keys), _add_stripes, ddl)
     total = np.zeros(shape)
-    for stripe, numbers in map_batches(partial.repartition("stripe"), _add_stripes, ddl).collect():
+    for stripe, numbers in sums.collect():
         total.reshape(-1)[stripe * _STRIPE : (stripe + 1) * _STRIPE] = np.frombuffer(numbers)
     return total
 
