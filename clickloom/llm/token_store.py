@@ -62,8 +62,10 @@ class TokenStore:
         """Encode every whole ``text``, append ``end_id`` and store the ids under its ``doc_id``.
 
         The dictionary is trained on at most ``sample_documents`` documents, which affects only the
-        size of the files. A null or empty text is stored as the end id alone. Repeated rows are
-        stored as often as they occur; rows that share an id are ordered by text, and null ids come
+        size of the files. A special token that is spelt out in a text gets its id.
+
+        A null or empty text is stored as the end id alone. Repeated rows are stored as often as
+        they occur; rows that share an id are ordered by a hash of their text, and null ids come
         first. Other columns are ignored, and an empty table makes an empty store. The folder must
         not hold a store already.
         """

@@ -74,3 +74,12 @@ def test_exactly_one_row_of_each_class_stays(documents):
     assert kept.columns == table.columns
     expected = [rows[1], (8, second), (8, "another text"), (None, third), (10, None)]
     assert_same_rows(rows_of(kept, "doc_id", "text"), expected)
+
+
+def test_null_and_repeated_ids_each_get_a_row(documents):
+    table = documents([(None, "alone"), (None, "copied"), (3, "copied"), (3, "copied")])
+    assert rows_of(near_duplicate_classes(table)) == [(None, None), (None, 3), (3, 3), (3, 3)]
+
+
+def test_no_documents(documents):
+    assert near_duplicate_classes(documents([])).isEmpty()

@@ -1,4 +1,4 @@
-"""The corpus pipeline, stage by stage, on documents with planted faults."""
+"""The corpus pipeline, stage by stage, on made-up documents with junk, copies and a leak."""
 
 from collections import Counter
 

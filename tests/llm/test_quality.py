@@ -1,4 +1,7 @@
-"""Importance resampling: held-out accuracy, the weights themselves and the law of the sample."""
+"""Importance resampling: held-out accuracy, the weights themselves and the law of the sample.
+
+The junk texts here are made up for the tests.
+"""
 
 import math
 
@@ -66,3 +69,9 @@ def test_the_target_is_bounded(documents, frame):
     table = documents((number, "text") for number in range(2000))
     labels = frame([(number, 1) for number in range(2000)], LABELS)
     assert 90 <= quality.labelled_target(table, labels, max_documents=100).count() <= 100
+
+
+def test_no_documents_or_no_labels(documents, frame):
+    assert jobs.sample_like_labelled(documents([]), frame([(1, 1)], LABELS)).isEmpty()
+    unjudged = jobs.sample_like_labelled(documents([(1, "ka $$$ " * 50)]), frame([], LABELS))
+    assert rows_of(unjudged, "doc_id", "kept") == [(1, True)]

@@ -77,10 +77,14 @@ def test_the_dictionary_shrinks_short_documents_and_is_checked(spark, documents,
     with pytest.raises(FileExistsError):
         store.write(documents([]), tokenizer_file(), end_id=2)
 
-    # What a lost task attempt leaves behind is not read, but a shard of another store is refused.
+    # Both faults are made up for the test: a lost attempt's file, and a shard of another store.
     (tmp_path / "shard-00000000-lost.frames").write_bytes(b"half a file")
     assert store.read().count() == 600
     shard = tmp_path / store.index().first()["file"]
     shard.write_bytes(bytes(32) + shard.read_bytes()[32:])
     with pytest.raises(PythonException, match="another dictionary"):
         store.read().count()
+
+
+def test_no_documents(documents):
+    assert jobs.store_and_audit(documents([])).isEmpty()

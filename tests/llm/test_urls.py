@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, connect, rows_of, sample_dir
 
 PAGES, RULES = "page_id long, url string", "entry string, action string"
 LONG_PATH = "/de/" + "x" * 100_000
-# A URL, then its host, path, rule, verdict and blocklist entry.
+# A made-up URL, then its host, path, rule, verdict and blocklist entry.
 CASES = [
     ("https://A.Example.NET/en/1?q=/x", "a.example.net", "/en/1", "example.net/en/", "allow", None),
     ("http://example.net/EN/", "example.net", "/EN/", "net/", "block", None),
