@@ -39,13 +39,15 @@ class Evidence:
     one's term weight. The overlap is the share of the item's words that occur in order in a stretch
     of twice its length that meets the candidate; stretches start every half of its length. The
     overlap must reach ``min_overlap``, or ``min_overlap_with_answer`` if the answer starts in the
-    stretch too. Items of fewer than ``min_words`` cannot be told from chance and are ignored.
+    stretch too. A part of an item is also enough if the stretch quotes ``min_quote`` words of it in
+    a row. Items of fewer than ``min_words`` cannot be told from chance and are ignored.
     """
 
     min_cosine: float = 0.38
     min_coverage: float = 0.2
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
+    min_quote: int = 13
     min_words: int = 8
 
 
@@ -152,8 +154,8 @@ def _search(
         found = []
         for (text, item, first), cosine in stretches.items():
             onward = words[offsets[text] + first : offsets[text + 1]]
-            if verdict := _check(onward, questions[item], answers[item], evidence):
-                found.append((text, item, *verdict, cosine))
+            if proof := _check(onward, questions[item], answers[item], evidence):
+                found.append((text, item, *proof, cosine))
         if found:
             texts, matched, overlaps, answered, cosines = map(list, zip(*found))
             yield {
@@ -190,8 +192,14 @@ def _check(
     """The overlap of the stretch that ``words`` start with and whether it answers, if enough."""
     answer, length = answer or question[-_CLOSING_WORDS:], 2 * len(question)
     text = words[: length + len(answer) - 1].tolist()
-    overlap = longest_common_subsequence(question, text[:length]) / len(question)
-    starts = (place for place, word in enumerate(text) if word == answer[0])
-    answered = any(text[start : start + len(answer)] == answer for start in starts)
+    common = longest_common_subsequence(question, text[:length])
+    answered = answer[0] in text and tuple(answer) in _runs(text, len(answer))
     needed = evidence.min_overlap_with_answer if answered else evidence.min_overlap
-    return (overlap, answered) if overlap >= needed else None
+    overlap, quote = common / len(question), evidence.min_quote
+    if overlap >= needed or (common >= quote and _runs(question, quote) & _runs(text, quote)):
+        return overlap, answered
+    return None
+
+
+def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
+    return set(zip(*(words[shift:] for shift in range(length))))

@@ -59,7 +59,7 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(documents,
 
 def test_answers_and_odd_rows(documents, frame):
     item, other = prose("item", 40), prose("other", 30)
-    loose = " ".join(item.split()[:24])
+    loose = " or ".join(" ".join(item.split()[at : at + 8]) for at in (0, 8, 16))
     rows = [(1, f"{loose} so it is Forty-Two"), (2, f"{loose} so it is seven"), (3, None), (4, "")]
     rows += [(5, other), (5, other), (5, "clean"), (None, other), (6, "too short")]
     rows += [(7, f"{prose(7, 80_000)} {other}")]
@@ -74,11 +74,12 @@ def test_answers_and_odd_rows(documents, frame):
     ]
 
 
-def test_a_very_long_item_is_checked_as_a_whole(documents, frame):
+def test_a_very_long_item_is_found_whole_or_quoted_in_part(documents, frame):
     item = prose("essay", 6000)
-    rows = [(1, f"{prose(1, 777)} {item}"), (2, item[: len(item) // 4]), (3, prose(3, 20_000))]
+    quote = " ".join(item.split()[1000:1030])
+    rows = [(1, f"{prose(1, 777)} {item}"), (2, quote), (3, prose(3, 20_000))]
     matches = find_contamination(documents(rows), frame([(1, item, None)], ITEMS))
-    assert rows_of(matches, "doc_id", "overlap") == [(1, 1.0)]
+    assert rows_of(matches, "doc_id", "overlap") == [(1, 1.0), (2, 0.005)]
 
 
 def test_an_empty_benchmark_matches_nothing(documents, frame):
