@@ -28,7 +28,8 @@ class _Search:
     """One query's progress: its collision counts, its windows and the best vectors verified."""
 
     query: np.ndarray
-    unit: np.ndarray
+    best_possible: float
+    floor: float
     counts: np.ndarray
     low: list[int]
     high: list[int]
@@ -36,6 +37,14 @@ class _Search:
     rows: np.ndarray = field(default_factory=lambda: np.arange(0))
     scores: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
+    def __post_init__(self) -> None:
+        if self.floor > -math.inf:
+            self.radius = max(self.radius, self.radius_needed())
+
+    def radius_needed(self) -> float:
+        """The distance of a vector that just reaches the floor."""
+        return math.sqrt(max(2 - 2 * self.floor / self.best_possible, 0))
+
 
 class CollisionIndex:
     """Finds a vector that lies within the final radius with probability ``confidence`` or more."""
@@ -43,10 +52,10 @@ class CollisionIndex:
     def __init__(self, vectors: np.ndarray, directions: int, confidence: float, seed: int) -> None:
         self._vectors = vectors
         self._directions = _directions(vectors.shape[1] + 1, directions, seed)
-        self._scaled = vectors / np.abs(vectors).max()
-        self._scaled /= np.linalg.norm(self._scaled, axis=1).max()
-        lift = np.sqrt((1 - (self._scaled**2).sum(axis=1, keepdims=True)).clip(0))
-        projections = self._directions @ np.hstack([self._scaled, lift]).T
+        self._longest = _lengths(vectors).max()
+        scaled = vectors / self._longest
+        lift = np.sqrt((1 - (scaled**2).sum(axis=1, keepdims=True)).clip(0))
+        projections = self._directions @ np.hstack([scaled, lift]).T
         order = np.argsort(projections, axis=1)
         self._sorted = np.take_along_axis(projections, order, axis=1)
         self._rows = order.astype(np.min_scalar_type(len(vectors))).ravel()
@@ -55,15 +64,19 @@ class CollisionIndex:
         collisions = NormalDist(directions * chance, math.sqrt(directions * chance * (1 - chance)))
         self._threshold = max(math.ceil(collisions.inv_cdf(1 - confidence)), 1)
 
-    def search(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the rows and inner products of the best ``k``; ties to the lower row."""
-        k = min(k, len(self._vectors))
-        units = queries / np.abs(queries).max(axis=1, keepdims=True)
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
-        centres = units @ self._directions[:, :-1].T
+    def search(
+        self, queries: np.ndarray, k: int, floors: np.ndarray
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the rows and inner products of the best ``k``; ties to the lower row.
+
+        Scores below a query's floor are not wanted, which fixes the radius from the start.
+        """
+        k, lengths = min(k, len(self._vectors)), _lengths(queries)
+        centres = queries / lengths[:, None] @ self._directions[:, :-1].T
+        aims = zip(queries, lengths * self._longest, floors)
         searches = [
-            _Search(query, unit, np.zeros(len(self._vectors), np.int32), start, start)
-            for query, unit, start in zip(queries, units, self._positions(centres))
+            _Search(*aim, np.zeros(len(self._vectors), np.int32), start, start)
+            for aim, start in zip(aims, self._positions(centres))
         ]
         active = list(range(len(queries)))
         while active:
@@ -95,19 +108,23 @@ class CollisionIndex:
             # Unlike a matrix product, this sums every row in the same order, so copies tie.
             exact = np.einsum("ij,j->i", self._vectors.take(new, axis=0), search.query)
             scores = np.append(search.scores, exact)
-            best = np.flatnonzero(scores >= np.sort(scores)[-k:][0])
+            if len(scores) >= k:
+                search.floor = max(search.floor, np.partition(scores, -k)[-k])
+            best = np.flatnonzero(scores >= search.floor)
             best = best[np.lexsort((rows[best], -scores[best]))[:k]]
             search.rows, search.scores = rows[best], scores[best]
 
-        if len(search.rows) < k:
-            # Collisions grow no faster than the radius, so this step does not overshoot by much.
-            growth = self._threshold / max(np.partition(search.counts, -k)[-k], 1)
-            search.radius *= min(max(growth, _LEAST_GROWTH), _MOST_GROWTH)
-            return True
-        distance = math.sqrt(max(2 - 2 * self._scaled[search.rows[-1]] @ search.unit, 0))
-        unfinished = distance > search.radius
-        search.radius = min(distance, search.radius * _LEAST_GROWTH**2)
-        return unfinished
+        if search.radius >= (needed := search.radius_needed()):
+            return False
+        # Collisions grow no faster than the radius, so this step does not overshoot by much.
+        growth = self._threshold / max(np.partition(search.counts, -k)[-k], 1)
+        search.radius = min(needed, search.radius * min(max(growth, _LEAST_GROWTH), _MOST_GROWTH))
+        return True
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    largest = np.abs(vectors).max(axis=1)
+    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
 
 
 @functools.cache

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, with collision-counting hashing.
 
 Every vector is indexed, in shards of bounded size that are chosen by id, so that many copies of one
-vector do not meet in a task. The queries visit each shard in blocks, and the shards' best are
-merged per query.
+vector do not meet in a task. The queries visit the shards in blocks, and in waves that grow
+eightfold. Each brings along its k-th best score so far, so a later shard searches no wider than
+could beat it and reports only what does.
 """
 
 import math
@@ -11,14 +12,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import Batches
 from clickloom.llm.collisions import CollisionIndex
-from clickloom.llm.frames import Columns, map_batches
+from clickloom.llm.frames import Columns, checkpoint, map_batches
+from clickloom.operators.sequences import top_rows
+from clickloom.sources.literals import literal_rows
 
+_FOUND = "query_id long, vec_id long, score double"
 _QUERIES_AT_ONCE = 128
+_WAVE_GROWTH = 8
 
 
 def nearest_neighbours(
@@ -45,30 +50,44 @@ def nearest_neighbours(
     vectors, queries = _usable(vectors), _usable(queries)
     shards = math.ceil((vectors.select(F.sum(F.size("embedding"))).first()[0] or 1) / shard_numbers)
     blocks = math.ceil((queries.count() or 1) / block_queries)
+    vectors, queries = (
+        rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+        for rows in (vectors, queries)
+    )
+    best = literal_rows(vectors.sparkSession, [], f"{_FOUND}, rank int")
+    wave = range(1)
+    while wave:
+        floors = best.where(F.col("rank") == k).selectExpr("query_id as vec_id", "score as floor")
+        tiles = _tiles(vectors, queries.join(floors, "vec_id", "left"), wave, shards, blocks)
+        found = map_batches(tiles, _search_tile, _FOUND, k + 1, directions, confidence, seed)
+        found = found.where(F.col("query_id") != F.col("vec_id")).union(best.drop("rank"))
+        best = checkpoint(top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank"))
+        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards))
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _tiles(
+    vectors: DataFrame, queries: DataFrame, wave: range, shards: int, blocks: int
+) -> DataFrame:
+    """One partition for each shard of the wave and each block of queries."""
 
     def own(count: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), count)
 
-    def each(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    def each(numbers: range) -> Column:
+        return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
 
-    def seated(rows: DataFrame, shard: Column, block: Column, asks: bool) -> DataFrame:
-        rows = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-        return rows.withColumns({"shard": shard, "block": block, "asks": F.lit(asks)})
-
-    tiles = (
-        seated(vectors, own(shards), each(blocks), False)
-        .union(seated(queries, each(shards), own(blocks), True))
-        .repartitionById(shards * blocks, (F.col("shard") * blocks + F.col("block")).cast("int"))
-        .select("vec_id", "embedding", "asks")
-    )
-    ddl = "query_id long, vec_id long, score double"
-    found = map_batches(tiles, _search_tile, ddl, k + 1, directions, confidence, seed)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    vectors = vectors.where(own(shards).between(wave[0], wave[-1]))
+    tile = (F.col("shard") - wave[0]) * blocks + F.col("block")
     return (
-        found.where(F.col("query_id") != F.col("vec_id"))
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
+        queries.withColumns({"shard": each(wave), "block": own(blocks), "asks": F.lit(True)})
+        .unionByName(
+            vectors.withColumns({"shard": own(shards), "block": each(range(blocks))}),
+            allowMissingColumns=True,
+        )
+        .repartitionById(len(wave) * blocks, tile.cast("int"))
+        .select("vec_id", "embedding", "asks", "floor")
+        .fillna({"asks": False, "floor": -math.inf})
     )
 
 
@@ -87,12 +106,12 @@ def _search_tile(
     tile = pa.concat_batches(batches).sort_by("vec_id")
     asks, lengths = np.asarray(tile["asks"]), np.asarray(pc.list_value_length(tile["embedding"]))
     for length in np.intersect1d(lengths[asks], lengths[~asks]):
-        ids, vectors = _matrix(tile.filter((lengths == length) & ~asks))
-        query_ids, queries = _matrix(tile.filter((lengths == length) & asks))
+        ids, vectors, _ = _arrays(tile.filter((lengths == length) & ~asks))
+        query_ids, queries, floors = _arrays(tile.filter((lengths == length) & asks))
         index = CollisionIndex(vectors, directions, confidence, seed)
         for at in range(0, len(queries), _QUERIES_AT_ONCE):
             some = slice(at, at + _QUERIES_AT_ONCE)
-            rows, scores = zip(*index.search(queries[some], k))
+            rows, scores = zip(*index.search(queries[some], k, floors[some]))
             yield {
                 "query_id": np.repeat(query_ids[some], list(map(len, rows))),
                 "vec_id": ids[np.concatenate(rows)],
@@ -100,6 +119,6 @@ def _search_tile(
             }
 
 
-def _matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    components = np.asarray(rows["embedding"].flatten(), np.float64)
-    return rows["vec_id"].to_numpy(), components.reshape(rows.num_rows, -1)
+def _arrays(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    matrix = np.asarray(rows["embedding"].flatten(), np.float64).reshape(rows.num_rows, -1)
+    return rows["vec_id"].to_numpy(), matrix, rows["floor"].to_numpy()

@@ -37,7 +37,7 @@ def test_recall_on_several_kinds_of_data(kind):
         vectors *= random.lognormal(size=(4000, 1))
     elif kind == "one giant":
         vectors[0] *= 1e6
-    found = CollisionIndex(vectors, 64, 0.9, 0).search(vectors[:50], 20)
+    found = CollisionIndex(vectors, 64, 0.9, 0).search(vectors[:50], 20, np.full(50, -np.inf))
     exact = np.argsort(-vectors[:50] @ vectors.T)[:, :20]
     assert np.mean([np.isin(true, rows) for true, (rows, _) in zip(exact, found)]) >= 0.9
 
@@ -57,6 +57,12 @@ def test_several_shards_and_query_blocks(frame):
     assert len(found) == 150 and recall(found, vectors, 5) >= 0.9
 
 
+def test_copies_in_later_shards_still_win_their_ties(frame):
+    table = frame([(number, [0.3, -0.7, 0.1]) for number in range(60)], VECTORS)
+    found = nearest_neighbours(table, table.where("vec_id = 1"), 4, shard_numbers=45)
+    assert rows_of(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3), (4, 4)]
+
+
 def test_ties_and_odd_rows(frame):
     rows = [(number, [1.0, 0.0]) for number in (5, 3, 4, 9, 9)] + [(6, [-2.0, 1.0]), (7, [2.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
