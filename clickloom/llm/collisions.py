@@ -75,7 +75,7 @@ class CollisionIndex:
         centres = queries / lengths[:, None] @ self._directions[:, :-1].T
         aims = zip(queries, lengths * self._longest, floors)
         searches = [
-            _Search(*aim, np.zeros(len(self._vectors), np.int32), start, start)
+            _Search(*aim, np.zeros(len(self._vectors), np.int16), start, start)
             for aim, start in zip(aims, self._positions(centres))
         ]
         active = list(range(len(queries)))
@@ -94,12 +94,23 @@ class CollisionIndex:
         found = [array.searchsorted(values) for array, values in zip(self._sorted, projections.T)]
         return (np.transpose(found) + len(self._vectors) * np.arange(len(found))).tolist()
 
+    def _tally(self, starts: list[int], ends: list[int]) -> np.ndarray:
+        """How often each vector stands in the given stretches of the sorted arrays."""
+        entries = np.concatenate(list(map(self._rows.__getitem__, map(slice, starts, ends))))
+        counts = np.zeros(len(self._vectors), np.int16)
+        np.add.at(counts, entries, np.int16(1))
+        return counts
+
     def _widen(self, search: _Search, low: list[int], high: list[int], k: int) -> bool:
         """Count what the wider windows add and verify new candidates. True if more is needed."""
-        gained = map(slice, low + search.high, search.low + high)
-        entries = np.concatenate(list(map(self._rows.__getitem__, gained)))
         unverified = search.counts < self._threshold
-        search.counts += np.bincount(entries, minlength=len(search.counts)).astype(np.int32)
+        inside, before = sum(high) - sum(low), sum(search.high) - sum(search.low)
+        if inside - before <= len(self._rows) - inside:
+            search.counts += self._tally(low + search.high, search.low + high)
+        else:
+            # Fewer entries are left outside than are new.
+            edges = list(range(0, len(self._rows) + 1, len(self._vectors)))
+            search.counts = len(low) - self._tally(edges[:-1] + high, low + edges[1:])
         search.low, search.high = low, high
 
         new = np.flatnonzero(unverified & (search.counts >= self._threshold))
