@@ -21,7 +21,7 @@ from clickloom.streaming.commerce import ViewToCart
 from clickloom.streaming.hits import CohortTracker, HitIngest, VisitBuilder
 from clickloom.streaming.pageviews import PageviewLoader
 from tests.rows import TEST_DAY, at, cart_click, hit, pageview, product_view, results_page, search
-from tests.support import arrow_table, assert_matches_sql, deliver, rows_of
+from tests.support import arrow_table, assert_matches_sql, deliver, executed_plan, rows_of
 
 NEXT_DAY = TEST_DAY + DAY
 
