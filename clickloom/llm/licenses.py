@@ -5,14 +5,14 @@ normalised alike and compared by the Dice coefficient of their sets of word bigr
 2 |A ∩ B| / (|A| + |B|). Two bounds skip work without losing a match at threshold t:
 
 - Size: a unit needs between t / (2 - t) and (2 - t) / t times the template's bigrams.
-- Key words: it must share at least t / (2 - t) of them. So it holds a word out of any set of words
-  that touches more of the template's bigrams than it may miss.
+- Key bigrams: it must share at least t / (2 - t) of them. So it holds one out of any more of them
+  than it may miss, and one pattern finds those in the raw text.
 """
 
 import math
 import re
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ _BROADCAST_BIGRAMS = 1_000_000
 # Paragraph, line and sentence ends.
 _UNIT_ENDS = (r"\n[\s#*/;>-]*\n", r"\n", r"\n|(?<=[.!?])\s")
 _ADDRESS = r"https?://[^ \t\r\n]+"
+_GAP = r"[^a-z\p{L}\p{N}]"
+# What the raw text may hold where a normalised bigram has a space, or the "s" of "license".
+_VARIANTS = {" ": f"(?:{_ADDRESS}|{_GAP})++", "S": "[cs]"}
 _SLACK = 1e-9
 
 
@@ -43,7 +46,7 @@ def scan_licenses(
         raise ValueError("threshold must be above 0 and at most 1")
     least_share = threshold / (2 - threshold) - _SLACK
     bigram_sets = [set(pairwise(template_words(wording))) for _, wording in templates]
-    key_words = sorted({word for pairs in bigram_sets for word in _key_words(pairs, least_share)})
+    keys = {key for pairs in bigram_sets for key in _key_bigrams(pairs, least_share)}
     postings = [
         (f"{first} {second}", number, templates[number][0], len(pairs))
         for number, pairs in enumerate(bigram_sets)
@@ -57,7 +60,7 @@ def scan_licenses(
     size, template_size = F.col("size"), F.col("template_size")
     match = F.struct("dice", (-F.col("template")).alias("precedence"), "license")
     matches = (
-        _unit_bigrams(documents, key_words)
+        _unit_bigrams(documents, keys)
         .join(index, "bigram")
         .where(size.between(template_size * least_share, template_size / least_share))
         .groupBy("doc_id", "unit", "size", "template", "license", "template_size")
@@ -79,40 +82,44 @@ def template_words(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", re.sub(_ADDRESS, " ", text.lower()).replace("licenc", "licens"))
 
 
-def _normalised(text: str) -> Column:
-    """The Spark side of ``template_words``, together with ``_words``."""
+def _words(text: str) -> Column:
+    """The Spark side of ``template_words``."""
     plain = F.regexp_replace(F.lower(text), _ADDRESS, " ")
-    return F.replace(plain, F.lit("licenc"), F.lit("licens"))
+    respelt = F.replace(plain, F.lit("licenc"), F.lit("licens"))
+    return F.array_remove(F.split(respelt, f"{_GAP}+"), "")
 
 
-def _words(normalised: str) -> Column:
-    return F.split(normalised, r"[^a-z\p{L}\p{N}]+")
+def _key_bigrams(bigrams: set[tuple[str, str]], least_share: float) -> list[str]:
+    """Bigrams of which every match has one. The longest are taken, as they tend to be rare."""
+    longest_first = sorted(map(" ".join, bigrams), key=lambda bigram: (-len(bigram), bigram))
+    return longest_first[: len(bigrams) - math.ceil(len(bigrams) * least_share) + 1]
 
 
-def _key_words(bigrams: set[tuple[str, str]], least_share: float) -> list[str]:
-    """Words of which every match has one. Long words are taken first, as they tend to be rare."""
-    needed = math.ceil(len(bigrams) * least_share)
-    chosen = []
-    while bigrams and len(bigrams) >= needed:
-        chosen.append(max((word for pair in bigrams for word in pair), key=lambda w: (len(w), w)))
-        bigrams = {pair for pair in bigrams if chosen[-1] not in pair}
-    return chosen
+def _any_of(texts: list[str]) -> str:
+    """A pattern for sorted texts that branches like a trie, so each character is tested once."""
+    if "" in texts[:1]:
+        return ""
+    branches = [
+        _VARIANTS.get(first, first) + _any_of([text[1:] for text in same])
+        for first, same in groupby(texts, key=lambda text: text[0])
+    ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
-def _unit_bigrams(documents: DataFrame, key_words: list[str]) -> DataFrame:
-    """One row per distinct ``bigram`` of each ``unit`` with a key word, and the unit's ``size``."""
-    has_key_word = F.exists(_words("text"), lambda word: word.isin(key_words))
+def _unit_bigrams(documents: DataFrame, keys: set[str]) -> DataFrame:
+    """One row per distinct ``bigram`` of each ``unit`` with a key, and the unit's ``size``."""
+    spellings = sorted(key.replace("licens", "licenS") for key in keys)
+    has_key = F.col("text").rlike(f"(?<![a-z])(?iu){_any_of(spellings)}")
     units = F.concat(F.array("text"), *(F.split("text", end) for end in _UNIT_ENDS))
     pairs = F.size("words") - 1
     bigrams = F.zip_with(
         F.slice("words", 1, pairs), F.slice("words", 2, pairs), lambda a, b: F.concat_ws(" ", a, b)
     )
     return (
-        documents.select("doc_id", _normalised("text").alias("text"))
-        .where(has_key_word)
+        documents.where(has_key)
         .select("doc_id", F.explode(F.array_distinct(units)).alias("text"))
-        .where(has_key_word)
-        .select("doc_id", F.array_remove(_words("text"), "").alias("words"))
+        .where(has_key)
+        .select("doc_id", _words("text").alias("words"))
         .select("doc_id", F.xxhash64("words").alias("unit"), F.array_distinct(bigrams).alias("set"))
         .withColumn("size", F.size("set"))
         .select("doc_id", "unit", "size", F.explode_outer("set").alias("bigram"))

@@ -44,6 +44,8 @@ def test_notices_and_odd_rows(documents):
         (5, ""),
         (6, "reserved"),
         (7, "She was licensed to drive under the old rules."),
+        (8, "ALL https://example.org/x RIGHTS—RESERVED"),
+        (9, "Licenced under the MIT licence"),
         (None, "All rights reserved"),
     ]
     found = scan_licenses(documents(rows))
@@ -54,6 +56,8 @@ def test_notices_and_odd_rows(documents):
         (2, "CC-BY-NC-4.0", 1.0, ["CC-BY-NC-4.0"]),
         (3, "Apache-2.0", 1.0, ["Apache-2.0"]),
         *((number, None, None, []) for number in (4, 5, 6, 7)),
+        (8, reserved, 1.0, [reserved]),
+        (9, "MIT", 1.0, ["MIT"]),
     ]
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", executed_plan(found))
 
