@@ -3,12 +3,13 @@
 import itertools
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import skew_join
 from clickloom.sources.scratch import materialize, release
 
+_PASSES_BY_VALUE = 3
 # PageRank runs this many steps as one query, and extrapolates from the last few of them.
 _STEPS_PER_LEG = 12
 _STEPS_KEPT = 7
@@ -21,32 +22,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the neighbour, or itself, that a fresh hash ranks first. That
     shrinks the graph by a constant factor on average whatever its shape, so even a long chain takes
-    a logarithmic number of passes (Bögeholz, Brand and Todor, ICDE 2020).
+    a logarithmic number of passes (Bögeholz, Brand and Todor, ICDE 2020). The first passes rank by
+    value instead, which finishes the stars and cliques that most graphs of duplicates consist of.
     """
     edges = materialize(edges.select("a", "b"))
     merges = []
     while not merges or not edges.isEmpty():
-        rank_a, rank_b = (F.xxhash64(F.lit(len(merges)), end) for end in "ab")
-        first = F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b"))
-        merge = materialize(
-            edges.withColumn("node", F.explode(F.array("a", "b")))
-            .groupBy("node")
-            .agg(F.min_by(first, F.least(rank_a, rank_b)).alias("component"))
-        )
+        ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+        merge = materialize(ends.groupBy("node").agg(_first_end(len(merges)).alias("component")))
         merges.append(merge)
         merged = _relabel(_relabel(edges, "a", merge), "b", merge)
-        previous, edges = edges, materialize(
+        remaining = materialize(
             merged.where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
-        release(previous)
+        release(edges)
+        edges = remaining
     labels = merges.pop()
     while merges:
         labels = _relabel(merges.pop(), "component", labels)
     return labels
 
 
+def _first_end(passes: int) -> Column:
+    """The aggregate that picks the end of some edges that ranks first after so many passes."""
+    if passes < _PASSES_BY_VALUE:
+        return F.min(F.least("a", "b"))
+    rank_a, rank_b = (F.xxhash64(F.lit(passes), end) for end in "ab")
+    first = F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b"))
+    return F.min_by(first, F.least(rank_a, rank_b))
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     joined = skew_join(rows, lookup, [column], "left")
