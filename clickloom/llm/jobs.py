@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickloom.llm import quality
 from clickloom.llm.chat import format_conversations
 from clickloom.llm.decontamination import find_contamination
+from clickloom.llm.frames import checkpoint
 from clickloom.llm.licenses import scan_licenses
 from clickloom.llm.mixing import mix_sources
 from clickloom.llm.near_duplicates import near_duplicate_classes
@@ -20,7 +21,7 @@ from clickloom.llm.repeats import remove_repeats
 from clickloom.llm.token_store import TokenStore
 from clickloom.llm.urls import judge_urls
 from clickloom.sources.literals import literal_rows
-from clickloom.sources.scratch import temporary_folder
+from clickloom.sources.scratch import release, temporary_folder
 
 URL_RULES = [
     ("net/", "block"),
@@ -89,8 +90,11 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_like_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Resample documents towards those of them that are labelled as good."""
-    model = quality.fit_importance_model(documents, quality.labelled_target(documents, labels))
+    """Resample documents towards those of them that are labelled as good and not as toxic."""
+    target = checkpoint(quality.labelled_target(documents, labels).select("text", "lang"))
+    marked = quality.telling_words(quality.labelled_toxic(documents, labels), target)
+    model = quality.fit_importance_model(documents, target, marked=marked)
+    release(target)
     return quality.resample(documents, model)
 
 

@@ -7,10 +7,13 @@ weights (Xie, Santurkar, Ma and Liang, NeurIPS 2023).
 
 Both models are conditional on a stratum, by default the language. Otherwise a language that is
 rarer in the target than in the corpus would be taken for poor text.
+
+A few insults in fluent prose would be lost among the other n-grams of their buckets. So the words
+that tell unwanted examples from the target can be given a bucket of their own.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -32,28 +35,68 @@ from clickloom.sources.scratch import release
 
 # Strata are hashed to this many models. Those that collide share one.
 _STRATA = 64
+_NO_WORDS = np.empty(0, np.uint64)
+# Words are counted over this much text before the counts leave Python.
+_COUNTED_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """log(target probability / raw probability) by stratum and n-gram bucket."""
+    """log(target probability / raw probability) by stratum and n-gram bucket.
+
+    ``marked`` holds the sorted hashes of the words for whose n-grams the last bucket is kept.
+    """
 
     log_ratios: np.ndarray
     stratum: str | None
+    marked: np.ndarray = field(default_factory=_NO_WORDS.copy)
 
 
 def labelled_target(
     documents: DataFrame, labels: DataFrame, max_documents: int = 200_000
 ) -> DataFrame:
-    """The documents whose ``quality`` label is 1.
+    """The documents with a label whose ``quality`` is 1 and whose ``toxic``, if any, is not.
 
     Of more than ``max_documents`` such labels, a repeatable random sample of that size is used;
     this bound is what lets their ids be broadcast. Null labels and null ids mark nothing.
     """
-    good = labels.where(F.col("quality") == 1).select("doc_id").dropna()
-    likely = good.where(uniform("doc_id") * good.count() < 1.1 * max_documents)
-    sample = likely.orderBy(uniform("doc_id"), "doc_id").limit(max_documents)
-    return documents.join(F.broadcast(sample), "doc_id", "left_semi")
+    good = labels.where((F.col("quality") == 1) & ~_is_toxic(labels))
+    return _sample_of(documents, good, max_documents)
+
+
+def labelled_toxic(
+    documents: DataFrame, labels: DataFrame, max_documents: int = 50_000
+) -> DataFrame:
+    """The documents whose ``toxic`` label is 1, sampled like the target. The column is optional."""
+    return _sample_of(documents, labels.where(_is_toxic(labels)), max_documents)
+
+
+def telling_words(
+    unwanted: DataFrame,
+    target: DataFrame,
+    min_contexts: int = 5,
+    min_lift: float = 50.0,
+    max_words: int = 10_000,
+) -> np.ndarray:
+    """The sorted hashes of the words that mark a ``text`` of ``unwanted`` off from the target's.
+
+    Such a word stands between at least ``min_contexts`` different pairs of neighbours there, and
+    its share of all contexts is ``min_lift`` times its share of the target's words, counting one
+    more than seen. Contexts are counted, not occurrences, so that copies of one example say no
+    more than it does. The ``max_words`` of the highest lift make up the model.
+    """
+    contexts = map_batches(unwanted.select(text_of()), _list_contexts, "word long, context long")
+    contexts = contexts.distinct().selectExpr("word", "1 as contexts", "0 as uses")
+    uses = map_batches(target.select(text_of()), _count_words, "word long, uses long")
+    sums = [F.sum(name).alias(name) for name in ("contexts", "uses")]
+    words = contexts.unionByName(uses.withColumn("contexts", F.lit(0)))
+    words = checkpoint(words.groupBy("word").agg(*sums))
+    all_contexts, all_uses = words.agg(*sums).first()
+    lift = F.col("contexts") / (F.col("uses") + 1) * ((all_uses or 0) / (all_contexts or 1))
+    telling = words.where((F.col("contexts") >= min_contexts) & (lift >= min_lift))
+    best = telling.orderBy(lift.desc(), "word").limit(max_words).toArrow()
+    release(words)
+    return np.sort(best["word"].to_numpy().view(np.uint64))
 
 
 def fit_importance_model(
@@ -62,19 +105,32 @@ def fit_importance_model(
     stratum: str | None = "lang",
     buckets: int = 4096,
     smoothing: float = 16.0,
+    marked: np.ndarray = _NO_WORDS,
 ) -> ImportanceModel:
     """Count the n-grams of every whole ``text`` of both tables, and take the models' log ratio.
 
     The target model is drawn towards the raw one by ``smoothing`` pseudo-counts per bucket, so a
     stratum without target text has ratio 1 throughout. A null stratum is one like any other.
+    ``marked`` is a result of ``telling_words``. Their bucket is known to differ between the models,
+    so it is smoothed by a single pseudo-count.
+
+    The n-gram being weighed was itself counted as raw text, but as a rule not as target text. In a
+    small stratum that alone would reject good documents. It is therefore left out of the raw count,
+    and one occurrence is added to both models in proportion to their sizes.
     """
+    columns = text_of(), _model_of(stratum)
     raw_counts, target_counts = (
-        sum_vectors(corpus.select(text_of(), _model_of(stratum)), _count_ngrams, (_STRATA, buckets))
+        sum_vectors(corpus.select(*columns), _count_ngrams, (_STRATA, buckets), marked)
         for corpus in (raw, target)
     )
-    raw_model = _shares(raw_counts + 1)
-    target_model = _shares(target_counts + smoothing * buckets * raw_model)
-    return ImportanceModel(np.log(target_model / raw_model), stratum)
+    raw_counts = raw_counts.clip(1)
+    raw_size, target_size = (each.sum(1, keepdims=True) for each in (raw_counts, target_counts))
+    raw_model, prior = raw_counts / raw_size, smoothing * buckets
+    smoothed = target_counts + target_size / raw_size + prior * raw_model
+    ratios = smoothed / (target_size + prior) / raw_model
+    if len(marked):
+        ratios[:, -1] = ((target_counts + 1) / (target_size * raw_model + 1))[:, -1]
+    return ImportanceModel(np.log(ratios), stratum, marked)
 
 
 def resample(
@@ -99,7 +155,7 @@ def resample(
     texts = documents.select(F.col("doc_id").cast("long"), text_of(), _model_of(model.stratum))
     ddl = "doc_id long, n_tokens long, log_weight double"
     weights = checkpoint(
-        map_batches(texts, _weigh, ddl, model.log_ratios)
+        map_batches(texts, _weigh, ddl, model)
         .groupBy("doc_id")
         .agg(F.min_by("n_tokens", "log_weight"), F.min("log_weight"))
         .toDF("doc_id", "n_tokens", "log_weight")
@@ -115,43 +171,78 @@ def resample(
     return ranked.withColumns({"rank": F.col("rank") + 1, "kept": F.col("rank") < size})
 
 
-def ngram_buckets(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def ngram_buckets(
+    texts: pa.Array, buckets: int, marked: np.ndarray = _NO_WORDS
+) -> tuple[np.ndarray, np.ndarray]:
     """Two buckets per token, its own and that of the bigram it ends, and each text's token count.
 
     All bigrams of a token with itself share bucket 0. A stutter is then learnt once, not word by
-    word, where each would be lost among the other n-grams of its bucket.
+    word, where each would be lost among the other n-grams of its bucket. If there are ``marked``
+    words, the last bucket takes the n-grams that hold one, and no others.
     """
     tokens, offsets = hash_words(texts, punctuation=True)
-    previous = np.append(np.uint64(0), tokens)
-    previous[offsets] = 0
-    previous = previous[:-1]
+    previous = _preceding(tokens, offsets)
     bigrams = scramble(previous * GOLDEN + ~tokens)
     bigrams[previous == tokens] = 0
-    return ((np.stack([tokens, bigrams]) >> 32) * buckets >> 32).view(np.int64), np.diff(offsets)
+    found = (np.stack([tokens, bigrams]) >> 32) * (buckets - bool(len(marked))) >> 32
+    if len(marked):
+        is_marked = marked.take(marked.searchsorted(tokens), mode="clip") == tokens
+        found[np.stack([is_marked, is_marked | _preceding(is_marked, offsets)])] = buckets - 1
+    return found.view(np.int64), np.diff(offsets)
 
 
-def _model_of(stratum: str | None) -> Column:
-    return (F.pmod(F.xxhash64(stratum), _STRATA) if stratum else F.lit(0)).alias("model")
+def _preceding(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each token the value of the one before it, and zero at the start of a text."""
+    shifted = np.insert(values, 0, 0)
+    shifted[offsets] = 0
+    return shifted[:-1]
+
 
+def _is_toxic(labels: DataFrame) -> Column:
+    return F.col("toxic").eqNullSafe(1) if "toxic" in labels.columns else F.lit(False)
 
-def _shares(counts: np.ndarray) -> np.ndarray:
-    return counts / counts.sum(axis=1, keepdims=True)
+
+def _sample_of(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    ids = labels.select("doc_id").dropna()
+    likely = ids.where(uniform("doc_id") * ids.count() < 1.1 * size)
+    sample = likely.orderBy(uniform("doc_id"), "doc_id").limit(size)
+    return documents.join(F.broadcast(sample), "doc_id", "left_semi")
+
+
+def _list_contexts(batches: Batches) -> Iterator[Columns]:
+    for batch in slices(batches, "text"):
+        words, offsets = hash_words(batch["text"])
+        following = _preceding(words[::-1], len(words) - offsets)[::-1]
+        contexts = _preceding(words, offsets) * GOLDEN + following
+        yield {"word": words.view(np.int64), "context": contexts.view(np.int64)}
+
+
+def _count_words(batches: Batches) -> Iterator[Columns]:
+    for batch in slices(batches, "text", _COUNTED_BYTES):
+        words, uses = np.unique(hash_words(batch["text"])[0], return_counts=True)
+        yield {"word": words.view(np.int64), "uses": uses}
+
+
+def _model_of(stratum: str | None) -> Column:
+    return (F.pmod(F.xxhash64(stratum), _STRATA) if stratum else F.lit(0)).alias("model")
 
 
-def _cells(batch: pa.RecordBatch, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _cells(
+    batch: pa.RecordBatch, buckets: int, marked: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The batch's n-grams as places in the flattened table of all models."""
-    found, tokens = ngram_buckets(batch["text"], buckets)
+    found, tokens = ngram_buckets(batch["text"], buckets, marked)
     return found + np.repeat(batch["model"].to_numpy() * buckets, tokens), tokens
 
 
-def _count_ngrams(counts: np.ndarray, batches: Batches) -> None:
+def _count_ngrams(counts: np.ndarray, batches: Batches, marked: np.ndarray) -> None:
     for batch in slices(batches, "text"):
-        np.add.at(counts.reshape(-1), _cells(batch, counts.shape[1])[0].ravel(), 1.0)
+        np.add.at(counts.reshape(-1), _cells(batch, counts.shape[1], marked)[0].ravel(), 1.0)
 
 
-def _weigh(batches: Batches, log_ratios: np.ndarray) -> Iterator[Columns]:
+def _weigh(batches: Batches, model: ImportanceModel) -> Iterator[Columns]:
     for batch in slices(batches, "text"):
-        cells, tokens = _cells(batch, log_ratios.shape[1])
-        per_token = log_ratios.take(cells).sum(axis=0)
+        cells, tokens = _cells(batch, model.log_ratios.shape[1], model.marked)
+        per_token = model.log_ratios.take(cells).sum(axis=0)
         weights = np.bincount(owners_of(tokens), per_token, batch.num_rows)
         yield {"doc_id": batch["doc_id"], "n_tokens": tokens, "log_weight": weights}

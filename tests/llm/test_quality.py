@@ -1,6 +1,6 @@
 """Importance resampling: held-out accuracy, the weights themselves and the law of the sample.
 
-The junk texts here are made up for the tests.
+The junk texts and the insults here are made up for the tests.
 """
 
 import math
@@ -10,28 +10,68 @@ import pyarrow as pa
 import pytest
 
 from clickloom.llm import jobs, quality
+from clickloom.llm.words import hash_words
 from tests.llm.corpus import prose
 from tests.support import assert_same_rows, rows_of, sample_dir
 
 LABELS = "doc_id long, quality int"
 
 
+def insulting(seed):
+    return f"{prose(seed, 60)} grobble {prose(-seed, 60)} Snarf, {prose(seed + 0.5, 60)} grobble"
+
+
 def test_held_out_good_documents_stay_and_junk_goes(spark):
     folder = sample_dir("sf0.01")
     documents, labels = (jobs.read_table(spark, folder, name) for name in ("documents", "labels"))
     sample = jobs.sample_like_labelled(documents, labels.where("doc_id % 3 != 0"))
     kept = dict(rows_of(sample, "doc_id", "kept"))
-    held_out = rows_of(labels.where("doc_id % 3 = 0"), "doc_id", "quality")
-    assert np.mean([kept[doc_id] for doc_id, good in held_out if good]) >= 0.98
-    assert np.mean([kept[doc_id] for doc_id, good in held_out if not good]) <= 0.1
+    held_out = rows_of(labels.where("doc_id % 3 = 0"), "doc_id", "quality", "toxic")
+    assert np.mean([kept[doc_id] for doc_id, good, toxic in held_out if good and not toxic]) >= 0.98
+    assert np.mean([kept[doc_id] for doc_id, good, _ in held_out if not good]) <= 0.1
+
+
+def test_held_out_toxic_documents_go_however_fluent(spark):
+    folder = sample_dir("sf0.1")
+    documents, labels = (jobs.read_table(spark, folder, name) for name in ("documents", "labels"))
+    sample = jobs.sample_like_labelled(documents, labels.where("doc_id % 3 != 1"))
+    fluent = sample.join(labels.where("doc_id % 3 = 1 and quality = 1"), "doc_id")
+    verdicts = rows_of(fluent, "toxic", "kept")
+    assert np.mean([kept for toxic, kept in verdicts if toxic]) <= 0.15
+    assert np.mean([kept for toxic, kept in verdicts if not toxic]) >= 0.99
+
+
+def test_telling_words_need_many_contexts_and_not_many_copies(documents):
+    target = documents((number, prose(number, 300)) for number in range(100, 200))
+    copied = [f"{prose('copied', 50)} rarity {prose('on', 50)}"] * 200
+    unwanted = documents(enumerate([*map(insulting, range(1, 21)), *copied, None, ""]))
+    grobble, snarf = hash_words(pa.array(["grobble snarf"]))[0].tolist()
+    assert quality.telling_words(unwanted, target).tolist() == sorted([grobble, snarf])
+    assert quality.telling_words(unwanted, target, max_words=1).tolist() == [grobble]
+    assert not len(quality.telling_words(unwanted, documents([])))
+
+
+def test_marked_words_have_the_last_bucket_to_themselves():
+    marked = hash_words(pa.array(["snarf"]))[0]
+    found, _ = quality.ngram_buckets(pa.array(["ka Snarf lo mi snarf", "", "ne"]), 2, marked)
+    assert found.tolist() == [[0, 1, 0, 0, 1, 0], [0, 1, 1, 0, 1, 0]]
+
+
+def test_insults_are_learnt_from_toxic_labels(documents, frame):
+    texts = [prose(number, 300) for number in range(100)] + list(map(insulting, range(100, 130)))
+    labels = [(number, 1, 0 if number % 2 else None) for number in range(70)]
+    labels += [(number, 1, 1) for number in [*range(100, 120), 100, None]]
+    labels = frame(labels, f"{LABELS}, toxic int")
+    sample = jobs.sample_like_labelled(documents(enumerate(texts)), labels)
+    assert rows_of(sample.where("not kept"), "doc_id") == list(zip(range(100, 130)))
 
 
 def test_weights_are_the_log_ratio_of_the_two_models(documents):
     texts = [prose(number, 40) for number in range(30)] + ["ka $$$ " * 50, "lo lo " * 50]
     cells = [quality.ngram_buckets(pa.array([text]), 64)[0].ravel() for text in texts]
     raw, target = (np.bincount(np.concatenate(some), minlength=64) for some in (cells, cells[:20]))
-    raw_model = (raw + 1) / (raw.sum() + 64)
-    target_model = (target + 64 * raw_model) / (target.sum() + 64)
+    raw_model = raw / raw.sum()
+    target_model = (target + target.sum() / raw.sum() + 64 * raw_model) / (target.sum() + 64)
     expected = [np.log(target_model[some] / raw_model[some]).sum() for some in cells]
 
     table = documents(enumerate(texts))
