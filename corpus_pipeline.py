@@ -21,7 +21,7 @@ from clickloom.sources.scratch import release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality sample rejects. Rows that share an id stay or go together."""
+    """Drop the junk and abuse that the sample rejects. Rows that share an id go together."""
     sample = sample_like_labelled(docs, read_table(spark, sf_dir, "labels"))
     return without_ids(docs, sample.where(~F.col("kept")))
 
