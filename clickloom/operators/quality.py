@@ -1,40 +1,71 @@
 """Checks on the inputs: do the tables link up, and how late do their rows arrive?"""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import PAGE_NUMBER
 from clickloom.functions.stats import sum_or_zero
+from clickloom.operators.joins import union_all
+from clickloom.sources.literals import literal_rows
 
+# A child table, its parent table, and the child's key columns with the parent's.
+Link = tuple[str, str, Mapping[str, str]]
 
-def audit_link(
-    name: str, child: DataFrame, parent: DataFrame, keys: Mapping[str, str]
-) -> DataFrame:
-    """One row counting the child rows whose key is null or has no parent.
 
-    ``keys`` maps child columns to parent columns. Both tables are grouped together instead of
-    joined, so repeats collapse before the only large shuffle.
+def audit_links(tables: Mapping[str, DataFrame], links: Mapping[str, Link]) -> DataFrame:
+    """One row per link, counting the child rows whose key is null or has no parent.
+
+    Each table is scanned once, however many links it is part of. Children and parents are grouped
+    together instead of joined, so repeats collapse before the only large shuffle. Linked columns
+    must have the same type.
     """
-    children = child.select(*keys, F.lit(1).alias("is_child"))
-    parents = parent.select(*keys.values(), F.lit(0))
-    has_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    orphan = ~has_null & F.col("parentless")
+    keys = union_all(_link_keys(tables, links))
+    per_key = keys.groupBy(*keys.drop("is_child").columns).agg(
+        F.sum("is_child").alias("rows"), (F.min("is_child") == 1).alias("parentless")
+    )
+    every_link = literal_rows(keys.sparkSession, zip(links), "link string")
+    orphan = ~F.col("has_null") & F.col("parentless")
     return (
-        children.union(parents)
-        .groupBy(*keys)
-        .agg(F.sum("is_child").alias("rows"), (F.min("is_child") == 1).alias("parentless"))
+        per_key.unionByName(every_link, allowMissingColumns=True)
+        .groupBy("link")
         .agg(
-            F.lit(name).alias("link"),
             sum_or_zero("rows").alias("child_rows"),
-            sum_or_zero(F.when(has_null, F.col("rows"))).alias("null_rows"),
+            sum_or_zero(F.when(F.col("has_null"), F.col("rows"))).alias("null_rows"),
             sum_or_zero(F.when(orphan, F.col("rows"))).alias("orphan_rows"),
             F.count_if(orphan).alias("orphan_keys"),
         )
     )
 
 
+def _link_keys(tables: Mapping[str, DataFrame], links: Mapping[str, Link]) -> Iterator[DataFrame]:
+    """Each table's keys for all its links. Key parts of equal position and type share a column."""
+    sides, slots = defaultdict(list), {}
+    for name, (child, parent, keys) in links.items():
+        ours, theirs = dict(tables[child].dtypes), dict(tables[parent].dtypes)
+        if any(ours[key] != theirs[other] for key, other in keys.items()):
+            raise TypeError(f"the keys of link {name} differ in type")
+        used = [slots.setdefault(part, len(slots)) for part in enumerate(map(ours.get, keys))]
+        sides[child].append((name, 1, dict(zip(used, keys))))
+        sides[parent].append((name, 0, dict(zip(used, keys.values()))))
+
+    def entry(name: str, is_child: int, columns: Mapping[int, str]) -> Column:
+        parts = (F.col(columns[n]) if n in columns else F.lit(None) for n in slots.values())
+        return F.struct(
+            F.lit(name).alias("link"),
+            F.lit(is_child).alias("is_child"),
+            reduce(or_, map(F.isnull, columns.values())).alias("has_null"),
+            *(part.alias(f"key_{slot}") for slot, part in enumerate(parts)),
+        )
+
+    for table, own in sides.items():
+        yield tables[table].select(F.inline(F.array(*(entry(*side) for side in own))))
+
+
 def arrival_delays(name: str, feed: DataFrame, event_date: str) -> DataFrame:
     """Events by the days until they first arrived, and the share of the feed complete by then."""
     by_delay = Window.partitionBy("feed").orderBy("delay_days")

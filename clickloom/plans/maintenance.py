@@ -222,11 +222,9 @@ order by load_datetime desc
 def input_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between the input tables, the rows whose key is null or has no parent."""
     tables = Warehouse.at(spark, data_dir)
-    tables.require(*[table for child, parent, _ in LINKS.values() for table in (child, parent)])
-    return union_all(
-        quality.audit_link(name, tables.table(child), tables.table(parent), keys)
-        for name, (child, parent, keys) in LINKS.items()
-    )
+    names = sorted({table for child, parent, _ in LINKS.values() for table in (child, parent)})
+    tables.require(*names)
+    return quality.audit_links({name: tables.table(name) for name in names}, LINKS)
 
 
 def _link_sql(name: str, child: str, parent: str, keys: dict[str, str]) -> str:
