@@ -98,10 +98,10 @@ def test_overlapping_large_orders_count_in_full(spark, shop, max_paired):
 
 
 def test_disjoint_large_orders_make_no_candidates(spark, materialized_rows):
-    # Each of 15,000 products is in one of ten large orders, and twice in an order of its own.
-    checkouts = spark.range(45_000).selectExpr(
-        "if(id < 15000, id div 1500, id) as order_id", "string(id % 15000) as product"
+    # Each of 150,000 products is in one of 100 large orders, and twice in an order of its own.
+    checkouts = spark.range(450_000).selectExpr(
+        "if(id < 150000, id div 1500, id) as order_id", "string(id % 150000) as product"
     )
     sizes = materialized_rows(affinity)
-    assert affinity.frequent_baskets(checkouts, one_in=10**6).count() == 15_000
+    assert affinity.frequent_baskets(checkouts, one_in=10**6).count() == 150_000
     assert sizes[-2:] == [0, 0]

@@ -2,14 +2,20 @@
 
 import pytest
 
-from clickloom.jobs import all_jobs
-from tests import worked_examples
+from clickloom import recipes
+from clickloom.jobs import all_jobs, jobs_in
+from tests import recipe_examples, worked_examples
 from tests.support import assert_same_rows, rows_of
 
 JOBS = all_jobs()
+EXAMPLES = vars(worked_examples) | vars(recipe_examples)
 
 
-@pytest.mark.parametrize("name", [name for name in vars(worked_examples) if name in JOBS])
+@pytest.mark.parametrize("name", [name for name in EXAMPLES if name in JOBS])
 def test_job_gives_the_rows_worked_out_by_hand(spark, shop, name):
-    tables, expected = getattr(worked_examples, name)()
+    tables, expected = EXAMPLES[name]()
     assert_same_rows(rows_of(JOBS[name](spark, shop(**tables))), expected)
+
+
+def test_every_recipe_has_an_example():
+    assert jobs_in(recipes).keys() <= EXAMPLES.keys()
