@@ -49,6 +49,9 @@ class StoredTable:
 
     ``split_by`` adds a second level of folders. ``keep_versions`` is the retention: a reader has
     that many writes' time to finish.
+
+    With ``clustered_appends``, the caller brings the rows of each partition together, and a write
+    that only adds rows stores them as they lie, without a shuffle.
     """
 
     def __init__(
@@ -61,6 +64,7 @@ class StoredTable:
         merge: Merge | None = None,
         split_by: str | None = None,
         keep_versions: int = 48,
+        clustered_appends: bool = False,
     ) -> None:
         if keep_versions < 1:
             raise ValueError("at least the current version must be kept")
@@ -71,6 +75,7 @@ class StoredTable:
         self.merge = merge
         self.split_by = split_by
         self.keep_versions = keep_versions
+        self.clustered_appends = clustered_appends
         self.data_dir = f"{path}/data"
         self._versions = Folder(spark, f"{path}/versions")
         self._latest: Version | None = None
@@ -154,6 +159,7 @@ class StoredTable:
             return
         previous = self.latest()
         kept = {}
+        clustered = self.clustered_appends and replaced is not None and not replaced
         if previous and replaced is not None:
             stored = StructType.fromJson(previous.schema)
             if {field.name: field.dataType.simpleString() for field in stored} != dict(rows.dtypes):
@@ -163,10 +169,12 @@ class StoredTable:
             if scattered := self._scattered(kept):
                 rows = self._merged(self._scan(previous, scattered).union(rows))
                 kept = {name: part for name, part in kept.items() if name not in scattered}
+                clustered = False
         number = previous.number + 1 if previous else 1
         target = OwnFolder(self.spark, self.data_dir, "commit=c")
         self._last_used[target] = number
-        version = Version(number, label, rows.schema.jsonValue(), kept | self._write(rows, target))
+        written = self._write(rows, target, clustered)
+        version = Version(number, label, rows.schema.jsonValue(), kept | written)
         self._versions.create_text(f"{number}.json", json.dumps(asdict(version)))
         self._latest = version
         self._expire(version)
@@ -193,13 +201,14 @@ class StoredTable:
                 scattered.update(name for _, name in sized)
         return scattered
 
-    def _write(self, rows: DataFrame, target: OwnFolder) -> dict[str, int | None]:
+    def _write(self, rows: DataFrame, target: OwnFolder, clustered: bool) -> dict[str, int | None]:
         if self.partition_by is None:
             rows.write.parquet(target.path, "append")
             return {target.name: None}
         levels = [column for column in (self.partition_by, self.split_by) if column]
         # Rebalancing gives a quiet partition one file and spreads a busy one over many tasks.
-        rows.hint("rebalance", *levels).write.parquet(target.path, "append", levels)
+        arranged = rows if clustered else rows.hint("rebalance", *levels)
+        arranged.write.parquet(target.path, "append", levels)
         written = target.names(f"{self.partition_by}=*")
         return {f"{target.name}/{name}": int(name.partition("=")[2]) for name in written}
 

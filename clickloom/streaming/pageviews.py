@@ -1,6 +1,6 @@
 """Loading raw page-view files: one JSON object per line, in which null and empty text differ."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import union_all
@@ -11,6 +11,12 @@ from clickloom.streaming.job import ANY_FILE_AGE, StreamingJob, cached
 FEED_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 _COLUMNS = list(SCHEMAS["session_pageview"])
+_IDENTITY = [column for column in _COLUMNS if column != "load_date"]
+_LAYOUT = (DATE_KEY, "session_start_date_key", "session_key", "row_hash")
+# Few enough for a task to group and sort in memory.
+_ROWS_PER_TASK = 200_000
+# Sessions of about this many rows are spotted in this share of a batch.
+_BUSY_SESSION_ROWS, _PROBED_SHARE = 20_000, 0.001
 _REQUIRED = (
     "session_key",
     "clickstream_visit_page_num",
@@ -59,12 +65,17 @@ class PageviewLoader(StreamingJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.loaded = self.table("pageviews", DATE_KEY, split_by="session_start_date_key")
+        self.loaded = self.table(
+            "pageviews", DATE_KEY, split_by="session_start_date_key", clustered_appends=True
+        )
         self.quarantine = self.table("quarantine", partition_by="day")
         self.repeats = self.table("repeats", partition_by=None)
 
     def load(self, folder: str, batch_bytes: int = 2**38) -> None:
-        """Load the files in ``folder`` that have not been loaded yet, a batch at a time."""
+        """Load the files in ``folder`` that have not been loaded yet, a batch at a time.
+
+        Files may be compressed, like ``*.json.gz``. ``batch_bytes`` counts their size as stored.
+        """
         self.catch_up(read_pageview_files(self.spark, folder, maxBytesPerTrigger=str(batch_bytes)))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -92,22 +103,36 @@ class PageviewLoader(StreamingJob):
             self.loaded.replace_partitions(rows, revised, label)
 
     def _deliveries(self, sound: DataFrame) -> DataFrame:
-        """Each distinct page view of a batch with its copies, and its load date if it is stored."""
-        identity = [column for column in _COLUMNS if column != "load_date"]
-        deliveries = (
-            sound.groupBy(*identity)
-            .agg(
-                F.min("load_date").alias("load_date"),
-                F.max("load_date").alias("last_load_date"),
-                F.count("*").alias("copies"),
-            )
-            .withColumn("row_hash", _row_hash(identity))
+        """Each distinct page view of a batch with its copies, and its load date if it is stored.
+
+        One shuffle into ranges of days and sessions brings copies together and lays the rows out
+        for writing: a quiet day lies in one task, and a busy one is spread over many.
+        """
+        size, days = sound.agg(F.count("*"), F.collect_set(DATE_KEY)).first()
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(size // _ROWS_PER_TASK + 1, min(len(days), cores))
+        arrivals = sound.select(
+            *_COLUMNS,
+            _row_hash(_IDENTITY).alias("row_hash"),
+            F.col("load_date").alias("last_load_date"),
+            F.lit(1).alias("copies"),
+            F.lit(None).cast("date").alias("stored_load_date"),
         )
+        rows = _fold_busy_sessions(arrivals)
         if not self.loaded.exists():
-            return deliveries.withColumn("stored_load_date", F.lit(None).cast("date"))
-        stored = self.loaded.read(self.loaded.partitions_of(sound))
-        known = stored.select("row_hash", F.col("load_date").alias("stored_load_date"))
-        return deliveries.join(known, "row_hash", "left")
+            return _fold_copies(rows.repartitionByRange(tasks, *_LAYOUT))
+        stored = self.loaded.read(days).withColumnRenamed("load_date", "stored_load_date")
+        known = stored.select(*_LAYOUT, "stored_load_date").join(
+            arrivals.select("row_hash").distinct(), "row_hash", "semi"
+        )
+        # The stored dates travel beside the page views, as a join would shuffle those again.
+        rows = rows.unionByName(known, allowMissingColumns=True)
+        stored_date = F.max("stored_load_date").over(Window.partitionBy(*_LAYOUT))
+        return (
+            _fold_copies(rows.repartitionByRange(tasks, *_LAYOUT))
+            .withColumn("stored_load_date", stored_date)
+            .where(F.col("copies").isNotNull())
+        )
 
     def pageviews(self) -> DataFrame:
         """The loaded page views, in the columns they came with."""
@@ -128,6 +153,28 @@ class PageviewLoader(StreamingJob):
         )
 
 
+def _fold_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_IDENTITY, "row_hash").agg(
+        F.min("load_date").alias("load_date"),
+        F.max("last_load_date").alias("last_load_date"),
+        F.sum("copies").alias("copies"),
+        F.max("stored_load_date").alias("stored_load_date"),
+    )
+
+
+def _fold_busy_sessions(rows: DataFrame) -> DataFrame:
+    """Fold the copies in very large sessions early, since no range can split a flood of one row.
+
+    The sample decides only where copies are folded first. Every row is still counted.
+    """
+    probed = rows.select("session_key").sample(_PROBED_SHARE, 0).groupBy("session_key").count()
+    busy = probed.where(F.col("count") >= _BUSY_SESSION_ROWS * _PROBED_SHARE).collect()
+    if not busy:
+        return rows
+    is_busy = F.col("session_key").isin([row.session_key for row in busy])
+    return rows.where(~is_busy).unionByName(_fold_copies(rows.where(is_busy)))
+
+
 def _row_hash(columns: list[str]) -> Column:
     """128 bits. Spark's hashes skip nulls, so where the nulls are is hashed as well."""
     values = [*columns, *map(F.isnull, columns)]

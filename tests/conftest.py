@@ -70,6 +70,23 @@ def table(spark):
     return lambda name, rows: spark.createDataFrame(arrow_table(name, rows), ddl(name))
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Runs an action and returns how many bytes it wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def measure(action):
+        before = so_far()
+        action()
+        return so_far() - before
+
+    return measure
+
+
 @pytest.fixture
 def materialized_rows(monkeypatch):
     """Records the size of each intermediate table that the given modules write."""

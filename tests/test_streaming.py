@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 import re
 import uuid
 from datetime import date, timedelta
@@ -9,6 +10,7 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from clickloom.functions.clock import DAY
 from clickloom.jobs import plain_sql
@@ -19,7 +21,7 @@ from clickloom.sources.tables import StoredTable
 from clickloom.streaming.backfill import feed_folder
 from clickloom.streaming.commerce import ViewToCart
 from clickloom.streaming.hits import CohortTracker, HitIngest, VisitBuilder
-from clickloom.streaming.pageviews import PageviewLoader
+from clickloom.streaming.pageviews import FEED_OPTIONS, PageviewLoader
 from tests.rows import TEST_DAY, at, cart_click, hit, pageview, product_view, results_page, search
 from tests.support import arrow_table, assert_matches_sql, deliver, executed_plan, rows_of
 
@@ -196,3 +198,25 @@ def test_loader_keeps_the_earliest_copy_across_loads_and_a_crash(load, crash_aft
         ("loaded", 2, date(2020, 11, 2)),
         ("repeat", 4, date(2020, 11, 5)),
     ]
+
+
+def test_loader_shuffles_each_page_view_once(load, shuffled_bytes):
+    # The URLs are made up: random digits, which a shuffle cannot compress.
+    draw = random.Random(1)
+    rows = [pageview(at("10:00"), page_url=draw.randbytes(1000).hex()) for _ in range(750)]
+    for batch in (rows[:500], rows[250:]):
+        url_bytes = sum(len(row["page_url"]) for row in batch)
+        assert 0 < shuffled_bytes(lambda: load(*batch)) < 1.3 * url_bytes
+    loader = load()
+    assert rows_of(loader.result(), "outcome", "row_count") == [("loaded", 750), ("repeat", 250)]
+    assert len(loader.pageviews().inputFiles()) == 2
+
+
+def test_loader_folds_a_flood_of_copies_before_shuffling(load, table, shuffled_bytes, tmp_path):
+    rows = [pageview(at("10:00"), session_key=key) for key in (1, 2)]
+    copies = F.sequence(F.lit(1), F.when(F.col("session_key") == 1, 100_000).otherwise(2))
+    flood = table("session_pageview", rows).withColumn("copy", F.explode(copies)).drop("copy")
+    flood.write.options(**FEED_OPTIONS).json(str(tmp_path / "feed"), compression="gzip")
+    assert 0 < shuffled_bytes(load) < 10_000
+    outcomes = rows_of(load().result(), "outcome", "row_count")
+    assert outcomes == [("loaded", 2), ("repeat", 100_000)]
