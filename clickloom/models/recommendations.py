@@ -5,7 +5,7 @@ Unlike a factor model, this does not score every visitor against the whole catal
 lists are read from the top, and only as deep as could still change a visitor's best products.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import PAGE_NUMBER, is_product_page
@@ -26,6 +26,12 @@ _DEEPENING = 16
 # For each product wanted, this many contenders are scored in full.
 _CONTENDERS = 4
 _PLACES_AT_ONCE = 1024
+# A task adds up and ranks this many candidates in memory.
+_CANDIDATES_PER_TASK = 2**21
+# A visitor who may have more candidates than this is spread over many tasks.
+_CANDIDATES_PER_VISITOR = 2**17
+
+_CANDIDATE = ("pick", "reach", "chance")
 
 
 def product_neighbours(views: DataFrame) -> DataFrame:
@@ -58,40 +64,119 @@ def recommend_products(pageviews: DataFrame, count: int = 10, depth: int = 64) -
     """
     views = pageviews.where(is_product_page()).dropna(subset=["visitor_key", "product"])
     seen = materialize(views.select("visitor_key", "product").distinct())
-    popularity = _POPULARITY_WEIGHT * F.try_divide("count", F.lit(seen.count()))
+    popularity = _POPULARITY_WEIGHT * F.try_divide("reach", F.lit(seen.count()))
+    score = F.col("affinity") + popularity
+    # A candidate goes by its place in the chart, its ``pick``, which also breaks ties.
     chart = _by_count(seen.groupBy("product").count(), [], "product")
-    chart = materialize(chart.select("product", "place", popularity.alias("popularity")))
-    neighbours = materialize(product_neighbours(views))
+    chart = materialize(chart.withColumnsRenamed({"place": "pick", "count": "reach"}))
+    lists = materialize(_candidate_lists(product_neighbours(views), chart))
+    with_tails = skew_join(seen, lists.where(F.col("place") == depth + 1), ["product"], "left_semi")
+    tails = lists.where(F.col("place") > depth)
 
     undecided, shortlists = seen, []
     while not shortlists or not undecided.isEmpty():
-        shortlists.append(materialize(_shortlist(undecided, neighbours, chart, count, depth)))
-        open_visitors = shortlists[-1].where(~F.col("decided"))
-        undecided = skew_join(seen, open_visitors, ["visitor_key"], "left_semi")
+        shortlist = materialize(_shortlist(undecided, lists, chart, score, count, depth))
+        shortlists.append(shortlist.withColumn("depth", F.lit(depth)))
+        open_visitors = shortlist.where(~F.col("decided"))
+        undecided = materialize(skew_join(undecided, open_visitors, ["visitor_key"], "left_semi"))
         depth *= _DEEPENING
 
-    contenders = union_all(shortlists).where("decided").select("visitor_key", "neighbour")
-    affinities = (
-        skew_join(seen, contenders, ["visitor_key"])
-        .transform(skew_join, neighbours, ["product", "neighbour"], "left")
-        .groupBy("visitor_key", "neighbour")
-        .agg(sum_or_zero("chance").alias("affinity"))
-    )
-    best = _best(affinities, chart, count)
-    return best.select("visitor_key", "rec_rank", F.col("neighbour").alias("product"), "score")
+    contenders = union_all(shortlists).where("decided").withColumnRenamed("affinity", "chance")
+    pairs = skew_join(with_tails, contenders.drop("reach", "chance"), ["visitor_key"])
+    unread = skew_join(pairs, tails, ["product", "pick"], condition=F.col("place") > F.col("depth"))
+    chances = union_all(rows.select("visitor_key", *_CANDIDATE) for rows in (contenders, unread))
+    best = _best(_affinities(chances), F.round(score, 12), count).drop("reach")
+    return skew_join(best, chart, ["pick"]).select("visitor_key", "rec_rank", "product", "score")
+
+
+def _candidate_lists(neighbours: DataFrame, chart: DataFrame) -> DataFrame:
+    """Each product's neighbours, after the product itself with a chance that rules it out."""
+    others = skew_join(neighbours, chart.withColumnRenamed("product", "neighbour"), ["neighbour"])
+    itself = chart.withColumns({"place": F.lit(0), "chance": F.lit(float("-inf"))})
+    return others.drop("neighbour").unionByName(itself)
 
 
 def _shortlist(
-    seen: DataFrame, neighbours: DataFrame, chart: DataFrame, count: int, depth: int
+    seen: DataFrame, lists: DataFrame, chart: DataFrame, score: Column, count: int, depth: int
 ) -> DataFrame:
     """Each visitor's contenders at ``depth``, and whether they are sure to hold the best.
 
     A product that is no neighbour so far scores by popularity alone, and the best of those are
     among the most popular few plus however many the visitor has seen.
     """
-    size = _CONTENDERS * count
-    related = skew_join(seen, neighbours.where(F.col("place") <= depth), ["product"])
-    next_down = neighbours.where(F.col("place") == depth + 1)
+    size, longest = _CONTENDERS * count, _CANDIDATES_PER_VISITOR // (depth + 1)
+    # Twelve decimals, like the final score, at a fraction of the cost of ``round``.
+    score = F.rint(score * 1e12) / 1e12
+    busy = materialize(seen.groupBy("visitor_key").count().where(F.col("count") > longest))
+    cores = seen.sparkSession.sparkContext.defaultParallelism
+    tasks = max(seen.count() * (depth + size) // _CANDIDATES_PER_TASK + 1, cores)
+    short = skew_join(seen, busy, ["visitor_key"], "left_anti")
+    popular = chart.where(F.col("pick") <= longest + size)
+    leaders = [_best(_gathered_affinities(short, lists, popular, size, depth, tasks), score, size)]
+    if not busy.isEmpty():
+        long = skew_join(seen, busy, ["visitor_key"], "left_semi")
+        leaders.append(_spread_leaders(long, lists, chart, score, size, depth))
+
+    visitor, rank = Window.partitionBy("visitor_key"), F.col("rec_rank")
+    to_beat = F.max(F.when(rank == count, F.col("score"))).over(visitor)
+    may_catch_up = (F.col("unread") > 0) & (F.col("score") + F.col("unread") >= to_beat - 1e-9)
+    decided = (F.max(rank).over(visitor) < size).alias("decided")
+    return union_all(
+        rows.withColumn("contends", (rank <= count) | may_catch_up)
+        .where("contends")
+        .select("visitor_key", "pick", "reach", "affinity", decided)
+        for rows in leaders
+    )
+
+
+def _gathered_affinities(
+    seen: DataFrame, lists: DataFrame, popular: DataFrame, size: int, depth: int, tasks: int
+) -> DataFrame:
+    """The affinities of visitors with short histories, partitioned by visitor.
+
+    The top of each list travels to the visitor's task as one row of arrays, and is unpacked only
+    there. So the candidates, by far the most rows of the job, are never shuffled one by one.
+    """
+    is_read = F.col("place") <= depth
+    entry = F.when(is_read, F.struct("place", *_CANDIDATE))
+    heads = (
+        lists.where(F.col("place") <= depth + 1)
+        .groupBy("product")
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("head"),
+            F.max(F.when(is_read, 0.0).otherwise(F.col("chance"))).alias("unread"),
+        )
+        .select("product", "unread", *[F.col("head")[name].alias(name) for name in _CANDIDATE])
+    )
+    visitor = Window.partitionBy("visitor_key")
+    is_first = F.row_number().over(visitor.orderBy("product")) == 1
+    with_fillers = F.concat("pick", F.sequence(F.lit(1), F.count("*").over(visitor) + size))
+    candidates = (
+        skew_join(seen, heads, ["product"])
+        .repartition(tasks, "visitor_key")
+        .withColumns(
+            {
+                "pick": F.when(is_first, with_fillers).otherwise(F.col("pick")),
+                "unread": F.sum("unread").over(visitor),
+            }
+        )
+        .select("visitor_key", "unread", F.inline(F.arrays_zip(*_CANDIDATE)))
+    )
+    fillers = F.broadcast(popular.select("pick", F.col("reach").alias("filler_reach")))
+    return (
+        _affinities(candidates, F.max("unread").alias("unread"))
+        .join(fillers, "pick", "left")
+        .withColumn("reach", F.coalesce("reach", "filler_reach"))
+        .where(F.col("reach").isNotNull())
+    )
+
+
+def _spread_leaders(
+    seen: DataFrame, lists: DataFrame, chart: DataFrame, score: Column, size: int, depth: int
+) -> DataFrame:
+    """The ``size`` best candidates of visitors who have too many for one task."""
+    related = skew_join(seen, lists.where(F.col("place") <= depth), ["product"])
+    next_down = lists.where(F.col("place") == depth + 1)
     visitors = (
         skew_join(seen, next_down, ["product"], "left")
         .groupBy("visitor_key")
@@ -99,37 +184,24 @@ def _shortlist(
     )
     firsts = F.sequence(F.lit(1), F.col("places"), F.lit(_PLACES_AT_ONCE))
     places = F.sequence("first", F.least("places", F.col("first") + _PLACES_AT_ONCE - 1))
-    fillers = visitors.withColumn("first", F.explode(firsts)).withColumn("place", F.explode(places))
-    # A null chance marks a product the visitor has seen, which spares a join to remove those.
-    candidates = union_all(
-        rows.select("visitor_key", F.col(product).alias("neighbour"), chance.alias("chance"))
-        for rows, product, chance in (
-            (related, "neighbour", F.col("chance")),
-            (skew_join(fillers, chart, ["place"]), "product", F.lit(0.0)),
-            (seen, "product", F.lit(None)),
-        )
-    )
-    unseen = (
-        candidates.groupBy("visitor_key", "neighbour")
-        .agg(F.sum("chance").alias("affinity"), F.bool_or(F.isnull("chance")).alias("seen"))
-        .where(~F.col("seen"))
-    )
-    visitor, rank = Window.partitionBy("visitor_key"), F.col("rec_rank")
-    to_beat = F.max(F.when(rank == count, F.col("score"))).over(visitor)
-    may_catch_up = (F.col("unread") > 0) & (F.col("score") + F.col("unread") >= to_beat - 1e-9)
+    picks = visitors.withColumn("first", F.explode(firsts)).withColumn("pick", F.explode(places))
+    fillers = skew_join(picks, chart, ["pick"]).withColumn("chance", F.lit(0.0))
+    candidates = union_all(rows.select("visitor_key", *_CANDIDATE) for rows in (related, fillers))
+    return _best(_affinities(candidates), score, size).join(visitors, "visitor_key")
+
+
+def _affinities(candidates: DataFrame, *more: Column) -> DataFrame:
+    """The chances added up, for each product that a visitor has not seen."""
     return (
-        _best(unseen, chart, size)
-        .join(visitors, "visitor_key")
-        .withColumn("contends", (rank <= count) | may_catch_up)
-        .where("contends")
-        .select("visitor_key", "neighbour", (F.max(rank).over(visitor) < size).alias("decided"))
+        candidates.groupBy("visitor_key", "pick")
+        .agg(F.max("reach").alias("reach"), sum_or_zero("chance").alias("affinity"), *more)
+        .where(F.col("affinity") >= 0)
     )
 
 
-def _best(affinities: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    rated = skew_join(affinities, chart.withColumnRenamed("product", "neighbour"), ["neighbour"])
-    scored = rated.withColumn("score", F.round(F.col("affinity") + F.col("popularity"), 12))
-    return top_rows(scored, ["visitor_key"], [F.desc("score"), "place"], count, "rec_rank")
+def _best(affinities: DataFrame, score: Column, count: int) -> DataFrame:
+    scored = affinities.withColumn("score", score)
+    return top_rows(scored, ["visitor_key"], [F.desc("score"), "pick"], count, "rec_rank")
 
 
 def _by_count(rows: DataFrame, keys: list[str], name: str) -> DataFrame:

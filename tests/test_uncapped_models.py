@@ -75,6 +75,34 @@ def test_recommendations_equal_scoring_every_product(table, depth):
     assert found[0][:3] == (0, 1, "gem")
 
 
+@pytest.fixture
+def browsing(table):
+    """Made-up views of 2,000 visitors, who open two to eight products, mostly popular ones."""
+    draw = random.Random(3)
+    views = [
+        product_view(at("10:00"), product, number=number, session_key=key, visitor_key=key)
+        for key in range(2000)
+        for number, product in enumerate(
+            str(int(200 * draw.random() ** 3)) for _ in range(2 + key % 7)
+        )
+    ]
+    return table("session_pageview", views)
+
+
+def test_candidates_are_not_shuffled_one_by_one(browsing, shuffled_bytes):
+    def recommend():
+        assert len(rows_of(recommendations.recommend_products(browsing))) == 20_000
+
+    # A view brings up to 64 candidates. The whole job shuffles less than a double for each.
+    assert 0 < shuffled_bytes(recommend) < browsing.count() * 64 * 8
+
+
+def test_long_histories_spread_over_tasks_get_the_same_products(browsing, monkeypatch):
+    gathered = rows_of(recommendations.recommend_products(browsing, depth=16))
+    monkeypatch.setattr(recommendations, "_CANDIDATES_PER_VISITOR", 80)
+    assert_same_rows(rows_of(recommendations.recommend_products(browsing, depth=16)), gathered)
+
+
 def test_every_text_of_a_review_counts(table):
     training = [
         review(5 * key + 1, review_text=text, product_recommended_flag=key % 2)
