refresh_all_reports: price and total the slot report product by product

Symptom: The refresh shuffled 5.4 times its input, and its disk use was projected at 12.8 times the input against a limit of 4.
Evidence: 251 of the 547 MB shuffled on 0.10 GB came from the slot report's price and total steps, which moved one row per SKU and day twice and the wide report rows three times.
Fix: The joins now lay rows out by product, in tasks sized by row count, so the groupings after them need no shuffle; a product too large for one task keeps the joins that Spark can split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1098 -> 1051 s, shuffle 4.93 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.12 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 883 -> 883 MB; at 6 GB of input CPU 3619 -> 3325 s, shuffle 35.48 -> 22.42 GB, spill 2.32 -> 0.28 GB, read 6.22 -> 6.92 GB, longest task 60 -> 66 s, peak JVM execution memory of a task 3511 -> 3343 MB; with hot keys, at 1 GB of input CPU 963 -> 999 s, shuffle 4.08 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.09 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 734 -> 493 MB.

@@ -1,7 +1,7 @@
 """Joins that stay parallel when one key holds much of the data."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,13 @@ from clickloom.sources.scratch import materialize
 
 # About where testing every needle against a text costs more than shuffling its substrings.
 MAX_SCANNED_NEEDLES = 1024
+# Few enough for one task to take through several joins and groupings in memory.
+COLOCATED_ROWS = 50_000
+# The most keys that are listed in a filter.
+MAX_BUSY_KEYS = 10_000
+
+# Takes rows, a lookup, keys, the kind of join and a ``condition``, as ``skew_join`` does.
+Join = Callable[..., DataFrame]
 
 
 def skew_join(
@@ -41,6 +48,62 @@ def skew_join(
     return rows.join(lookup.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
+def per_key(
+    build: Callable[[Column, Join], DataFrame],
+    load: DataFrame,
+    key: str,
+    max_rows: int = COLOCATED_ROWS,
+) -> DataFrame:
+    """Let joins and groupings that all include ``key`` share a shuffle by that key.
+
+    ``build`` takes a filter on ``key`` and the join to use, whose keys must begin with ``key``.
+    ``load`` holds the key of every row on either side of those joins. It sets the number of tasks,
+    so that a task and the lookups it hashes keep their size as the data grows.
+
+    Such a task cannot be split, so keys with more than ``max_rows`` rows are built apart, with
+    ``skew_join``. If those are too many to list, all keys are. Both ways give the same rows.
+    """
+    sizes = (
+        load.groupBy(key)
+        .count()
+        .groupBy(F.when(F.col("count") > max_rows, F.col(key)))
+        .sum("count")
+    )
+    busy = dict(sizes.take(MAX_BUSY_KEYS + 2))
+    quiet_rows = busy.pop(None, 0)
+    if len(busy) > MAX_BUSY_KEYS:
+        return build(F.lit(True), skew_join)
+    cores = load.sparkSession.sparkContext.defaultParallelism
+    together = partial(_colocated_join, tasks=max(quiet_rows // COLOCATED_ROWS + 1, cores))
+    if not busy:
+        return build(F.lit(True), together)
+    is_busy = F.col(key).isin(*busy)
+    return build(F.isnull(key) | ~is_busy, together).unionByName(build(is_busy, skew_join))
+
+
+def _colocated_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    condition: Column | None = None,
+    tasks: int,
+) -> DataFrame:
+    """A join that lays rows out by the first of ``keys`` alone. A side that lies so stays put."""
+    first, *others = keys
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    on = F.col(first) == F.col(renamed[first])
+    # Spark would shuffle by every key that is compared with an equals sign.
+    for key in others:
+        on &= F.col(key).between(F.col(renamed[key]), F.col(renamed[key]))
+    if condition is not None:
+        on &= condition
+    rows, lookup = (side.repartition(tasks, first) for side in (rows, lookup))
+    hashed = lookup.withColumnsRenamed(renamed).hint("shuffle_hash")
+    return rows.join(hashed, on, how).drop(*renamed.values())
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: 1 where ``other`` has the row's keys, else 0. Never repeats a row."""
     present = other.select(*keys).distinct().withColumn(flag, F.lit(1))

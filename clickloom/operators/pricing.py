@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.clock import day_of, midnight
 from clickloom.functions.money import PRICE_ENDINGS, price_class
-from clickloom.operators.joins import skew_join
+from clickloom.operators.joins import Join, skew_join
 from clickloom.operators.slots import DATE, DATE_KEY
 from clickloom.settings import Period
 
@@ -35,7 +35,11 @@ def in_force(instant: Column) -> Column:
 
 
 def effective_prices(
-    shown: DataFrame, prices: DataFrame, period: Period, endings: Mapping[str, str] = PRICE_ENDINGS
+    shown: DataFrame,
+    prices: DataFrame,
+    period: Period,
+    endings: Mapping[str, str] = PRICE_ENDINGS,
+    join: Join = skew_join,
 ) -> DataFrame:
     """Every price row in force at midnight for each product-day in ``shown``, with its class.
 
@@ -44,7 +48,7 @@ def effective_prices(
     """
     current = prices.where(F.col(END) >= midnight(F.lit(period.start)))
     product_days = shown.select(*PRODUCT_DAY).distinct()
-    return skew_join(product_days, current, ["product"], condition=in_force(midnight(DATE))).select(
+    return join(product_days, current, ["product"], condition=in_force(midnight(DATE))).select(
         *PRODUCT_DAY,
         "sku",
         "sku_status_desc",

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import ColumnOrName
@@ -11,7 +11,7 @@ from clickloom.functions.events import is_order_line
 from clickloom.functions.lists import grid_column, grid_row
 from clickloom.functions.money import PRICE_ENDINGS
 from clickloom.functions.stats import sum_or_zero
-from clickloom.operators.joins import flag_matches, skew_join, with_fiscal_dates
+from clickloom.operators.joins import Join, flag_matches, per_key, skew_join, with_fiscal_dates
 from clickloom.operators.pricing import PRICE_MIX, PRODUCT_DAY, effective_prices, price_mix
 from clickloom.operators.slots import DATE_KEY, SLOT, explode_slots
 from clickloom.settings import FIRST_PAGE, Grid, Period
@@ -83,6 +83,8 @@ def slot_performance(
     ``searches`` counts distinct sessions, which would take every impression through the joins. But
     a session that met a term only once has at most one impression in any row, so those sessions
     are simply summed. Only the few that came back to a term keep their key.
+
+    Every step from the prices to the totals stays within one product, so they run ``per_key``.
     """
     if weight == "impression":
         totals = [sum_or_zero(F.col(name) * F.col("impressions")) for name in _SITE_TOTALS]
@@ -107,15 +109,20 @@ def slot_performance(
     cells = materialize(count_impressions(marked, [*_SEARCH, SLOT, "repeater"], grid))
     release(pages)
 
-    product_days = price_mix(effective_prices(cells, prices, period, endings)).join(
-        site_sessions.withColumnRenamed("date_key", DATE_KEY), _DAY_AND_PRODUCT, "left"
-    )
-    priced = skew_join(with_fiscal_dates(cells, calendar, DATE_KEY), product_days, _DAY_AND_PRODUCT)
-    one_timers = sum_or_zero(F.when(F.isnull("repeater"), F.col("impressions")))
-    report = priced.groupBy(*REPORT_KEY).agg(
-        (one_timers + F.count_distinct("repeater")).alias("searches"),
-        *[total.alias(name) for total, name in zip(totals, _SITE_TOTALS)],
-    )
+    def report_on(products: Column, join: Join) -> DataFrame:
+        shown = cells.where(products)
+        in_force = effective_prices(shown, prices.where(products), period, endings, join)
+        sessions = site_sessions.where(products).withColumnRenamed("date_key", DATE_KEY)
+        product_days = price_mix(in_force).join(sessions, _DAY_AND_PRODUCT, "left")
+        dated = with_fiscal_dates(product_days, calendar, DATE_KEY)
+        priced = join(shown, dated, ["product", DATE_KEY])
+        one_timers = sum_or_zero(F.when(F.isnull("repeater"), F.col("impressions")))
+        return priced.groupBy(*REPORT_KEY).agg(
+            (one_timers + F.count_distinct("repeater")).alias("searches"),
+            *[total.alias(name) for total, name in zip(totals, _SITE_TOTALS)],
+        )
+
+    report = per_key(report_on, cells.select("product").union(prices.select("product")), "product")
     position = [grid_row(SLOT, grid).alias("row_id"), grid_column(SLOT, grid).alias("column_id")]
     return report.select(*_PLACEMENT, *position, *PRICE_MIX, *REPORT_FIGURES)
 

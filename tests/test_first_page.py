@@ -2,11 +2,13 @@
 
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickloom import Grid, Period, Warehouse
+from clickloom.operators import joins, slot_reports
 from clickloom.plans import first_page
 from clickloom.plans.search import grid_click_through
 from tests.messy_data import calendar
@@ -81,6 +83,35 @@ def test_price_change_splits_a_week_and_a_session_counts_once_per_row(spark, sit
     assert rows_of(report, "fiscal_week", "sale_sku", "searches") == [(2, 0, 1), (2, 1, 1)]
 
 
+@pytest.mark.parametrize(
+    "max_rows, max_busy", [(100, 10), (4, 10), (4, 0)], ids=["quiet", "one busy", "too many busy"]
+)
+def test_odd_rows_count_alike_for_quiet_and_busy_products(
+    spark, site, monkeypatch, max_rows, max_busy
+):
+    monkeypatch.setattr(slot_reports, "per_key", partial(joins.per_key, max_rows=max_rows))
+    monkeypatch.setattr(joins, "MAX_BUSY_KEYS", max_busy)
+    page = results_page(NOON, ";100001,,;100002")
+    folder = site(
+        page,
+        page,
+        results_page(NOON + DAY),
+        results_page(NOON, None, session_key=2),
+        product_view(NOON),
+        sku_price=[
+            *[price()] * 2,
+            price("4.00", sku=None),
+            price(product=None),
+            price(None, product="100002"),
+        ],
+    )
+    report = first_page.slot_performance(spark, folder)
+    assert rows_of(report, "product", "avg_sku_price", "total_sku", "searches", "sessions_pdp") == [
+        ("100001", 8, 1, 1, 2),
+        ("100002", None, 1, 1, 0),
+    ]
+
+
 def test_period_and_grid_are_parameters(spark, site):
     june = date(2019, 6, 1)
     folder = site(results_page(at("12:00", june), ",".join([";100001"] * 4)), results_page(NOON))

@@ -65,6 +65,22 @@ def test_hot_join_key_is_split_where_a_plain_join_would_not(kiosk_hits):
     assert busiest_task_share(joins.skew_join(kiosk_hits, totals, ["visitor_key"], "left")) < 0.15
 
 
+def test_hot_key_is_split_while_quiet_keys_share_a_shuffle(kiosk_hits, monkeypatch):
+    monkeypatch.setattr(joins, "COLOCATED_ROWS", 10_000)
+    totals = kiosk_hits.groupBy("visitor_key").count()
+
+    def build(visitors, join):
+        return join(kiosk_hits.where(visitors), totals, ["visitor_key"], "left")
+
+    assert busiest_task_share(joins.per_key(build, kiosk_hits, "visitor_key", 10_000)) < 0.15
+
+
+def test_slot_report_is_priced_and_totalled_where_its_products_lie(spark, configure, messy_dir):
+    configure(AS_ON_A_CLUSTER)
+    report = first_page.build_slot_report(Warehouse.in_folder(spark, messy_dir))
+    assert not re.search(r"Exchange hashpartitioning\(.*(sku|repeater)#", executed_plan(report))
+
+
 def test_hot_group_is_ordered_in_many_tasks(kiosk_hits):
     scope = (["visitor_key"], time_block("date_time", HOUR), ["date_time"])
     assert busiest_task_share(sequences.with_row_number(kiosk_hits, *scope, "number")) < 0.15
