publish_catalog_reports: join the funnel's searches session by session

Symptom: Publishing the reports still shuffled 3.8 times its input, over half of it in the experiment funnel.
Evidence: Searches were shuffled anew for the bot filter, the exit flag and the page-view join (21 MB on 0.10 GB), and the long result lists once by page and again by visitor to meet the cohort (67 MB).
Fix: These joins now share one shuffle by session and the cohort is brought to the sessions, with nothing broadcast; very long sessions keep the joins that Spark can split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1018 -> 1024 s, shuffle 4.93 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.27 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 883 -> 883 MB; at 6 GB of input CPU 3686 -> 3098 s, shuffle 35.48 -> 22.42 GB, spill 2.32 -> 0.27 GB, read 7.51 -> 8.02 GB, longest task 58 -> 57 s, peak JVM execution memory of a task 3511 -> 3343 MB; with hot keys, at 1 GB of input CPU 948 -> 975 s, shuffle 4.08 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 734 -> 493 MB.

@@ -21,7 +21,7 @@ from clickloom.functions.events import (
 )
 from clickloom.functions.lists import clicked_product
 from clickloom.functions.money import MONEY_TOTAL, line_cogs, line_demand
-from clickloom.operators.joins import MAX_SCANNED_NEEDLES, join_contained, skew_join
+from clickloom.operators.joins import MAX_SCANNED_NEEDLES, Join, join_contained, skew_join
 from clickloom.operators.sequences import top_rows, with_row_number
 from clickloom.operators.sessions import flag_exits
 from clickloom.settings import Period
@@ -62,12 +62,19 @@ def default_sort_searches(searches: DataFrame, period: Period) -> DataFrame:
 
 
 def exposed_searches(
-    pageviews: DataFrame, searches: DataFrame, cohort: DataFrame, period: Period
+    pageviews: DataFrame,
+    searches: DataFrame,
+    cohort: DataFrame,
+    period: Period,
+    join: Join = skew_join,
 ) -> DataFrame:
     """The page views of ``searches`` that cohort visitors made once exposed. Repeats remain.
 
     ``searches`` comes from ``default_sort_searches``, and columns added to it are passed on. It is
     the narrow side, so filters and flags by session are cheapest there.
+
+    The cohort is brought to the sessions rather than the long result lists to the visitors. So with
+    a ``join`` that keeps sessions together, the lists are shuffled once.
     """
     views = pageviews.where(
         period.has_key("session_start_date_key") & is_search_page("page_name")
@@ -85,8 +92,9 @@ def exposed_searches(
         F.replace("product_list", F.lit(";")).alias("prod_list"),
     )
     once_exposed = F.col("first_test_date_time") <= F.col("search_datetime")
-    matched = skew_join(views, searches, _RESULTS_PAGE)
-    exposed = skew_join(matched, cohort, ["visitor_key"], condition=once_exposed)
+    searcher = ["session_key", "visitor_key"]
+    members = skew_join(views.select(*searcher).distinct(), cohort, ["visitor_key"])
+    exposed = join(join(views, searches, _RESULTS_PAGE), members, searcher, condition=once_exposed)
     passed_on = [column for column in searches.columns if column not in _RESULTS_PAGE]
     return exposed.select(*views.columns, "experience", "first_test_date_time", *passed_on)
 

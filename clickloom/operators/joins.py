@@ -104,10 +104,12 @@ def _colocated_join(
     return rows.join(hashed, on, how).drop(*renamed.values())
 
 
-def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+def flag_matches(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str, join: Join = skew_join
+) -> DataFrame:
     """Add ``flag``: 1 where ``other`` has the row's keys, else 0. Never repeats a row."""
     present = other.select(*keys).distinct().withColumn(flag, F.lit(1))
-    return skew_join(rows, present, keys, "left").withColumn(flag, F.coalesce(flag, F.lit(0)))
+    return join(rows, present, keys, "left").withColumn(flag, F.coalesce(flag, F.lit(0)))
 
 
 def join_contained(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.events import PAGE_NUMBER, is_order_line, is_product_page
 from clickloom.functions.money import MONEY_TOTAL, line_cogs, line_demand
 from clickloom.functions.stats import sum_or_zero
-from clickloom.operators.joins import flag_matches, skew_join
+from clickloom.operators.joins import Join, flag_matches, skew_join
 from clickloom.settings import Period
 
 
@@ -20,13 +20,19 @@ def bot_sessions(sessions: DataFrame, period: Period | None = None) -> DataFrame
     return bots.select("session_key").distinct()
 
 
-def exclude_bots(events: DataFrame, sessions: DataFrame, period: Period | None = None) -> DataFrame:
+def exclude_bots(
+    events: DataFrame, sessions: DataFrame, period: Period | None = None, join: Join = skew_join
+) -> DataFrame:
     """Drop the events of bot sessions. Unscored and unknown sessions count as human."""
-    return skew_join(events, bot_sessions(sessions, period), ["session_key"], "left_anti")
+    return join(events, bot_sessions(sessions, period), ["session_key"], "left_anti")
 
 
 def flag_exits(
-    events: DataFrame, sessions: DataFrame, flag: str, period: Period | None = None
+    events: DataFrame,
+    sessions: DataFrame,
+    flag: str,
+    period: Period | None = None,
+    join: Join = skew_join,
 ) -> DataFrame:
     """Add ``flag``: 1 if the event's page is an exit page of its session, else 0.
 
@@ -35,7 +41,7 @@ def flag_exits(
     if period:
         sessions = sessions.where(period.has_key("session_start_date_key"))
     exits = sessions.withColumnRenamed("exit_page_key", "page_name_key")
-    return flag_matches(events, exits, ["session_key", "page_name_key"], flag)
+    return flag_matches(events, exits, ["session_key", "page_name_key"], flag, join)
 
 
 def flag_ordering_sessions(events: DataFrame, checkouts: DataFrame, flag: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators import cohorts, funnel
+from clickloom.operators.joins import Join, per_key, union_all
 from clickloom.operators.sessions import exclude_bots, flag_exits
-from clickloom.settings import AVAILABILITY_TEST, Experiment
+from clickloom.settings import AVAILABILITY_TEST, Experiment, Period
 from clickloom.sources.catalog import publish_view
 from clickloom.sources.schemas import SLOT_FLAGS
 from clickloom.sources.scratch import results_folder
@@ -22,6 +23,14 @@ _INPUTS = (
     "checkout_lines",
     "result_diffs",
 )
+# The logs that are joined by session, with the date key that selects an experiment's rows.
+_SESSION_LOGS = {
+    "session_pageview": "session_start_date_key",
+    "session_search": "session_search_date_key",
+    "session_customer": "session_start_date_key",
+}
+# Within a session that is kept together, every results page is compared with every search.
+_MAX_SESSION_ROWS = 4096
 
 
 def build_funnel(
@@ -46,21 +55,41 @@ def build_funnel(
 def _credited_searches(
     tables: Warehouse, experiment: Experiment, credit: funnel.Credit, match: funnel.Match
 ) -> DataFrame:
-    searches = flag_exits(
-        _human_searches(tables, experiment), tables.sessions, "search_exit_flag", experiment.period
-    )
-    exposed = _exposed(tables, searches, experiment)
+    def flagged(logs: Warehouse, join: Join) -> DataFrame:
+        humans = _human_searches(logs, experiment, join)
+        searches = flag_exits(humans, logs.sessions, "search_exit_flag", experiment.period, join)
+        return _exposed(logs, searches, experiment, join)
+
+    exposed = _per_session(flagged, tables, experiment.period)
     return funnel.last_touch_search(exposed, _view_outcomes(tables, experiment, credit), match)
 
 
-def _human_searches(tables: Warehouse, experiment: Experiment) -> DataFrame:
+def _per_session(
+    build: Callable[[Warehouse, Join], DataFrame], tables: Warehouse, period: Period
+) -> DataFrame:
+    """``per_key`` for steps that join the page views, searches and sessions of a period."""
+
+    def build_for(sessions: Column, join: Join) -> DataFrame:
+        logs = {name: tables.table(name).where(sessions) for name in _SESSION_LOGS}
+        return build(tables.replacing(**logs), join)
+
+    load = union_all(
+        tables.table(name).where(period.has_key(date_key)).select("session_key")
+        for name, date_key in _SESSION_LOGS.items()
+    )
+    return per_key(build_for, load, "session_key", _MAX_SESSION_ROWS)
+
+
+def _human_searches(tables: Warehouse, experiment: Experiment, join: Join) -> DataFrame:
     searches = funnel.default_sort_searches(tables.searches, experiment.period)
-    return exclude_bots(searches, tables.sessions, experiment.period)
+    return exclude_bots(searches, tables.sessions, experiment.period, join)
 
 
-def _exposed(tables: Warehouse, searches: DataFrame, experiment: Experiment) -> DataFrame:
+def _exposed(
+    tables: Warehouse, searches: DataFrame, experiment: Experiment, join: Join
+) -> DataFrame:
     cohort = cohorts.clean_cohort(cohorts.exposure_times(tables.hits, experiment))
-    return funnel.exposed_searches(tables.pageviews, searches, cohort, experiment.period)
+    return funnel.exposed_searches(tables.pageviews, searches, cohort, experiment.period, join)
 
 
 def _view_outcomes(tables: Warehouse, experiment: Experiment, credit: funnel.Credit) -> DataFrame:
@@ -126,8 +155,11 @@ def exposed_searches(
     spark: SparkSession, data_dir: str, experiment: Experiment = AVAILABILITY_TEST
 ) -> DataFrame:
     """The default-sort searches that the cohort made once exposed, outside bot sessions."""
-    tables = Warehouse.at(spark, data_dir)
-    return _exposed(tables, _human_searches(tables, experiment), experiment).distinct()
+
+    def exposed(logs: Warehouse, join: Join) -> DataFrame:
+        return _exposed(logs, _human_searches(logs, experiment, join), experiment, join).distinct()
+
+    return _per_session(exposed, Warehouse.at(spark, data_dir), experiment.period)
 
 
 EXPOSED_SEARCHES_SQL = f"""

@@ -141,6 +141,34 @@ def test_one_order_counts_under_each_device(spark, journey):
     assert rows_of(report, "device_type", "demand") == [("desktop", 10), ("mobile", 10)]
 
 
+@pytest.mark.parametrize("max_rows", [100, 6, 0], ids=["quiet", "one busy", "all busy"])
+def test_odd_rows_count_alike_in_quiet_and_busy_sessions(spark, journey, monkeypatch, max_rows):
+    monkeypatch.setattr(experiment, "_MAX_SESSION_ROWS", max_rows)
+    folder = journey(
+        *[results_page(at("10:00"))] * 2,
+        results_page(at("10:01"), None, number=2),
+        results_page(at("10:02"), "", number=3, visitor_key=2),
+        results_page(at("10:03"), number=4, visitor_key=None),
+        results_page(at("10:04"), number=5, page_name_key=None),
+        results_page(at("10:05"), ";100002", session_key=2),
+        results_page(at("10:06"), session_key=3),
+        product_view(at("10:07")),
+        clicks=[hit(at("09:00"), visitor_key=2)],
+        session_customer=[
+            *[session(exit_page_key=SEARCH_PAGE)] * 2,
+            session(2, session_bot_flag=None),
+            session(3, session_bot_flag=1),
+        ],
+    )
+    links = experiment.last_touch_search(spark, folder)
+    assert rows_of(links, "visitor_key", "search_datetime", "pdp_product", "search_exit_flag") == [
+        (1, at("10:00"), "100001", 1),
+        (1, at("10:01"), None, 1),
+        (1, at("10:05"), None, 0),
+        (2, at("10:02"), None, 1),
+    ]
+
+
 def test_impact_needs_a_differing_slot_and_no_null_flag(spark, shop):
     page = results_page(at("10:00"))
     flags = {1: [0, 1, 1, 1, 1, 1], 2: [1, 1, 1, 1, 1, 1], 3: [0, None, 1, 1, 1, 1]}

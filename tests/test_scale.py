@@ -1,5 +1,6 @@
 """What has to hold for the jobs to work on a cluster: split hot keys, pruned scans, shared work."""
 
+import random
 import re
 
 import pytest
@@ -12,7 +13,8 @@ from clickloom.plans import experiment, first_page, merchandise, reviews, traffi
 from clickloom.sources.schemas import SCHEMAS
 from clickloom.sources.scratch import materialize, shared_folder
 from clickloom.sources.tables import StoredTable
-from tests.support import assert_matches_sql, executed_plan
+from tests.rows import at, hit, results_page, search
+from tests.support import assert_matches_sql, executed_plan, rows_of
 
 ROWS = 120_000
 
@@ -81,6 +83,23 @@ def test_slot_report_is_priced_and_totalled_where_its_products_lie(spark, config
     assert not re.search(r"Exchange hashpartitioning\(.*(sku|repeater)#", executed_plan(report))
 
 
+def test_result_lists_are_shuffled_once_to_meet_searches_and_cohort(
+    spark, configure, shop, shuffled_bytes
+):
+    configure(AS_ON_A_CLUSTER)
+    # The lists are made up: random digits, which a shuffle cannot compress.
+    draw = random.Random(1)
+    pages = [results_page(at("10:00"), draw.randbytes(2000).hex(), number=n) for n in range(200)]
+    folder = shop(
+        session_pageview=pages, session_search=map(search, pages), hit_data=[hit(at("09:00"))]
+    )
+
+    def find_all():
+        assert len(rows_of(experiment.exposed_searches(spark, folder))) == len(pages)
+
+    assert shuffled_bytes(find_all) < 1.5 * sum(len(page["product_list"]) for page in pages)
+
+
 def test_hot_group_is_ordered_in_many_tasks(kiosk_hits):
     scope = (["visitor_key"], time_block("date_time", HOUR), ["date_time"])
     assert busiest_task_share(sequences.with_row_number(kiosk_hits, *scope, "number")) < 0.15
