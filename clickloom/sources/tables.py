@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +24,12 @@ from clickloom.sources.folders import Folder, OwnFolder
 
 Merge = Callable[[DataFrame], DataFrame]
 
+# Only Spark's newer Parquet reader can answer an aggregate from a file's footer.
+_READ_STATISTICS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -122,6 +129,40 @@ class StoredTable:
         ]
         return self._merged(self._scan(version, chosen))
 
+    def statistics(self, nulls_of: str, max_of: str) -> DataFrame:
+        """Each partition's stored ``rows``, the ``nulls`` of a column and the ``max`` of another.
+
+        They come from the footers of the written files, so no rows are read or merged. A session
+        of its own keeps the settings for that away from the caller's.
+        """
+        version = self.current()
+        schema = StructType.fromJson(version.schema)
+        paths = [f"{self.data_dir}/{name}" for name in version.folders]
+
+        def per_partition(spark: SparkSession) -> DataFrame:
+            files = spark.read.schema(schema).option("basePath", self.data_dir).parquet(*paths)
+            # Footers are used only for a grouping by every level of folders.
+            levels = {"commit", self.partition_by, self.split_by}.intersection(files.columns)
+            folders = files.groupBy(*sorted(levels)).agg(
+                F.count("*").alias("rows"),
+                F.count(nulls_of).alias("filled"),
+                F.max(max_of).alias("max"),
+            )
+            return folders.groupBy(self.partition_by).agg(
+                F.sum("rows").alias("rows"),
+                F.sum(F.col("rows") - F.col("filled")).alias("nulls"),
+                F.max("max").alias("max"),
+            )
+
+        figures = per_partition(_session_with(self.spark, _READ_STATISTICS))
+        try:
+            return self.spark.createDataFrame(figures.toArrow(), figures.schema)
+        except Py4JJavaError as error:
+            if "Number of nulls not set" not in str(error):
+                raise
+            # Files that were written without statistics have to be read.
+            return per_partition(self.spark)
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` fall into: one number per folder, however many rows."""
         return set(rows.agg(F.collect_set(self.partition_by)).first()[0])
@@ -220,3 +261,11 @@ class StoredTable:
             elif version.number - number >= self.keep_versions:
                 folder.remove()
                 del self._last_used[folder]
+
+
+def _session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A new session with all that was set in ``spark``, such as storage keys, and ``settings``."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

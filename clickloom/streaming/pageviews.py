@@ -17,6 +17,8 @@ _LAYOUT = (DATE_KEY, "session_start_date_key", "session_key", "row_hash")
 _ROWS_PER_TASK = 200_000
 # Sessions of about this many rows are spotted in this share of a batch.
 _BUSY_SESSION_ROWS, _PROBED_SHARE = 20_000, 0.001
+# Parquet omits all statistics of a column with very long texts, unless it may shorten the bounds.
+_STATISTICS_BYTES = 1024
 _REQUIRED = (
     "session_key",
     "clickstream_visit_page_num",
@@ -82,6 +84,8 @@ class PageviewLoader(StreamingJob):
         return rows.withColumn("outcome", rejection())
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        # A stream has a session of its own, so this setting does not reach the caller's.
+        batch.sparkSession.conf.set("parquet.statistics.truncate.length", _STATISTICS_BYTES)
         rejected = batch.where(F.col("outcome").isNotNull())
         self.quarantine.append(rejected.withColumn("day", F.zeroifnull(DATE_KEY)), label)
         with cached(self._deliveries(batch.where(F.isnull("outcome")))) as deliveries:
@@ -140,10 +144,15 @@ class PageviewLoader(StreamingJob):
 
     def result(self) -> DataFrame:
         """What became of the rows of each day."""
-        loaded = self.loaded.read().withColumn("outcome", F.lit("loaded"))
-        tallies = [_tally(loaded, F.lit(1)), _tally(self.quarantine.read(), F.lit(1))]
+        loaded = self.loaded.statistics(nulls_of="product_list", max_of="load_date").select(
+            DATE_KEY,
+            F.lit("loaded").alias("outcome"),
+            F.col("rows").alias("row_count"),
+            F.col("nulls").alias("null_lists"),
+            F.col("max").alias("last_load_date"),
+        )
         return (
-            union_all([*tallies, self.repeats.read()])
+            union_all([loaded, _tally(self.quarantine.read(), F.lit(1)), self.repeats.read()])
             .groupBy(DATE_KEY, "outcome")
             .agg(
                 F.sum("row_count").alias("row_count"),

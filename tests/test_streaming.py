@@ -18,6 +18,7 @@ from clickloom.operators import cohorts, funnel
 from clickloom.plans import streams
 from clickloom.settings import AVAILABILITY_TEST
 from clickloom.sources.tables import StoredTable
+from clickloom.streaming import pageviews
 from clickloom.streaming.backfill import feed_folder
 from clickloom.streaming.commerce import ViewToCart
 from clickloom.streaming.hits import CohortTracker, HitIngest, VisitBuilder
@@ -200,6 +201,38 @@ def test_loader_keeps_the_earliest_copy_across_loads_and_a_crash(load, crash_aft
     ]
 
 
+def test_loader_reports_without_reading_the_page_views_back(load, tmp_path):
+    loader = load(results_page(at("10:00"), ",".join([";100001"] * 1000)))
+    # The made-up row is blanked on purpose, which leaves only the file's footer readable.
+    (file,) = tmp_path.glob("store/pageviews/data/**/*.parquet")
+    content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+    file.write_bytes(content[-footer:].rjust(len(content), b"\0"))
+    file.with_name(f".{file.name}.crc").unlink()
+    assert rows_of(loader.result()) == [(20201010, "loaded", 1, 0, NEXT_DAY)]
+
+
+@pytest.mark.parametrize("with_statistics", [True, False])
+def test_loader_reports_null_empty_and_very_long_lists(load, monkeypatch, with_statistics):
+    if not with_statistics:
+        monkeypatch.setattr(pageviews, "_STATISTICS_BYTES", 2**31 - 1)
+    lists, late = [None, None, "", ",".join([";100001"] * 1000)], date(2020, 12, 1)
+    load(*[results_page(at("10:00"), listed) for listed in lists])
+    loader = load(
+        results_page(at("10:00"), None, session_start_date_key=20201009, load_date=late),
+        results_page(at("10:00", NEXT_DAY), None, load_date=NEXT_DAY),
+    )
+    assert rows_of(loader.result()) == [
+        (20201010, "loaded", 4, 2, late),
+        (20201010, "repeat", 1, 1, NEXT_DAY),
+        (20201011, "loaded", 1, 1, NEXT_DAY),
+    ]
+
+
+def test_loader_reports_a_feed_without_a_sound_row(load):
+    loader = load(pageview(at("10:00"), None))
+    assert rows_of(loader.result()) == [(20201010, "no_page", 1, 1, NEXT_DAY)]
+
+
 def test_loader_shuffles_each_page_view_once(load, shuffled_bytes):
     # The URLs are made up: random digits, which a shuffle cannot compress.
     draw = random.Random(1)
