@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickloom.functions.stats import sum_or_zero
 from clickloom.operators.joins import union_all
 from clickloom.operators.slots import DATE_KEY
 from clickloom.sources.schemas import SCHEMAS, ddl
@@ -100,7 +101,9 @@ class PageviewLoader(StreamingJob):
             # The page views are written last, so a retry tells new rows from repeats as before.
             self.repeats.append(_tally(extra_copies, F.col("copies")), label)
 
-            is_earlier = F.col("load_date") < F.col("stored_load_date")
+            # Before the first write no copy can be earlier, which Spark then sees without a scan.
+            any_stored = F.lit(self.loaded.exists())
+            is_earlier = any_stored & (F.col("load_date") < F.col("stored_load_date"))
             rows = deliveries.where(is_new | is_earlier).select(*_COLUMNS, "row_hash")
             if revised := self.loaded.partitions_of(deliveries.where(is_earlier)):
                 rows = rows.unionByName(self.loaded.read(revised).join(rows, "row_hash", "anti"))
@@ -112,7 +115,7 @@ class PageviewLoader(StreamingJob):
         One shuffle into ranges of days and sessions brings copies together and lays the rows out
         for writing: a quiet day lies in one task, and a busy one is spread over many.
         """
-        size, days = sound.agg(F.count("*"), F.collect_set(DATE_KEY)).first()
+        size, days, busy = _size_up(sound)
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(size // _ROWS_PER_TASK + 1, min(len(days), cores))
         arrivals = sound.select(
@@ -122,7 +125,7 @@ class PageviewLoader(StreamingJob):
             F.lit(1).alias("copies"),
             F.lit(None).cast("date").alias("stored_load_date"),
         )
-        rows = _fold_busy_sessions(arrivals)
+        rows = _fold_busy_sessions(arrivals, busy)
         if not self.loaded.exists():
             return _fold_copies(rows.repartitionByRange(tasks, *_LAYOUT))
         stored = self.loaded.read(days).withColumnRenamed("load_date", "stored_load_date")
@@ -171,16 +174,22 @@ def _fold_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def _fold_busy_sessions(rows: DataFrame) -> DataFrame:
-    """Fold the copies in very large sessions early, since no range can split a flood of one row.
+def _size_up(rows: DataFrame) -> tuple[int, list[int], list[int]]:
+    """In one pass, the number of rows, their days, and the sessions that are very large on a day.
 
     The sample decides only where copies are folded first. Every row is still counted.
     """
-    probed = rows.select("session_key").sample(_PROBED_SHARE, 0).groupBy("session_key").count()
-    busy = probed.where(F.col("count") >= _BUSY_SESSION_ROWS * _PROBED_SHARE).collect()
+    probed = F.when(F.rand(0) < _PROBED_SHARE, F.col("session_key"))
+    counts = rows.withColumn("probed", probed).groupBy(DATE_KEY, "probed").count()
+    busy = F.when(F.col("count") >= _BUSY_SESSION_ROWS * _PROBED_SHARE, F.col("probed"))
+    return counts.agg(sum_or_zero("count"), F.collect_set(DATE_KEY), F.collect_set(busy)).first()
+
+
+def _fold_busy_sessions(rows: DataFrame, busy: list[int]) -> DataFrame:
+    """Fold the copies in very large sessions early, since no range can split a flood of one row."""
     if not busy:
         return rows
-    is_busy = F.col("session_key").isin([row.session_key for row in busy])
+    is_busy = F.col("session_key").isin(busy)
     return rows.where(~is_busy).unionByName(_fold_copies(rows.where(is_busy)))
 
 

@@ -73,11 +73,21 @@ def table(spark):
 @pytest.fixture
 def shuffled_bytes(spark):
     """Runs an action and returns how many bytes it wrote to shuffles."""
+    return meter(spark, "totalShuffleWrite")
+
+
+@pytest.fixture
+def scanned_bytes(spark):
+    """Runs an action and returns how many bytes it read from files and caches."""
+    return meter(spark, "totalInputBytes")
+
+
+def meter(spark, counter):
     context = spark.sparkContext._jsc.sc()
 
     def so_far():
         context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+        return getattr(context.statusStore().executorSummary("driver"), counter)()
 
     def measure(action):
         before = so_far()

@@ -245,6 +245,14 @@ def test_loader_shuffles_each_page_view_once(load, shuffled_bytes):
     assert len(loader.pageviews().inputFiles()) == 2
 
 
+def test_first_load_makes_no_more_than_seven_passes(load, scanned_bytes):
+    # The URLs are made up: random digits, which a cache cannot compress.
+    draw = random.Random(1)
+    rows = [pageview(at("10:00"), page_url=draw.randbytes(5000).hex()) for _ in range(100)]
+    url_bytes = sum(len(row["page_url"]) for row in rows)
+    assert 0 < scanned_bytes(lambda: load(*rows, pageview(at("10:00", NEXT_DAY)))) < 7.5 * url_bytes
+
+
 def test_loader_folds_a_flood_of_copies_before_shuffling(load, table, shuffled_bytes, tmp_path):
     rows = [pageview(at("10:00"), session_key=key) for key in (1, 2)]
     copies = F.sequence(F.lit(1), F.when(F.col("session_key") == 1, 100_000).otherwise(2))
